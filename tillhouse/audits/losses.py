@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import ZERO_AMOUNT
 from tillhouse.functions.sql import all_of, labels_where, literal, named, with_columns
-from tillhouse.history.completeness import REQUIREMENTS, is_complete, typed_rows
-from tillhouse.operators.frames import union_all
+from tillhouse.history.completeness import REQUIREMENTS, complete_rows, is_complete, typed_rows
+from tillhouse.operators.frames import union_all, where_computed
 from tillhouse.operators.joins import with_membership
 from tillhouse.quality.checks import raw_rows, valid_rows
 from tillhouse.registry import MASTERS, SALES, Source
@@ -53,7 +53,7 @@ def incomplete_rows(tables: Tables, now: datetime) -> DataFrame:
     def of_source(source: Source) -> DataFrame:
         faults = {column: f"NOT ({condition})" for column, condition in REQUIREMENTS[source].items()}
         valid = typed_rows(valid_rows(tables, source, now), source)
-        return valid.where(f"NOT {is_complete(source)}").selectExpr(
+        return where_computed(valid, f"NOT {is_complete(source)}").selectExpr(
             f"{literal(source.name)} AS source_name",
             "pipeline_run_id",
             f"{source.key} AS record_id",
@@ -83,7 +83,7 @@ def _with_masters_after_merge(sales: DataFrame, tables: Tables, now: datetime, f
     """Add ``flag``: would history hold the sale's customer, product and store once all runs are merged?"""
     flags = {f"_has_{master.key}": master for master in MASTERS}
     for name, master in flags.items():
-        pending = typed_rows(valid_rows(tables, master, now), master).where(is_complete(master))
+        pending = complete_rows(valid_rows(tables, master, now), master)
         merged = union_all(rows.select(master.key) for rows in (tables.read(master.history_table), pending))
         sales = with_membership(sales, merged, master.key, name)
     return with_columns(sales, **{flag: all_of(flags)}).drop(*flags)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.parsing import is_positive, typed
 from tillhouse.functions.sql import all_of
 from tillhouse.functions.text import is_filled, is_one_of
+from tillhouse.operators.frames import where_computed
 from tillhouse.quality.rules import LOAD_TYPES, RULES
 from tillhouse.registry import LOAD_COLUMNS, SALES, STORES, Source
 
@@ -41,6 +42,11 @@ def typed_rows(checked: DataFrame, source: Source, *carried: str) -> DataFrame:
     return checked.selectExpr(*values, *LOAD_COLUMNS, *carried)
 
 
+def complete_rows(valid: DataFrame, source: Source, *carried: str) -> DataFrame:
+    """The ``typed_rows`` of those valid rows that may enter history."""
+    return where_computed(typed_rows(valid, source, *carried), is_complete(source))
+
+
 def is_complete(source: Source) -> str:
     """The condition under which a valid, typed row may enter history."""
     return all_of(REQUIREMENTS[source].values()) if source in REQUIREMENTS else "TRUE"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import with_columns
 from tillhouse.functions.times import instant
-from tillhouse.history.completeness import is_complete, typed_rows
+from tillhouse.history.completeness import complete_rows
 from tillhouse.operators.merge import MergeRule, draft_merge
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.quality.checks import IS_VALID, valid_rows
@@ -40,8 +40,7 @@ def draft_history(warehouse: Warehouse, source: Source, valid: DataFrame, now: d
     Applying runs one after the other would leave each id with the row of its last run, so only that row is merged:
     a backlog of any number of runs costs one merge.
     """
-    complete = typed_rows(valid, source).where(is_complete(source))
-    last = first_per_group(complete, [source.key], [F.desc("pipeline_run_id")])
+    last = first_per_group(complete_rows(valid, source), [source.key], [F.desc("pipeline_run_id")])
     # Only the product history records which run wrote a row.
     rows = last if source == PRODUCTS else last.drop("pipeline_run_id")
     rule = MergeRule(source.key, keep=("history_created_at",))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.sql import quoted
+from tillhouse.functions.sql import quoted, with_columns
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +17,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """``rows.where(condition)``, for a condition on columns that were costly to compute, such as parsed ones.
+
+    Spark moves a filter below the projection that feeds it, by copying the projection's expressions into it. They are
+    then evaluated twice, in a generated method too large for the JVM to compile. A generator stays where it is put.
+    """
+    return with_columns(rows, _kept=f"explode(IF({condition}, array(TRUE), NULL))").drop("_kept")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions around it."""
     nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema)

@@ -4,8 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import with_columns
+from tillhouse.functions.sql import quoted, with_columns
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Partitions, Table, TableState
@@ -46,18 +47,36 @@ def draft_merge(table: Table, incoming: DataFrame, rule: MergeRule, among: DataF
     A key can move to another partition, so matches are sought in the whole table, but through the few columns that
     decide. Whole rows are read only from the partitions that gain or lose one.
     """
-    base = table.state()
+    base, partition = table.state(), table.spec.partition_by
     if not base.has_files:
         return table.draft(incoming, replacing=None, base=base)
-    partition = table.spec.partition_by
     stored = table.read(version=base.version)
+    if base.adopted or not partition:
+        return table.draft(upserted(stored, incoming, rule), replacing=None, base=base)
+
     candidates = stored if among is None else stored.join(among, rule.key, "left_semi")
     with staged(_changes(candidates, incoming, rule, partition)) as changes:
-        touched = None if base.adopted else _touched_partitions(changes, partition)
-        if touched == set():
+        touched = _partition_values(changes, partition, "_old_partition")
+        if not touched:
             return base.next()
-        kept = table.read(touched, base.version).join(changes.select(rule.key), rule.key, "left_anti")
-        return table.draft(union_all([kept, changes.drop("stored")]), replacing=touched, base=base)
+        replaced = changes.where("_replaces").select(rule.key)
+        kept = table.read(touched, base.version).join(replaced, rule.key, "left_anti")
+        return table.draft(union_all([kept, changes.drop("_replaces", "_old_partition")]), touched, base)
+
+
+def upserted(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
+    """All rows after an upsert, in one join. A column that only one side has is null in the other side's rows."""
+    both = incoming.withColumn("_offered", F.lit(True)).join(
+        stored.selectExpr(rule.key, "struct(*) AS stored"), rule.key, "full"
+    )
+    decided = with_columns(both, _taken=f"_offered AND (stored IS NULL OR ({rule.replace_when}))")
+
+    def value(name: str) -> str:
+        new = quoted(name) if name in incoming.columns else "NULL"
+        old = f"stored.{quoted(name)}" if name in stored.columns else "NULL"
+        return f"IF({'stored IS NULL' if name in rule.keep else '_taken'}, {new}, {old}) AS {quoted(name)}"
+
+    return decided.selectExpr(*map(value, dict.fromkeys([*stored.columns, *incoming.columns])))
 
 
 def replace_rows(table: Table, rows: DataFrame, scope: DataFrame) -> None:
@@ -95,19 +114,18 @@ def refresh(derived: Table, origin: Table, derive: Callable[[DataFrame], DataFra
     return changed
 
 
-def _changes(stored: DataFrame, incoming: DataFrame, rule: MergeRule, partition: str | None) -> DataFrame:
-    """The rows to write, each with what it replaces in the struct ``stored``, which is null for an insert."""
-    deciding = dict.fromkeys([partition or rule.key, *rule.compare, *rule.keep])
+def _changes(stored: DataFrame, incoming: DataFrame, rule: MergeRule, partition: str) -> DataFrame:
+    """The rows to write, each with whether it replaces a stored row, and the partition that it then leaves."""
+    deciding = dict.fromkeys([partition, *rule.compare, *rule.keep])
     matches = stored.selectExpr(rule.key, f"struct({', '.join(deciding)}) AS stored")
     changes = incoming.join(matches, rule.key, "left").where(f"stored IS NULL OR ({rule.replace_when})")
-    return with_columns(changes, **{name: f"IF(stored IS NULL, {name}, stored.{name})" for name in rule.keep})
 
+    def stored_if_any(name: str) -> str:
+        return f"IF(stored IS NULL, {name}, stored.{name})"
 
-def _touched_partitions(changes: DataFrame, partition: str | None) -> Partitions:
-    """Where the changed rows go and where they were. Any change touches all of a table without partitions."""
-    if partition is None:
-        return set() if changes.isEmpty() else None
-    return _partition_values(changes, partition, f"IF(stored IS NULL, {partition}, stored.{partition})")
+    kept = {name: stored_if_any(name) for name in rule.keep}
+    marked = with_columns(changes, _replaces="stored IS NOT NULL", _old_partition=stored_if_any(partition), **kept)
+    return marked.drop("stored")
 
 
 def _partition_values(rows: DataFrame, *expressions: str) -> set[str | None]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.sql import literal, with_columns
 from tillhouse.functions.times import day_of
+from tillhouse.operators.frames import where_computed
 from tillhouse.operators.joins import with_membership
 from tillhouse.operators.ranking import first_per_group, numbered
 from tillhouse.quality.rules import RULES, RuleSet
@@ -50,7 +51,7 @@ def latest_rows(tables: Tables, source: Source, run_id: str | None = None) -> Da
 def valid_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
     """The rows that ``checked_rows`` finds valid, for jobs that do not need the others to be ranked."""
     rules = RULES[source].without_duplicate_check()
-    return with_reasons(latest_rows(tables, source, run_id), rules, tables, now).where(IS_VALID)
+    return where_computed(with_reasons(latest_rows(tables, source, run_id), rules, tables, now), IS_VALID)
 
 
 def with_reasons(rows: DataFrame, rule_set: RuleSet, tables: Tables, now: datetime) -> DataFrame:

@@ -11,69 +11,55 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
-from tillhouse.functions.sql import literal, literals, named
-from tillhouse.operators.frames import union_all
-from tillhouse.quality.checks import IS_INVALID, REASON_CODES, checked_rows
-from tillhouse.quality.rules import RULES, RuleSet
+from tillhouse.functions.sql import literal, literals, named, with_columns
+from tillhouse.operators.frames import constant_frame, union_all
+from tillhouse.quality.checks import IS_VALID, checked_rows
 from tillhouse.registry import SOURCES, Source
 from tillhouse.session import for_each
 from tillhouse.sources.warehouse import Tables
 
+BATCH_KEYS = ("pipeline_run_id", "source_name")
 NO_FILE = "NO_FILE_FOR_RUN"
 BASELINE_RUNS = 7
 SPIKE_FACTOR = 2
 
+_CODES = "array_remove(split(dq_reason, '[|]'), '')"
+
 
 def check_all_runs(tables: Tables, now: datetime, sources: Sequence[Source] = SOURCES) -> dict[Source, DataFrame]:
     """The checked rows of each source over all runs, without storing them."""
     return dict(zip(sources, for_each(tables.spark, lambda source: checked_rows(tables, source, now), sources)))
 
 
-def count_failures(checked: DataFrame, rule_set: RuleSet, run_id: str | None = None) -> DataFrame:
-    """One row per run: its rows, its invalid rows, its last file, and ``failures``, a map from rule code to rows.
+def batch_counts(checked: Mapping[Source, DataFrame], run_id: str | None = None) -> DataFrame:
+    """One row per run and source: its last file, its rows, its invalid rows, and ``failures``, from rule code to rows.
 
-    With ``run_id``, all rows count towards that run, which gets its row even if there are none.
+    The runs are those that any of the sources has, and ``run_id`` in any case. A source that is missing from a run
+    counts as empty.
     """
-    # Grouping by file and reason first keeps the pass over the rows to a plain hash count.
-    tallies = checked.groupBy("pipeline_run_id", "source_file_name", "dq_reason").agg(*named(records="count(*)"))
-
-    def records_where(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, records, 0)), 0)"
-
-    def records_breaking(code: str) -> str:
-        return records_where(f"contains('|' || dq_reason, {literal(f'|{code}|')})")
-
-    failures = ", ".join(f"{literal(rule.code)}, {records_breaking(rule.code)}" for rule in rule_set.rules)
-    counts = named(
-        source_name=literal(rule_set.source.name),
-        source_file_name=f"coalesce(max(source_file_name), {literal(NO_FILE)})",
-        total_records="coalesce(sum(records), 0)",
-        invalid_records=records_where(IS_INVALID),
-        failures=f"map({failures})",
+    # A row counts towards the total, if it is invalid towards the invalid ones, and towards each rule it breaks.
+    counters = f"IF({IS_VALID}, array('total'), concat(array('total', 'invalid'), {_CODES}))"
+    # Tallying by file and reason first keeps the pass over the rows to a plain count.
+    tallies = _verdicts(checked).groupBy(*BATCH_KEYS, "source_file_name", "dq_reason").agg(*named(records="count(*)"))
+    counted = (
+        with_columns(tallies, counter=f"explode({counters})")
+        .groupBy(*BATCH_KEYS, "counter")
+        .agg(*named(records="sum(records)", last_file="max(source_file_name)"))
     )
-    if run_id is None:
-        return tallies.groupBy("pipeline_run_id").agg(*counts)
-    return tallies.agg(F.lit(run_id).alias("pipeline_run_id"), *counts)
-
-
-def batch_counts(checked: Mapping[Source, DataFrame], run_id: str | None = None) -> DataFrame:
-    """The counts of every source in every run that any of them has. A source missing from a run counts as empty."""
-    counts = union_all(count_failures(rows, RULES[source], run_id) for source, rows in checked.items())
-    if run_id is not None or len(checked) == 1:
-        return counts
-    batches = "map_from_entries(collect_list(struct(source_name, struct(*))))"
+    if run_id is not None:
+        counted = union_all([counted, constant_frame(counted.sparkSession, [(run_id,)], "pipeline_run_id string")])
     return (
-        counts.groupBy("pipeline_run_id")
-        .agg(*named(batches=batches))
+        counted.groupBy("pipeline_run_id")
+        .agg(*named(of_run="collect_list(struct(source_name, counter, records, last_file))"))
         .selectExpr("*", f"explode(array({literals(source.name for source in checked)})) AS source_name")
-        .selectExpr("pipeline_run_id", "source_name", "batches[source_name] AS batch")
+        .selectExpr(*BATCH_KEYS, "filter(of_run, entry -> entry.source_name = source_name) AS of_batch")
+        .selectExpr("*", "map_from_arrays(of_batch.counter, of_batch.records) AS records")
         .selectExpr(
-            "pipeline_run_id",
-            "source_name",
-            f"coalesce(batch.source_file_name, {literal(NO_FILE)}) AS source_file_name",
-            "coalesce(batch.total_records, 0) AS total_records",
-            "coalesce(batch.invalid_records, 0) AS invalid_records",
-            "batch.failures AS failures",
+            *BATCH_KEYS,
+            f"coalesce(array_max(of_batch.last_file), {literal(NO_FILE)}) AS source_file_name",
+            "coalesce(records['total'], 0) AS total_records",
+            "coalesce(records['invalid'], 0) AS invalid_records",
+            "map_filter(records, (counter, count) -> counter NOT IN ('total', 'invalid')) AS failures",
         )
     )
 
@@ -83,17 +69,12 @@ def reason_counts(checked: Mapping[Source, DataFrame]) -> DataFrame:
 
     ``only_reason_records`` is how many rows would pass if that one problem were fixed.
     """
-    reasons = union_all(
-        rows.where(IS_INVALID).selectExpr(
-            "pipeline_run_id", f"{literal(source.name)} AS source_name", f"split({REASON_CODES}, '[|]') AS codes"
-        )
-        for source, rows in checked.items()
-    )
-    by_frequency = Window.partitionBy("pipeline_run_id", "source_name").orderBy(F.desc("failed_records"), "reason")
+    tallies = _verdicts(checked).groupBy(*BATCH_KEYS, "dq_reason").agg(*named(records="count(*)"))
+    by_frequency = Window.partitionBy(*BATCH_KEYS).orderBy(F.desc("failed_records"), "reason")
     return (
-        reasons.withColumn("reason", F.explode("codes"))
-        .groupBy("pipeline_run_id", "source_name", "reason")
-        .agg(*named(failed_records="count(*)", only_reason_records="count_if(size(codes) = 1)"))
+        with_columns(tallies, reason=f"explode({_CODES})")
+        .groupBy(*BATCH_KEYS, "reason")
+        .agg(*named(failed_records="sum(records)", only_reason_records=f"sum(IF(size({_CODES}) = 1, records, 0))"))
         .withColumn("reason_rank", F.row_number().over(by_frequency).cast("bigint"))
     )
 
@@ -118,3 +99,10 @@ def failure_trend(counts: DataFrame) -> DataFrame:
         f"{ratio('invalid_before', 'total_before')} AS baseline_share",
         f"coalesce({spike}, FALSE) AS spike",
     )
+
+
+def _verdicts(checked: Mapping[Source, DataFrame]) -> DataFrame:
+    return union_all(
+        rows.selectExpr("pipeline_run_id", f"{literal(source.name)} AS source_name", "source_file_name", "dq_reason")
+        for source, rows in checked.items()
+    )

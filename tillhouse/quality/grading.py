@@ -9,9 +9,9 @@ from tillhouse.functions.keys import stable_id
 from tillhouse.functions.money import percentage
 from tillhouse.functions.sql import named, with_columns
 from tillhouse.operators.frames import constant_frame
+from tillhouse.quality.counts import BATCH_KEYS
 from tillhouse.quality.rules import RuleSet
 
-BATCH_KEYS = ("pipeline_run_id", "source_name")
 CHECK_KEYS = ("run_id", "table_name")
 
 # Reaching a limit is allowed; only exceeding it counts. A null max_failed_records sets no limit.

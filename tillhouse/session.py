@@ -35,14 +35,21 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.shuffle.partitions": tasks,
         # Split a hot join key even when the grouping that follows then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Join by hashing instead of sorting both sides, once every partition of one side has proved small enough.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # Sales compress to a dozen bytes a row, so even a small file is worth sharing among tasks.
+        "spark.sql.files.openCostInBytes": "512k",
         # A small batch can span hundreds of dates; do not leave all their files to one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # List partition folders with one task per core instead of one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         # Streams remember every order they have seen, which belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if is_local(spark):
+        # On one machine, a job to list folders only adds its own overhead.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1000"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

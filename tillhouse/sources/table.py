@@ -67,7 +67,6 @@ class Table:
         # Published states and folders never change, so what was read and listed once stays true.
         self._published = lru_cache(maxsize=8)(self._load_state)
         self._scan = lru_cache(maxsize=8)(self._list_and_scan)
-        self._initial_schema = lru_cache(maxsize=2)(self._find_initial_schema)
 
     def state(self, version: int | None = None) -> TableState:
         """The current state, or an earlier one."""
@@ -149,7 +148,7 @@ class Table:
 
         The first job that replaces rows brings the whole table into its declared layout.
         """
-        self.publish(TableState(version=1, adopted=path))
+        self.publish(TableState(version=1, schema=self.spark.read.parquet(path).schema.jsonValue(), adopted=path))
 
     def restore(self, version: int) -> None:
         """Make an earlier version current again."""
@@ -165,10 +164,7 @@ class Table:
         return TableState(**self._versions.read(version))
 
     def _schema(self, state: TableState) -> StructType:
-        return StructType.fromJson(state.schema) if state.schema else self._initial_schema(state.adopted)
-
-    def _find_initial_schema(self, adopted: str | None) -> StructType:
-        return self.spark.read.parquet(adopted).schema if adopted else StructType.fromDDL(self.spec.columns)
+        return StructType.fromJson(state.schema) if state.schema else StructType.fromDDL(self.spec.columns)
 
     def _list_and_scan(self, schema_json: str, folders: tuple[str, ...]) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
