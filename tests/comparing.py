@@ -58,6 +58,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, opaque: Sequen
     assert_same_rows(*(zip(*(table[name].to_pylist() for name in names)) for table in (actual, expected)))
 
 
+def assert_is_key_of(rows: list[dict[str, Any]], key: str, columns: Sequence[str], signed: bool = False) -> None:
+    """The key depends on the columns alone, differs whenever they do, and unless ``signed`` is never negative."""
+    pairs = {(row[key], tuple(row[column] for column in columns)) for row in rows}
+    assert len(pairs) == len({value for value, _ in pairs}) == len({values for _, values in pairs})
+    assert signed or all(value >= 0 for value, _ in pairs)
+
+
 def _same_value(found: Any, wanted: Any) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -14,13 +14,12 @@ from tillhouse.functions.sql import named
 from tillhouse.ingest import ledger
 from tillhouse.ingest.discovery import load_candidates, pending_files
 from tillhouse.ingest.drift import column_origins
-from tillhouse.ingest.loader import WHOLE_FILE_ROWS, load_files, read_candidates
+from tillhouse.ingest.loader import load_files, preview_load
 from tillhouse.ingest.records import records
 from tillhouse.ingest.validation import validate_folder
 from tillhouse.operators.joins import join_null_safe, with_membership
 from tillhouse.registry import SALES
 from tillhouse.sources.deliveries import DeliveryFolder
-from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Extract, Warehouse
 
 
@@ -53,10 +52,7 @@ def discover_pending_files(
 
 def read_sales_files(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, now: datetime = NOW) -> DataFrame:
     """The records of all loadable sales files under one set of columns, whatever header each file came with."""
-    folder = laid_out(spark, data_dir)
-    entries = Extract(spark, data_dir).read("processed_files")
-    sales_files = pending_files(load_candidates(folder.list_files(), entries, force=True, sources=[SALES]))
-    files = materialized(read_candidates(folder, sales_files, run_id, now), **WHOLE_FILE_ROWS)
+    files = preview_load(Warehouse.scratch(spark), laid_out(spark, data_dir), run_id, now, sources=[SALES])
     return records(files, SALES.columns, others_as="extra_values")
 
 

@@ -39,9 +39,9 @@ def train_segments(warehouse: Warehouse, activity: DataFrame, segments: int = 5)
     rows = []
     if customers:
         scales = [1 / deviation if deviation > 1e-12 else 0.0 for deviation in deviations]
-        model = _best_of_several_starts(with_columns(activity, point=_standardised(means, scales)), segments)
+        centres = _find_centres(with_columns(activity, point=_standardised(means, scales)), segments)
         # Numbered by rising spend, so that a segment keeps its number when the model is trained again.
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
+        centres.sort(key=lambda centre: centre[::-1])
         rows = [(segment, centre, means, scales) for segment, centre in enumerate(centres)]
     warehouse.table(SEGMENT_MODEL).overwrite(constant_frame(warehouse.spark, rows, SEGMENT_MODEL.columns))
 
@@ -59,19 +59,24 @@ def assign_segments(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
     return measured.selectExpr(*activity.columns, "array_position(distances, array_min(distances)) - 1 AS segment")
 
 
-def _best_of_several_starts(customers: DataFrame, segments: int) -> KMeansModel:
+def _find_centres(customers: DataFrame, segments: int) -> list[list[float]]:
+    """The centres of the best of several k-means runs over the grid cells."""
     axes = range(len(FEATURES))
-    cells = (
-        customers.groupBy(*named(**{f"cell_{axis}": f"floor(point[{axis}] * {_CELLS_PER_DEVIATION})" for axis in axes}))
-        .agg(*named(centre=_array([f"avg(point[{axis}])" for axis in axes]), customers="count(*)"))
-        .select(array_to_vector("centre").alias("features"), "customers")
-    )
-    with staged(cells) as weighted:
+    grid = named(**{f"cell_{axis}": f"floor(point[{axis}] * {_CELLS_PER_DEVIATION})" for axis in axes})
+    pooled = named(centre=_array([f"avg(point[{axis}])" for axis in axes]), customers="count(*)")
+    with staged(customers.groupBy(*grid).agg(*pooled).select("centre", "customers")) as cells:
+        some_cells = cells.take(10 * segments)
+        if len(some_cells) <= segments:
+            return [cell.centre for cell in some_cells]
+        # Among very few points the usual start can pick fewer than k, which MLlib does not survive.
+        start = "random" if len(some_cells) < 10 * segments else "k-means||"
+        weighted = cells.withColumn("features", array_to_vector("centre"))
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, weightCol="customers", seed=seed, maxIter=50, tol=0.005).fit(weighted)
+            return KMeans(k=segments, weightCol="customers", initMode=start, seed=seed, maxIter=50, tol=0.005).fit(weighted)
 
-        return min(for_each(customers.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+        best = min(for_each(customers.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _standardised(means: Sequence[float], scales: Sequence[float]) -> str:

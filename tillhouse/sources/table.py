@@ -157,7 +157,7 @@ class Table:
     def unused_folders(self, versions_to_keep: Collection[int]) -> list[str]:
         """Paths of the data folders that neither the current version nor one of these needs."""
         needed = {name for version in (None, *versions_to_keep) for name in self.state(version).folders}
-        stored = (name for write in self._data.names() for name in self._folders_of(write))
+        stored = (name for write in self._data.names() for name in self._partition_folders(write) or [write])
         return [(self._data / name).path for name in stored if name not in needed]
 
     def _load_state(self, version: int) -> TableState:
@@ -184,13 +184,10 @@ class Table:
         else:
             writer = rows.write
         writer.parquet((self._data / write).path)
-        return self._folders_of(write)
+        return self._partition_folders(write) if partition else [write]
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self.spec.partition_by:
-            return [write]
-        prefix = f"{self.spec.partition_by}="
-        return [f"{write}/{name}" for name in (self._data / write).names() if name.startswith(prefix)]
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in (self._data / write).names() if "=" in name]
 
 
 def _partition_of(folder: str) -> str | None:

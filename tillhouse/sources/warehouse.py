@@ -75,6 +75,11 @@ class Warehouse:
             self._tables[spec.name] = Table(spec, self.folder / "tables" / spec.name)
         return self._tables[spec.name]
 
+    def stored_tables(self) -> list[Table]:
+        """All tables that were ever written, for housekeeping. Of those that jobs declare, only the name is known."""
+        home = self.folder / "tables"
+        return [Table(TABLES.get(name, TableSpec(name, columns="")), home / name) for name in home.names()]
+
     def read(self, name: str | TableSpec) -> DataFrame:
         """The table's current rows."""
         return self.table(name).read()
