@@ -31,6 +31,8 @@ EXPECTED = {
     queries.dq_gate: expected_sql.GATE_DECISIONS,
     queries.dq_failure_trend: expected_sql.FAILURE_TREND,
     queries.raw_column_profile: expected_sql.COLUMN_PROFILE,
+    queries.site_quality_scorecard: expected_sql.SITE_SCORECARD,
+    queries.quarantine_recovery: expected_sql.QUARANTINE_RECOVERY,
 }
 
 

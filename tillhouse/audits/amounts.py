@@ -1,4 +1,6 @@
-"""Do the amounts on a sale agree with the price list, and with one another? No row rule asks."""
+"""Do the amounts on a sale agree with the price list, with one another, and with what was reported before?"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +10,11 @@ from tillhouse.functions.parsing import typed
 from tillhouse.functions.sql import any_of, named, with_columns
 from tillhouse.functions.text import is_filled
 from tillhouse.functions.times import utc_day
+from tillhouse.history.jobs import rows_to_merge
 from tillhouse.operators.asof import join_in_force
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import first_per_group
+from tillhouse.quality.checks import valid_rows
 from tillhouse.registry import PRODUCTS, SALES
 from tillhouse.sources.warehouse import Tables
 
@@ -67,3 +71,31 @@ def amount_reconciliation(tables: Tables) -> DataFrame:
             net_difference=f"coalesce(sum(IF({mismatched}, difference, NULL)), {ZERO_AMOUNT})",
         )
     )
+
+
+def pending_restatements(tables: Tables, now: datetime) -> DataFrame:
+    """The days in sales history whose orders or amounts would change if all runs were merged, and by how much.
+
+    Late orders and corrections alter days that have been reported already. This tells which, before it happens.
+    """
+    pending = rows_to_merge(valid_rows(tables, SALES, now), SALES)
+    stored = tables.read(SALES.history_table).selectExpr("order_id", "struct(sale_date, sale_amount) AS before")
+    orders = stored.join(pending.selectExpr("order_id", "struct(sale_date, sale_amount) AS after"), "order_id", "full")
+    # Each order is listed under the day that it has now, and under the day that it will have.
+    listings = with_columns(orders, after="coalesce(after, before)").selectExpr(
+        "before.sale_date IS DISTINCT FROM after.sale_date AS moved",
+        "before.sale_amount IS DISTINCT FROM after.sale_amount AS repriced",
+        "stack(2, FALSE, before, TRUE, after) AS (is_after, sale)",
+    )
+    days = listings.groupBy(*named(sale_date="sale.sale_date")).agg(
+        *named(
+            orders_before="count_if(NOT is_after)",
+            orders_added="count_if(is_after AND moved)",
+            orders_removed="count_if(NOT is_after AND moved)",
+            orders_repriced="count_if(is_after AND repriced AND NOT moved)",
+            amount_before="sum(sale.sale_amount) FILTER (WHERE NOT is_after)",
+            amount_after="sum(sale.sale_amount) FILTER (WHERE is_after)",
+        )
+    )
+    changed = "orders_added + orders_removed + orders_repriced > 0"
+    return days.where(f"sale_date IS NOT NULL AND orders_before > 0 AND {changed}")

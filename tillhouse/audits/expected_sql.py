@@ -163,3 +163,14 @@ SELECT store_id, sale_date, count(*) AS order_count, count(*) - count(difference
 FROM (SELECT *, sale_amount - quantity * unit_price + discount_amount - tax_amount AS difference FROM sales_history)
 GROUP BY store_id, sale_date
 """
+
+PENDING_RESTATEMENTS = f"""
+SELECT sale_date, count(earlier.order_id) AS orders_before, count(*) - count(earlier.order_id) AS orders_added,
+    count(*) - count(later.order_id) AS orders_removed,
+    {count_where("earlier.order_id = later.order_id AND earlier.sale_amount IS DISTINCT FROM later.sale_amount")}
+        AS orders_repriced,
+    sum(earlier.sale_amount) AS amount_before, sum(later.sale_amount) AS amount_after
+FROM sales_history earlier FULL JOIN ({merged(SALES)}) later USING (order_id, sale_date)
+WHERE sale_date IS NOT NULL
+GROUP BY sale_date HAVING orders_before > 0 AND orders_added + orders_removed + orders_repriced > 0
+"""

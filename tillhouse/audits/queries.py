@@ -62,3 +62,8 @@ def sales_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and day, how many sale amounts do not follow from quantity, price, discount and tax."""
     return amounts.amount_reconciliation(Extract(spark, data_dir))
+
+
+def pending_restatements(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The days already reported that the pending runs would change, through late orders and corrections."""
+    return amounts.pending_restatements(Extract(spark, data_dir), now)

@@ -35,18 +35,24 @@ def merge_valid(warehouse: Warehouse, source: Source, valid: DataFrame, now: dat
 
 
 def draft_history(warehouse: Warehouse, source: Source, valid: DataFrame, now: datetime) -> TableState:
-    """Write the outcome of ``merge_valid``, for the caller to publish.
-
-    Applying runs one after the other would leave each id with the row of its last run, so only that row is merged:
-    a backlog of any number of runs costs one merge.
-    """
-    last = first_per_group(complete_rows(valid, source), [source.key], [F.desc("pipeline_run_id")])
+    """Write the outcome of ``merge_valid``, for the caller to publish."""
+    last = rows_to_merge(valid, source)
     # Only the product history records which run wrote a row.
     rows = last if source == PRODUCTS else last.drop("pipeline_run_id")
     rule = MergeRule(source.key, keep=("history_created_at",))
     return draft_merge(warehouse.table(source.history_table), with_history_stamps(rows, now), rule)
 
 
+def rows_to_merge(valid: DataFrame, source: Source) -> DataFrame:
+    """Each id's complete row of its last run, typed.
+
+    Applying runs one after the other would leave just these, so a backlog of any number of runs costs one merge.
+    """
+    # An id has at most one valid row per run, so none is hot, and one shuffle can serve this step and the merge.
+    by_id = complete_rows(valid, source).repartition(source.key)
+    return first_per_group(by_id, [source.key], [F.desc("pipeline_run_id")])
+
+
 def with_history_stamps(rows: DataFrame, now: datetime) -> DataFrame:
     """Stamp rows as if all were new. The merge keeps the stored creation time of those that are not."""
     return with_columns(rows, history_created_at=instant(now), history_updated_at=instant(now))

@@ -40,7 +40,7 @@ def batch_counts(checked: Mapping[Source, DataFrame], run_id: str | None = None)
     # A row counts towards the total, if it is invalid towards the invalid ones, and towards each rule it breaks.
     counters = f"IF({IS_VALID}, array('total'), concat(array('total', 'invalid'), {_CODES}))"
     # Tallying by file and reason first keeps the pass over the rows to a plain count.
-    tallies = _verdicts(checked).groupBy(*BATCH_KEYS, "source_file_name", "dq_reason").agg(*named(records="count(*)"))
+    tallies = verdicts(checked).groupBy(*BATCH_KEYS, "source_file_name", "dq_reason").agg(*named(records="count(*)"))
     counted = (
         with_columns(tallies, counter=f"explode({counters})")
         .groupBy(*BATCH_KEYS, "counter")
@@ -69,7 +69,7 @@ def reason_counts(checked: Mapping[Source, DataFrame]) -> DataFrame:
 
     ``only_reason_records`` is how many rows would pass if that one problem were fixed.
     """
-    tallies = _verdicts(checked).groupBy(*BATCH_KEYS, "dq_reason").agg(*named(records="count(*)"))
+    tallies = verdicts(checked).groupBy(*BATCH_KEYS, "dq_reason").agg(*named(records="count(*)"))
     by_frequency = Window.partitionBy(*BATCH_KEYS).orderBy(F.desc("failed_records"), "reason")
     return (
         with_columns(tallies, reason=f"explode({_CODES})")
@@ -101,7 +101,8 @@ def failure_trend(counts: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(checked: Mapping[Source, DataFrame]) -> DataFrame:
+def verdicts(checked: Mapping[Source, DataFrame]) -> DataFrame:
+    """The run, source, file and ``dq_reason`` of every checked row."""
     return union_all(
         rows.selectExpr("pipeline_run_id", f"{literal(source.name)} AS source_name", "source_file_name", "dq_reason")
         for source, rows in checked.items()

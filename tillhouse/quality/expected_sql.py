@@ -266,3 +266,33 @@ COLUMN_PROFILE = stacked(
         for column in source.columns
     ]
 )
+
+SITE_SCORECARD = f"""
+SELECT site, source_name, max(pipeline_run_id) AS last_run, count(*) AS total_records,
+    count(reason) AS invalid_records, count(reason) / count(*) AS invalid_share,
+    first(reason ORDER BY frequency DESC, reason) AS top_reason
+FROM (
+    SELECT *, array_to_string(string_split(source_file_name, '/')[:2], '/') AS site,
+        nullif(array_to_string(faults, '|'), '') AS reason,
+        count(reason) OVER (PARTITION BY site, source_name, reason) AS frequency
+    FROM ({_VERDICTS})
+)
+GROUP BY site, source_name
+"""
+
+QUARANTINE_RECOVERY = stacked(
+    [
+        f"""WITH latest AS (FROM ({checked(source)}) WHERE duplicate_rank = 1 AND NOT {blank(source.key)}),
+        failed AS (
+            SELECT {source.key}, max(pipeline_run_id) AS last_failed_run,
+                arg_max(quarantine_reason, pipeline_run_id) AS quarantine_reason
+            FROM latest WHERE len(faults) > 0 GROUP BY {source.key}
+        ),
+        valid AS (SELECT {source.key}, pipeline_run_id AS run FROM latest WHERE len(faults) = 0)
+        SELECT '{source.name}' AS source_name, {source.key} AS record_id, last_failed_run, quarantine_reason,
+            min(run) FILTER (WHERE run > last_failed_run) AS repaired_in_run,
+            if(count(run) = 0, 'MISSING', if(max(run) > last_failed_run, 'REPAIRED', 'STALE')) AS state
+        FROM failed LEFT JOIN valid USING ({source.key}) GROUP BY record_id, last_failed_run, quarantine_reason"""
+        for source in SOURCES
+    ]
+)

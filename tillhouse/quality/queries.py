@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import NOW
-from tillhouse.quality import jobs
+from tillhouse.quality import follow_up, jobs
 from tillhouse.quality.checks import checked_rows
 from tillhouse.quality.counts import batch_counts, check_all_runs, failure_trend, reason_counts
 from tillhouse.quality.gate import gate_decisions
@@ -103,6 +103,16 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_raw_columns(Extract(spark, data_dir))
 
 
+def site_quality_scorecard(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each site's share of invalid rows per source, with its commonest failure, to tell whom to call about what."""
+    return follow_up.site_scorecard(check_all_runs(Extract(spark, data_dir), now))
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each quarantined id, and whether a later delivery has repaired it."""
+    return follow_up.quarantine_recovery(Extract(spark, data_dir), now)
+
+
 def graded_warehouse(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Warehouse:
     """A scratch warehouse in which all runs of the extract are counted and graded, without storing their rows."""
     warehouse = Warehouse.scratch(spark, data_dir)

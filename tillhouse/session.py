@@ -43,9 +43,12 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # List partition folders with one task per core instead of one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        # The standard timestamp encoding, which unlike Spark's default has statistics for readers to skip by.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Streams remember every order they have seen, which belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if is_local(spark):
         # On one machine, a job to list folders only adds its own overhead.
