@@ -69,7 +69,9 @@ sale = _maker(
 
 def in_history(raw: Row) -> Row:
     """A raw row as an earlier merge would have left it in history."""
-    typed = {name: _TYPES[name](value) if name in _TYPES and value is not None else value for name, value in raw.items()}
+    typed = {
+        name: _TYPES[name](value) if name in _TYPES and value is not None else value for name, value in raw.items()
+    }
     return {**typed, "history_created_at": EARLIER, "history_updated_at": EARLIER}
 
 
@@ -88,7 +90,9 @@ def history_masters() -> dict[str, list[Row]]:
     return {name.replace("_raw", "_history"): list(map(in_history, rows)) for name, rows in raw_masters().items()}
 
 
-def threshold(source_name: str, rule_name: str, warning: str, failure: str, most: int | None = None, **changes: Any) -> Row:
+def threshold(
+    source_name: str, rule_name: str, warning: str, failure: str, most: int | None = None, **changes: Any
+) -> Row:
     return {
         "source_name": source_name,
         "rule_name": rule_name,
@@ -216,16 +220,24 @@ def _awkward_deliveries(chance: random.Random) -> dict[str, list[Row]]:
     paths = [*chance.sample(sorted(files), 20), "a.csv", "b.csv"]
     ledger, events = [], []
     for number in range(60):
-        shared = {"source_name": chance.choice(["sales", "stores"]), "target_table": "t", "row_count": chance.randrange(3)}
+        shared = {
+            "source_name": chance.choice(["sales", "stores"]),
+            "target_table": "t",
+            "row_count": chance.randrange(3),
+        }
         entry = {"file_name": "f", "gcs_uri": chance.choice(paths), "batch_id": f"b{chance.randrange(4)}"}
-        ledger.append(shared | entry | {"status": chance.choice(statuses), "processed_timestamp": chance.choice(_TIMES)})
+        ledger.append(
+            shared | entry | {"status": chance.choice(statuses), "processed_timestamp": chance.choice(_TIMES)}
+        )
         attempt = {"source_file_name": chance.choice(paths), "load_start_time": chance.choice(_TIMES)}
         for step, status in enumerate(["STARTED", *chance.choices(statuses, k=chance.randrange(3))]):
             ended = chance.choice([None, LOADED + timedelta(days=3, microseconds=chance.randrange(2))])
             event = {"audit_id": f"a{number}-{step}", "status": status, "load_end_time": ended, "rows_loaded": step}
             events.append(shared | attempt | event)
     return {
-        "incoming_files": [{"object_path": path, "updated_at": LOADED, "content": text} for path, text in files.items()],
+        "incoming_files": [
+            {"object_path": path, "updated_at": LOADED, "content": text} for path, text in files.items()
+        ],
         "processed_files": ledger + ledger[:9],
         "load_audit_log": events + events[:9],
     }

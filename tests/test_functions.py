@@ -87,7 +87,11 @@ def test_percentages(check):
 
 
 def test_amount_differences_keep_all_nine_places(check):
-    cases = [("21.010000001", 2, "10", "0", "1"), ("0", 10**18, "0.000000001", "-0.5", "0"), ("1e27", 3, "3e26", "1e-9", "0")]
+    cases = [
+        ("21.010000001", 2, "10", "0", "1"),
+        ("0", 10**18, "0.000000001", "-0.5", "0"),
+        ("1e27", 3, "3e26", "1e-9", "0"),
+    ]
     expected = {}
     for amount, quantity, *others in cases:
         price, discount, tax = map(Decimal, others)
@@ -99,7 +103,10 @@ def test_amount_differences_keep_all_nine_places(check):
 
 def test_masks(check):
     # The names and addresses are made up for the test.
-    check(masking.mask_name("x"), {"Ada": "A***", " Ada": " ***", "\N{GRINNING FACE}x": "\N{GRINNING FACE}***", "\t": None})
+    check(
+        masking.mask_name("x"),
+        {"Ada": "A***", " Ada": " ***", "\N{GRINNING FACE}x": "\N{GRINNING FACE}***", "\t": None},
+    )
     masked = {"ada@post.example": "a***@post.example", "a@b@c": "a***@c", "@a@b": "@***@b", "a\nb@c": "a***@c"}
     check(masking.mask_email("x"), masked | {"@post": "@post", "ada": "INVALID_EMAIL", "": "INVALID_EMAIL", None: None})
 
@@ -113,12 +120,18 @@ def test_times_are_utc_in_any_session(check):
     late, before_epoch = datetime(2026, 3, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC)
     check(times.utc_day("x"), {late: late.date(), before_epoch: before_epoch.date()}, "x timestamp")
     elsewhere = late.astimezone(timezone(timedelta(hours=5)))
-    check(f"x = {times.instant(elsewhere)} AND {times.utc_day('x')} = {times.day_of(elsewhere)}", {late: True}, "x timestamp")
+    check(
+        f"x = {times.instant(elsewhere)} AND {times.utc_day('x')} = {times.day_of(elsewhere)}",
+        {late: True},
+        "x timestamp",
+    )
 
 
 def test_csv_text_agrees_with_the_csv_module(evaluate):
     chance = random.Random(0)
-    texts = ["".join(chance.choices(['"', '"', ",", "a", " ", "\n", "\r\n"], k=chance.randrange(12))) for _ in range(3000)]
+    texts = [
+        "".join(chance.choices(['"', '"', ",", "a", " ", "\n", "\r\n"], k=chance.randrange(12))) for _ in range(3000)
+    ]
     outline = csv_text.outline("x", quoted_line_breaks=True)
     widths = evaluate(f"IF({csv_text.has_open_quote(outline)}, NULL, {csv_text.field_counts(outline)})", texts)
     assert widths == [None if (records := parse(one)) is None else list(map(len, records)) for one in texts]

@@ -142,7 +142,9 @@ def test_a_load_keeps_its_books_and_a_second_start_doubles_nothing(warehouse, in
     assert Counter(entry["status"] for entry in entries) == {"SUCCESS": 3, "FAILED": 1, "REJECTED": 1}
     assert all((entry["error_message"] is None) == (entry["status"] == "SUCCESS") for entry in entries)
     assert max(len(entry["error_message"] or "") for entry in entries) == 1000
-    assert set(tuples(raw, "source_file_name", "batch_id")) < {(entry["gcs_uri"], entry["batch_id"]) for entry in entries}
+    assert set(tuples(raw, "source_file_name", "batch_id")) < {
+        (entry["gcs_uri"], entry["batch_id"]) for entry in entries
+    }
     events = Counter(status for (status,) in tuples(warehouse.read("load_audit_log"), "status"))
     assert events == {"STARTED": 4, "SUCCESS": 3, "FAILED": 1, "REJECTED": 1}
 

@@ -71,7 +71,9 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_plain_runs(spark, sample
 
 def test_stored_segments_serve_later_customers(spark, warehouse):
     columns = "customer_id string, recency_days bigint, frequency bigint, monetary double"
-    segments.train_segments(warehouse, constant_frame(spark, [("a", 3, 1, 5.0), ("b", 3, 1, 5.0), ("c", 3, 1, 900.0)], columns))
+    segments.train_segments(
+        warehouse, constant_frame(spark, [("a", 3, 1, 5.0), ("b", 3, 1, 5.0), ("c", 3, 1, 900.0)], columns)
+    )
     later = constant_frame(spark, [("small", 40, 2, 6.0), ("large", 0, 9, 800.0)], columns)
     assert tuples(segments.assign_segments(warehouse, later), "customer_id", "segment") == [("large", 1), ("small", 0)]
 
@@ -98,8 +100,14 @@ def test_the_forecast_continues_a_weekly_rhythm_and_ignores_the_future(spark):
         return size * (3 if day.weekday() == 5 else 1)
 
     calendar = [first_day + timedelta(days=offset) for offset in range(-28, 7)]
-    rows = [(name, day, usual(size, day) if day < first_day else 999) for name, size in (("S", 10), ("L", 40)) for day in calendar]
-    predicted = forecast.forecast_orders(constant_frame(spark, rows, "store_id string, sale_date date, orders bigint"), first_day, 7)
+    rows = [
+        (name, day, usual(size, day) if day < first_day else 999)
+        for name, size in (("S", 10), ("L", 40))
+        for day in calendar
+    ]
+    predicted = forecast.forecast_orders(
+        constant_frame(spark, rows, "store_id string, sale_date date, orders bigint"), first_day, 7
+    )
     expected = [(name, day, float(usual(size, day))) for name, size in (("S", 10), ("L", 40)) for day in calendar[28:]]
     assert_same_rows(tuples(predicted), expected)
 
@@ -112,8 +120,16 @@ def test_suggested_categories_mostly_agree_with_the_delivered_ones(spark, sample
 
 
 def test_suggestions_ignore_case_and_cope_with_missing_text(stocked):
-    known = [product("P1"), product("P2", product_name="Spade", brand="Dig", category=" garden"), product("P3", category=" ")]
-    new = [product("P1"), product("P3", category="Wrong"), product("P4", product_name="big SPADE", brand=None, category=None)]
+    known = [
+        product("P1"),
+        product("P2", product_name="Spade", brand="Dig", category=" garden"),
+        product("P3", category=" "),
+    ]
+    new = [
+        product("P1"),
+        product("P3", category="Wrong"),
+        product("P4", product_name="big SPADE", brand=None, category=None),
+    ]
     warehouse = stocked(products_history=list(map(in_history, known)), products_raw=new)
     products = categories.uncategorised_products(warehouse)
     assert tuples(categories.suggest_categories(warehouse, products), "suggested_category") == [(None,), (None,)]
@@ -154,7 +170,9 @@ def test_recommendations_beat_best_sellers_on_later_purchases(spark, warehouse):
     for row in known:
         bought[row["customer_id"]].add(row["product_id"])
     best_sellers = [name for name, _ in Counter(row["product_id"] for row in known).most_common(300)]
-    plain = {(name, item) for name, items in bought.items() for item in [i for i in best_sellers if i not in items][:10]}
+    plain = {
+        (name, item) for name, items in bought.items() for item in [i for i in best_sellers if i not in items][:10]
+    }
     assert len(offers & later) > 1.1 * len(plain & later)
 
 
@@ -177,7 +195,9 @@ def test_recommendations_equal_those_from_scoring_every_product(spark, warehouse
         ]
         best = sorted(weights, reverse=True)[:3]
         expected += [(name, rank, weight / (taste.total() + 4)) for rank, weight in enumerate(best, start=1)]
-    assert_same_rows(tuples(recommendations.recommend(warehouse, owned, 3), "customer_id", "offer_rank", "score"), expected)
+    assert_same_rows(
+        tuples(recommendations.recommend(warehouse, owned, 3), "customer_id", "offer_rank", "score"), expected
+    )
 
 
 def test_wrong_looking_sales_score_high_for_the_right_reason(spark, warehouse):
@@ -185,7 +205,11 @@ def test_wrong_looking_sales_score_high_for_the_right_reason(spark, warehouse):
         return frame(spark, list(map(in_history, rows)), TABLES["sales_history"].columns)
 
     slipped = {"unit_price": "100.00", "tax_amount": "10.00", "sale_amount": "210.00"}
-    history = [*(sale(f"H{number}") for number in range(20)), sale("H", **slipped), sale("N", quantity="0", unit_price=None)]
+    history = [
+        *(sale(f"H{number}") for number in range(20)),
+        sale("H", **slipped),
+        sale("N", quantity="0", unit_price=None),
+    ]
     anomalies.train_norms(warehouse, sales(*history))
     new = sales(
         sale("usual", quantity="3", tax_amount="1.50", sale_amount="31.50"),

@@ -77,7 +77,10 @@ def test_the_nightly_run_agrees_with_loading_by_hand_and_merging_in_sql(spark, s
     due = {path for path, verdict in verdicts.items() if (verdict[4], verdict[7]) == (PROCESS_DATE, "PASSED")}
     loads = {path: one for path, one in by_hand.load_all(sample_dir).items() if path in due}
     stamps = {"batch_id": "b", "pipeline_run_id": RUN_ID, "load_timestamp": NOW}
-    raw = {f"{name}_raw": [stamps | row for row in rows] for name, rows in by_hand.raw_rows_after(sample_dir, loads).items()}
+    raw = {
+        f"{name}_raw": [stamps | row for row in rows]
+        for name, rows in by_hand.raw_rows_after(sample_dir, loads).items()
+    }
     loaded_dir = write_extract(tmp_path, **raw, **{name: read_extract(sample_dir, name) for name in HISTORY_TABLES})
 
     this_run = f"pipeline_run_id = '{RUN_ID}'"

@@ -111,7 +111,9 @@ def test_checking_a_run_replaces_its_own_audit_rows_and_the_whole_quarantine(sto
     )
     check_sources(warehouse, NOW, "r1", [CUSTOMERS])
     assert tuples(warehouse.read("customers_dq_results"), "loyalty_tier") == [("JADE",)]
-    assert tuples(warehouse.read("customers_quarantine"), "phone", "quarantine_reason") == [(None, "NULL_OR_BLANK_CITY")]
+    assert tuples(warehouse.read("customers_quarantine"), "phone", "quarantine_reason") == [
+        (None, "NULL_OR_BLANK_CITY")
+    ]
     for _ in range(2):
         check_sources(warehouse, NOW, "r2", [CUSTOMERS])
     assert warehouse.read("customers_quarantine").isEmpty()
@@ -136,7 +138,12 @@ def test_the_gate_tells_missing_from_failed_and_follows_a_regrade(stocked):
     thresholds.overwrite(thresholds.read().where("FALSE"))
     regrade(warehouse, NOW, [SALES])
     assert tuples(warehouse.read("dq_rule_results"), "source_name") == [("stores",)]
-    assert [batch.source_name for batch in require_gate(warehouse, "r1")] == ["customers", "products", "sales", "stores"]
+    assert [batch.source_name for batch in require_gate(warehouse, "r1")] == [
+        "customers",
+        "products",
+        "sales",
+        "stores",
+    ]
 
 
 def test_a_run_without_rows_is_graded_and_fails(stocked):

@@ -47,13 +47,17 @@ def test_matches_sql(spark, data_dir, query):
         assert_is_key_of(rows, surrogate, [business_id])
 
 
-@pytest.mark.parametrize("query", [queries.store_hierarchy_totals, queries.customer_rfm_scores, queries.daily_store_sales])
+@pytest.mark.parametrize(
+    "query", [queries.store_hierarchy_totals, queries.customer_rfm_scores, queries.daily_store_sales]
+)
 def test_no_facts_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
 def test_scores_are_the_same_when_customers_are_sorted_in_slices(spark, sample_dir):
-    assert_matches_sql(rfm_scores(star_of_extract(spark, sample_dir), hot_rows=100), expected_sql.RFM_SCORES, sample_dir)
+    assert_matches_sql(
+        rfm_scores(star_of_extract(spark, sample_dir), hot_rows=100), expected_sql.RFM_SCORES, sample_dir
+    )
 
 
 def test_reports_can_be_queried_by_name(spark, sample_dir):

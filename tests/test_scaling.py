@@ -62,11 +62,17 @@ def test_the_foreign_key_check_splits_a_hot_customer(spark, stocked, plan_of):
 def test_a_hot_customer_is_split_even_if_the_report_groups_by_customer(spark, stocked, plan_of):
     warehouse = stocked(**history_masters())
     ids = spark.range(0, 150_000, numPartitions=8)
-    measures = ("1L AS quantity", "CAST(id + 1 AS DECIMAL(38,9)) AS sale_amount", "DATE '2026-01-01' + int(id % 8) AS sale_date")
+    measures = (
+        "1L AS quantity", "CAST(id + 1 AS DECIMAL(38,9)) AS sale_amount", "DATE '2026-01-01' + int(id % 8) AS sale_date"
+    )
     others = ("concat('P', id % 997) AS product_id", "concat('S', id % 991) AS store_id")
-    warehouse.table("sales_history").overwrite(ids.selectExpr("concat('O', id) AS order_id", HOT_CUSTOMER, *others, *measures))
+    warehouse.table("sales_history").overwrite(
+        ids.selectExpr("concat('O', id) AS order_id", HOT_CUSTOMER, *others, *measures)
+    )
     for name, letter in (("customer", "C"), ("product", "P"), ("store", "S")):
-        masters = spark.range(5000).selectExpr(f"concat('{letter}', id) AS {name}_id", "DATE '2026-01-01' AS created_date")
+        masters = spark.range(5000).selectExpr(
+            f"concat('{letter}', id) AS {name}_id", "DATE '2026-01-01' AS created_date"
+        )
         warehouse.table(f"{name}s_history").overwrite(masters)
     with as_if_huge(spark):
         assert "skew=true" in plan_of(cohort_retention(StarOverHistory(warehouse, NOW)))
@@ -75,13 +81,17 @@ def test_a_hot_customer_is_split_even_if_the_report_groups_by_customer(spark, st
 def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
     table = warehouse.table(TableSpec("days", "day bigint, value bigint", partition_by="day"))
     with as_if_huge(spark):
-        table.overwrite(spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id < 10, 1L, 0L) AS day", "xxhash64(id) AS value"))
+        table.overwrite(
+            spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id < 10, 1L, 0L) AS day", "xxhash64(id) AS value")
+        )
     assert len(table.read(["0"]).inputFiles()) >= 4
     assert len(table.read(["1"]).inputFiles()) == 1
 
 
 def test_one_run_is_read_from_its_own_partition_and_thinned_before_the_shuffle(spark, warehouse, plan_of):
-    warehouse.table("sales_raw").overwrite(spark.range(4).selectExpr("'O1' AS order_id", "concat('r', id) AS pipeline_run_id", ONE_FILE))
+    warehouse.table("sales_raw").overwrite(
+        spark.range(4).selectExpr("'O1' AS order_id", "concat('r', id) AS pipeline_run_id", ONE_FILE)
+    )
     assert re.search(r"PartitionFilters: .*pipeline_run_id#\d+ = r1", plan_of(raw_rows(warehouse, SALES, "r1")))
     assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_rows(warehouse, SALES)))
 
@@ -95,7 +105,12 @@ def test_a_summary_reads_no_column_that_it_does_not_need(spark, sample_dir, plan
 
 @pytest.mark.parametrize(
     "query",
-    [reports.store_rolling_sales, reports.store_hierarchy_totals, audits.sales_price_as_of, audits.sales_row_accounting],
+    [
+        reports.store_rolling_sales,
+        reports.store_hierarchy_totals,
+        audits.sales_price_as_of,
+        audits.sales_row_accounting,
+    ],
 )
 def test_no_plan_pairs_all_rows_or_calls_python(spark, sample_dir, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(query(spark, sample_dir)))

@@ -38,10 +38,14 @@ def test_daily_reach_is_close(spark, data_dir):
 
 def test_rolling_customers_are_close(spark, data_dir):
     days, rows = facts_by(data_dir, "sale_date"), dicts(queries.approx_rolling_customers(spark, data_dir))
-    assert {(row["sale_date"],): row["total_orders"] for row in rows} == {day: len(facts) for day, facts in days.items()}
+    assert {(row["sale_date"],): row["total_orders"] for row in rows} == {
+        day: len(facts) for day, facts in days.items()
+    }
     for row in rows:
         for period, length in (("7d", 7), ("28d", 28), ("to_date", 10_000)):
-            within = (facts for (day,), facts in days.items() if timedelta() <= row["sale_date"] - day < timedelta(length))
+            within = (
+                facts for (day,), facts in days.items() if timedelta() <= row["sale_date"] - day < timedelta(length)
+            )
             assert_close(row[f"approx_customers_{period}"], [fact for facts in within for fact in facts], "customer_id")
 
 
@@ -66,13 +70,17 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
 
 def test_a_quantile_too_long_for_a_double_is_still_exact(stocked):
     amount = "123456789012.123456789"
-    star = StarOverHistory(stocked(sales_history=[in_history(sale("O1", sale_amount=amount))], **history_masters()), NOW)
+    star = StarOverHistory(
+        stocked(sales_history=[in_history(sale("O1", sale_amount=amount))], **history_masters()), NOW
+    )
     assert tuples(order_value_quantiles(star)) == [("Drinks", 1, *[Decimal(amount)] * 3)]
 
 
 def test_heavy_keys_are_exactly_those_above_one_percent(spark, data_dir):
     sales = read_extract(data_dir, "sales_raw")
-    counts = Counter((master.key, row[master.key]) for row in sales for master in MASTERS if row[master.key] is not None)
+    counts = Counter(
+        (master.key, row[master.key]) for row in sales for master in MASTERS if row[master.key] is not None
+    )
     expected = sorted((*key, count, len(sales)) for key, count in counts.items() if 100 * count >= len(sales))
     assert tuples(queries.approx_heavy_keys(spark, data_dir)) == expected
 

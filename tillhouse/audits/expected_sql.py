@@ -15,6 +15,7 @@ def _listed(conditions: dict[str, str]) -> str:
 
 _MASTERS_ARRIVE = " AND ".join(f"{master.key} IN (SELECT {master.key} FROM ({merged(master)}))" for master in MASTERS)
 _FATES = ("quarantined", "dropped", "superseded", "orphaned", "reported")
+_ROWS_PER_FATE = ", ".join(f"{count_where(f'fate = {fate!r}')} AS {fate}_rows" for fate in _FATES)
 
 ROW_ACCOUNTING = f"""
 WITH fates AS (
@@ -28,7 +29,7 @@ WITH fates AS (
     FROM ({checked(SALES)})
     LEFT JOIN (SELECT order_id, max(pipeline_run_id) AS last_run FROM ({accepted(SALES)}) GROUP BY ALL) USING (order_id)
 )
-SELECT pipeline_run_id, count(*) AS raw_rows, {", ".join(f"{count_where(f'fate = {fate!r}')} AS {fate}_rows" for fate in _FATES)},
+SELECT pipeline_run_id, count(*) AS raw_rows, {_ROWS_PER_FATE},
     sum(if(fate = 'reported', sale_amount_num, 0)) AS reported_amount
 FROM fates GROUP BY pipeline_run_id
 """
@@ -42,7 +43,9 @@ DROPPED_ROWS = stacked(
     ]
 )
 
-_MISSING = {master.name[:-1]: f"{master.key} NOT IN (SELECT {master.key} FROM {master.history_table})" for master in MASTERS}
+_MISSING = {
+    master.name[:-1]: f"{master.key} NOT IN (SELECT {master.key} FROM {master.history_table})" for master in MASTERS
+}
 
 ORPHANS = f"""
 SELECT * FROM (
@@ -147,7 +150,8 @@ WITH points AS (
     WHERE NOT {blank("product_id")} AND load_timestamp IS NOT NULL AND price > 0 GROUP BY ALL
 ),
 sales AS (
-    SELECT pipeline_run_id, order_id, product_id, {parsed("sale_date")} AS sale_date, {parsed("unit_price")} AS unit_price
+    SELECT pipeline_run_id, order_id, product_id, {parsed("sale_date")} AS sale_date,
+        {parsed("unit_price")} AS unit_price
     FROM sales_raw
 )
 SELECT sales.*, list_price, price_loaded_at, unit_price / list_price AS price_ratio

@@ -31,7 +31,9 @@ def sales_row_accounting(tables: Tables, now: datetime) -> DataFrame:
         WHEN NOT has_masters THEN 'orphaned'
         ELSE 'reported'
     END"""
-    classes = {f"{name}_rows": f"count_if(fate = '{name}')" for name in ("dropped", "superseded", "orphaned", "reported")}
+    classes = {
+        f"{name}_rows": f"count_if(fate = '{name}')" for name in ("dropped", "superseded", "orphaned", "reported")
+    }
     of_valid = (
         with_columns(traced, fate=fate)
         .groupBy("pipeline_run_id")

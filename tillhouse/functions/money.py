@@ -4,6 +4,8 @@ Amounts use all 38 digits that Spark offers, so its own ``*``, ``/`` and ``+`` g
 These expressions keep them.
 """
 
+from collections.abc import Callable
+
 from tillhouse.functions.parsing import AMOUNT_TYPE
 
 ZERO_AMOUNT = f"CAST(0 AS {AMOUNT_TYPE})"
@@ -41,13 +43,22 @@ def amount_difference(amount: str, quantity: str, price: str, discount: str, tax
     units and fractions, which are summed apart.
     """
 
-    def difference(times: str, of_price: str, of_amount: str) -> str:
-        due = f"try_multiply({times}, {of_price.format(price)}) - {of_amount.format(discount)} + {of_amount.format(tax)}"
-        return f"({of_amount.format(amount)} - ({due}))"
+    def difference(times: str, as_price: Callable[[str], str], as_amount: Callable[[str], str]) -> str:
+        due = f"try_multiply({times}, {as_price(price)}) - {as_amount(discount)} + {as_amount(tax)}"
+        return f"({as_amount(amount)} - ({due}))"
+
+    ordinary = difference(_narrowed(10, 0)(quantity), _narrowed(24, 9), _narrowed(35, 9))
+    whole_units = _narrowed(28, 0)(difference(quantity, _units, _units))
+    return f"coalesce({ordinary}, {whole_units} + {difference(quantity, _fraction, _fraction)})"
+
+
+def _narrowed(precision: int, scale: int) -> Callable[[str], str]:
+    return lambda number: f"try_cast({number} AS DECIMAL({precision},{scale}))"
+
+
+def _units(amount: str) -> str:
+    return f"CAST({amount} - {_fraction(amount)} AS DECIMAL(29,0))"
+
 
-    ordinary = difference(
-        f"try_cast({quantity} AS DECIMAL(10,0))", "try_cast({0} AS DECIMAL(24,9))", "try_cast({0} AS DECIMAL(35,9))"
-    )
-    units, fraction = "CAST({0} - {0} % 1 AS DECIMAL(29,0))", "({0} % 1)"
-    whole_part = f"try_cast({difference(quantity, units, units)} AS DECIMAL(28,0))"
-    return f"coalesce({ordinary}, {whole_part} + {difference(quantity, fraction, fraction)})"
+def _fraction(amount: str) -> str:
+    return f"({amount} % 1)"

@@ -43,7 +43,7 @@ def sales_history_merge(spark: SparkSession, data_dir: str, now: datetime = NOW)
 def history_snapshots(
     spark: SparkSession, data_dir: str, now: datetime = NOW, days_before: tuple[int, ...] = (8, 6)
 ) -> DataFrame:
-    """The snapshots that remain of those taken ``days_before`` a merge and just after it, once expired ones are gone."""
+    """Of the snapshots taken ``days_before`` a merge and just after it, those that have not expired."""
     warehouse = Warehouse.scratch(spark, data_dir)
     snapshots = Snapshots(warehouse)
     for days in days_before:

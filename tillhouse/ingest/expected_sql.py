@@ -36,7 +36,8 @@ GROUP BY load_day, source_name
 UNFINISHED_LOADS = f"""
 WITH attempts AS (
     SELECT source_file_name, load_start_time FROM load_audit_log WHERE status = 'STARTED'
-    EXCEPT SELECT source_file_name, load_start_time FROM load_audit_log WHERE status IN ('SUCCESS', 'FAILED', 'REJECTED')
+    EXCEPT
+    SELECT source_file_name, load_start_time FROM load_audit_log WHERE status IN ('SUCCESS', 'FAILED', 'REJECTED')
 )
 SELECT *, CASE WHEN recovered_at IS NOT NULL THEN 'NONE' WHEN raw_rows = 0 THEN 'LOAD' ELSE 'REPLACE' END AS action
 FROM (

@@ -77,7 +77,10 @@ def with_name_parts(files: DataFrame) -> DataFrame:
         return f"regexp_extract(file_name, {_NAME_PATTERN}, {group})"
 
     day = parse_date("concat_ws('-', substr(digits, 1, 4), substr(digits, 5, 2), substr(digits, 7, 2))")
-    name_error = f"CASE WHEN digits = '' THEN 'INVALID_FILE_NAME_PATTERN' WHEN {day} IS NULL THEN 'INVALID_LOAD_DATE' END"
+    name_error = f"""CASE
+        WHEN digits = '' THEN 'INVALID_FILE_NAME_PATTERN'
+        WHEN {day} IS NULL THEN 'INVALID_LOAD_DATE'
+    END"""
     return (
         files.selectExpr("object_path", f"{FILE_NAME} AS file_name")
         .selectExpr("*", f"{part(3)} AS digits")

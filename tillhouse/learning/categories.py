@@ -20,7 +20,8 @@ _CATEGORY = f"nullif({upper_trimmed('category')}, '')"
 # The words of the name, and the brand as one token. Digits are model numbers, which say nothing of a category.
 _WORD = literal(r"[\p{L}\p{M}]+")
 _TOKENS = f"""array_append(
-    regexp_extract_all(lower(coalesce(product_name, '')), {_WORD}, 0), 'brand:' || coalesce({lower_trimmed("brand")}, '')
+    regexp_extract_all(lower(coalesce(product_name, '')), {_WORD}, 0),
+    'brand:' || coalesce({lower_trimmed("brand")}, '')
 )"""
 
 
@@ -39,7 +40,9 @@ def train_category_model(warehouse: Warehouse) -> None:
 def uncategorised_products(tables: Tables) -> DataFrame:
     """Each delivered id, name and brand for which history has no category, with the category it came with, if any."""
     delivered = tables.read(PRODUCTS.raw_table).where(is_filled("product_id"))
-    products = delivered.groupBy("product_id", "product_name", "brand").agg(*named(delivered_category=f"min({_CATEGORY})"))
+    products = delivered.groupBy("product_id", "product_name", "brand").agg(
+        *named(delivered_category=f"min({_CATEGORY})")
+    )
     return products.join(_categorised(tables), "product_id", "left_anti")
 
 

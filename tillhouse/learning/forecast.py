@@ -49,7 +49,9 @@ def backtest(star: Tables, days: int = HORIZON_DAYS) -> DataFrame:
 
 def _chain_orders(past: DataFrame, days_ahead: int) -> DataFrame:
     """The chain's ``expected`` orders per day: a straight trend times a factor for the day of the week."""
-    calendar = past.agg(*named(first_day="min(day)")).selectExpr(f"explode(sequence(first_day, {days_ahead - 1})) AS day")
+    calendar = past.agg(*named(first_day="min(day)")).selectExpr(
+        f"explode(sequence(first_day, {days_ahead - 1})) AS day"
+    )
     totals = calendar.join(past.groupBy("day").agg(*named(orders="sum(orders)")), "day", "left")
     observed = totals.selectExpr("day", "IF(day < 0, coalesce(orders, 0), NULL) AS orders")
     weekly = with_columns(

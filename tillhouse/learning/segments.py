@@ -52,7 +52,9 @@ def assign_segments(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
     if not model:
         return with_columns(activity, segment="CAST(NULL AS BIGINT)")
     distances = [
-        " + ".join(f"pow(point[{axis}] - ({position!r}D), 2)" for axis, position in enumerate(row.centre)) for row in model
+        " + ".join(
+            f"pow(point[{axis}] - ({position!r}D), 2)" for axis, position in enumerate(row.centre)
+        ) for row in model
     ]
     placed = with_columns(activity, point=_standardised(model[0].means, model[0].scales))
     measured = with_columns(placed, distances=_array(distances))
@@ -73,7 +75,8 @@ def _find_centres(customers: DataFrame, segments: int) -> list[list[float]]:
         weighted = cells.withColumn("features", array_to_vector("centre"))
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, weightCol="customers", initMode=start, seed=seed, maxIter=50, tol=0.005).fit(weighted)
+            k_means = KMeans(k=segments, weightCol="customers", initMode=start, seed=seed, maxIter=50, tol=0.005)
+            return k_means.fit(weighted)
 
         best = min(for_each(customers.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

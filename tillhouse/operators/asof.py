@@ -15,7 +15,9 @@ def join_in_force(rows: DataFrame, changes: DataFrame, key: str, day: str) -> Da
     so the calendar bounds it, however many rows a key has.
     """
     carried = [column for column in changes.columns if column not in (key, day)]
-    timeline = union_all([changes.select(key, day, F.struct(*carried).alias("_change")), rows.select(key, day).distinct()])
+    timeline = union_all(
+        [changes.select(key, day, F.struct(*carried).alias("_change")), rows.select(key, day).distinct()]
+    )
     up_to_day = Window.partitionBy(key).orderBy(day)
     in_force = (
         timeline.withColumn("_in_force", F.last("_change", ignorenulls=True).over(up_to_day))

@@ -32,7 +32,9 @@ class RunFolders:
     warehouse: str
 
 
-def run_nightly(spark: SparkSession, folders: RunFolders, run_id: str, process_date: str, now: datetime) -> dict[str, Any]:
+def run_nightly(
+    spark: SparkSession, folders: RunFolders, run_id: str, process_date: str, now: datetime
+) -> dict[str, Any]:
     """Validate, load, check, merge and publish; return what each step reported.
 
     Raises ``LoadFailed`` or ``GateFailed`` before history or the star is touched, and ``StarBroken`` if a closing

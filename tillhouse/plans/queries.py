@@ -43,13 +43,17 @@ def daily_run_from_files(
         status = stop.status
 
     def size(name: str) -> DataFrame:
-        return warehouse.read(name).agg(*named(table_name=literal(name), row_count="count(*)", run_status=literal(status)))
+        return warehouse.read(name).agg(
+            *named(table_name=literal(name), row_count="count(*)", run_status=literal(status))
+        )
 
     staging = (name for source in SOURCES for name in (source.raw_table, source.quarantine_table, source.history_table))
     return union_all(for_each(spark, size, [*staging, *STAR_TABLES]))
 
 
-def catch_up_runs(spark: SparkSession, data_dir: str, now: datetime = NOW, first_load: datetime = FIRST_LOAD) -> DataFrame:
+def catch_up_runs(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, first_load: datetime = FIRST_LOAD
+) -> DataFrame:
     """Work off all loaded runs, merging those that pass the gate; return daily sales from the refreshed star."""
     warehouse = _at_the_gate(spark, data_dir, now, first_load)
     catch_up(warehouse, now)

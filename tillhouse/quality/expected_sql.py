@@ -105,7 +105,8 @@ def checked(source: Source) -> str:
 
 def _shown(source: Source, columns: str) -> str:
     return f"""
-    SELECT pipeline_run_id, {source.key}, duplicate_rank, {columns}, source_file_name, batch_id, load_timestamp, dq_reason
+    SELECT pipeline_run_id, {source.key}, duplicate_rank, {columns},
+        source_file_name, batch_id, load_timestamp, dq_reason
     FROM ({checked(source)})"""
 
 
@@ -261,7 +262,9 @@ COLUMN_PROFILE = stacked(
             {count_where(f"{bare('cell')} NOT IN ('', cell)")} AS padded_count, count(DISTINCT cell) AS distinct_count,
             max(length(cell)) AS max_length, first(cell ORDER BY frequency DESC, cell) AS top_value,
             coalesce(max(frequency), 0) AS top_count
-        FROM (SELECT {column} AS cell, count({column}) OVER (PARTITION BY {column}) AS frequency FROM {source.raw_table})"""
+        FROM (
+            SELECT {column} AS cell, count({column}) OVER (PARTITION BY {column}) AS frequency FROM {source.raw_table}
+        )"""
         for source in SOURCES
         for column in source.columns
     ]

@@ -67,5 +67,5 @@ def quarantine_recovery(tables: Tables, now: datetime) -> DataFrame:
         "last_failed_run",
         f"{REASON_CODES} AS quarantine_reason",
         "repaired_in_run",
-        "CASE WHEN repaired_in_run IS NOT NULL THEN 'REPAIRED' WHEN ever_valid THEN 'STALE' ELSE 'MISSING' END AS state",
+        "IF(repaired_in_run IS NOT NULL, 'REPAIRED', IF(ever_valid, 'STALE', 'MISSING')) AS state",
     )

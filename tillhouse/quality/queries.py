@@ -40,7 +40,9 @@ def stores_dq(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFr
 def sales_dq(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every delivered sale with the rules it breaks, foreign keys included; failures are quarantined and graded."""
     ids = (master.key for master in MASTERS)
-    return _check(spark, data_dir, now, SALES, *ids, "quantity_int", "sale_amount_num", "sale_date_dt", "payment_method")
+    return _check(
+        spark, data_dir, now, SALES, *ids, "quantity_int", "sale_amount_num", "sale_date_dt", "payment_method"
+    )
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -112,7 +112,9 @@ PRODUCT_RULES = RuleSet(
         _required("NULL_OR_BLANK_CATEGORY", "category"),
         _required("NULL_OR_BLANK_BRAND", "brand"),
         Rule("INVALID_PRICE", "TYPE_CHECK", "price", "price_num IS NULL", "price must be a number"),
-        Rule("PRICE_LESS_THAN_EQUAL_ZERO", "BUSINESS_RULE_CHECK", "price", "price_num <= 0", "price must be above zero"),
+        Rule(
+            "PRICE_LESS_THAN_EQUAL_ZERO", "BUSINESS_RULE_CHECK", "price", "price_num <= 0", "price must be above zero"
+        ),
         *_DATE_AND_LOAD_RULES,
     ),
 )

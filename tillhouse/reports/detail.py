@@ -51,7 +51,9 @@ def sales_detail(star: Tables) -> DataFrame:
 
 def daily_product_sales(warehouse: Tables) -> DataFrame:
     """The stored daily totals per product, with each product's attributes as they are now."""
-    return _described(warehouse, DAILY_PRODUCT, "product_name", "product_category AS category", "product_brand AS brand")
+    return _described(
+        warehouse, DAILY_PRODUCT, "product_name", "product_category AS category", "product_brand AS brand"
+    )
 
 
 def daily_store_sales(warehouse: Tables) -> DataFrame:

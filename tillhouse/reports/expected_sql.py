@@ -143,7 +143,7 @@ FROM ({CUSTOMER_ACTIVITY})
 
 COHORT_RETENTION = f"""
 WITH facts AS ({FACTS}),
-cohorts AS (SELECT customer_id, date_trunc('week', min(sale_date))::DATE AS cohort_week FROM facts GROUP BY customer_id),
+cohorts AS (SELECT customer_id, date_trunc('week', min(sale_date))::DATE AS cohort_week FROM facts GROUP BY ALL),
 sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week)
 SELECT cohort_week, (sale_date - cohort_week) // 7 AS week_offset, cohort_size,
     count(DISTINCT customer_id) AS active_customers, count(DISTINCT customer_id) / cohort_size AS retention,

@@ -72,7 +72,9 @@ def order_value_quantiles(star: Tables) -> DataFrame:
     fractions = ", ".join(map(str, QUANTILES.values()))
     estimates = materialized(
         orders.groupBy("product_category").agg(
-            *named(total_orders="count(*)", estimates=f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})")
+            *named(
+                total_orders="count(*)", estimates=f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY})"
+            )
         )
     )
     # The sketch works in doubles, which hold nine decimal places up to a million. Beyond that, the order is looked up.

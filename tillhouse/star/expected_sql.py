@@ -30,7 +30,8 @@ def _loaded_twice(first: str, second: str, key: str, attributes: Sequence[str])
     FROM (
         SELECT *, min(loaded_at) OVER (PARTITION BY {key}) AS reporting_created_at
         FROM (
-            SELECT *, {FIRST_LOAD} AS loaded_at FROM {first} UNION ALL BY NAME SELECT *, {NOW} AS loaded_at FROM {second}
+            SELECT *, {FIRST_LOAD} AS loaded_at FROM {first}
+            UNION ALL BY NAME SELECT *, {NOW} AS loaded_at FROM {second}
         )
         QUALIFY {content} IS NOT DISTINCT FROM first_value({content}) OVER (PARTITION BY {key} ORDER BY loaded_at DESC)
     )

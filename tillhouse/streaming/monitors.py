@@ -91,10 +91,13 @@ def start_completeness_monitor(
         write_once(states, _folded(states.read(), added).agg(*totals), batch_id, replacing=None)
 
     loads = union_all(
-        feed.selectExpr("pipeline_run_id", "source_file_name", "load_timestamp", f"{literal(source.name)} AS source_name")
+        feed.selectExpr(
+            "pipeline_run_id", "source_file_name", "load_timestamp", f"{literal(source.name)} AS source_name"
+        )
         for source, feed in feeds.items()
     )
-    return start_stream(_rows_and_first_arrivals(loads, "source_file_name"), warehouse, "completeness", update, interval)
+    with_new_files = _rows_and_first_arrivals(loads, "source_file_name")
+    return start_stream(with_new_files, warehouse, "completeness", update, interval)
 
 
 def _rows_and_first_arrivals(stream: DataFrame, column: str) -> DataFrame:
