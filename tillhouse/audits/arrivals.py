@@ -89,7 +89,9 @@ def late_masters(tables: Tables) -> DataFrame:
         .groupBy("source_name", "master_id")
         .agg(
             *named(
-                early_rows="sum(sales)", first_sales_run="min(pipeline_run_id)", first_master_run="min(first_master_run)"
+                early_rows="sum(sales)",
+                first_sales_run="min(pipeline_run_id)",
+                first_master_run="min(first_master_run)",
             )
         )
     )

@@ -88,6 +88,8 @@ def identity_clusters(tables: Tables) -> DataFrame:
         .distinct()
         .join(lookup(linked, sizes, ["cluster_id"], "inner"), "customer_id", "left")
         .selectExpr(
-            "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+            "customer_id",
+            "coalesce(cluster_id, customer_id) AS cluster_id",
+            "coalesce(cluster_size, 1) AS cluster_size",
         )
     )
