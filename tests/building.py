@@ -21,6 +21,10 @@ Row = dict[str, Any]
 LOADED = datetime(2026, 3, 1, 20, 30, tzinfo=UTC)
 EARLIER = datetime(2026, 2, 1, 20, 30, tzinfo=UTC)
 
+# Broadcast limits under which small tables are treated as huge ones would be.
+NOTHING = "-1"
+ONLY_KEY_LISTS = "5k"
+
 _EXTRACT_COLUMNS = {
     "incoming_files": "object_path string, updated_at timestamp, content string",
     **{name: TABLES[name].columns for name in ("dq_rule_thresholds", "processed_files", "load_audit_log")},

@@ -1,5 +1,5 @@
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -52,6 +52,26 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Call with Spark settings that are to hold until the test ends."""
+    before: dict[str, str] = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
+@pytest.fixture
+def broadcast_up_to(configure: Callable[[Mapping[str, str]], None]) -> Callable[[str], None]:
+    """Call with the size up to which tables are to count as small."""
+    return lambda size: configure({"spark.sql.autoBroadcastJoinThreshold": size})
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

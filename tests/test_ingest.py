@@ -1,6 +1,6 @@
 from collections import Counter
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -10,6 +10,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, dicts, tuples
 from tillhouse.defaults import NOW, RUN_ID
 from tillhouse.errors import FilesRejected, LoadFailed
 from tillhouse.ingest import expected_sql, ledger, queries
+from tillhouse.ingest.irregularities import missing_deliveries
 from tillhouse.ingest.loader import load_files, preview_load
 from tillhouse.ingest.validation import validate_folder
 from tillhouse.registry import LOAD_COLUMNS, SALES, SOURCES
@@ -20,6 +21,8 @@ EXPECTED = {
     queries.load_status_summary: expected_sql.LOAD_STATUS_SUMMARY,
     queries.unfinished_loads: expected_sql.UNFINISHED_LOADS,
     queries.ledger_raw_reconciliation: expected_sql.LEDGER_AGAINST_RAW,
+    queries.missing_deliveries: expected_sql.MISSING_DELIVERIES,
+    queries.duplicate_files: expected_sql.DUPLICATE_FILES,
 }
 
 # The broken files are damaged on purpose.
@@ -170,3 +173,32 @@ def test_a_strict_source_rejects_new_columns_and_a_preview_writes_nothing(wareho
     preview = preview_load(warehouse, incoming, "r1", NOW, max_files=2, sources=strict)
     assert tuples(preview, "status", "reason") == [("REJECTED", "NEW_COLUMNS_NOT_ALLOWED"), ("SUCCESS", None)]
     assert warehouse.stored_tables() == []
+
+
+def test_a_reload_rewrites_only_the_runs_that_held_the_file(stocked, incoming):
+    earlier = [sale("old", "r0", source_file_name="south/sales_delta_20260401.csv"), sale("stays", "r0")]
+    warehouse = stocked(sales_raw=[*earlier, sale("untouched", "q9"), sale("without run", None)])
+    load_files(warehouse, incoming, "r1", NOW)
+    raw = warehouse.table("sales_raw")
+    assert raw.changed_between(1, 2) == {"r0", "r1"}
+    assert [order for (order,) in tuples(raw.read(), "order_id")] == [
+        "O1",
+        "O2",
+        "O3",
+        "stays",
+        "untouched",
+        "without run",
+    ]
+
+
+def test_a_gap_is_told_from_a_site_that_has_gone_silent(stocked):
+    def entry(site, day, status="SUCCESS"):
+        name = f"sales_delta_{day}.csv"
+        return {"file_name": name, "gcs_uri": f"in/{site}/{name}", "source_name": "sales", "status": status}
+
+    north = [entry("north", "20260227"), entry("north", "20260228", "FAILED"), entry("north/late", "20260302")]
+    south = [entry("south", "20260228"), entry("south", "20260228"), entry("south", "20260230")]
+    assert tuples(missing_deliveries(stocked(processed_files=north + south))) == [
+        ("in/north", "sales", date(2026, 2, 28), date(2026, 3, 1), True, 2),
+        ("in/south", "sales", date(2026, 3, 1), date(2026, 3, 2), False, 2),
+    ]

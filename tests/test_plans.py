@@ -1,4 +1,5 @@
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from tests import files_by_hand as by_hand
 from tests.building import (
     csv_file,
     customer,
+    frame,
     history_masters,
     in_history,
     product,
@@ -27,6 +29,7 @@ from tillhouse.history.jobs import HISTORY_TABLES
 from tillhouse.plans import expected_sql, queries
 from tillhouse.plans.catch_up import catch_up
 from tillhouse.plans.nightly import RunFolders, run_nightly
+from tillhouse.plans.on_demand import ANALYSES
 from tillhouse.plans.run_log import run_events
 from tillhouse.plans.upkeep import AUDIT_TABLES, prepare_warehouse
 from tillhouse.quality.expected_sql import checked
@@ -39,6 +42,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.expected_sql import maintained_dimension, maintained_facts
 from tillhouse.star.jobs import load_star
 from tillhouse.star.model import DIMENSIONS, STAR_TABLES
+from tillhouse.streaming.feeds import ROW_JOBS
 
 DELIVERY = {
     "office/customers_delta_20260401.csv": csv_file("customers", customer("C1"), customer("C2", city="")),
@@ -196,3 +200,42 @@ def test_the_command_line_runs_the_jobs_one_by_one(warehouse, folders, capsys):
     assert "fact_sales_snap_20260407_220000" in run("snapshots")
     run("restore", "fact_sales_snap_20260407_220000")
     assert warehouse.read("fact_sales").isEmpty()
+
+
+def test_every_analysis_runs_on_a_live_warehouse(spark, warehouse, folders, tmp_path):
+    write_files(Path(folders.incoming), DELIVERY)
+    run_nightly(spark, folders, "r1", "20260401", NOW)
+    for name in ANALYSES:
+        arguments = ["--now", NOW.isoformat(), "analyse", name, "--output", str(tmp_path / name)]
+        assert main(["--warehouse", folders.warehouse, *arguments]) == 0
+
+    def result(name, *columns):
+        return tuples(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    assert result("orphan_sales", "order_id", "missing") == [("O3", "customer")]
+    assert result("approx_rolling_customers", "total_orders", "approx_customers_7d") == [(2, 1)]
+    assert result("repeat_purchase_outlook", "customer_id", "past_orders") == [("C1", 2)]
+    assert result("store_demand_outlook")[0] == ("S1", date(2026, 3, 2), 2.0)
+
+
+def test_the_command_line_streams_files_and_rows(spark, warehouse, folders, tmp_path, capsys):
+    def run(*arguments):
+        assert main(["--warehouse", folders.warehouse, *arguments]) == 0
+        return capsys.readouterr().out
+
+    copy = {"site/resend/sales_delta_20260402.csv": DELIVERY["site/sales_delta_20260402.csv"]}
+    write_files(Path(folders.incoming), DELIVERY | copy)
+    assert "site/resend" in run("duplicate-files", "--incoming", folders.incoming)
+
+    feeds = tmp_path / "feeds"
+    announced = frame(spark, [{"object_path": path} for path in DELIVERY], "object_path string")
+    announced.write.parquet(str(feeds / "arrivals"))
+    run("stream-files", "r1", "--incoming", folders.incoming, "--feeds", str(feeds))
+    still_pending = run("pending", "--validated", folders.incoming)
+    assert "site/resend" in still_pending and "office/" not in still_pending
+
+    warehouse.read("sales_raw").write.parquet(str(feeds / "sales_raw"))
+    for job in ROW_JOBS:
+        run("stream", job, "--feeds", str(feeds))
+    assert warehouse.read("sales_history").count() == 4
+    assert "|84.0" in run("sql", "SELECT total_sales_amount FROM stream_daily_store_sales")

@@ -33,6 +33,8 @@ EXPECTED = {
     queries.raw_column_profile: expected_sql.COLUMN_PROFILE,
     queries.site_quality_scorecard: expected_sql.SITE_SCORECARD,
     queries.quarantine_recovery: expected_sql.QUARANTINE_RECOVERY,
+    queries.foreign_key_repairs: expected_sql.FOREIGN_KEY_REPAIRS,
+    queries.threshold_review: expected_sql.THRESHOLD_REVIEW,
 }
 
 

@@ -1,5 +1,6 @@
 import pytest
 
+from tests.building import NOTHING
 from tests.comparing import assert_is_key_of, assert_matches_sql, dicts
 from tillhouse.reports import expected_sql, queries
 from tillhouse.reports.customers import rfm_scores
@@ -25,6 +26,7 @@ EXPECTED = {
     queries.sales_detail: expected_sql.SALES_DETAIL,
     queries.daily_customer_sales: expected_sql.DAILY_CUSTOMER_TOTALS,
     queries.customer_masked: expected_sql.MASKED_CUSTOMERS,
+    queries.masked_customer_exposure: expected_sql.MASKED_CUSTOMER_EXPOSURE,
 }
 SURROGATE_KEYS = {
     queries.sales_detail: {
@@ -54,7 +56,8 @@ def test_no_facts_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
-def test_scores_are_the_same_when_customers_are_sorted_in_slices(spark, sample_dir):
+def test_scores_are_the_same_when_customers_are_sorted_in_slices(spark, sample_dir, broadcast_up_to):
+    broadcast_up_to(NOTHING)
     assert_matches_sql(
         rfm_scores(star_of_extract(spark, sample_dir), hot_rows=100), expected_sql.RFM_SCORES, sample_dir
     )

@@ -1,23 +1,30 @@
 """The plans must stay sound when nothing can be broadcast and one key holds a third of the rows."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
-from tests.building import history_masters, raw_masters
+from tests.building import NOTHING, ONLY_KEY_LISTS, history_masters, raw_masters
+from tests.comparing import assert_matches_sql, tuples
+from tillhouse.audits import expected_sql as audits_sql
 from tillhouse.audits import queries as audits
 from tillhouse.defaults import NOW
+from tillhouse.quality import expected_sql as quality_sql
+from tillhouse.quality import queries as quality
 from tillhouse.quality.checks import checked_rows, latest_rows, raw_rows
 from tillhouse.registry import SALES
+from tillhouse.reports import expected_sql as reports_sql
 from tillhouse.reports import queries as reports
 from tillhouse.reports.customers import cohort_retention
 from tillhouse.sources.catalog import TableSpec
-from tillhouse.star.model import StarOverHistory
+from tillhouse.sources.warehouse import Extract
+from tillhouse.star import expected_sql as star_sql
+from tillhouse.star import queries as star
+from tillhouse.star.model import StarOverHistory, star_of_extract
 
 # What a cluster sees at terabytes, scaled down to kilobytes.
 AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": NOTHING,
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -25,17 +32,13 @@ AS_IF_HUGE = {
 HOT_CUSTOMER = "IF(id % 3 = 0, 'C1', concat('C', id % 5000)) AS customer_id"
 ONE_FILE = "'f.csv' AS source_file_name"
 
-
-@contextmanager
-def as_if_huge(spark):
-    before = {key: spark.conf.get(key) for key in AS_IF_HUGE}
-    for key, value in AS_IF_HUGE.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+# Between them, these take every way in which a large table is treated unlike a small one.
+SIZE_DEPENDENT = {
+    quality.sales_dq: quality_sql.CHECKED_SALES,
+    star.reporting_snapshots: star_sql.CHANGES_SINCE_SNAPSHOTS,
+    reports.sales_by_state: reports_sql.STATE_SUMMARY,
+    audits.orphan_sales: audits_sql.ORPHANS,
+}
 
 
 @pytest.fixture
@@ -49,21 +52,45 @@ def plan_of(capsys):
     return final_plan
 
 
-def test_the_foreign_key_check_splits_a_hot_customer(spark, stocked, plan_of):
+@pytest.mark.parametrize("limit", [NOTHING, ONLY_KEY_LISTS])
+@pytest.mark.parametrize("query", SIZE_DEPENDENT)
+def test_results_do_not_depend_on_what_can_be_broadcast(spark, awkward_dir, broadcast_up_to, query, limit):
+    broadcast_up_to(limit)
+    assert_matches_sql(query(spark, awkward_dir), SIZE_DEPENDENT[query], awkward_dir)
+
+
+def test_checking_sales_against_large_masters_shuffles_few_of_them(spark, sample_dir, broadcast_up_to, plan_of):
+    broadcast_up_to(ONLY_KEY_LISTS)
+    checked = checked_rows(Extract(spark, sample_dir), SALES, NOW)
+    rows_shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan_of(checked))
+    assert 0 < sum(map(float, rows_shuffled)) < 0.05 * checked.count()
+
+
+def test_facts_get_the_keys_of_large_dimensions_without_a_shuffle(spark, sample_dir, broadcast_up_to, plan_of):
+    from_small_dimensions = tuples(star_of_extract(spark, sample_dir).read("fact_sales"))
+    broadcast_up_to(ONLY_KEY_LISTS)
+    facts = star_of_extract(spark, sample_dir).read("fact_sales")
+    assert "ShuffleQueryStage" not in plan_of(facts)
+    assert tuples(facts) == from_small_dimensions
+
+
+def test_the_foreign_key_check_splits_a_hot_customer(spark, stocked, configure, plan_of):
     warehouse = stocked(**raw_masters())
     ids = spark.range(0, 150_000, numPartitions=8)
     sales = ids.selectExpr("concat('O', id) AS order_id", HOT_CUSTOMER, "'r1' AS pipeline_run_id", ONE_FILE)
+    # Written under these settings, the table has many files, as a large one does.
+    configure(AS_IF_HUGE)
     warehouse.table("sales_raw").overwrite(sales.selectExpr("*", "order_id AS product_id", "order_id AS store_id"))
-    with as_if_huge(spark):
-        plan = plan_of(checked_rows(warehouse, SALES, NOW).groupBy("dq_reason").count())
-    assert "skew=true" in plan
+    assert "skew=true" in plan_of(checked_rows(warehouse, SALES, NOW).groupBy("dq_reason").count())
 
 
-def test_a_hot_customer_is_split_even_if_the_report_groups_by_customer(spark, stocked, plan_of):
+def test_a_hot_customer_is_split_even_if_the_report_groups_by_customer(spark, stocked, configure, plan_of):
     warehouse = stocked(**history_masters())
     ids = spark.range(0, 150_000, numPartitions=8)
     measures = (
-        "1L AS quantity", "CAST(id + 1 AS DECIMAL(38,9)) AS sale_amount", "DATE '2026-01-01' + int(id % 8) AS sale_date"
+        "1L AS quantity",
+        "CAST(id + 1 AS DECIMAL(38,9)) AS sale_amount",
+        "DATE '2026-01-01' + int(id % 8) AS sale_date",
     )
     others = ("concat('P', id % 997) AS product_id", "concat('S', id % 991) AS store_id")
     warehouse.table("sales_history").overwrite(
@@ -74,16 +101,20 @@ def test_a_hot_customer_is_split_even_if_the_report_groups_by_customer(spark, st
             f"concat('{letter}', id) AS {name}_id", "DATE '2026-01-01' AS created_date"
         )
         warehouse.table(f"{name}s_history").overwrite(masters)
-    with as_if_huge(spark):
-        assert "skew=true" in plan_of(cohort_retention(StarOverHistory(warehouse, NOW)))
+    configure(AS_IF_HUGE)
+    # The join is with the ids that a dimension lacks, so it only takes place if there are any.
+    assert "Join" not in plan_of(cohort_retention(StarOverHistory(warehouse, NOW))).partition("Initial Plan")[0]
+    stranger = spark.range(1).selectExpr("'O' AS order_id", "'unknown' AS customer_id", *others, *measures)
+    warehouse.table("sales_history").append(stranger)
+    assert "skew=true" in plan_of(cohort_retention(StarOverHistory(warehouse, NOW)))
 
 
-def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
+def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse, configure):
     table = warehouse.table(TableSpec("days", "day bigint, value bigint", partition_by="day"))
-    with as_if_huge(spark):
-        table.overwrite(
-            spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id < 10, 1L, 0L) AS day", "xxhash64(id) AS value")
-        )
+    configure(AS_IF_HUGE)
+    table.overwrite(
+        spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id < 10, 1L, 0L) AS day", "xxhash64(id) AS value")
+    )
     assert len(table.read(["0"]).inputFiles()) >= 4
     assert len(table.read(["1"]).inputFiles()) == 1
 

@@ -10,6 +10,7 @@ from tillhouse.errors import ConcurrentWrite, SchemaConflict, UnknownSnapshot
 from tillhouse.operators.frames import constant_frame
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.deliveries import DeliveryFolder
+from tillhouse.sources.folders import Journal
 from tillhouse.sources.scratch import scratch_folder, staged
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.sources.warehouse import Warehouse
@@ -86,6 +87,35 @@ def test_adopted_data_is_read_in_place_and_left_alone(spark, table, notes, tmp_p
     assert spark.read.parquet(str(tmp_path / "old")).count() == 2
 
 
+def test_partitions_of_adopted_data_can_be_replaced_one_by_one(table, notes, tmp_path):
+    notes((1, "a"), (2, "b"), (3, None), (4, "")).write.parquet(str(tmp_path / "old"))
+    table.adopt(str(tmp_path / "old"))
+    table.publish(table.draft(notes((5, "a")), replacing=["a"]))
+    table.publish(table.draft(notes(), replacing=[None]))
+    assert tuples(table.read()) == [(2, "b"), (5, "a")]
+    assert [table.changed_between(1, 2), table.changed_between(2, 3)] == [{"a"}, {None}]
+    assert table.read(version=1).count() == 4
+
+
+def test_a_damaged_file_is_not_read_as_other_values(table, notes):
+    table.overwrite(notes((1, "a")).selectExpr("*", "'first' AS remark"))
+    # The file is damaged on purpose.
+    file = Path(table.read().inputFiles()[0].removeprefix("file://"))
+    file.write_bytes(file.read_bytes().replace(b"first", b"worst", 1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read().collect()
+
+
+def test_a_journal_finds_its_latest_document_whoever_added_it(warehouse):
+    follower = Journal(warehouse.folder / "journal")
+    for number in range(1, 20):
+        writer = Journal(warehouse.folder / "journal")
+        assert writer.latest_number() == number - 1
+        writer.add(number, {"number": number})
+        if number % 6 == 0:
+            assert follower.read(follower.latest_number()) == {"number": number}
+
+
 def test_unused_folders_are_those_of_no_kept_version(table, notes):
     table.overwrite(notes((1, "a"), (2, "b")))
     table.publish(table.draft(notes((3, "a")), replacing=["a"]))

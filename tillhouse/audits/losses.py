@@ -68,8 +68,7 @@ def incomplete_rows(tables: Tables, now: datetime) -> DataFrame:
 
 def orphan_sales(tables: Tables, now: datetime) -> DataFrame:
     """The sales in history that are no facts for want of a master, and whether the pending runs bring all they lack."""
-    sales = tables.read(SALES.history_table).where(IS_REPORTABLE)
-    keyed = with_dimension_keys(sales, StarOverHistory(tables, now), "left")
+    keyed = with_dimension_keys(tables.read(SALES.history_table), StarOverHistory(tables, now)).where(IS_REPORTABLE)
     missing = {dimension.key.removesuffix("_id"): f"{dimension.surrogate} IS NULL" for dimension in DIMENSIONS}
     orphans = keyed.selectExpr(
         "order_id",

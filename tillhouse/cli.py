@@ -9,13 +9,18 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from tillhouse.errors import TillhouseError
 from tillhouse.history.jobs import merge_raw
+from tillhouse.ingest.discovery import load_candidates, pending_files
+from tillhouse.ingest.irregularities import duplicate_files
 from tillhouse.ingest.loader import load_files, preview_load
 from tillhouse.ingest.validation import validate_folder
 from tillhouse.plans import upkeep
 from tillhouse.plans.catch_up import catch_up
 from tillhouse.plans.nightly import RunFolders, run_nightly
+from tillhouse.plans.on_demand import ANALYSES
 from tillhouse.plans.run_log import run_events
 from tillhouse.quality.gate import require_gate
 from tillhouse.quality.jobs import audit_all_sales, check_sources, regrade
@@ -24,18 +29,26 @@ from tillhouse.reports.views import publish_views
 from tillhouse.session import build_session, for_each
 from tillhouse.sources.catalog import TABLES
 from tillhouse.sources.deliveries import DeliveryFolder
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.sources.warehouse import Extract, Warehouse
 from tillhouse.star.aggregates import refresh_aggregates
 from tillhouse.star.assertions import reconciliation, require_sound_star
 from tillhouse.star.jobs import load_star
 from tillhouse.star.model import STAR_TABLES
+from tillhouse.streaming.feeds import ROW_JOBS, arrivals_feed, start_row_job
+from tillhouse.streaming.files import start_file_ingest
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "run_id": {"help": "the run's id; ids must sort in time order"},
     "process_date": {"help": "the day whose files to load, as yyyyMMdd"},
     "snapshot": {"help": "the snapshot's name"},
     "statement": {"help": "a Spark SQL query"},
+    "analysis": {"choices": list(ANALYSES), "metavar": "analysis", "help": "one of %(choices)s"},
+    "job": {"choices": ROW_JOBS},
+    "--feeds": {"required": True, "help": "the folder that producers add Parquet files to, in a subfolder per feed"},
+    "--interval": {"help": "keep running, with a batch this often, such as '1 minute' (default: catch up and stop)"},
+    "--output": {"help": "a new folder to write all rows to as Parquet, instead of showing the first"},
     "--incoming": {"required": True, "help": "the folder that sites deliver to"},
     "--validated": {"required": True, "help": "the folder of the files that pass validation"},
     "--rejected": {"required": True, "help": "the folder of the files that fail validation"},
@@ -81,6 +94,19 @@ def _validate(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
     return dict(manifest.groupBy("status").count().collect())
 
 
+def _pending(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the validated files that are still to be loaded, with their earlier attempts."""
+    files = DeliveryFolder(warehouse.spark, args.validated).list_files()
+    candidates = load_candidates(files, warehouse.read("processed_files"), process_dates=args.process_dates)
+    return pending_files(candidates, args.max_files).drop("skip_reason")
+
+
+def _duplicate_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the incoming files that are exact copies of another."""
+    folder = DeliveryFolder(warehouse.spark, args.incoming)
+    return duplicate_files(folder.with_content(folder.list_files()))
+
+
 def _load(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
     """Load validated files into the raw tables."""
     load = (warehouse, DeliveryFolder(warehouse.spark, args.validated), args.run_id, args.now)
@@ -146,23 +172,45 @@ def _tidy(warehouse: Warehouse, args: Namespace) -> dict[str, list[str]]:
     return {"expired_snapshots": expired, "unused_folders": upkeep.unused_folders(warehouse)}
 
 
-def _sql(warehouse: Warehouse, args: Namespace) -> None:
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a streaming job on raw rows, from where it last stopped."""
+    feeds = Folder(warehouse.spark, args.feeds)
+    start_row_job(args.job, warehouse, feeds, args.clock, args.interval).awaitTermination()
+
+
+def _stream_files(warehouse: Warehouse, args: Namespace) -> None:
+    """Load incoming files as the arrivals feed announces them, from where it last stopped."""
+    arrivals = arrivals_feed(Folder(warehouse.spark, args.feeds))
+    incoming = DeliveryFolder(warehouse.spark, args.incoming)
+    start_file_ingest(warehouse, arrivals, incoming, args.run_id, args.clock, args.interval).awaitTermination()
+
+
+def _analyse(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Run an audit, a report, an estimate or a model."""
+    return ANALYSES[args.analysis](warehouse, args.now)
+
+
+def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Query the tables, the views and run_log."""
-    for name in TABLES:
-        warehouse.read(name).createOrReplaceTempView(name)
+    declared_by_jobs = [table for table in warehouse.stored_tables() if table.spec.name not in TABLES and table.exists()]
+    for table in (*map(warehouse.table, TABLES), *declared_by_jobs):
+        table.read().createOrReplaceTempView(table.spec.name)
     publish_views(warehouse)
     run_events(warehouse).createOrReplaceTempView("run_log")
-    warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
+    return warehouse.spark.sql(args.statement)
 
 
 _FOLDERS = ("--incoming", "--validated", "--rejected")
 _FILE_SELECTION = ("--process-dates", "--max-files")
+_RESULT = ("--rows", "--output")
 
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...]]] = {
     "setup": (_setup, ("--extract",)),
     "nightly": (_nightly, ("run_id", "process_date", *_FOLDERS)),
     "catch-up": (_catch_up, ("--stop-after",)),
     "validate": (_validate, ("run_id", *_FOLDERS, *_FILE_SELECTION, "--fail-on-rejected")),
+    "pending": (_pending, ("--validated", *_FILE_SELECTION, *_RESULT)),
+    "duplicate-files": (_duplicate_files, ("--incoming", *_RESULT)),
     "load": (_load, ("run_id", "--validated", *_FILE_SELECTION, "--force", "--dry-run", "--fail-on-error")),
     "check": (_check, ("--run-id", "--sources")),
     "regrade": (_regrade, ("--sources",)),
@@ -174,13 +222,18 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...
     "snapshots": (_snapshots, ()),
     "restore": (_restore, ("snapshot",)),
     "tidy": (_tidy, ()),
-    "sql": (_sql, ("statement", "--rows")),
+    "stream": (_stream, ("job", "--feeds", "--interval")),
+    "stream-files": (_stream_files, ("run_id", "--incoming", "--feeds", "--interval")),
+    "analyse": (_analyse, ("analysis", *_RESULT)),
+    "sql": (_sql, ("statement", *_RESULT)),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, print what it reports as JSON, and return the exit status."""
+    """Run one command, present what it reports, and return the exit status."""
     args = _parser().parse_args(argv)
+    args.clock = lambda: args.fixed_time or datetime.now(UTC)
+    args.now = args.clock()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
@@ -189,15 +242,28 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"{type(stop).__name__}: {stop}", file=sys.stderr)
         return 1
     if report is not None:
-        print(json.dumps(report, indent=2, default=str))
+        _present(report, args)
     return 0
 
 
+def _present(report: Any, args: Namespace) -> None:
+    if not isinstance(report, DataFrame):
+        print(json.dumps(report, indent=2, default=str))
+    elif args.output:
+        report.write.parquet(args.output)
+    else:
+        report.show(args.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     parser.add_argument(
-        "--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="the job's time (default: the present)"
+        "--now",
+        dest="fixed_time",
+        metavar="TIME",
+        type=datetime.fromisoformat,
+        help="the job's time, in UTC unless it names a zone (default: the present)",
     )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, arguments) in _COMMANDS.items():

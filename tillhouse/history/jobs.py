@@ -1,18 +1,19 @@
 """Merging valid raw rows into history."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import with_columns
-from tillhouse.functions.times import instant
+from tillhouse.functions.times import in_utc, instant
 from tillhouse.history.completeness import complete_rows
 from tillhouse.operators.merge import MergeRule, draft_merge
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.quality.checks import IS_VALID, valid_rows
 from tillhouse.registry import PRODUCTS, SOURCES, Source
-from tillhouse.sources.table import TableState
+from tillhouse.sources.table import Table, TableState
 from tillhouse.sources.warehouse import Warehouse
 
 HISTORY_TABLES = tuple(source.history_table for source in SOURCES)
@@ -39,8 +40,7 @@ def draft_history(warehouse: Warehouse, source: Source, valid: DataFrame, now: d
     last = rows_to_merge(valid, source)
     # Only the product history records which run wrote a row.
     rows = last if source == PRODUCTS else last.drop("pipeline_run_id")
-    rule = MergeRule(source.key, keep=("history_created_at",))
-    return draft_merge(warehouse.table(source.history_table), with_history_stamps(rows, now), rule)
+    return draft_stamped_merge(warehouse.table(source.history_table), rows, MergeRule(source.key), now)
 
 
 def rows_to_merge(valid: DataFrame, source: Source) -> DataFrame:
@@ -53,6 +53,23 @@ def rows_to_merge(valid: DataFrame, source: Source) -> DataFrame:
     return first_per_group(by_id, [source.key], [F.desc("pipeline_run_id")])
 
 
-def with_history_stamps(rows: DataFrame, now: datetime) -> DataFrame:
-    """Stamp rows as if all were new. The merge keeps the stored creation time of those that are not."""
-    return with_columns(rows, history_created_at=instant(now), history_updated_at=instant(now))
+def draft_stamped_merge(history: Table, rows: DataFrame, rule: MergeRule, now: datetime) -> TableState:
+    """Write a merge that stamps its rows with ``now``. A row that is replaced keeps its creation time."""
+    stamped = with_columns(rows, history_created_at=instant(now), history_updated_at=instant(now))
+    draft = draft_merge(history, stamped, replace(rule, keep=("history_created_at",)))
+    return draft.noting(merge_version=draft.version, merged_at=in_utc(now).isoformat())
+
+
+def merged_between(history: Table, old_version: int, new_version: int) -> DataFrame | None:
+    """The rows that merges wrote between two versions, found by their partitions and stamps; perhaps a few more.
+
+    Returns None if anything but merges came in between, such as a restore, because then any row may differ.
+    """
+    times = []
+    for version in range(old_version + 1, new_version + 1):
+        notes = history.state(version).notes
+        if notes.get("merge_version") != version:
+            return None
+        times.append(datetime.fromisoformat(notes["merged_at"]))
+    rows = history.read(history.changed_between(old_version, new_version), new_version)
+    return rows.where(f"history_updated_at >= {instant(min(times))}") if times else rows

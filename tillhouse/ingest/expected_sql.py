@@ -62,3 +62,28 @@ SELECT source_name, source_file_name, ledger_rows, coalesce(held_rows, 0) AS raw
         WHEN held_rows IS NULL THEN 'NOT_IN_RAW' ELSE 'NOT_IN_LEDGER' END AS verdict
 FROM booked FULL JOIN held USING (source_name, source_file_name)
 """
+
+MISSING_DELIVERIES = r"""
+WITH loaded AS (
+    SELECT DISTINCT array_to_string(string_split(gcs_uri, '/')[:2], '/') AS site, source_name,
+        try_strptime(regexp_extract(lower(file_name), '_([0-9]{8})\.csv$', 1), '%Y%m%d')::DATE AS day
+    FROM processed_files WHERE status = 'SUCCESS' AND year(day) > 0
+),
+owed AS (
+    SELECT site, source_name, unnest(generate_series(min(day), (SELECT max(day) FROM loaded), INTERVAL 1 DAY)) AS day
+    FROM loaded GROUP BY site, source_name
+),
+missed AS (
+    SELECT *, day - row_number() OVER (PARTITION BY site, source_name ORDER BY day)::INT AS stretch
+    FROM (SELECT site, source_name, day::DATE AS day FROM owed EXCEPT FROM loaded)
+)
+SELECT site, source_name, min(day) AS first_missing_day, max(day) AS last_missing_day,
+    max(day) < (SELECT max(day) FROM loaded) AS resumed, count(*) AS missing_days
+FROM missed GROUP BY site, source_name, stretch
+"""
+
+DUPLICATE_FILES = """
+SELECT object_path, first_value(object_path) OVER (PARTITION BY content ORDER BY length(object_path), object_path)
+    AS copy_of, strlen(content) AS size_bytes
+FROM incoming_files WHERE content <> '' QUALIFY object_path <> copy_of
+"""

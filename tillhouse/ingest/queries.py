@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import BACKLOG_DATES, NOW, RUN_ID
 from tillhouse.functions.sql import named
-from tillhouse.ingest import ledger
+from tillhouse.ingest import irregularities, ledger
 from tillhouse.ingest.discovery import load_candidates, pending_files
 from tillhouse.ingest.drift import column_origins
 from tillhouse.ingest.loader import load_files, preview_load
@@ -96,6 +96,16 @@ def ledger_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.reconcile_with_raw(Extract(spark, data_dir))
 
 
+def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days for which a site's file of a source was never loaded."""
+    return irregularities.missing_deliveries(Extract(spark, data_dir))
+
+
+def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that are exact copies of another, which the ledger would load a second time."""
+    return irregularities.duplicate_files(Extract(spark, data_dir).incoming_files())
+
+
 def laid_out(spark: SparkSession, data_dir: str) -> DeliveryFolder:
     """A new scratch folder that holds the extract's delivered files."""
     folder = DeliveryFolder.scratch(spark)

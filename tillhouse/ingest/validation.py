@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import FilesRejected
 from tillhouse.functions import csv_text
-from tillhouse.functions.parsing import parse_date
 from tillhouse.functions.sql import labels_where, literal, with_columns
 from tillhouse.functions.times import instant
-from tillhouse.ingest.headers import FILE_NAME, HeaderTests, column_names
+from tillhouse.ingest.headers import FILE_NAME, HeaderTests, as_day, column_names
 from tillhouse.registry import SOURCES, SOURCES_BY_NAME
 from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import DeliveryFolder
@@ -76,10 +75,9 @@ def with_name_parts(files: DataFrame) -> DataFrame:
     def part(group: int) -> str:
         return f"regexp_extract(file_name, {_NAME_PATTERN}, {group})"
 
-    day = parse_date("concat_ws('-', substr(digits, 1, 4), substr(digits, 5, 2), substr(digits, 7, 2))")
     name_error = f"""CASE
         WHEN digits = '' THEN 'INVALID_FILE_NAME_PATTERN'
-        WHEN {day} IS NULL THEN 'INVALID_LOAD_DATE'
+        WHEN {as_day("digits")} IS NULL THEN 'INVALID_LOAD_DATE'
     END"""
     return (
         files.selectExpr("object_path", f"{FILE_NAME} AS file_name")

@@ -5,12 +5,16 @@ deviation, those are not moved by the wrong sales that history already holds.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import ratio
 from tillhouse.functions.sql import literal, named, with_columns
-from tillhouse.session import for_each
+from tillhouse.history.completeness import typed_rows
+from tillhouse.quality.checks import valid_rows
+from tillhouse.registry import ORDER_CONTENT, SALES
+from tillhouse.session import for_each, side_by_side
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.warehouse import Warehouse
 
@@ -41,9 +45,17 @@ SIGNALS = (
     Signal("tax_rate", ratio("tax_amount", _GROSS), ("store_id",), 0.01),
     Signal("amount_charged", ratio("sale_amount", _AMOUNT_DUE), ("store_id",), 0.02),
 )
-_SIGNALS_BY_PEER = {
-    peer: [signal for signal in SIGNALS if peer in signal.peers] for peer in ("product_id", "store_id")
-}
+_SIGNALS_BY_PEER = {peer: [signal for signal in SIGNALS if peer in signal.peers] for peer in ("product_id", "store_id")}
+
+
+def score_valid_sales(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Train on sales history, and score every raw sale that passes the row rules."""
+    valid, _ = side_by_side(
+        warehouse.spark,
+        lambda: typed_rows(valid_rows(warehouse, SALES, now), SALES),
+        lambda: train_norms(warehouse, warehouse.read(SALES.history_table)),
+    )
+    return score_sales(warehouse, valid.select("pipeline_run_id", SALES.key, *ORDER_CONTENT))
 
 
 def train_norms(warehouse: Warehouse, history: DataFrame) -> None:

@@ -25,6 +25,12 @@ _TOKENS = f"""array_append(
 )"""
 
 
+def categorise_products(warehouse: Warehouse) -> DataFrame:
+    """Train on history, and suggest a category for each delivered product that has none there."""
+    train_category_model(warehouse)
+    return suggest_categories(warehouse, uncategorised_products(warehouse))
+
+
 def train_category_model(warehouse: Warehouse) -> None:
     """Learn from the products in history that have a category, if there are any, and store the model."""
     examples = with_columns(_categorised(warehouse), tokens=_TOKENS, known_category=_CATEGORY)

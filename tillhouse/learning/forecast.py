@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.sql import named, with_columns
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Tables
-from tillhouse.star.model import FACT_TABLE
+from tillhouse.star.model import FACT_TABLE, last_sale_date
 
 HORIZON_DAYS = 14
 
 # A day counts half as much towards a store's share as one this many days later.
 _HALF_LIFE_DAYS = 21
+_WEIGHTED_ORDERS = f"orders * pow(2, day / {_HALF_LIFE_DAYS})"
 
 
 def daily_orders(star: Tables) -> DataFrame:
@@ -27,28 +28,38 @@ def daily_orders(star: Tables) -> DataFrame:
 def forecast_orders(orders: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
     """``predicted_orders`` for ``days`` days from ``first_day``, for each store, learned from the days before only."""
     past = with_columns(orders, day=f"datediff(sale_date, DATE '{first_day}')").where("day < 0")
-    weights = past.groupBy("store_id").agg(*named(weight=f"sum(orders * pow(2, day / {_HALF_LIFE_DAYS}))"))
-    # There is a row per store here, and one per day in the chain's model: both are small enough for one window.
-    shares = weights.selectExpr("store_id", "coalesce(try_divide(weight, sum(weight) OVER ()), 0) AS share")
+    stores = past.groupBy("store_id").agg(*named(weight=f"sum({_WEIGHTED_ORDERS})"))
     return (
-        with_columns(shares, day=f"explode(sequence(0, {days - 1}))")
+        with_columns(stores, day=f"explode(sequence(0, {days - 1}))")
         .join(_chain_orders(past, days), "day")
-        .selectExpr("store_id", f"DATE '{first_day}' + day AS sale_date", "share * expected AS predicted_orders")
+        .selectExpr(
+            "store_id",
+            f"DATE '{first_day}' + day AS sale_date",
+            "coalesce(try_divide(weight, chain_weight), 0) * expected AS predicted_orders",
+        )
     )
 
 
+def outlook(star: Tables, days: int = HORIZON_DAYS) -> DataFrame:
+    """The forecast for the ``days`` days after the last sale."""
+    orders = daily_orders(star)
+    return forecast_orders(orders, last_sale_date(orders) + timedelta(days=1), days)
+
+
 def backtest(star: Tables, days: int = HORIZON_DAYS) -> DataFrame:
     """Hold back the last ``days`` days, forecast them from the rest, and put the actual orders beside the forecast."""
     orders = daily_orders(star)
-    (last_day,) = orders.selectExpr("coalesce(max(sale_date), DATE '1970-01-01')").first()
-    forecast = forecast_orders(orders, last_day - timedelta(days=days - 1), days)
+    forecast = forecast_orders(orders, last_sale_date(orders) - timedelta(days=days - 1), days)
     return forecast.join(orders, ["store_id", "sale_date"], "left").selectExpr(
         "store_id", "sale_date", "coalesce(orders, 0) AS actual_orders", "predicted_orders"
     )
 
 
 def _chain_orders(past: DataFrame, days_ahead: int) -> DataFrame:
-    """The chain's ``expected`` orders per day: a straight trend times a factor for the day of the week."""
+    """The chain's ``expected`` orders per day: a straight trend times a factor for the day of the week.
+
+    The windows hold one row per day, however many stores and sales there are.
+    """
     calendar = past.agg(*named(first_day="min(day)")).selectExpr(
         f"explode(sequence(first_day, {days_ahead - 1})) AS day"
     )
@@ -59,4 +70,8 @@ def _chain_orders(past: DataFrame, days_ahead: int) -> DataFrame:
     )
     level = with_columns(weekly, level="try_divide(orders, factor)")
     trend = "regr_intercept(level, day) OVER () + regr_slope(level, day) OVER () * day"
-    return level.selectExpr("day", f"greatest(coalesce({trend}, avg(level) OVER ()), 0) * factor AS expected")
+    return level.selectExpr(
+        "day",
+        f"greatest(coalesce({trend}, avg(level) OVER ()), 0) * factor AS expected",
+        f"sum({_WEIGHTED_ORDERS}) OVER () AS chain_weight",
+    )

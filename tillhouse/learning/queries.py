@@ -5,12 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import NOW
-from tillhouse.history.completeness import typed_rows
 from tillhouse.learning import anomalies, baskets, categories, forecast, recommendations, repeat_purchase, segments
-from tillhouse.quality.checks import valid_rows
-from tillhouse.registry import ORDER_CONTENT, SALES
-from tillhouse.reports.customers import customer_activity
-from tillhouse.sources.warehouse import Extract, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.model import star_of_extract
 
 
@@ -21,9 +17,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer with their recency, frequency and spend, and one of five segments learned from those."""
-    warehouse, activity = Warehouse.scratch(spark), customer_activity(star_of_extract(spark, data_dir))
-    segments.train_segments(warehouse, activity)
-    return segments.assign_segments(warehouse, activity)
+    return segments.segment_customers(Warehouse.scratch(spark), star_of_extract(spark, data_dir))
 
 
 def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +27,7 @@ def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for each delivered product that has none in history, beside the delivered one."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    categories.train_category_model(warehouse)
-    return categories.suggest_categories(warehouse, categories.uncategorised_products(warehouse))
+    return categories.categorise_products(Warehouse.scratch(spark, data_dir))
 
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +37,9 @@ def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each known customer, the ten products they are most likely to buy among those they never have."""
-    warehouse, owned = Warehouse.scratch(spark), recommendations.owned_products(star_of_extract(spark, data_dir))
-    recommendations.train_popularity(warehouse, owned)
-    return recommendations.recommend(warehouse, owned)
+    return recommendations.recommend_to_all(Warehouse.scratch(spark), star_of_extract(spark, data_dir))
 
 
 def unusual_sales_scores(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every valid raw sale, scored by how far it is from what history shows for its product and store."""
-    warehouse, extract = Warehouse.scratch(spark), Extract(spark, data_dir)
-    anomalies.train_norms(warehouse, extract.read(SALES.history_table))
-    valid = typed_rows(valid_rows(extract, SALES, now), SALES)
-    return anomalies.score_sales(warehouse, valid.select("pipeline_run_id", SALES.key, *ORDER_CONTENT))
+    return anomalies.score_valid_sales(Warehouse.scratch(spark, data_dir), now)

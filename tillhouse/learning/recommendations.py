@@ -30,6 +30,13 @@ PRODUCT_POPULARITY = TableSpec(
 _SMOOTHING = 4
 
 
+def recommend_to_all(warehouse: Warehouse, star: Tables) -> DataFrame:
+    """Train on the star's facts, and make the offers for every customer in them."""
+    owned = owned_products(star)
+    train_popularity(warehouse, owned)
+    return recommend(warehouse, owned)
+
+
 def owned_products(star: Tables) -> DataFrame:
     """Each known customer's distinct products, with their category."""
     purchases = star.read(FACT_TABLE).where(F.col("customer_id") != WALK_IN_CUSTOMER)

@@ -13,7 +13,7 @@ from tillhouse.functions.sql import named, with_columns
 from tillhouse.learning.models import load_model, save_model
 from tillhouse.sources.scratch import materialized, staged
 from tillhouse.sources.warehouse import Tables, Warehouse
-from tillhouse.star.model import FACT_TABLE
+from tillhouse.star.model import FACT_TABLE, last_sale_date
 
 MODEL_NAME = "repeat_purchase"
 HORIZON = timedelta(days=28)
@@ -62,12 +62,21 @@ def score_customers(warehouse: Warehouse, days: DataFrame, today: date) -> DataF
     return scored.select("customer_id", "past_orders", "bought_again", "score")
 
 
+def outlook(warehouse: Warehouse, star: Tables) -> DataFrame:
+    """Train and score as of the last sale. The lowest scores are the customers about to be lost."""
+    return _trained_and_scored(warehouse, star, held_back=timedelta()).drop("bought_again")
+
+
 def backtest(warehouse: Warehouse, star: Tables) -> DataFrame:
     """Train and score as of four weeks before the last sale, so that each score stands beside what then happened."""
+    return _trained_and_scored(warehouse, star, held_back=HORIZON)
+
+
+def _trained_and_scored(warehouse: Warehouse, star: Tables, held_back: timedelta) -> DataFrame:
     days = customer_days(star)
-    (last_day,) = days.selectExpr("coalesce(max(sale_date), DATE '1970-01-01')").first()
-    train_repeat_model(warehouse, days, last_day - HORIZON)
-    return score_customers(warehouse, days, last_day - HORIZON)
+    today = last_sale_date(days) - held_back
+    train_repeat_model(warehouse, days, today)
+    return score_customers(warehouse, days, today)
 
 
 def _standing(days: DataFrame, today: date) -> DataFrame:

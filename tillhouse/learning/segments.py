@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import named, with_columns
 from tillhouse.operators.frames import constant_frame
+from tillhouse.reports.customers import customer_activity
 from tillhouse.session import for_each
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Tables, Warehouse
 
 SEGMENT_MODEL = TableSpec(
     "customer_segment_model", "segment bigint, centre array<double>, means array<double>, scales array<double>"
@@ -24,6 +25,13 @@ _STARTS = 4
 _CELLS_PER_DEVIATION = 10
 
 
+def segment_customers(warehouse: Warehouse, star: Tables) -> DataFrame:
+    """Train on the star's buying customers, and return their activity with their segment."""
+    activity = customer_activity(star)
+    train_segments(warehouse, activity)
+    return assign_segments(warehouse, activity)
+
+
 def train_segments(warehouse: Warehouse, activity: DataFrame, segments: int = 5) -> None:
     """Learn the segments from ``customer_activity`` rows, and store their centres with the scaling of the features.
 
@@ -51,13 +59,8 @@ def assign_segments(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
     model = sorted(warehouse.read(SEGMENT_MODEL).collect())
     if not model:
         return with_columns(activity, segment="CAST(NULL AS BIGINT)")
-    distances = [
-        " + ".join(
-            f"pow(point[{axis}] - ({position!r}D), 2)" for axis, position in enumerate(row.centre)
-        ) for row in model
-    ]
     placed = with_columns(activity, point=_standardised(model[0].means, model[0].scales))
-    measured = with_columns(placed, distances=_array(distances))
+    measured = with_columns(placed, distances=_array([_squared_distance(row.centre) for row in model]))
     return measured.selectExpr(*activity.columns, "array_position(distances, array_min(distances)) - 1 AS segment")
 
 
@@ -82,6 +85,10 @@ def _find_centres(customers: DataFrame, segments: int) -> list[list[float]]:
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
+def _squared_distance(centre: Sequence[float]) -> str:
+    return " + ".join(f"pow(point[{axis}] - ({position!r}D), 2)" for axis, position in enumerate(centre))
+
+
 def _standardised(means: Sequence[float], scales: Sequence[float]) -> str:
     return _array([f"({feature} - ({mean!r}D)) * {scale!r}D" for feature, mean, scale in zip(FEATURES, means, scales)])
 

@@ -4,7 +4,10 @@ All bits of a key lie in one word, so building is one aggregate and probing one
 while it is small and shuffles it beyond that: unlike the built-in filter, it never has to fit one machine.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named, with_columns
 
@@ -12,26 +15,55 @@ from tillhouse.functions.sql import named, with_columns
 BITS_PER_KEY = 20
 PROBES = 6
 
+# The largest filter that is sent to every task, 32 MB of bits, and the keys up to which it rules out most others.
+MAX_BROADCAST_WORDS = 4_000_000
+MAX_BROADCAST_KEYS = 12 * MAX_BROADCAST_WORDS
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """A filter of ``size`` words over the column ``key``. ``words`` holds each ``word`` that has any ``bits``."""
+
+    key: str
+    size: int
+    words: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, size: int) -> "BloomFilter":
+        """The filter of the rows' non-null keys."""
+        present = rows.where(f"{key} IS NOT NULL")
+        return cls(key, size, present.groupBy(*named(word=_word(key, size))).agg(*named(bits=f"bit_or({_bits(key)})")))
+
+    @classmethod
+    def for_broadcast(cls, rows: DataFrame, key: str, key_count: int) -> "BloomFilter | None":
+        """A filter of bounded size, which is probed without a shuffle; None if there are too many keys for one."""
+        if key_count > MAX_BROADCAST_KEYS:
+            return None
+        size = min(words_for(key_count), MAX_BROADCAST_WORDS)
+        return cls(key, size, F.broadcast(cls.of(rows, key, size).words))
 
-def word_count(keys: int) -> int:
-    """How many words a filter for so many distinct keys needs."""
-    return keys * BITS_PER_KEY // 64 + 1
+    def surely_absent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the filter rules out. No present key is among them; a few absent ones are missed."""
+        return self._probed(rows).where("_ruled_out").drop("_ruled_out")
 
+    def possibly_present(self, rows: DataFrame) -> DataFrame:
+        """The other rows: all whose key is present, and a few more."""
+        return self._probed(rows).where("NOT _ruled_out").drop("_ruled_out")
 
-def bloom_filter(rows: DataFrame, key: str, words: int) -> DataFrame:
-    """The filter of the rows' non-null keys: ``word`` and its ``bits``. Words without bits are left out."""
-    present = rows.where(f"{key} IS NOT NULL")
-    return present.groupBy(*named(word=_word(key, words))).agg(*named(bits=f"bit_or({_bits(key)})"))
+    def _probed(self, rows: DataFrame) -> DataFrame:
+        words = self.words.selectExpr("word AS _word", "bits AS _bits")
+        probed = with_columns(rows, _word=_word(self.key, self.size)).join(words, "_word", "left")
+        lacking = f"{_bits(self.key)} & ~coalesce(_bits, 0)"
+        return with_columns(probed, _ruled_out=f"({lacking}) <> 0").drop("_word", "_bits")
 
 
-def surely_absent(rows: DataFrame, key: str, bloom: DataFrame, words: int) -> DataFrame:
-    """The rows whose key the filter rules out. No present key is among them; a few absent ones are missed."""
-    probed = with_columns(rows, word=_word(key, words)).join(bloom, "word", "left")
-    return probed.where(f"({_bits(key)} & ~coalesce(bits, 0)) <> 0").drop("word", "bits")
+def words_for(key_count: int) -> int:
+    """The size that a filter for so many distinct keys needs."""
+    return key_count * BITS_PER_KEY // 64 + 1
 
 
-def _word(key: str, words: int) -> str:
-    return f"pmod(xxhash64({key}), {words})"
+def _word(key: str, size: int) -> str:
+    return f"pmod(xxhash64({key}), {size})"
 
 
 def _bits(key: str) -> str:

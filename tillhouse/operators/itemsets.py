@@ -17,6 +17,9 @@ from tillhouse.sources.scratch import materialized, staged
 
 _MASK_BITS = 63
 
+# A basket is shared among as many tasks as it has multiples of this many items.
+SLICE_ITEMS = 256
+
 
 def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, min_baskets: int, max_size: int) -> DataFrame:
     """The sets of 2 to ``max_size`` text items that at least ``min_baskets`` baskets hold.
@@ -26,8 +29,10 @@ def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, min_bas
     """
     with ExitStack() as stages:
         members = stages.enter_context(staged(rows.select(*basket, F.col(item).alias("item")).distinct()))
-        basket_total = members.select(*basket).distinct().count()
-        occurrences = _frequent_items(members, basket, min_baskets, basket_total)
+        widths = stages.enter_context(staged(members.groupBy(*basket).agg(*named(width="count(*)"))))
+        basket_total = widths.count()
+        marked = _with_slices(_with_widest_bit(members, widths, basket, min_baskets - 1), widths, basket)
+        occurrences = _frequent_items(marked, min_baskets, basket_total)
         levels = []
         for _ in range(2, max_size + 1):
             candidates = _extended(stages.enter_context(staged(occurrences)), basket)
@@ -41,16 +46,26 @@ def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, min_bas
     )
 
 
-def _frequent_items(members: DataFrame, basket: Sequence[str], min_baskets: int, basket_total: int) -> DataFrame:
+def _with_widest_bit(members: DataFrame, widths: DataFrame, basket: Sequence[str], count: int) -> DataFrame:
+    """Give each of the ``count`` widest baskets a ``bit`` of its own; it is null for all others."""
+    widest = widths.orderBy(F.desc("width"), *basket).limit(min(count, _MASK_BITS))
+    bits = widest.selectExpr(*basket, f"shiftleft(1L, row_number() OVER (ORDER BY {', '.join(basket)}) - 1) AS bit")
+    return members.join(F.broadcast(bits), list(basket), "left")
+
+
+def _with_slices(members: DataFrame, widths: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Add ``slices``, the number of tasks that are to share the basket."""
+    wide = widths.where(f"width > {SLICE_ITEMS}").selectExpr(*basket, f"ceil(width / {SLICE_ITEMS}) AS slices")
+    return with_columns(members.join(wide, list(basket), "left"), slices="coalesce(slices, 1)")
+
+
+def _frequent_items(marked: DataFrame, min_baskets: int, basket_total: int) -> DataFrame:
     """Where the frequent items occur, leaving out the widest baskets.
 
     A set that is in ``min_baskets`` baskets is in one that is not among the ``min_baskets - 1`` widest. So those need
     not offer any sets, which would be ruinous for a basket that holds half the catalogue. They still count: each item
     carries the bit mask ``in_widest`` of the ones that hold it.
     """
-    widest = members.groupBy(*basket).count().orderBy(F.desc("count"), *basket).limit(min(min_baskets - 1, _MASK_BITS))
-    bits = widest.selectExpr(*basket, f"shiftleft(1L, row_number() OVER (ORDER BY {', '.join(basket)}) - 1) AS bit")
-    marked = members.join(F.broadcast(bits), list(basket), "left")
     items = marked.groupBy("item").agg(*named(baskets="count(*)", in_widest="coalesce(bit_or(bit), 0)"))
     frequent = items.where(F.col("baskets") >= min_baskets)
     occurrences = lookup(marked.where("bit IS NULL"), frequent, ["item"], "inner")
@@ -61,14 +76,16 @@ def _frequent_items(members: DataFrame, basket: Sequence[str], min_baskets: int,
 
 def _extended(occurrences: DataFrame, basket: Sequence[str]) -> DataFrame:
     """Unite the frequent sets of a basket that differ only in their last item."""
-    later = occurrences.selectExpr(
-        *basket, "prefix", "item AS next_item", "share AS next_share", "in_widest AS next_in_widest"
+    earlier = with_columns(occurrences, slice="pmod(xxhash64(item), slices)")
+    later = with_columns(occurrences, slice="explode(sequence(0L, slices - 1))").selectExpr(
+        *basket, "prefix", "slice", "item AS next_item", "share AS next_share", "in_widest AS next_in_widest"
     )
     return (
-        occurrences.join(later, [*basket, "prefix"])
+        earlier.join(later, [*basket, "prefix", "slice"])
         .where("item < next_item")
         .selectExpr(
             *basket,
+            "slices",
             "array_append(prefix, item) AS prefix",
             "next_item AS item",
             "prefix_share * share AS prefix_share",

@@ -1,16 +1,21 @@
-"""Upserts and keyed replacement on Parquet tables. Only partitions in which a row changes are written again."""
+"""Upserts and keyed replacement on Parquet tables. Only the partitions that lose a row are written again."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import quoted, with_columns
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.bloom import BloomFilter
+from tillhouse.operators.frames import is_small, union_all
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Partitions, Table, TableState
 
+# Filtering a table by the keys of a batch pays if it has at least this many times the batch's rows.
+_THINNING_RATIO = 4
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -31,37 +36,28 @@ def merge(table: Table, incoming: DataFrame, rule: MergeRule) -> None:
     table.publish(draft_merge(table, incoming, rule))
 
 
-def merge_few(table: Table, incoming: DataFrame, rule: MergeRule) -> None:
-    """Like ``merge``, for a batch that is usually tiny beside the table, as in a stream.
-
-    The batch is staged first. Spark then knows its size and, if it is small, picks the matching stored rows during
-    the scan instead of shuffling the keys of the whole table.
-    """
-    with staged(incoming) as batch:
-        table.publish(draft_merge(table, batch, rule, among=batch.select(rule.key)))
-
-
-def draft_merge(table: Table, incoming: DataFrame, rule: MergeRule, among: DataFrame | None = None) -> TableState:
-    """Write the outcome of an upsert without publishing it. ``among`` may name the only keys that can match.
+def draft_merge(table: Table, incoming: DataFrame, rule: MergeRule, *, stage: bool = True) -> TableState:
+    """Write the outcome of ``merge`` without publishing it.
 
-    A key can move to another partition, so matches are sought in the whole table, but through the few columns that
-    decide. Whole rows are read only from the partitions that gain or lose one.
+    The first merge into adopted data brings all of it into the table's layout. Later ones read ``incoming`` more than
+    once, and so stage it first; pass ``stage=False`` for rows that are no more than a scan.
     """
-    base, partition = table.state(), table.spec.partition_by
+    base = table.state()
     if not base.has_files:
         return table.draft(incoming, replacing=None, base=base)
     stored = table.read(version=base.version)
-    if base.adopted or not partition:
+    if base.adopted or (not table.spec.partition_by and is_small(stored)):
         return table.draft(upserted(stored, incoming, rule), replacing=None, base=base)
 
-    candidates = stored if among is None else stored.join(among, rule.key, "left_semi")
-    with staged(_changes(candidates, incoming, rule, partition)) as changes:
-        touched = _partition_values(changes, partition, "_old_partition")
-        if not touched:
-            return base.next()
-        replaced = changes.where("_replaces").select(rule.key)
-        kept = table.read(touched, base.version).join(replaced, rule.key, "left_anti")
-        return table.draft(union_all([kept, changes.drop("_replaces", "_old_partition")]), touched, base)
+    with staged(incoming) if stage else nullcontext(incoming) as batch:
+        with staged(_matches(table, stored, batch, rule)) as matches:
+            changes = _changes(batch, matches, rule)
+            replaced = matches.where("_replaced")
+            touched = _partition_names(replaced, F.col("_partition"))
+            # Most matches can be resends that replace nothing; staging the rest tells Spark whether those are few.
+            keys = replaced.select(rule.key)
+            with nullcontext(keys) if is_small(matches) else staged(keys.hint("rebalance")) as scope:
+                return _draft_exchange(table, base, changes, scope, touched)
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
@@ -85,12 +81,14 @@ def replace_rows(table: Table, rows: DataFrame, scope: DataFrame) -> None:
     The scope is stated apart from the rows, so that replacing something with nothing still removes it.
     """
     base = table.state()
+    if not base.has_files:
+        table.publish(table.draft(rows, replacing=None, base=base))
+        return
     touched: Partitions = None
-    if table.spec.partition_by and base.folders and not base.adopted:
+    if table.spec.partition_by:
         outdated = table.read(version=base.version).join(scope, scope.columns, "left_semi")
-        touched = _partition_values(outdated, table.spec.partition_by)
-    kept = table.read(touched, base.version).join(scope, scope.columns, "left_anti")
-    table.publish(table.draft(union_all([rows, kept]), replacing=touched, base=base))
+        touched = _partition_names(outdated, table.partition_name)
+    table.publish(_draft_exchange(table, base, rows, scope, touched))
 
 
 def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -114,21 +112,53 @@ def refresh(derived: Table, origin: Table, derive: Callable[[DataFrame], DataFra
     return changed
 
 
-def _changes(stored: DataFrame, incoming: DataFrame, rule: MergeRule, partition: str) -> DataFrame:
-    """The rows to write, each with whether it replaces a stored row, and the partition that it then leaves."""
-    deciding = dict.fromkeys([partition, *rule.compare, *rule.keep])
-    matches = stored.selectExpr(rule.key, f"struct({', '.join(deciding)}) AS stored")
-    changes = incoming.join(matches, rule.key, "left").where(f"stored IS NULL OR ({rule.replace_when})")
+def _matches(table: Table, stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """Each key that both sides have: the partition of its stored row, whether that row is replaced, and what it keeps.
 
-    def stored_if_any(name: str) -> str:
-        return f"IF(stored IS NULL, {name}, stored.{name})"
+    A key can move to another partition, so the whole table is searched, but only through the columns that decide.
+    """
+    deciding = F.struct(table.partition_name.alias("_partition"), *dict.fromkeys([*rule.compare, *rule.keep]))
+    candidates = _thinned(stored, batch, rule.key).select(rule.key, deciding.alias("stored"))
+    return batch.join(candidates, rule.key).selectExpr(
+        rule.key,
+        "stored._partition",
+        f"coalesce({rule.replace_when}, FALSE) AS _replaced",
+        *(f"stored.{name} AS _kept_{name}" for name in rule.keep),
+    )
 
-    kept = {name: stored_if_any(name) for name in rule.keep}
-    marked = with_columns(changes, _replaces="stored IS NOT NULL", _old_partition=stored_if_any(partition), **kept)
-    return marked.drop("stored")
 
+def _thinned(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows less most of those that the batch cannot match, so that years of keys are not shuffled nightly.
 
-def _partition_values(rows: DataFrame, *expressions: str) -> set[str | None]:
-    """The distinct values as partition names. There is one per day or run, however many rows there are."""
-    values = ", ".join(f"nullif(CAST({expression} AS STRING), '')" for expression in expressions)
-    return {row.name for row in rows.selectExpr(f"explode(array({values})) AS name").distinct().collect()}
+    Nothing is gained where Spark can broadcast a side, or where the batch is a good part of the table.
+    """
+    if is_small(stored) or is_small(batch):
+        return stored
+    key_count = batch.count()
+    if _THINNING_RATIO * key_count > stored.count():
+        return stored
+    offered = BloomFilter.for_broadcast(batch, key, key_count)
+    return stored if offered is None else offered.possibly_present(stored)
+
+
+def _changes(batch: DataFrame, matches: DataFrame, rule: MergeRule) -> DataFrame:
+    """The incoming rows that are new or replace a stored row, as they are to be written."""
+    taken = batch.join(matches, rule.key, "left").where("_replaced IS NOT FALSE")
+    kept = {name: f"IF(_replaced, _kept_{name}, {name})" for name in rule.keep}
+    return with_columns(taken, **kept).selectExpr(*map(quoted, batch.columns))
+
+
+def _draft_exchange(
+    table: Table, base: TableState, rows: DataFrame, scope: DataFrame, touched: Partitions
+) -> TableState:
+    """Write the state that has ``rows`` in place of the stored rows in ``scope``, which all lie in ``touched``."""
+    stored = table.read(touched, base.version)
+    kept = stored.join(scope, scope.columns, "left_anti")
+    if is_small(scope) and not is_small(stored):
+        return table.draft(rows, touched, base, carried=kept)
+    return table.draft(union_all([rows, kept]), touched, base)
+
+
+def _partition_names(rows: DataFrame, name: Column) -> set[str | None]:
+    """There is one per day or run, however many rows there are."""
+    return {value for (value,) in rows.select(name).distinct().collect()}

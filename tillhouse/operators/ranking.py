@@ -1,4 +1,8 @@
-"""Numbering rows within their group, without ever giving a huge group to one task."""
+"""Numbering rows within their group, without ever giving a huge group to one task.
+
+A window shuffles and sorts whole rows, although in a delivery nearly every id occurs once. So for large inputs a pass
+over the keys alone first finds the groups that have several rows, and only those go through the window.
+"""
 
 from collections.abc import Sequence
 
@@ -6,14 +10,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named, with_columns
+from tillhouse.operators.bloom import BloomFilter
+from tillhouse.operators.frames import is_small, union_all
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.scratch import materialized
 
 # The most rows of one group that a single task is left to sort.
 HOT_GROUP_ROWS = 250_000
 
+# Hot groups are known by their hash bucket, which bounds the list of them however large the input is.
 _BUCKETS = 65_536
-_FAIR_SHARES = 8
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -25,22 +31,33 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return numbered_rows.where("_position = 1").drop("_position")
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``first_per_group`` for stored rows, which are cheaper to read again than to shuffle."""
+    if is_small(rows):
+        return first_per_group(rows, keys, order)
+    alone, others = _set_apart(rows, keys, _repeated_groups(rows, keys))
+    return union_all([alone, first_per_group(others, keys, order)])
+
+
 def numbered(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
-    """Add the column ``name``, which numbers the rows of each group from 1 in the given order.
+    """Add to stored rows the column ``name``, which numbers the rows of each group from 1 in the given order.
 
     The result is that of ``row_number``. A window puts a whole group in one task, though, and a broken feed can put
-    a third of all rows under one id, or under none. So a pass over the keys looks for hot groups first, and those are
-    sorted and numbered in slices across the cluster.
+    a third of all rows under one id, or under none. Such groups are sorted and numbered in slices across the cluster.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     position = F.row_number().over(_window(keys, order)).cast("bigint")
-    hot = _hot_buckets(rows, bucket, hot_rows)
-    if not hot:
+    if is_small(rows):
         return rows.withColumn(name, position)
-    ordinary = rows.where(~bucket.isin(hot)).withColumn(name, position)
-    return ordinary.unionByName(_numbered_in_slices(rows.where(bucket.isin(hot)), keys, order, name))
+    repeated = _repeated_groups(rows, keys)
+    alone, others = _set_apart(rows, keys, repeated)
+    parts = [with_columns(alone, **{name: "1L"})]
+    if hot_buckets := _hot_buckets(repeated, hot_rows):
+        is_hot = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).isin(hot_buckets)
+        parts.append(_numbered_in_slices(others.where(is_hot), keys, order, name))
+        others = others.where(~is_hot)
+    return union_all([*parts, others.withColumn(name, position)])
 
 
 def _window(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
@@ -49,15 +66,24 @@ def _window(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column, hot_rows: int) -> list[int]:
-    """The hash buckets that are both large and far larger than usual.
+def _repeated_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key hash and size of each group with several rows. Groups whose hashes collide merely look larger."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).agg(*named(_size="count(*)"))
+    return materialized(sizes.where("_size > 1"))
 
-    Counting buckets instead of keys bounds what each task shuffles, and what is collected, by the number of buckets.
-    """
-    sizes = rows.groupBy(bucket.alias("bucket")).count()
-    large = dict(sizes.where(F.col("count") > hot_rows).collect())
-    fair_share = sum(large.values()) / _BUCKETS
-    return sorted(number for number, size in large.items() if size > _FAIR_SHARES * fair_share)
+
+def _set_apart(rows: DataFrame, keys: Sequence[str], repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows known to be alone in their group, and the others. With too many repeats to broadcast, none is known."""
+    repeats = BloomFilter.for_broadcast(repeated, "_group", repeated.count())
+    if repeats is None:
+        return rows.where("FALSE"), rows
+    hashed = rows.withColumn("_group", F.xxhash64(*keys))
+    return repeats.surely_absent(hashed).drop("_group"), repeats.possibly_present(hashed).drop("_group")
+
+
+def _hot_buckets(repeated: DataFrame, hot_rows: int) -> list[int]:
+    hot = repeated.where(F.col("_size") > hot_rows).select(F.pmod("_group", F.lit(_BUCKETS)))
+    return sorted(bucket for (bucket,) in hot.distinct().collect())
 
 
 def _numbered_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
@@ -72,6 +98,6 @@ def _numbered_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
     )
     extents = slices.groupBy(*keys, "_slice").agg(*named(_size="count(*)", _last_place="max(_place)"))
     rows_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
-    offsets = materialized(extents.select(*keys, "_slice", (rows_so_far - F.col("_last_place")).alias("_offset")))
-    placed = with_columns(join_null_safe(slices, offsets, [*keys, "_slice"]), **{name: "_place + _offset"})
-    return placed.drop("_origin", "_slice", "_place", "_offset")
+    offsets = extents.select(*keys, "_slice", (rows_so_far - F.col("_last_place")).alias("_offset"))
+    placed = join_null_safe(slices, materialized(offsets), [*keys, "_slice"])
+    return with_columns(placed, **{name: "_place + _offset"}).drop("_origin", "_slice", "_place", "_offset")

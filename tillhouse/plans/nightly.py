@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.ingest.loader import load_files
 from tillhouse.ingest.validation import validate_folder
 from tillhouse.operators.frames import constant_frame
-from tillhouse.plans.merging import merge_steps
+from tillhouse.plans.merging import merge_phases
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.upkeep import prepare_warehouse
 from tillhouse.quality.gate import require_gate
@@ -56,6 +56,9 @@ def run_nightly(
             warehouse, validated, run_id, now, files=passed, process_dates=[process_date], fail_on_error=True
         ).files_per_status
 
+    def gate() -> dict[str, str]:
+        return {batch.source_name: batch.batch_status for batch in require_gate(warehouse, run_id)}
+
     def this_run() -> DataFrame:
         return constant_frame(spark, [(run_id,)], "pipeline_run_id string")
 
@@ -64,17 +67,18 @@ def run_nightly(
         publish_views(warehouse)
 
     run_log.run(
-        {
-            "prepare": lambda: prepare_warehouse(warehouse, now),
-            "validate_files": validate,
-            "load_files": load,
-            "check_rows": lambda: check_sources(warehouse, now, run_id),
-            "gate": lambda: {batch.source_name: batch.batch_status for batch in require_gate(warehouse, run_id)},
-            **merge_steps(warehouse, run_log, this_run, now),
-            "publish_reports": publish_reports,
-            "reconcile": lambda: [table.asDict() for table in reconciliation(warehouse).collect()],
-            "assert_star": lambda: require_sound_star(warehouse),
-            "expire_snapshots": lambda: Snapshots(warehouse).drop_expired(now),
-        }
+        [
+            {"prepare": lambda: prepare_warehouse(warehouse, now), "validate_files": validate},
+            {"load_files": load},
+            {"check_rows": lambda: check_sources(warehouse, now, run_id)},
+            {"gate": gate},
+            *merge_phases(warehouse, run_log, this_run, now),
+            {
+                "publish_reports": publish_reports,
+                "reconcile": lambda: [table.asDict() for table in reconciliation(warehouse).collect()],
+                "assert_star": lambda: require_sound_star(warehouse),
+            },
+            {"expire_snapshots": lambda: Snapshots(warehouse).drop_expired(now)},
+        ]
     )
     return run_log.results()

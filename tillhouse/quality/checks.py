@@ -11,7 +11,7 @@ from tillhouse.functions.sql import literal, with_columns
 from tillhouse.functions.times import day_of
 from tillhouse.operators.frames import where_computed
 from tillhouse.operators.joins import with_membership
-from tillhouse.operators.ranking import first_per_group, numbered
+from tillhouse.operators.ranking import numbered, without_repeats
 from tillhouse.quality.rules import RULES, RuleSet
 from tillhouse.registry import Source
 from tillhouse.sources.warehouse import Tables
@@ -39,29 +39,38 @@ def checked_rows(tables: Tables, source: Source, now: datetime, run_id: str | No
     """
     rows = raw_rows(tables, source, run_id)
     ranked = numbered(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns), "duplicate_rank")
-    return with_reasons(ranked, RULES[source], tables, now)
+    return with_reasons(ranked, RULES[source], tables, now, drawn_from=rows)
 
 
 def latest_rows(tables: Tables, source: Source, run_id: str | None = None) -> DataFrame:
     """The raw rows that ``checked_rows`` ranks first, valid or not."""
     rows = raw_rows(tables, source, run_id)
-    return first_per_group(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns))
+    return without_repeats(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns))
 
 
-def valid_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
-    """The rows that ``checked_rows`` finds valid, for jobs that do not need the others to be ranked."""
+def checked_latest_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
+    """Those rows with their parsed columns and ``dq_reason``, for jobs that do not need the older copies ranked."""
     rules = RULES[source].without_duplicate_check()
-    return where_computed(with_reasons(latest_rows(tables, source, run_id), rules, tables, now), IS_VALID)
+    latest = latest_rows(tables, source, run_id)
+    return with_reasons(latest, rules, tables, now, drawn_from=raw_rows(tables, source, run_id))
+
+
+def valid_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
+    """The rows that ``checked_rows`` finds valid."""
+    return where_computed(checked_latest_rows(tables, source, now, run_id), IS_VALID)
 
 
-def with_reasons(rows: DataFrame, rule_set: RuleSet, tables: Tables, now: datetime) -> DataFrame:
+def with_reasons(
+    rows: DataFrame, rule_set: RuleSet, tables: Tables, now: datetime, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Add the parsed columns and ``dq_reason``: each broken rule's code followed by ``|``, empty for a valid row.
 
-    A foreign key may match any raw row of its master, whatever that row's run or validity.
+    A foreign key may match any raw row of its master, whatever that row's run or validity. Naming the stored rows that
+    these are ``drawn_from`` spares them a shuffle for each large master.
     """
     flags = {f"_known_{master.key}": master for master in rule_set.masters}
     for flag, master in flags.items():
-        rows = with_membership(rows, tables.read(master.raw_table), master.key, flag)
+        rows = with_membership(rows, tables.read(master.raw_table), master.key, flag, drawn_from)
     parsed = with_columns(rows, _today=day_of(now), **{name: typed(raw) for name, raw in rule_set.parsed.items()})
     codes = ", ".join(f"IF({rule.broken_when}, {literal(rule.code + '|')}, '')" for rule in rule_set.rules)
     return with_columns(parsed, dq_reason=f"concat({codes})").drop("_today", *flags)

@@ -299,3 +299,37 @@ QUARANTINE_RECOVERY = stacked(
         for source in SOURCES
     ]
 )
+
+FOREIGN_KEY_REPAIRS = stacked(
+    [
+        f"""SELECT '{master.key}' AS column_name, key_value, count(*) AS sales_rows,
+            (SELECT min({master.key}) FROM {master.raw_table} WHERE {master.key} = {code("key_value")}) AS suggested_id
+        FROM (SELECT {master.key} AS key_value FROM sales_raw WHERE NOT {blank(master.key)} AND {_unknown(master)})
+        GROUP BY key_value"""
+        for master in (CUSTOMERS, PRODUCTS, STORES)
+    ]
+)
+
+_RULES = ", ".join(f"('{source.name}', '{rule}')" for source, faults in FAULTS.items() for rule in faults)
+
+THRESHOLD_REVIEW = f"""
+WITH rules(source_name, rule_name) AS (VALUES {_RULES}),
+listed AS (
+    SELECT *, if(active_flag, 'GRADED', 'INACTIVE') AS coverage
+    FROM dq_rule_thresholds SEMI JOIN rules USING (source_name, rule_name)
+    UNION ALL BY NAME
+    SELECT *, 'NO_SUCH_RULE' AS coverage FROM dq_rule_thresholds ANTI JOIN rules USING (source_name, rule_name)
+    UNION ALL BY NAME
+    SELECT *, 'NO_THRESHOLD' AS coverage FROM rules ANTI JOIN dq_rule_thresholds USING (source_name, rule_name)
+),
+measured AS (
+    SELECT *, coalesce(len([fault FOR fault IN all_faults IF fault = rule_name]), 0) AS failed,
+        {percent("failed", "total_records")} AS share
+    FROM listed LEFT JOIN (FROM ({_BATCHES}) WHERE total_records > 0) USING (source_name)
+)
+SELECT source_name, rule_name, coverage, sum(failed)::BIGINT AS failed_records,
+    {count_where("failed > 0")} AS runs_with_failures, max(share) AS worst_percentage,
+    {count_where("share > failure_percentage")} AS runs_over_percentage,
+    {count_where("share <= failure_percentage AND failed > max_failed_records")} AS runs_over_row_limit
+FROM measured GROUP BY source_name, rule_name, coverage
+"""

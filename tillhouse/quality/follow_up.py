@@ -1,4 +1,4 @@
-"""Following up on failed rows: which site to call, and which quarantined records are still waiting for a repair."""
+"""Following up on failed rows: which site to call, what could be repaired, and what is still waiting to be."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -6,23 +6,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql import literal, named, with_columns
-from tillhouse.functions.text import is_filled
+from tillhouse.functions.text import is_filled, upper_trimmed
+from tillhouse.ingest.headers import site_of
 from tillhouse.operators.frames import union_all
-from tillhouse.quality.checks import IS_INVALID, IS_VALID, REASON_CODES, latest_rows, with_reasons
+from tillhouse.operators.joins import with_membership
+from tillhouse.quality.checks import IS_INVALID, IS_VALID, REASON_CODES, checked_latest_rows
 from tillhouse.quality.counts import verdicts
-from tillhouse.quality.rules import RULES
-from tillhouse.registry import SOURCES, Source
+from tillhouse.registry import MASTERS, SALES, SOURCES, Source
 from tillhouse.sources.warehouse import Tables
 
 
-def site_scorecard(checked: Mapping[Source, DataFrame], site_depth: int = 2) -> DataFrame:
+def site_scorecard(checked: Mapping[Source, DataFrame]) -> DataFrame:
     """Per delivering site and source: its last run, its rows, its share of invalid ones, and its commonest failure.
 
-    The gate grades a run over all sites, so one bad till can hold back the whole chain, or hide in it. A site is the
-    first ``site_depth`` segments of a file's path.
+    The gate grades a run over all sites, so one bad till can hold back the whole chain, or hide in it.
     """
     tallies = (
-        with_columns(verdicts(checked), site=f"substring_index(source_file_name, '/', {site_depth})")
+        with_columns(verdicts(checked), site=site_of("source_file_name"))
         .groupBy("site", "source_name", "dq_reason", "pipeline_run_id")
         .agg(*named(records="count(*)"))
         .groupBy("site", "source_name", "dq_reason")
@@ -48,8 +48,8 @@ def quarantine_recovery(tables: Tables, now: datetime) -> DataFrame:
     """
 
     def of_source(source: Source) -> DataFrame:
-        rows = latest_rows(tables, source).where(is_filled(source.key))
-        return with_reasons(rows, RULES[source].without_duplicate_check(), tables, now).selectExpr(
+        rows = checked_latest_rows(tables, source, now).where(is_filled(source.key))
+        return rows.selectExpr(
             f"{literal(source.name)} AS source_name", f"{source.key} AS record_id", "pipeline_run_id", "dq_reason"
         )
 
@@ -69,3 +69,26 @@ def quarantine_recovery(tables: Tables, now: datetime) -> DataFrame:
         "repaired_in_run",
         "IF(repaired_in_run IS NOT NULL, 'REPAIRED', IF(ever_valid, 'STALE', 'MISSING')) AS state",
     )
+
+
+def foreign_key_repairs(tables: Tables) -> DataFrame:
+    """Each id in raw sales that its master lacks, with its rows and the id that was probably meant.
+
+    An id is suggested only if trimming and upper-casing gives one that the master has. Those sales can be corrected
+    without asking the site; the others need a master row.
+    """
+
+    def of_master(master: Source) -> DataFrame:
+        known = tables.read(master.raw_table).select(master.key)
+        sales = tables.read(SALES.raw_table).where(is_filled(master.key))
+        named_ids = sales.groupBy(master.key).agg(*named(sales_rows="count(*)"))
+        unknown = named_ids.join(known.distinct(), master.key, "left_anti")
+        tidied = with_columns(unknown, key_value=master.key, **{master.key: upper_trimmed(master.key)})
+        return with_membership(tidied, known, master.key, "repairable").selectExpr(
+            f"{literal(master.key)} AS column_name",
+            "key_value",
+            "sales_rows",
+            f"IF(repairable, {master.key}, NULL) AS suggested_id",
+        )
+
+    return union_all(map(of_master, MASTERS))

@@ -117,8 +117,42 @@ def batch_summary(counts: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
+def threshold_review(counts: DataFrame, thresholds: DataFrame, rule_sets: Iterable[RuleSet]) -> DataFrame:
+    """Each rule and each threshold, with how it has fared over all batches that have rows, as a basis for tuning.
+
+    ``coverage`` exposes rules that can never fail a run and thresholds that name no rule. ``runs_over_row_limit``
+    counts the runs within the failure percentage that exceed the row limit, which does not grow with the business.
+    """
+    rules = constant_frame(
+        counts.sparkSession,
+        [(rule_set.source.name, rule.code, True) for rule_set in rule_sets for rule in rule_set.rules],
+        "source_name string, rule_name string, is_rule boolean",
+    )
+    coverage = """CASE
+        WHEN is_rule IS NULL THEN 'NO_SUCH_RULE'
+        WHEN active_flag THEN 'GRADED'
+        WHEN NOT active_flag THEN 'INACTIVE'
+        ELSE 'NO_THRESHOLD'
+    END"""
+    listed = with_columns(rules.join(thresholds, ["source_name", "rule_name"], "full"), coverage=coverage)
+    batches = _with_failures(listed.join(counts.where("total_records > 0"), "source_name", "left"))
+    over_percentage = "failed_percentage > failure_percentage"
+    return batches.groupBy("source_name", "rule_name", "coverage").agg(
+        *named(
+            failed_records="sum(failed_records)",
+            runs_with_failures="count_if(failed_records > 0)",
+            worst_percentage="max(failed_percentage)",
+            runs_over_percentage=f"count_if({over_percentage})",
+            runs_over_row_limit=f"count_if(failed_records > max_failed_records AND NOT {over_percentage})",
+        )
+    )
+
+
 def _graded(counts: DataFrame, thresholds: DataFrame, how: str) -> DataFrame:
-    limited = counts.join(thresholds.where("active_flag"), "source_name", how)
-    counted = with_columns(limited, failed_records="coalesce(failures[rule_name], 0)")
-    measured = with_columns(counted, failed_percentage=percentage("failed_records", "total_records"))
+    measured = _with_failures(counts.join(thresholds.where("active_flag"), "source_name", how))
     return with_columns(measured, dq_status=f"IF(rule_name IS NULL, NULL, {_RULE_GRADE})")
+
+
+def _with_failures(batches: DataFrame) -> DataFrame:
+    counted = with_columns(batches, failed_records="coalesce(failures[rule_name], 0)")
+    return with_columns(counted, failed_percentage=percentage("failed_records", "total_records"))

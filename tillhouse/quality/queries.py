@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import NOW
-from tillhouse.quality import follow_up, jobs
+from tillhouse.quality import follow_up, grading, jobs
 from tillhouse.quality.checks import checked_rows
 from tillhouse.quality.counts import batch_counts, check_all_runs, failure_trend, reason_counts
 from tillhouse.quality.gate import gate_decisions
-from tillhouse.quality.grading import dashboard
 from tillhouse.quality.profile import profile_raw_columns
 from tillhouse.quality.quarantine import master_repair_list, replace_quarantine
+from tillhouse.quality.rules import RULES
 from tillhouse.registry import CUSTOMERS, LINEAGE_COLUMNS, MASTERS, PRODUCTS, SALES, STORES, Source
 from tillhouse.session import for_each
 from tillhouse.sources.scratch import staged
@@ -77,7 +77,7 @@ def dq_validation_results(spark: SparkSession, data_dir: str, now: datetime = NO
 
 def dq_dashboard(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Passed and failed checks per run for customers and products, newest run first."""
-    return dashboard(_validated(spark, data_dir, now).read("dq_summary").drop("created_at"))
+    return grading.dashboard(_validated(spark, data_dir, now).read("dq_summary").drop("created_at"))
 
 
 def dq_rule_results(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -115,6 +115,18 @@ def quarantine_recovery(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return follow_up.quarantine_recovery(Extract(spark, data_dir), now)
 
 
+def foreign_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown customer, product and store ids in raw sales, and the known id that each is a misspelling of."""
+    return follow_up.foreign_key_repairs(Extract(spark, data_dir))
+
+
+def threshold_review(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """For each rule, whether a threshold grades it, how badly runs have broken it, and which limit they exceeded."""
+    extract = Extract(spark, data_dir)
+    counts = batch_counts(check_all_runs(extract, now))
+    return grading.threshold_review(counts, extract.read("dq_rule_thresholds"), RULES.values())
+
+
 def graded_warehouse(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Warehouse:
     """A scratch warehouse in which all runs of the extract are counted and graded, without storing their rows."""
     warehouse = Warehouse.scratch(spark, data_dir)

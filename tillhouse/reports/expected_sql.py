@@ -74,6 +74,18 @@ _MASKED = f"""if({blank("customer_name")}, NULL, customer_name[1] || '***') AS m
 
 MASKED_CUSTOMERS = f"SELECT customer_id, {_MASKED}, city, state, created_date, {_STAMPS} FROM customers_history"
 
+_TRAITS = ["state", "city", "masked_customer_name", "masked_email", "created_date"]
+
+MASKED_CUSTOMER_EXPOSURE = stacked(
+    [
+        f"""SELECT '{"|".join(_TRAITS[:known])}' AS known_traits, sum(crowd)::BIGINT AS total_customers,
+            count(*) AS crowds, sum(if(crowd < 5, crowd, 0))::BIGINT AS exposed_customers,
+            count(*) FILTER (WHERE crowd = 1) AS unique_customers
+        FROM (SELECT count(*) AS crowd FROM ({MASKED_CUSTOMERS}) GROUP BY {", ".join(_TRAITS[:known])})"""
+        for known in range(1, len(_TRAITS) + 1)
+    ]
+)
+
 SECURE_SALES_DETAIL = f"""
 SELECT * EXCLUDE (coupon_code, sale_channel, customer_name, email, product_price), {_MASKED} FROM ({SALES_DETAIL})
 """

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import NOW
-from tillhouse.reports import customers, trading
+from tillhouse.reports import customers, secure, trading
 from tillhouse.reports.views import publish_view
 from tillhouse.session import for_each
 from tillhouse.sources.warehouse import Warehouse
@@ -68,6 +68,11 @@ def customer_masked(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     return publish_view(star_of_extract(spark, data_dir, now), "vw_customer_masked")
 
 
+def masked_customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers could be recognised in the masked view from the columns that it leaves readable."""
+    return secure.masked_customer_exposure(star_of_extract(spark, data_dir))
+
+
 def sales_detail_secure(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Sales detail with names and emails masked, published as ``vw_sales_detail_secure``."""
     return publish_view(star_of_extract(spark, data_dir, now), "vw_sales_detail_secure")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.masking import mask_email, mask_name
 from tillhouse.functions.money import mean_to_cents, to_cents
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import literals, named
 from tillhouse.registry import LINEAGE_COLUMNS
 from tillhouse.reports.detail import LABELS, sales_detail
 from tillhouse.sources.warehouse import Tables
@@ -13,6 +13,9 @@ from tillhouse.star.model import CUSTOMER, FACT_TABLE, STORE
 _MASKED = (f"{mask_name('customer_name')} AS masked_customer_name", f"{mask_email('email')} AS masked_email")
 _STAMPS = ("reporting_created_at", "reporting_updated_at")
 
+# What the masked view shows of a customer, from what an outsider most easily knows to what they least do.
+VISIBLE_TRAITS = ("state", "city", "masked_customer_name", "masked_email", "created_date")
+
 
 def customer_masked(star: Tables) -> DataFrame:
     """The customer dimension with names and emails masked."""
@@ -20,6 +23,31 @@ def customer_masked(star: Tables) -> DataFrame:
     return customers.selectExpr("customer_sk", "customer_id", *_MASKED, "city", "state", "created_date", *_STAMPS)
 
 
+def masked_customer_exposure(star: Tables, safe_crowd: int = 5) -> DataFrame:
+    """How many customers of the masked view could still be singled out, by how much is known about them.
+
+    There is a row for the first one, two and so on of the ``VISIBLE_TRAITS``. Customers who agree in all known traits
+    form a crowd; those in a crowd of fewer than ``safe_crowd`` are exposed.
+    """
+    alike = customer_masked(star).groupBy(*VISIBLE_TRAITS).agg(*named(customers="count(*)"))
+    crowds = alike.rollup(*VISIBLE_TRAITS).agg(
+        *named(known=f"{len(VISIBLE_TRAITS)} - bit_count(grouping_id())", crowd="sum(customers)")
+    )
+    known_traits = f"array_join(slice(array({literals(VISIBLE_TRAITS)}), 1, known), '|')"
+    return (
+        crowds.where("known > 0")
+        .groupBy(*named(known_traits=known_traits))
+        .agg(
+            *named(
+                total_customers="sum(crowd)",
+                crowds="count(*)",
+                exposed_customers=f"sum(IF(crowd < {safe_crowd}, crowd, 0))",
+                unique_customers="count_if(crowd = 1)",
+            )
+        )
+    )
+
+
 def sales_detail_secure(star: Tables) -> DataFrame:
     """Sales detail with names and emails masked. Columns are listed, so one added to the detail stays hidden here."""
     return sales_detail(star).selectExpr(

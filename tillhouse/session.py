@@ -13,6 +13,18 @@ Result = TypeVar("Result")
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A job on one machine lasts seconds, so costs that a cluster never notices are worth avoiding.
+_ONE_MACHINE_DEFAULTS = {
+    # Listing folders takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # The JVM changes the case of codes and emails just as ICU does, without first building tables for some seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # The default way of renaming a stream's progress files starts several processes for each local file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -51,8 +63,7 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if is_local(spark):
-        # On one machine, a job to list folders only adds its own overhead.
-        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1000"
+        defaults |= _ONE_MACHINE_DEFAULTS
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

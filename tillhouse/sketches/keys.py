@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import literal, named, with_columns
 from tillhouse.functions.text import is_filled
-from tillhouse.operators.bloom import bloom_filter, surely_absent, word_count
-from tillhouse.operators.frames import constant_frame
-from tillhouse.registry import MASTERS, SALES, Source
-from tillhouse.session import side_by_side
+from tillhouse.operators.bloom import BloomFilter, words_for
+from tillhouse.operators.frames import constant_frame, union_all
+from tillhouse.registry import CUSTOMERS, MASTERS, PRODUCTS, SALES, Source
+from tillhouse.session import for_each, side_by_side
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Tables, Warehouse
@@ -37,21 +37,30 @@ def heavy_keys(tables: Tables, min_share: float = 0.01) -> DataFrame:
     )
 
 
+def screen_raw_sales(warehouse: Warehouse) -> DataFrame:
+    """Summarise the customer and the product ids afresh, and screen all raw sales against the two summaries."""
+
+    def screen(master: Source) -> DataFrame:
+        summarise_master_ids(warehouse, master)
+        return screen_for_unknown_ids(warehouse, master, warehouse.read(SALES.raw_table))
+
+    return union_all(for_each(warehouse.spark, screen, (CUSTOMERS, PRODUCTS)))
+
+
 def summarise_master_ids(warehouse: Warehouse, master: Source) -> None:
     """Store a Bloom filter of all ids in a master's raw table."""
     ids = warehouse.read(master.raw_table)
     (estimate,) = ids.agg(F.approx_count_distinct(master.key)).first()
-    words = word_count(estimate)
-    table = _filter_table(warehouse, master)
-    table.publish(table.draft(bloom_filter(ids, master.key, words), replacing=None).noting(words=words))
+    bloom, table = BloomFilter.of(ids, master.key, words_for(estimate)), _filter_table(warehouse, master)
+    table.publish(table.draft(bloom.words, replacing=None).noting(size=bloom.size))
 
 
 def screen_for_unknown_ids(warehouse: Warehouse, master: Source, sales: DataFrame) -> DataFrame:
     """The ids in these sales that the master's stored filter rules out, each with its exact number of rows."""
     table = _filter_table(warehouse, master)
     state = table.state()
-    ids = sales.select(master.key).where(is_filled(master.key))
-    unknown = surely_absent(ids, master.key, table.read(version=state.version), state.notes["words"])
+    bloom = BloomFilter(master.key, state.notes["size"], table.read(version=state.version))
+    unknown = bloom.surely_absent(sales.select(master.key).where(is_filled(master.key)))
     labelled = with_columns(unknown, column_name=literal(master.key), key_value=master.key)
     return labelled.groupBy("column_name", "key_value").agg(*named(sales_rows="count(*)"))
 

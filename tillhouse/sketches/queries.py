@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.frames import union_all
-from tillhouse.registry import CUSTOMERS, PRODUCTS, SALES, Source
-from tillhouse.session import for_each
 from tillhouse.sketches import keys, sales
 from tillhouse.sources.warehouse import Extract, Warehouse
 from tillhouse.star.model import FACT_TABLE, star_of_extract
@@ -35,10 +32,4 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_foreign_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product ids in raw sales that compact summaries of the masters show to be unknown."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-
-    def screen(master: Source) -> DataFrame:
-        keys.summarise_master_ids(warehouse, master)
-        return keys.screen_for_unknown_ids(warehouse, master, warehouse.read(SALES.raw_table))
-
-    return union_all(for_each(spark, screen, (CUSTOMERS, PRODUCTS)))
+    return keys.screen_raw_sales(Warehouse.scratch(spark, data_dir))

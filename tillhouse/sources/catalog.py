@@ -166,9 +166,9 @@ _HISTORY = [
 
 _STAR = [
     TableSpec(
-        "dim_customer", f"customer_id string, customer_sk bigint, {_CUSTOMER}, {_STAR_TAIL}", cluster_by=(
-            "customer_id",
-        )
+        "dim_customer",
+        f"customer_id string, customer_sk bigint, {_CUSTOMER}, {_STAR_TAIL}",
+        cluster_by=("customer_id",),
     ),
     TableSpec(
         "dim_product", f"product_id string, product_sk bigint, {_PRODUCT}, {_STAR_TAIL}", cluster_by=("product_id",)

@@ -30,6 +30,10 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._location)
 
+    def holds(self, name: str) -> bool:
+        """True if a file or folder of this name lies directly inside."""
+        return self._file_system.exists(self._location.suffix(f"/{name}"))
+
     def names(self) -> list[str]:
         """The names directly inside, in order; none if the folder does not exist."""
         if not self._file_system.exists(self._location):
@@ -83,25 +87,39 @@ class OwnFolder(Folder):
 
 
 class Journal:
-    """A numbered series of JSON documents that is only ever added to. The highest number is current."""
+    """JSON documents numbered from 1 without gaps, which are only ever added to. The highest number is current."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._last_seen = 0
 
     def latest_number(self) -> int:
-        """The number of the current document; 0 before the first."""
-        numbers = (name.removesuffix(".json") for name in self._folder.names())
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        """The number of the current document; 0 before the first.
+
+        A stream adds a document every batch, so the folder is probed in doubling strides rather than listed.
+        """
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._folder.holds(_document_name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = number
+        return number
 
     def read(self, number: int) -> dict[str, Any]:
         """The document with this number. Document 0 is empty."""
-        return json.loads(self._folder.read_text(f"{number:010d}.json")) if number else {}
+        return json.loads(self._folder.read_text(_document_name(number))) if number else {}
 
     def add(self, number: int, document: dict[str, Any]) -> None:
         """Add the document under a number. Adding the very same one again, as after a restart, does nothing."""
         text = json.dumps(document)
         try:
-            self._folder.create_text(f"{number:010d}.json", text)
+            self._folder.create_text(_document_name(number), text)
         except FileExistsError as taken:
             if self.read(number) != json.loads(text):
                 raise ConcurrentWrite(f"another job wrote {taken} first") from taken
+
+
+def _document_name(number: int) -> str:
+    return f"{number:010d}.json"

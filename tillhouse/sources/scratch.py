@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import TillhouseError
 from tillhouse.session import is_local
 from tillhouse.sources.folders import Folder, OwnFolder
+from tillhouse.sources.parquet import parquet_reader, parquet_writer
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -43,5 +44,5 @@ def staged(rows: DataFrame, **write_options: Any) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, folder: Folder, write_options: dict[str, Any]) -> DataFrame:
-    rows.write.save(folder.path, "parquet", **write_options)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    parquet_writer(rows).save(folder.path, **write_options)
+    return parquet_reader(rows.sparkSession, rows.schema).load(folder.path)

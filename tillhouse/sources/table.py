@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import SchemaConflict
-from tillhouse.functions.sql import quoted
+from tillhouse.functions.sql import literals, quoted
 from tillhouse.operators.frames import empty_frame, union_all
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.folders import Folder, Journal
+from tillhouse.sources.parquet import parquet_reader, parquet_writer
 
-# Partition values as text, ``None`` standing for null. In place of the collection, ``None`` means all partitions.
+# Partitions by name: their value as text, or ``None`` for the rows without one, which in an unpartitioned table are
+# all rows. In place of the whole collection, ``None`` means every partition.
 Partitions = Collection[str | None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -33,14 +35,16 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class TableState:
     """One version of a table. Version 0 is the table before anything was written.
 
-    ``adopted`` is Parquet data that lay elsewhere before the table existed. ``notes`` holds facts that must change
-    together with the rows, such as the last stream batch applied.
+    ``adopted`` is Parquet data that lay elsewhere before the table existed, and ``superseded`` names the partitions
+    whose rows in it no longer count. ``notes`` holds facts that must change together with the rows, such as the last
+    stream batch applied.
     """
 
     version: int = 0
     schema: dict[str, Any] | None = None
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
+    superseded: list[str | None] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -67,6 +71,7 @@ class Table:
         # Published states and folders never change, so what was read and listed once stays true.
         self._published = lru_cache(maxsize=8)(self._load_state)
         self._scan = lru_cache(maxsize=8)(self._list_and_scan)
+        self._first_schema = lru_cache(maxsize=2)(self._adopted_or_declared_schema)
 
     def state(self, version: int | None = None) -> TableState:
         """The current state, or an earlier one."""
@@ -86,36 +91,47 @@ class Table:
         parts = [self._scan(schema.json(), folders)] if folders else []
         if state.adopted:
             adopted = self.spark.read.schema(schema).parquet(state.adopted)
+            if state.superseded:
+                adopted = adopted.where(~self.in_partitions(state.superseded))
             parts.append(adopted if partitions is None else adopted.where(self.in_partitions(partitions)))
         return union_all(parts) if parts else empty_frame(self.spark, schema)
 
+    @property
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs in."""
+        return F.expr(f"nullif(CAST({self.spec.partition_by or 'NULL'} AS STRING), '')")
+
     def in_partitions(self, partitions: Collection[str | None]) -> Column:
         """True for the rows that belong in one of these partitions; never null."""
-        value = F.col(self.spec.partition_by).cast("string")
-        named_ones = value.isNotNull() & value.isin([name for name in partitions if name is not None])
-        return named_ones | value.isNull() if None in partitions else named_ones
+        if not partitions:
+            return F.lit(False)
+        names = literals(name or "" for name in partitions)
+        return F.expr(f"coalesce(CAST({self.spec.partition_by or 'NULL'} AS STRING), '') IN ({names})")
 
     def changed_between(self, old_version: int, new_version: int) -> Partitions:
         """The partitions whose files differ between two versions."""
         old, new = self.state(old_version), self.state(new_version)
-        if old.adopted != new.adopted or not self.spec.partition_by:
+        if old.adopted != new.adopted:
             return None
-        return {_partition_of(name) for name in set(old.folders) ^ set(new.folders)}
+        folders = set(old.folders) ^ set(new.folders)
+        return set(map(_partition_of, folders)) | (set(old.superseded) ^ set(new.superseded))
 
-    def draft(self, rows: DataFrame, replacing: Partitions, base: TableState | None = None) -> TableState:
+    def draft(
+        self, rows: DataFrame, replacing: Partitions, base: TableState | None = None, carried: DataFrame | None = None
+    ) -> TableState:
         """Write the rows, and return the state in which they replace some partitions of ``base`` and join the rest.
 
         Nothing changes for readers until that state is published. Columns new to the table are added to it.
+        ``carried`` are further rows that come straight from the table's own files, and so need no shuffle.
         """
         base = base or self.state()
-        if base.adopted and replacing:
-            raise ValueError(f"{self.spec.name} is not partitioned yet and can only be replaced as a whole")
         schema = _widened(self._schema(base), rows.schema, self.spec.name).jsonValue()
-        written = self._write(rows)
+        written = self._write(rows, carried)
         if replacing is None:
-            return base.next(schema=schema, folders=written, adopted=None)
+            return base.next(schema=schema, folders=written, adopted=None, superseded=[])
         kept = [name for name in base.folders if _partition_of(name) not in replacing]
-        return base.next(schema=schema, folders=kept + written)
+        superseded = sorted({*base.superseded, *replacing}, key=str) if base.adopted else []
+        return base.next(schema=schema, folders=kept + written, superseded=superseded)
 
     def publish(self, state: TableState) -> None:
         """Make a draft current. Raises ``ConcurrentWrite`` if the table has moved on since the draft's base."""
@@ -144,11 +160,8 @@ class Table:
             self.publish(state.next(schema=widened.jsonValue()))
 
     def adopt(self, path: str) -> None:
-        """Start the table from existing Parquet data, without copying it. The data is never changed or removed.
-
-        The first job that replaces rows brings the whole table into its declared layout.
-        """
-        self.publish(TableState(version=1, schema=self.spark.read.parquet(path).schema.jsonValue(), adopted=path))
+        """Start the table from existing Parquet data, without copying it. The data is never changed or removed."""
+        self.publish(TableState(version=1, adopted=path))
 
     def restore(self, version: int) -> None:
         """Make an earlier version current again."""
@@ -164,26 +177,31 @@ class Table:
         return TableState(**self._versions.read(version))
 
     def _schema(self, state: TableState) -> StructType:
-        return StructType.fromJson(state.schema) if state.schema else StructType.fromDDL(self.spec.columns)
+        return StructType.fromJson(state.schema) if state.schema else self._first_schema(state.adopted)
+
+    def _adopted_or_declared_schema(self, adopted: str | None) -> StructType:
+        return self.spark.read.parquet(adopted).schema if adopted else StructType.fromDDL(self.spec.columns)
 
     def _list_and_scan(self, schema_json: str, folders: tuple[str, ...]) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*((self._data / name).path for name in folders)).selectExpr(*map(quoted, schema.names))
+        paths = [(self._data / name).path for name in folders]
+        rows = parquet_reader(self.spark, schema).load(paths, basePath=self._data.path)
+        return rows.selectExpr(*map(quoted, schema.names))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        # The hyphen keeps the folder name apart from every legal column name.
-        write = f"write-id=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, carried: DataFrame | None) -> list[str]:
         partition, cluster = self.spec.partition_by, self.spec.cluster_by
         if partition:
             # Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
-            arranged = rows.hint("rebalance", partition).sortWithinPartitions(partition, *cluster)
-            writer = arranged.write.partitionBy(partition)
+            rows = rows.hint("rebalance", partition)
         elif cluster:
-            writer = rows.repartitionByRange(*cluster).sortWithinPartitions(*cluster).write
-        else:
-            writer = rows.write
-        writer.parquet((self._data / write).path)
+            rows = rows.repartitionByRange(*cluster)
+        if carried is not None:
+            rows = union_all([rows, carried])
+        if order := [column for column in (partition, *cluster) if column]:
+            rows = rows.sortWithinPartitions(*order)
+        # The hyphen keeps the folder name apart from every legal column name.
+        write = f"write-id=w{uuid.uuid4().hex}"
+        parquet_writer(rows).save((self._data / write).path, partitionBy=partition)
         return self._partition_folders(write) if partition else [write]
 
     def _partition_folders(self, write: str) -> list[str]:
@@ -191,8 +209,8 @@ class Table:
 
 
 def _partition_of(folder: str) -> str | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
 def _widened(schema: StructType, incoming: StructType, table_name: str) -> StructType:

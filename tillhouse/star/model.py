@@ -1,15 +1,17 @@
 """What the dimensions and facts are, as functions of history."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import NOW
 from tillhouse.functions.keys import record_hash, surrogate_key
-from tillhouse.functions.sql import all_of
+from tillhouse.functions.sql import all_of, with_columns
 from tillhouse.functions.text import is_filled
 from tillhouse.functions.times import instant
+from tillhouse.operators.frames import is_small
+from tillhouse.operators.joins import with_membership
 from tillhouse.registry import CUSTOMERS, LINEAGE_COLUMNS, PRODUCTS, SALES, SOURCES, STORES, Source
 from tillhouse.sources.warehouse import Extract, Tables
 
@@ -59,6 +61,7 @@ FACT_ATTRIBUTES = (
 )
 
 HAS_VALID_MEASURES = "sale_date IS NOT NULL AND quantity > 0 AND sale_amount > 0"
+HAS_ALL_KEYS = all_of(f"{dimension.surrogate} IS NOT NULL" for dimension in DIMENSIONS)
 
 # History enforces nothing but the id, and holds rows from before the row rules. Only these can become facts.
 IS_REPORTABLE = all_of([HAS_VALID_MEASURES, *(is_filled(source.key) for source in SOURCES)])
@@ -70,17 +73,26 @@ def dimension_rows(history: DataFrame, dimension: Dimension, now: datetime) -> D
     return history.selectExpr(dimension.key, surrogate, *_tracked(dimension.attributes, now))
 
 
-def with_dimension_keys(sales: DataFrame, star: Tables, how: str = "inner") -> DataFrame:
-    """Add the three surrogate keys. An inner join drops sales of unknown masters; a left join leaves their key null."""
-    for dimension in DIMENSIONS:
-        keys = star.read(dimension.table).selectExpr(dimension.key, dimension.surrogate)
-        sales = sales.join(keys, dimension.key, how)
-    return sales
-
+def with_dimension_keys(sales: DataFrame, star: Tables) -> DataFrame:
+    """Add to stored sales the three surrogate keys, each null if its dimension lacks the id.
 
-def fact_rows(sales: DataFrame, star: Tables, now: datetime) -> DataFrame:
-    """The reportable sales whose masters are all in the star's dimensions, as facts loaded at ``now``."""
-    return with_dimension_keys(sales.where(IS_REPORTABLE), star).selectExpr(
+    A key follows from its id, so a dimension too large to broadcast only has to tell which ids it lacks. The sales are
+    then not shuffled, however many customers there are and however many of the sales one of them has.
+    """
+    keyed = sales
+    for dimension in DIMENSIONS:
+        members, key, surrogate = star.read(dimension.table), dimension.key, dimension.surrogate
+        if is_small(members):
+            keyed = keyed.join(members.selectExpr(key, surrogate), key, "left")
+        else:
+            flagged = with_membership(keyed, members, key, "_known", drawn_from=sales)
+            keyed = with_columns(flagged, **{surrogate: f"IF(_known, {surrogate_key(key)}, NULL)"}).drop("_known")
+    return keyed
+
+
+def fact_rows(keyed: DataFrame, now: datetime) -> DataFrame:
+    """Of sales ``with_dimension_keys``, those that are reportable and have all three, as facts loaded at ``now``."""
+    return keyed.where(f"{IS_REPORTABLE} AND {HAS_ALL_KEYS}").selectExpr(
         "order_id",
         f"{surrogate_key('order_id')} AS sales_sk",
         *(dimension.surrogate for dimension in DIMENSIONS),
@@ -88,6 +100,12 @@ def fact_rows(sales: DataFrame, star: Tables, now: datetime) -> DataFrame:
     )
 
 
+def last_sale_date(rows: DataFrame) -> date:
+    """The latest ``sale_date`` among the rows. Without rows any day will do, so it is the first of 1970."""
+    (day,) = rows.selectExpr("coalesce(max(sale_date), DATE '1970-01-01')").first()
+    return day
+
+
 class StarOverHistory:
     """The star that one load of history at ``now`` would store, computed as it is read.
 
@@ -110,7 +128,7 @@ class StarOverHistory:
         for dimension in DIMENSIONS:
             if name == dimension.table:
                 return dimension_rows(history, dimension, self._now)
-        return fact_rows(history, self, self._now)
+        return fact_rows(with_dimension_keys(history, self), self._now)
 
 
 def star_of_extract(spark: SparkSession, data_dir: str, now: datetime = NOW) -> StarOverHistory:
