@@ -15,7 +15,8 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        # A failed task is tried once more, as it would be on another executor.
+        "local[*,2]",
         {
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

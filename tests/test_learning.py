@@ -112,6 +112,13 @@ def test_the_forecast_continues_a_weekly_rhythm_and_ignores_the_future(spark):
     assert_same_rows(tuples(predicted), expected)
 
 
+def test_one_huge_day_does_not_become_a_weekly_rhythm(spark):
+    first_day = date(2026, 3, 2)
+    rows = [("S", first_day - timedelta(days=back), 5000 if back == 30 else 100) for back in range(1, 71)]
+    orders = constant_frame(spark, rows, "store_id string, sale_date date, orders bigint")
+    assert all(90 < row["predicted_orders"] < 115 for row in dicts(forecast.forecast_orders(orders, first_day)))
+
+
 def test_suggested_categories_mostly_agree_with_the_delivered_ones(spark, sample_dir):
     rows = dicts(queries.suggest_product_category(spark, sample_dir))
     agreements = [row["suggested_category"] == row["delivered_category"] for row in rows if row["delivered_category"]]

@@ -52,9 +52,11 @@ def arrival_lag(tables: Tables) -> DataFrame:
         tables.read(SALES.raw_table)
         .selectExpr("order_id", "load_timestamp", f"{typed('sale_date')} AS sale_date")
         .where(f"{is_filled('order_id')} AND load_timestamp IS NOT NULL AND sale_date IS NOT NULL")
-        .join(tables.read(SALES.history_table), "order_id", "left_anti")
     )
-    first_arrivals = first_per_group(deliveries, ["order_id"], [F.asc("load_timestamp"), F.asc("sale_date")])
+    # An order that history has enters as a row without a time, which comes before all its deliveries.
+    sightings = union_all([deliveries, tables.read(SALES.history_table).select("order_id")])
+    earliest = first_per_group(sightings, ["order_id"], [F.asc_nulls_first("load_timestamp"), F.asc("sale_date")])
+    first_arrivals = earliest.where("load_timestamp IS NOT NULL")
     lag = named(lag_days=f"CAST(datediff({utc_day('load_timestamp')}, sale_date) AS BIGINT)")
     histogram = first_arrivals.groupBy(*lag).agg(*named(order_count="count(*)"))
     # The histogram has a row per number of days, so one window can hold it.

@@ -131,13 +131,15 @@ WITH RECURSIVE people AS (
     WHERE NOT {blank("customer_id")}
 ),
 uses AS (SELECT DISTINCT customer_id, lower({bare("email")}) AS address FROM people WHERE {well_formed_email("email")}),
-reached(customer_id, other_id) AS (
-    SELECT customer_id, customer_id FROM people
-    UNION
-    SELECT reached.customer_id, theirs.customer_id
-    FROM reached JOIN uses ours ON ours.customer_id = other_id JOIN uses theirs USING (address)
+labels(customer_id, cluster_id) USING KEY (customer_id) AS (
+    SELECT DISTINCT customer_id, customer_id FROM people
+    UNION ALL
+    SELECT customer_id, min(offered)
+    FROM (SELECT address, min(cluster_id) AS offered FROM labels JOIN uses USING (customer_id) GROUP BY address)
+    JOIN uses USING (address) JOIN recurring.labels USING (customer_id)
+    WHERE offered < cluster_id GROUP BY customer_id
 )
-SELECT customer_id, min(other_id) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY customer_id
+SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labels
 """
 
 SALES_OFF_LIST_PRICE = f"""

@@ -56,6 +56,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--run-id": {"help": "only this run (default: all runs)"},
     "--sources": {"nargs": "+", "choices": list(SOURCES_BY_NAME), "default": list(SOURCES_BY_NAME)},
     "--process-dates": {"nargs": "+", "help": "only the files of these days, as yyyyMMdd"},
+    "--only-process-date": {"action": "store_true", "help": "do not validate the files of other days"},
     "--max-files": {"type": int, "help": "only the first files in path order"},
     "--force": {"action": "store_true", "help": "also load the files that the ledger shows as loaded"},
     "--dry-run": {"action": "store_true", "help": "only tell what would be loaded"},
@@ -76,7 +77,8 @@ def _setup(warehouse: Warehouse, args: Namespace) -> None:
 def _nightly(warehouse: Warehouse, args: Namespace) -> dict[str, Any]:
     """Take one day's files all the way to a reconciled star."""
     folders = RunFolders(args.incoming, args.validated, args.rejected, args.warehouse)
-    return run_nightly(warehouse.spark, folders, args.run_id, args.process_date, args.now)
+    run = (args.run_id, args.process_date, args.now)
+    return run_nightly(warehouse.spark, folders, *run, validate_all=not args.only_process_date)
 
 
 def _catch_up(warehouse: Warehouse, args: Namespace) -> dict[str, Any]:
@@ -166,10 +168,10 @@ def _restore(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _tidy(warehouse: Warehouse, args: Namespace) -> dict[str, list[str]]:
-    """Expire snapshots, compact the load books, and list the folders that may be deleted."""
+    """Expire snapshots, compact the tables that are appended to, and list the folders that may be deleted."""
     expired = Snapshots(warehouse).drop_expired(args.now)
-    upkeep.compact_load_books(warehouse)
-    return {"expired_snapshots": expired, "unused_folders": upkeep.unused_folders(warehouse)}
+    compacted = upkeep.compact_appended_tables(warehouse)
+    return {"expired_snapshots": expired, "compacted_tables": compacted, "unused_folders": upkeep.unused_folders(warehouse)}
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -206,7 +208,7 @@ _RESULT = ("--rows", "--output")
 
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...]]] = {
     "setup": (_setup, ("--extract",)),
-    "nightly": (_nightly, ("run_id", "process_date", *_FOLDERS)),
+    "nightly": (_nightly, ("run_id", "process_date", *_FOLDERS, "--only-process-date")),
     "catch-up": (_catch_up, ("--stop-after",)),
     "validate": (_validate, ("run_id", *_FOLDERS, *_FILE_SELECTION, "--fail-on-rejected")),
     "pending": (_pending, ("--validated", *_FILE_SELECTION, *_RESULT)),

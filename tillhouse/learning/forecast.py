@@ -19,6 +19,9 @@ HORIZON_DAYS = 14
 _HALF_LIFE_DAYS = 21
 _WEIGHTED_ORDERS = f"orders * pow(2, day / {_HALF_LIFE_DAYS})"
 
+# A feast day says nothing about ordinary weeks, so no day counts as more than this many times its weekday's median.
+_PEAK_FACTOR = 2
+
 
 def daily_orders(star: Tables) -> DataFrame:
     """``orders`` per store and day, which is all that the forecast needs of the facts."""
@@ -65,10 +68,11 @@ def _chain_orders(past: DataFrame, days_ahead: int) -> DataFrame:
     )
     totals = calendar.join(past.groupBy("day").agg(*named(orders="sum(orders)")), "day", "left")
     observed = totals.selectExpr("day", "IF(day < 0, coalesce(orders, 0), NULL) AS orders")
-    weekly = with_columns(
-        observed, factor="coalesce(try_divide(avg(orders) OVER (PARTITION BY pmod(day, 7)), avg(orders) OVER ()), 1)"
-    )
-    level = with_columns(weekly, level="try_divide(orders, factor)")
+    of_weekday = "OVER (PARTITION BY pmod(day, 7))"
+    ceiling = f"{_PEAK_FACTOR} * median(nullif(orders, 0)) {of_weekday}"
+    ordinary = with_columns(observed, usual=f"IF(orders > {ceiling}, {ceiling}, orders)")
+    weekly = with_columns(ordinary, factor=f"coalesce(try_divide(avg(usual) {of_weekday}, avg(usual) OVER ()), 1)")
+    level = with_columns(weekly, level="try_divide(usual, factor)")
     trend = "regr_intercept(level, day) OVER () + regr_slope(level, day) OVER () * day"
     return level.selectExpr(
         "day",

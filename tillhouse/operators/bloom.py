@@ -1,7 +1,7 @@
 """A blocked Bloom filter kept as a DataFrame of 64-bit words (Putze, Sanders and Singler, 2007).
 
-All bits of a key lie in one word, so building is one aggregate and probing one equi-join. Spark broadcasts the filter
-while it is small and shuffles it beyond that: unlike the built-in filter, it never has to fit one machine.
+All bits of a key lie in one word, so building is one aggregate and probing one equi-join. The filter is broadcast up to
+a fixed size and shuffled beyond that: unlike Spark's built-in filter, it never has to fit one machine.
 """
 
 from dataclasses import dataclass
@@ -39,8 +39,11 @@ class BloomFilter:
         """A filter of bounded size, which is probed without a shuffle; None if there are too many keys for one."""
         if key_count > MAX_BROADCAST_KEYS:
             return None
-        size = min(words_for(key_count), MAX_BROADCAST_WORDS)
-        return cls(key, size, F.broadcast(cls.of(rows, key, size).words))
+        return cls.of(rows, key, min(words_for(key_count), MAX_BROADCAST_WORDS))
+
+    @property
+    def is_broadcast(self) -> bool:
+        return self.size <= MAX_BROADCAST_WORDS
 
     def surely_absent(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the filter rules out. No present key is among them; a few absent ones are missed."""
@@ -52,6 +55,8 @@ class BloomFilter:
 
     def _probed(self, rows: DataFrame) -> DataFrame:
         words = self.words.selectExpr("word AS _word", "bits AS _bits")
+        if self.is_broadcast:
+            words = F.broadcast(words)
         probed = with_columns(rows, _word=_word(self.key, self.size)).join(words, "_word", "left")
         lacking = f"{_bits(self.key)} & ~coalesce(_bits, 0)"
         return with_columns(probed, _ruled_out=f"({lacking}) <> 0").drop("_word", "_bits")

@@ -1,10 +1,10 @@
 """Upserts and keyed replacement on Parquet tables. Only the partitions that lose a row are written again."""
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import quoted, with_columns
@@ -49,15 +49,15 @@ def draft_merge(table: Table, incoming: DataFrame, rule: MergeRule, *, stage: bo
     if base.adopted or (not table.spec.partition_by and is_small(stored)):
         return table.draft(upserted(stored, incoming, rule), replacing=None, base=base)
 
-    with staged(incoming) if stage else nullcontext(incoming) as batch:
-        with staged(_matches(table, stored, batch, rule)) as matches:
-            changes = _changes(batch, matches, rule)
-            replaced = matches.where("_replaced")
-            touched = _partition_names(replaced, F.col("_partition"))
-            # Most matches can be resends that replace nothing; staging the rest tells Spark whether those are few.
-            keys = replaced.select(rule.key)
-            with nullcontext(keys) if is_small(matches) else staged(keys.hint("rebalance")) as scope:
-                return _draft_exchange(table, base, changes, scope, touched)
+    with ExitStack() as stages:
+        batch = stages.enter_context(staged(incoming)) if stage else incoming
+        matches = stages.enter_context(staged(_matches(table, stored, batch, rule)))
+        replaced = matches.where("_replaced").select(rule.key, "_partition")
+        if not is_small(matches):
+            # Most matches can be resends that replace nothing. Staging the rest tells whether those are few.
+            replaced = stages.enter_context(staged(replaced.hint("rebalance")))
+        changes = _changes(batch, matches, rule)
+        return _draft_exchange(table, base, changes, replaced.select(rule.key), _partitions_of(replaced))
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
@@ -86,8 +86,8 @@ def replace_rows(table: Table, rows: DataFrame, scope: DataFrame) -> None:
         return
     touched: Partitions = None
     if table.spec.partition_by:
-        outdated = table.read(version=base.version).join(scope, scope.columns, "left_semi")
-        touched = _partition_names(outdated, table.partition_name)
+        places = table.read(version=base.version).select(*scope.columns, table.partition_name.alias("_partition"))
+        touched = _partitions_of(places.distinct().join(scope, scope.columns, "left_semi"))
     table.publish(_draft_exchange(table, base, rows, scope, touched))
 
 
@@ -159,6 +159,6 @@ def _draft_exchange(
     return table.draft(union_all([rows, kept]), touched, base)
 
 
-def _partition_names(rows: DataFrame, name: Column) -> set[str | None]:
-    """There is one per day or run, however many rows there are."""
-    return {value for (value,) in rows.select(name).distinct().collect()}
+def _partitions_of(rows: DataFrame) -> set[str | None]:
+    """The names in the column ``_partition``. There is one per day or run, however many rows there are."""
+    return {name for (name,) in rows.select("_partition").distinct().collect()}

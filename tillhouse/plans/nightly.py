@@ -33,13 +33,22 @@ class RunFolders:
 
 
 def run_nightly(
-    spark: SparkSession, folders: RunFolders, run_id: str, process_date: str, now: datetime
+    spark: SparkSession,
+    folders: RunFolders,
+    run_id: str,
+    process_date: str,
+    now: datetime,
+    *,
+    validate_all: bool = True,
 ) -> dict[str, Any]:
     """Validate, load, check, merge and publish; return what each step reported.
 
     Raises ``LoadFailed`` or ``GateFailed`` before history or the star is touched, and ``StarBroken`` if a closing
     assertion does not hold. After the cause is mended, start it again under the same run id: all steps run again, so
     that late files are taken in, and none of them doubles anything.
+
+    Every incoming file is validated, so that a misnamed one is noticed. Where the folder keeps weeks of deliveries,
+    switch ``validate_all`` off to open only those of the process date.
     """
     warehouse = Warehouse(spark, folders.warehouse)
     run_log = RunLog(warehouse, run_id)
@@ -48,7 +57,8 @@ def run_nightly(
     )
 
     def validate() -> None:
-        validate_folder(warehouse, incoming, validated, rejected, run_id, now)
+        dates = None if validate_all else [process_date]
+        validate_folder(warehouse, incoming, validated, rejected, run_id, now, process_dates=dates)
 
     def load() -> dict[str, int]:
         passed = warehouse.table("file_manifest").read([run_id]).where("status = 'PASSED'")

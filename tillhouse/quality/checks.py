@@ -76,6 +76,11 @@ def with_reasons(
     return with_columns(parsed, dq_reason=f"concat({codes})").drop("_today", *flags)
 
 
+def breaks_rule(code: str) -> str:
+    """The condition that ``dq_reason`` lists exactly this code."""
+    return f"contains('|' || dq_reason, {literal(f'|{code}|')})"
+
+
 def latest_first(source: Source, columns: Sequence[str]) -> list[Column]:
     """The order among deliveries of one id. All rows of a file share their load time, so content settles ties."""
     return [*map(F.desc_nulls_last, RECENCY_COLUMNS), *map(F.asc_nulls_last, tie_breakers(source, columns))]

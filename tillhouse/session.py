@@ -15,6 +15,8 @@ _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 
 # A job on one machine lasts seconds, so costs that a cluster never notices are worth avoiding.
 _ONE_MACHINE_DEFAULTS = {
+    # With so few cores, sharing out even a few hundred dates cannot leave many small files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Listing folders takes less time than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # The JVM changes the case of codes and emails just as ICU does, without first building tables for some seconds.
@@ -49,10 +51,11 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Join by hashing instead of sorting both sides, once every partition of one side has proved small enough.
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-        # Sales compress to a dozen bytes a row, so even a small file is worth sharing among tasks.
+        # Sales compress to a dozen bytes a row, so a task should get less of a file than is usual.
+        "spark.sql.files.maxPartitionBytes": "64m",
         "spark.sql.files.openCostInBytes": "512k",
         # A small batch can span hundreds of dates; do not leave all their files to one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # List partition folders with one task per core instead of one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         # The standard timestamp encoding, which unlike Spark's default has statistics for readers to skip by.

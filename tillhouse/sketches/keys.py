@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import literal, named, with_columns
+from tillhouse.functions.sql import literal, named
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.bloom import BloomFilter, words_for
 from tillhouse.operators.frames import constant_frame, union_all
@@ -60,9 +60,14 @@ def screen_for_unknown_ids(warehouse: Warehouse, master: Source, sales: DataFram
     table = _filter_table(warehouse, master)
     state = table.state()
     bloom = BloomFilter(master.key, state.notes["size"], table.read(version=state.version))
-    unknown = bloom.surely_absent(sales.select(master.key).where(is_filled(master.key)))
-    labelled = with_columns(unknown, column_name=literal(master.key), key_value=master.key)
-    return labelled.groupBy("column_name", "key_value").agg(*named(sales_rows="count(*)"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(master.key).agg(*named(sales_rows="count(*)"))
+
+    ids = sales.select(master.key).where(is_filled(master.key))
+    # Where probing takes a shuffle, counting comes first, so that a hot id travels as one row.
+    unknown = counted(bloom.surely_absent(ids)) if bloom.is_broadcast else bloom.surely_absent(counted(ids))
+    return unknown.selectExpr(f"{literal(master.key)} AS column_name", f"{master.key} AS key_value", "sales_rows")
 
 
 def _filter_table(warehouse: Warehouse, master: Source) -> Table:

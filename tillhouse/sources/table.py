@@ -51,6 +51,10 @@ class TableState:
     def has_files(self) -> bool:
         return bool(self.folders or self.adopted)
 
+    @property
+    def is_partitioned(self) -> bool:
+        return any("/" in name for name in self.folders)
+
     def next(self, **changes: Any) -> "TableState":
         """The version that follows this one."""
         return replace(self, version=self.version + 1, **changes)

@@ -12,14 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.sql import all_of, literal, named, with_columns
 from tillhouse.operators.frames import union_all
-from tillhouse.quality.checks import with_reasons
+from tillhouse.quality.checks import breaks_rule, with_reasons
 from tillhouse.quality.grading import rule_results
 from tillhouse.registry import SALES, SOURCES, Source
 from tillhouse.sources.catalog import TableSpec
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import first_arrivals, start_stream, write_once
 from tillhouse.streaming.sales import ARRIVAL_RULES
 
+_IS_ROW = "entry = 'row'"
+_IS_MARKER = "entry = 'marker'"
+
 _ROW_COUNTS = {f"{source.name}_rows": source for source in SOURCES}
 _RULE_COUNTS = {rule.code.lower(): rule.code for rule in ARRIVAL_RULES.rules}
 
@@ -44,28 +48,32 @@ def start_quality_monitor(
 ) -> StreamingQuery:
     """Keep each run's sales rules graded on the rows so far, to see a failing run before the gate does."""
     counts, grades = warehouse.table(SALES_COUNTS), warehouse.table(SALES_GRADES)
-    additions = {
-        "total_records": "count_if(is_row)",
-        "order_ids": "count_if(NOT is_row)",
-        **{
-            column: f"count_if(is_row AND contains('|' || dq_reason, {literal(f'|{code}|')}))"
-            for column, code in _RULE_COUNTS.items()
-        },
+    row_counts = {
+        "total_records": "count(*)",
+        **{column: f"count_if({breaks_rule(code)})" for column, code in _RULE_COUNTS.items()},
     }
+    sums = {column: f"coalesce(sum({column}), 0)" for column in (*row_counts, "order_ids")}
     # Every row of a run is a duplicate but one of each order id.
     failures = ", ".join(f"{literal(code)}, {column}" for column, code in _RULE_COUNTS.items())
     failures = f"map('DUPLICATE_ORDER_ID', total_records - order_ids, {failures})"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        checked = with_reasons(batch, ARRIVAL_RULES, warehouse, clock())
-        added = checked.groupBy("pipeline_run_id", "source_file_name").agg(*named(**additions))
-        sums = named(source_file_name="max(source_file_name)", **{column: f"sum({column})" for column in additions})
-        write_once(counts, _folded(counts.read(), added).agg(*sums), batch_id, replacing=None)
+        # Computing the batch moves the query's state on, so it is done once, before rows and markers part ways.
+        with staged(batch, partitionBy="entry") as arrived:
+            rows, markers = arrived.where(_IS_ROW), arrived.where(_IS_MARKER)
+            checked = with_reasons(rows, ARRIVAL_RULES, warehouse, clock(), drawn_from=rows)
+            added = [
+                checked.groupBy("pipeline_run_id", "source_file_name").agg(*named(**row_counts)),
+                markers.groupBy("pipeline_run_id").agg(*named(order_ids="count(*)")),
+            ]
+            totals = _folded(counts.read(), *added).agg(*named(source_file_name="max(source_file_name)", **sums))
+            write_once(counts, totals, batch_id, replacing=None)
         so_far = with_columns(counts.read(), source_name=literal(SALES.name), failures=failures)
         graded = rule_results(so_far, warehouse.read("dq_rule_thresholds"))
         grades.overwrite(graded.select("pipeline_run_id", "rule_name", "total_records", "failed_records", "dq_status"))
 
-    return start_stream(_rows_and_first_arrivals(sales, SALES.key), warehouse, "quality_monitor", update, interval)
+    tested = sales.select("pipeline_run_id", "source_file_name", *(rule.column for rule in ARRIVAL_RULES.rules))
+    return start_stream(_rows_and_first_arrivals(tested, SALES.key), warehouse, "quality_monitor", update, interval)
 
 
 def start_completeness_monitor(
@@ -75,7 +83,7 @@ def start_completeness_monitor(
     states = warehouse.table(RUN_STATES)
     additions = {
         **{column: f"count_if(source_name = {literal(source.name)})" for column, source in _ROW_COUNTS.items()},
-        "file_count": "count_if(NOT is_row AND source_file_name IS NOT NULL)",
+        "file_count": f"count_if({_IS_MARKER} AND source_file_name IS NOT NULL)",
     }
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -101,11 +109,11 @@ def start_completeness_monitor(
 
 
 def _rows_and_first_arrivals(stream: DataFrame, column: str) -> DataFrame:
-    """The rows that have a run, and a marker for each value of ``column`` that is new to its run; ``is_row`` tells."""
+    """The rows that have a run, and a marker for each value of ``column`` that is new to its run; ``entry`` tells."""
     rows = stream.where("pipeline_run_id IS NOT NULL")
     markers = first_arrivals(rows, ["pipeline_run_id", column])
-    return union_all([with_columns(rows, is_row="TRUE"), with_columns(markers, is_row="FALSE")])
+    return union_all([with_columns(rows, entry="'row'"), with_columns(markers, entry="'marker'")])
 
 
-def _folded(stored: DataFrame, added: DataFrame) -> GroupedData:
-    return union_all([stored, added]).groupBy("pipeline_run_id")
+def _folded(stored: DataFrame, *added: DataFrame) -> GroupedData:
+    return union_all([stored, *added]).groupBy("pipeline_run_id")
