@@ -108,6 +108,24 @@ def test_forced_reloads_agree_with_reading_by_hand(spark, sample_dir):
     assert_same_rows(tuples(queries.force_reload_raw(spark, sample_dir)), expected)
 
 
+def test_files_that_are_read_in_parts_fare_as_whole_ones_do(spark, warehouse, awkward_dir, tmp_path):
+    folder = DeliveryFolder(spark, queries.laid_out(spark, awkward_dir).path, part_bytes=40)
+    loads = by_hand.load_all(awkward_dir, use_ledger=False)
+    outcomes = load_files(warehouse, folder, "r1", NOW).outcomes
+    expected = [(path, one.status, one.reason, len(one.records)) for path, one in loads.items()]
+    assert_same_rows(tuples(outcomes, "object_path", "status", "reason", "rows_loaded"), expected)
+    sales = [(path, record) for path, one in loads.items() if one.source_name == "sales" for record in one.records]
+    expected = [(path, *map(record.get, SALES.columns)) for path, record in sales]
+    assert_same_rows(tuples(warehouse.read("sales_raw"), "source_file_name", *SALES.columns), expected)
+
+    targets = [DeliveryFolder(spark, str(tmp_path / name)) for name in ("validated", "rejected")]
+    manifest = validate_folder(warehouse, folder, *targets, "r1", NOW)
+    found = {verdict[0]: verdict for verdict in tuples(manifest, *manifest.columns[1:11])}
+    for path, text in by_hand.delivered_files(awkward_dir).items():
+        turned_away_early = path in loads and loads[path].status != "SUCCESS" and found[path][8] == "FILE_READ_ERROR"
+        assert found[path] == by_hand.validate(path, text) or turned_away_early
+
+
 def test_pending_files_can_be_limited_in_path_order(spark, sample_dir):
     pending = tuples(queries.discover_pending_files(spark, sample_dir, ["20260401"]))
     assert tuples(queries.discover_pending_files(spark, sample_dir, ["20260401"], max_files=2)) == pending[:2]

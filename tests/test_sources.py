@@ -157,7 +157,7 @@ def test_a_delivery_folder_gives_back_every_file_exactly(spark, tmp_path):
     folder = DeliveryFolder(spark, str(tmp_path / "in coming"))
     rows = [{"object_path": path, "content": text} for path, text in (files | {"marker/": ""}).items()]
     folder.write(frame(spark, rows, "object_path string, content string"))
-    assert dict(tuples(folder.with_content(folder.list_files()))) == files
+    assert dict(tuples(folder.read_parts(folder.list_files()), "object_path", "content")) == files
     assert folder.list_files().count() == len(files)
     assert not (tmp_path / "outside").exists()
 
@@ -165,6 +165,16 @@ def test_a_delivery_folder_gives_back_every_file_exactly(spark, tmp_path):
 def test_files_that_cannot_be_read_or_are_not_wanted_have_no_content(spark, tmp_path):
     # The bytes are made up so as not to be UTF-8.
     folder = DeliveryFolder(spark, write_files(tmp_path, {"binary": b"\xff\xfe", "text": "a", "unwanted": "b"}))
-    paths = constant_frame(spark, [("binary",), ("text",), ("unwanted",), ("vanished",)], "object_path string")
-    read = folder.with_content(paths, only="object_path <> 'unwanted'")
-    assert dict(tuples(read)) == {"binary": None, "text": "a", "unwanted": None, "vanished": None}
+    paths = [{"object_path": path} for path in ("binary", "text", "unwanted", "vanished")]
+    listing = frame(spark, paths, "object_path string, size_bytes bigint")
+    read = tuples(folder.read_parts(listing, only="object_path <> 'unwanted'"), "object_path", "content")
+    assert dict(read) == {"binary": None, "text": "a", "unwanted": None, "vanished": None}
+
+
+@pytest.mark.parametrize("part_bytes", [3, 7, 50])
+def test_the_parts_of_a_file_each_have_its_header_and_share_out_its_lines(spark, tmp_path, part_bytes):
+    header, lines = "\nid,name\r\n", "".join(f"{number},{'é' * number}\n" for number in range(12)) + "\nlast"
+    folder = DeliveryFolder(spark, write_files(tmp_path, {"file": header + lines}), part_bytes)
+    parts = [content for _, content in tuples(folder.read_parts(folder.list_files()), "part", "content")]
+    assert len(parts) > 2 and all(content.startswith(header) for content in parts)
+    assert "".join(content.removeprefix(header) for content in parts) == lines

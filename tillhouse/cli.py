@@ -106,7 +106,7 @@ def _pending(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _duplicate_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the incoming files that are exact copies of another."""
     folder = DeliveryFolder(warehouse.spark, args.incoming)
-    return duplicate_files(folder.with_content(folder.list_files()))
+    return duplicate_files(folder.read_parts(folder.list_files()))
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
@@ -171,7 +171,8 @@ def _tidy(warehouse: Warehouse, args: Namespace) -> dict[str, list[str]]:
     """Expire snapshots, compact the tables that are appended to, and list the folders that may be deleted."""
     expired = Snapshots(warehouse).drop_expired(args.now)
     compacted = upkeep.compact_appended_tables(warehouse)
-    return {"expired_snapshots": expired, "compacted_tables": compacted, "unused_folders": upkeep.unused_folders(warehouse)}
+    unused = upkeep.unused_folders(warehouse)
+    return {"expired_snapshots": expired, "compacted_tables": compacted, "unused_folders": unused}
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -194,8 +195,8 @@ def _analyse(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Query the tables, the views and run_log."""
-    declared_by_jobs = [table for table in warehouse.stored_tables() if table.spec.name not in TABLES and table.exists()]
-    for table in (*map(warehouse.table, TABLES), *declared_by_jobs):
+    made_by_jobs = [table for table in warehouse.stored_tables() if table.spec.name not in TABLES and table.exists()]
+    for table in (*map(warehouse.table, TABLES), *made_by_jobs):
         table.read().createOrReplaceTempView(table.spec.name)
     publish_views(warehouse)
     run_events(warehouse).createOrReplaceTempView("run_log")

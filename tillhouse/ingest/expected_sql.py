@@ -84,6 +84,6 @@ FROM missed GROUP BY site, source_name, stretch
 
 DUPLICATE_FILES = """
 SELECT object_path, first_value(object_path) OVER (PARTITION BY content ORDER BY length(object_path), object_path)
-    AS copy_of, strlen(content) AS size_bytes
+    AS copy_of, count(*) OVER (PARTITION BY content) AS copies
 FROM incoming_files WHERE content <> '' QUALIFY object_path <> copy_of
 """

@@ -34,19 +34,21 @@ def missing_deliveries(tables: Tables) -> DataFrame:
     return with_columns(stretches, missing_days=length).where("missing_days > 0")
 
 
-def duplicate_files(files: DataFrame) -> DataFrame:
-    """Of files with ``object_path`` and ``content``, those that repeat another one byte for byte.
+def duplicate_files(parts: DataFrame) -> DataFrame:
+    """The files that repeat another one byte for byte, given the ``content`` of each ``object_path`` and ``part``.
 
     The ledger knows files by path, so it lets a copy through, and all its rows then count as duplicates against the
     gate. Resends go to subfolders, so the copy with the shortest path is taken for the original.
     """
-    digests = materialized(
-        files.where("content <> ''").selectExpr(
-            "object_path", "sha2(content, 256) AS digest", "CAST(octet_length(content) AS BIGINT) AS size_bytes"
+    files = parts.groupBy("object_path").agg(
+        *named(
+            digest="sha2(to_json(sort_array(collect_list(struct(part, sha2(content, 256))))), 256)",
+            has_text="bool_and(coalesce(content, '') <> '')",
         )
     )
+    digests = materialized(files.where("has_text"))
     originals = digests.groupBy("digest").agg(
         *named(copy_of="min(struct(length(object_path), object_path)).object_path", copies="count(*)")
     )
     repeats = lookup(digests, originals.where("copies > 1"), ["digest"], "inner").where("object_path <> copy_of")
-    return repeats.select("object_path", "copy_of", "size_bytes")
+    return repeats.select("object_path", "copy_of", "copies")

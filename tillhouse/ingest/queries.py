@@ -10,12 +10,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import BACKLOG_DATES, NOW, RUN_ID
-from tillhouse.functions.sql import named
+from tillhouse.functions.sql import named, with_columns
 from tillhouse.ingest import irregularities, ledger
 from tillhouse.ingest.discovery import load_candidates, pending_files
 from tillhouse.ingest.drift import column_origins
-from tillhouse.ingest.loader import load_files, preview_load
-from tillhouse.ingest.records import records
+from tillhouse.ingest.loader import load_files, read_records
 from tillhouse.ingest.validation import validate_folder
 from tillhouse.operators.joins import join_null_safe, with_membership
 from tillhouse.registry import SALES
@@ -27,7 +26,7 @@ def validate_files(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, now
     """Each delivered file with its errors and warnings, as it is routed to the validated or the rejected folder."""
     validated, rejected = DeliveryFolder.scratch(spark), DeliveryFolder.scratch(spark)
     manifest = validate_folder(Warehouse.scratch(spark), laid_out(spark, data_dir), validated, rejected, run_id, now)
-    return manifest.drop("run_id", "source_uri", "target_uri", "processed_at")
+    return manifest.drop("run_id", "size_bytes", "source_uri", "target_uri", "processed_at")
 
 
 def load_files_to_raw(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, now: datetime = NOW) -> DataFrame:
@@ -52,8 +51,7 @@ def discover_pending_files(
 
 def read_sales_files(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, now: datetime = NOW) -> DataFrame:
     """The records of all loadable sales files under one set of columns, whatever header each file came with."""
-    files = preview_load(Warehouse.scratch(spark), laid_out(spark, data_dir), run_id, now, sources=[SALES])
-    return records(files, SALES.columns, others_as="extra_values")
+    return read_records(Warehouse.scratch(spark), laid_out(spark, data_dir), SALES, run_id, now)
 
 
 def evolve_raw_schema(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, now: datetime = NOW) -> DataFrame:
@@ -103,7 +101,7 @@ def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files that are exact copies of another, which the ledger would load a second time."""
-    return irregularities.duplicate_files(Extract(spark, data_dir).incoming_files())
+    return irregularities.duplicate_files(with_columns(Extract(spark, data_dir).incoming_files(), part="0"))
 
 
 def laid_out(spark: SparkSession, data_dir: str) -> DeliveryFolder:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import FilesRejected
 from tillhouse.functions import csv_text
-from tillhouse.functions.sql import labels_where, literal, with_columns
+from tillhouse.functions.sql import labels_where, literal, named, with_columns
 from tillhouse.functions.times import instant
 from tillhouse.ingest.headers import FILE_NAME, HeaderTests, as_day, column_names
 from tillhouse.registry import SOURCES, SOURCES_BY_NAME
@@ -19,6 +19,7 @@ from tillhouse.sources.warehouse import Warehouse
 # A delivery is named after its source, its load type and its day.
 _NAME_PATTERN = literal(rf"(?i)^({'|'.join(SOURCES_BY_NAME)})_(full|delta)_([0-9]{{8}})\.csv\z")
 _SEPARATOR = " | "
+_FILE_COLUMNS = ("object_path", "size_bytes", "file_name", "entity", "load_type", "load_date")
 
 
 def validate_folder(
@@ -38,7 +39,7 @@ def validate_folder(
     A file keeps its whole path, so equal names from different sites stay apart. ``process_dates`` selects the well
     named files of those days, and ``max_files`` the first ones in path order.
     """
-    files = with_name_parts(incoming.list_files())
+    files = with_name_fields(incoming.list_files())
     if process_dates is not None:
         files = files.where(F.col("load_date").isin(list(process_dates)))
     if max_files is not None:
@@ -48,7 +49,7 @@ def validate_folder(
         return F.concat(F.lit(f"{folder.uri}/"), "object_path")
 
     passed = F.col("status") == "PASSED"
-    entries = verdicts(incoming.with_content(files, only="name_error IS NULL")).withColumns(
+    entries = verdicts(incoming.read_parts(files, only="name_error IS NULL")).withColumns(
         {
             "run_id": F.lit(run_id),
             "source_uri": inside(incoming),
@@ -69,7 +70,7 @@ def validate_folder(
     return manifest
 
 
-def with_name_parts(files: DataFrame) -> DataFrame:
+def with_name_fields(files: DataFrame) -> DataFrame:
     """Each path with the entity, load type and date that its name states, or with a ``name_error`` and these empty."""
 
     def part(group: int) -> str:
@@ -80,11 +81,12 @@ def with_name_parts(files: DataFrame) -> DataFrame:
         WHEN {as_day("digits")} IS NULL THEN 'INVALID_LOAD_DATE'
     END"""
     return (
-        files.selectExpr("object_path", f"{FILE_NAME} AS file_name")
+        files.selectExpr("object_path", "size_bytes", f"{FILE_NAME} AS file_name")
         .selectExpr("*", f"{part(3)} AS digits")
         .selectExpr("*", f"{name_error} AS name_error")
         .selectExpr(
             "object_path",
+            "size_bytes",
             "file_name",
             f"IF(name_error IS NULL, lower({part(1)}), '') AS entity",
             f"IF(name_error IS NULL, upper({part(2)}), '') AS load_type",
@@ -94,8 +96,8 @@ def with_name_parts(files: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(files: DataFrame) -> DataFrame:
-    """Judge files that have their name parts and ``content``.
+def verdicts(parts: DataFrame) -> DataFrame:
+    """Pass or fail each file, given the fields of its name and the ``content`` of its parts.
 
     A bad name or unreadable content is the file's only error, since nothing else can be known about it. Columns beyond
     the mandatory ones merely warn: the loader takes them on.
@@ -104,30 +106,37 @@ def verdicts(files: DataFrame) -> DataFrame:
     errors = {
         "DUPLICATE_COLUMNS": header.repeats_column,
         "MISSING_MANDATORY_COLUMNS": header.lacks_mandatory,
-        "EMPTY_DATAFRAME": "size(widths) = 1",
-        "ROW_COUNT_LESS_THAN_1": "size(widths) = 1",
+        "EMPTY_DATAFRAME": "records = 0",
+        "ROW_COUNT_LESS_THAN_1": "records = 0",
     }
     warnings = {"ALLOWED_SCHEMA_DRIFT_COLUMNS": header.has_optional, "UNEXPECTED_EXTRA_COLUMNS": header.has_new}
-    readable = f"NOT {csv_text.has_open_quote('outline')} AND array_max(widths) = size(header)"
+    screened = with_columns(_measured(parts), fatal="coalesce(name_error, IF(readable, NULL, 'FILE_READ_ERROR'))")
+    return with_columns(screened, errors=f"coalesce(fatal, {labels_where(errors, _SEPARATOR)})").selectExpr(
+        *_FILE_COLUMNS,
+        "IF(fatal IS NULL, records, 0L) AS row_count",
+        "IF(fatal IS NULL, size(header), 0L) AS column_count",
+        "IF(errors = '', 'PASSED', 'FAILED') AS status",
+        "errors",
+        f"IF(fatal IS NULL, {labels_where(warnings, _SEPARATOR)}, '') AS warnings",
+    )
+
 
+def _measured(parts: DataFrame) -> DataFrame:
+    """Each file's ``header``, its number of ``records``, and whether it is ``readable`` as CSV.
+
+    A quoted line break that falls just between two parts reads as an unclosed quote. The loader accepts no quoted line
+    break at all, so this only turns such a file away earlier.
+    """
     outlined = with_columns(
-        files,
+        parts,
         outline=csv_text.outline("content", quoted_line_breaks=True),
         header_record=csv_text.first_record("content"),
     )
     measured = with_columns(
         outlined, widths=csv_text.field_counts("outline"), header=column_names(csv_text.fields("header_record"))
     )
-    screened = with_columns(measured, fatal=f"coalesce(name_error, IF({readable}, NULL, 'FILE_READ_ERROR'))")
-    return with_columns(screened, errors=f"coalesce(fatal, {labels_where(errors, _SEPARATOR)})").selectExpr(
-        "object_path",
-        "file_name",
-        "entity",
-        "load_type",
-        "load_date",
-        "IF(fatal IS NULL, size(widths) - 1, 0L) AS row_count",
-        "IF(fatal IS NULL, size(header), 0L) AS column_count",
-        "IF(errors = '', 'PASSED', 'FAILED') AS status",
-        "errors",
-        f"IF(fatal IS NULL, {labels_where(warnings, _SEPARATOR)}, '') AS warnings",
+    readable = f"NOT {csv_text.has_open_quote('outline')} AND array_max(widths) = size(header)"
+    judged = with_columns(measured, records="size(widths) - 1", readable=f"coalesce({readable}, FALSE)")
+    return judged.groupBy(*_FILE_COLUMNS, "name_error").agg(
+        *named(header="max(header)", records="sum(records)", readable="bool_and(readable)")
     )

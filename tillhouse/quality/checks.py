@@ -60,6 +60,11 @@ def valid_rows(tables: Tables, source: Source, now: datetime, run_id: str | None
     return where_computed(checked_latest_rows(tables, source, now, run_id), IS_VALID)
 
 
+def invalid_rows(tables: Tables, source: Source, now: datetime) -> DataFrame:
+    """The rows of all runs that ``checked_rows`` finds invalid."""
+    return where_computed(checked_rows(tables, source, now), IS_INVALID)
+
+
 def with_reasons(
     rows: DataFrame, rule_set: RuleSet, tables: Tables, now: datetime, drawn_from: DataFrame | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import NOW
 from tillhouse.quality import follow_up, grading, jobs
-from tillhouse.quality.checks import checked_rows
+from tillhouse.quality.checks import invalid_rows
 from tillhouse.quality.counts import batch_counts, check_all_runs, failure_trend, reason_counts
 from tillhouse.quality.gate import gate_decisions
 from tillhouse.quality.profile import profile_raw_columns
@@ -146,7 +146,7 @@ def _quarantined(spark: SparkSession, data_dir: str, now: datetime, *sources: So
     warehouse = Warehouse.scratch(spark, data_dir)
 
     def quarantine(source: Source) -> None:
-        replace_quarantine(warehouse, source, checked_rows(warehouse, source, now), now)
+        replace_quarantine(warehouse, source, invalid_rows(warehouse, source, now), now)
 
     for_each(spark, quarantine, sources)
     return warehouse

@@ -38,7 +38,7 @@ class RuleSet:
     masters: tuple[Source, ...] = ()
 
     def without_duplicate_check(self) -> "RuleSet":
-        """Only the rules that judge a row by itself."""
+        """Only the rules that test a row by itself."""
         return replace(self, rules=tuple(rule for rule in self.rules if rule.check_type != "DUPLICATE_CHECK"))
 
 

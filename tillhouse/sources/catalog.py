@@ -54,8 +54,8 @@ _LOAD_AUDIT = [
     TableSpec(
         "file_manifest",
         """run_id string, object_path string, file_name string, entity string, load_type string, load_date string,
-        row_count bigint, column_count bigint, status string, errors string, warnings string, source_uri string,
-        target_uri string, processed_at timestamp""",
+        row_count bigint, column_count bigint, status string, errors string, warnings string, size_bytes bigint,
+        source_uri string, target_uri string, processed_at timestamp""",
         partition_by="run_id",
     ),
     TableSpec(

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.sql import named
 from tillhouse.ingest.loader import load_files
 from tillhouse.sources.deliveries import DeliveryFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -20,13 +21,14 @@ def start_file_ingest(
     clock: Callable[[], datetime],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load each file of ``folder`` that the stream ``arrivals`` announces by its ``object_path``.
+    """Load each file of ``folder`` that the stream ``arrivals`` announces by ``object_path`` and ``size_bytes``.
 
     Announcements, such as an object store's notifications, spare each batch a listing of the whole folder, and do not
     miss empty files. Each batch is an ordinary load, so a replayed batch or a file announced twice doubles nothing.
     """
 
     def load(announced: DataFrame, _batch_id: int) -> None:
-        load_files(warehouse, folder, run_id, clock(), files=announced.distinct())
+        files = announced.groupBy("object_path").agg(*named(size_bytes="max(size_bytes)"))
+        load_files(warehouse, folder, run_id, clock(), files=files)
 
-    return start_stream(arrivals.select("object_path"), warehouse, "file_ingest", load, interval)
+    return start_stream(arrivals.select("object_path", "size_bytes"), warehouse, "file_ingest", load, interval)
