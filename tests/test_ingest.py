@@ -8,7 +8,7 @@ from tests import files_by_hand as by_hand
 from tests.building import csv_file, customer, sale, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, dicts, tuples
 from tillhouse.defaults import NOW, RUN_ID
-from tillhouse.errors import FilesRejected, LoadFailed
+from tillhouse.errors import FilesRejected, LoadFailed, TillhouseError
 from tillhouse.ingest import expected_sql, ledger, queries
 from tillhouse.ingest.irregularities import missing_deliveries
 from tillhouse.ingest.loader import load_files, preview_load
@@ -148,6 +148,13 @@ def test_validation_selects_dates_and_fails_only_on_request(validate):
         validate(process_dates=["20260402"], fail_on_rejected=True)
 
 
+def test_a_day_without_files_loads_nothing_but_a_mistyped_folder_is_an_error(spark, warehouse, validate, tmp_path):
+    validate(process_dates=["20260403"])
+    assert load_files(warehouse, DeliveryFolder(spark, str(tmp_path / "validated")), "r1", NOW).files_per_status == {}
+    with pytest.raises(TillhouseError, match="no folder"):
+        load_files(warehouse, DeliveryFolder(spark, str(tmp_path / "validatde")), "r1", NOW)
+
+
 def test_a_load_keeps_its_books_and_a_second_start_doubles_nothing(warehouse, incoming):
     first = load_files(warehouse, incoming, "r1", NOW)
     assert first.files_per_status == {"SUCCESS": 3, "FAILED": 1, "REJECTED": 1, "SKIPPED": 1}

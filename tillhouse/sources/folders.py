@@ -30,13 +30,16 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._location)
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
     def holds(self, name: str) -> bool:
         """True if a file or folder of this name lies directly inside."""
         return self._file_system.exists(self._location.suffix(f"/{name}"))
 
     def names(self) -> list[str]:
         """The names directly inside, in order; none if the folder does not exist."""
-        if not self._file_system.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 
