@@ -202,6 +202,15 @@ def test_the_command_line_runs_the_jobs_one_by_one(warehouse, folders, capsys):
     assert warehouse.read("fact_sales").isEmpty()
 
 
+def test_the_command_line_loads_one_site_under_amended_terms(folders, tmp_path, capsys):
+    write_files(Path(folders.validated), DELIVERY)
+    registry = tmp_path / "registry.toml"
+    registry.write_text('[stores]\nmandatory = ["store_id", "manager_name"]\n')
+    selection = ["--validated", folders.validated, "--subfolder", "office/", "--registry", str(registry)]
+    assert main(["--warehouse", folders.warehouse, "load", "r1", *selection, "--dry-run"]) == 0
+    assert json.loads(capsys.readouterr().out) == {"SUCCESS": 2, "REJECTED": 1}
+
+
 def test_every_analysis_runs_on_a_live_warehouse(spark, warehouse, folders, tmp_path):
     write_files(Path(folders.incoming), DELIVERY)
     run_nightly(spark, folders, "r1", "20260401", NOW)

@@ -7,6 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from tillhouse.plans.on_demand import ANALYSES
 from tillhouse.plans.run_log import run_events
 from tillhouse.quality.gate import require_gate
 from tillhouse.quality.jobs import audit_all_sales, check_sources, regrade
-from tillhouse.registry import SOURCES_BY_NAME, Source
+from tillhouse.registry import SOURCES, SOURCES_BY_NAME, Source, amended_sources
 from tillhouse.reports.views import publish_views
 from tillhouse.session import build_session, for_each
 from tillhouse.sources.catalog import TABLES
@@ -55,6 +56,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--extract": {"help": "a folder of <table>.parquet to start the tables from"},
     "--run-id": {"help": "only this run (default: all runs)"},
     "--sources": {"nargs": "+", "choices": list(SOURCES_BY_NAME), "default": list(SOURCES_BY_NAME)},
+    "--registry": {"type": Path, "help": "a TOML file that amends the columns that sources must and may have"},
+    "--subfolder": {"default": "", "help": "only the files below this path inside the folder, such as one site's"},
     "--process-dates": {"nargs": "+", "help": "only the files of these days, as yyyyMMdd"},
     "--only-process-date": {"action": "store_true", "help": "do not validate the files of other days"},
     "--max-files": {"type": int, "help": "only the first files in path order"},
@@ -89,7 +92,7 @@ def _catch_up(warehouse: Warehouse, args: Namespace) -> dict[str, Any]:
 def _validate(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
     """Validate the incoming files and route them."""
     folders = (DeliveryFolder(warehouse.spark, path) for path in (args.incoming, args.validated, args.rejected))
-    selection = {"process_dates": args.process_dates, "max_files": args.max_files}
+    selection = {"subfolder": args.subfolder, "process_dates": args.process_dates, "max_files": args.max_files}
     manifest = validate_folder(
         warehouse, *folders, args.run_id, args.now, fail_on_rejected=args.fail_on_rejected, **selection
     )
@@ -98,7 +101,7 @@ def _validate(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
 
 def _pending(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the validated files that are still to be loaded, with their earlier attempts."""
-    files = DeliveryFolder(warehouse.spark, args.validated).list_files()
+    files = DeliveryFolder(warehouse.spark, args.validated).list_files(args.subfolder)
     candidates = load_candidates(files, warehouse.read("processed_files"), process_dates=args.process_dates)
     return pending_files(candidates, args.max_files).drop("skip_reason")
 
@@ -111,8 +114,15 @@ def _duplicate_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _load(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
     """Load validated files into the raw tables."""
-    load = (warehouse, DeliveryFolder(warehouse.spark, args.validated), args.run_id, args.now)
-    selection = {"process_dates": args.process_dates, "max_files": args.max_files, "force": args.force}
+    folder = DeliveryFolder(warehouse.spark, args.validated)
+    load = (warehouse, folder, args.run_id, args.now)
+    selection = {
+        "files": folder.list_files(args.subfolder),
+        "process_dates": args.process_dates,
+        "max_files": args.max_files,
+        "force": args.force,
+        "sources": amended_sources(args.registry.read_text()) if args.registry else SOURCES,
+    }
     if args.dry_run:
         return dict(preview_load(*load, **selection).groupBy("status").count().collect())
     return load_files(*load, fail_on_error=args.fail_on_error, **selection).files_per_status
@@ -204,7 +214,8 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 _FOLDERS = ("--incoming", "--validated", "--rejected")
-_FILE_SELECTION = ("--process-dates", "--max-files")
+_FILE_SELECTION = ("--subfolder", "--process-dates", "--max-files")
+_LOAD_OPTIONS = ("--registry", "--force", "--dry-run", "--fail-on-error")
 _RESULT = ("--rows", "--output")
 
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...]]] = {
@@ -214,7 +225,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...
     "validate": (_validate, ("run_id", *_FOLDERS, *_FILE_SELECTION, "--fail-on-rejected")),
     "pending": (_pending, ("--validated", *_FILE_SELECTION, *_RESULT)),
     "duplicate-files": (_duplicate_files, ("--incoming", *_RESULT)),
-    "load": (_load, ("run_id", "--validated", *_FILE_SELECTION, "--force", "--dry-run", "--fail-on-error")),
+    "load": (_load, ("run_id", "--validated", *_FILE_SELECTION, *_LOAD_OPTIONS)),
     "check": (_check, ("--run-id", "--sources")),
     "regrade": (_regrade, ("--sources",)),
     "audit-sales": (_audit_sales, ()),

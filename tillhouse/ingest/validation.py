@@ -30,16 +30,17 @@ def validate_folder(
     run_id: str,
     now: datetime,
     *,
+    subfolder: str = "",
     process_dates: Sequence[str] | None = None,
     max_files: int | None = None,
     fail_on_rejected: bool = False,
 ) -> DataFrame:
     """Validate the incoming files, copy each to ``validated`` or ``rejected``, and return the run's manifest.
 
-    A file keeps its whole path, so equal names from different sites stay apart. ``process_dates`` selects the well
-    named files of those days, and ``max_files`` the first ones in path order.
+    A file keeps its whole path, so equal names from different sites stay apart. ``subfolder`` selects one site's
+    files, say, ``process_dates`` the well named files of those days, and ``max_files`` the first ones in path order.
     """
-    files = with_name_fields(incoming.list_files())
+    files = with_name_fields(incoming.list_files(subfolder))
     if process_dates is not None:
         files = files.where(F.col("load_date").isin(list(process_dates)))
     if max_files is not None:

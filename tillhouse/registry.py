@@ -1,6 +1,7 @@
 """The schema registry: the four sources that sites deliver, and the columns expected of each."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, replace
 
 # The id that tills book for every anonymous buyer.
 WALK_IN_CUSTOMER = "CUST000000000"
@@ -91,3 +92,17 @@ SOURCES_BY_NAME = {source.name: source for source in SOURCES}
 
 # The columns in which two deliveries of an order must differ to be two versions of it.
 ORDER_CONTENT = tuple(column for column in SALES.mandatory if column not in (SALES.key, "load_type"))
+
+
+def amended_sources(settings: str) -> tuple[Source, ...]:
+    """The sources under other terms for loading, given as TOML with a table for each source that differs.
+
+    A table may set ``mandatory``, ``optional`` and ``allow_new_columns``.
+    """
+    sources = dict(SOURCES_BY_NAME)
+    for name, terms in tomllib.loads(settings).items():
+        if name not in sources:
+            raise ValueError(f"there is no source {name}; the sources are {', '.join(sources)}")
+        changes = {term: tuple(value) if isinstance(value, list) else value for term, value in terms.items()}
+        sources[name] = replace(sources[name], **changes)
+    return tuple(sources.values())
