@@ -21,7 +21,7 @@ from tillhouse.ingest.validation import validate_folder
 from tillhouse.plans import upkeep
 from tillhouse.plans.catch_up import catch_up
 from tillhouse.plans.nightly import RunFolders, run_nightly
-from tillhouse.plans.on_demand import ANALYSES
+from tillhouse.plans.on_demand import ANALYSES, run_analysis
 from tillhouse.plans.run_log import run_events
 from tillhouse.quality.gate import require_gate
 from tillhouse.quality.jobs import audit_all_sales, check_sources, regrade
@@ -45,7 +45,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "process_date": {"help": "the day whose files to load, as yyyyMMdd"},
     "snapshot": {"help": "the snapshot's name"},
     "statement": {"help": "a Spark SQL query"},
-    "analysis": {"choices": list(ANALYSES), "metavar": "analysis", "help": "one of %(choices)s"},
+    "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
     "job": {"choices": ROW_JOBS},
     "--feeds": {"required": True, "help": "the folder that producers add Parquet files to, in a subfolder per feed"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute' (default: catch up and stop)"},
@@ -200,7 +200,7 @@ def _stream_files(warehouse: Warehouse, args: Namespace) -> None:
 
 def _analyse(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run an audit, a report, an estimate or a model."""
-    return ANALYSES[args.analysis](warehouse, args.now)
+    return run_analysis(args.analysis, warehouse, args.now)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:

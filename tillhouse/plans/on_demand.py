@@ -14,21 +14,16 @@ from tillhouse.quality.rules import RULES
 from tillhouse.reports import secure, trading
 from tillhouse.reports.customers import cohort_retention, rfm_scores
 from tillhouse.sketches import keys, sales
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Tables, Warehouse
 
-Analysis = Callable[[Warehouse, datetime], DataFrame]
 
-
-def _at_any_time(analysis: Callable[[Warehouse], DataFrame]) -> Analysis:
-    return lambda warehouse, _now: analysis(warehouse)
-
-
-def _site_scorecard(warehouse: Warehouse, now: datetime) -> DataFrame:
-    return follow_up.site_scorecard(counts.check_all_runs(warehouse, now))
-
-
-def _reason_counts(warehouse: Warehouse, now: datetime) -> DataFrame:
-    return counts.reason_counts(counts.check_all_runs(warehouse, now))
+def run_analysis(name: str, warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Run one of the ``ANALYSES``."""
+    if name in _RECHECKS:
+        return _RECHECKS[name](warehouse, now)
+    if name in _MODELS:
+        return _MODELS[name](warehouse, warehouse)
+    return _REPORTS[name](warehouse)
 
 
 def _threshold_review(warehouse: Warehouse) -> DataFrame:
@@ -41,56 +36,61 @@ def _rolling_customers(warehouse: Warehouse) -> DataFrame:
     return sales.rolling_customers(warehouse)
 
 
-ANALYSES: dict[str, Analysis] = {
-    # Deliveries and loads.
-    "load_status_summary": _at_any_time(ledger.status_summary),
-    "unfinished_loads": _at_any_time(ledger.unfinished_attempts),
-    "ledger_raw_reconciliation": _at_any_time(ledger.reconcile_with_raw),
-    "missing_deliveries": _at_any_time(irregularities.missing_deliveries),
-    # Quality.
-    "dq_dashboard": _at_any_time(lambda warehouse: grading.dashboard(warehouse.read("dq_summary"))),
-    "dq_failure_trend": _at_any_time(lambda warehouse: counts.failure_trend(warehouse.read("dq_batch_counts"))),
-    "dq_reason_counts": _reason_counts,
-    "threshold_review": _at_any_time(_threshold_review),
-    "raw_column_profile": _at_any_time(profile.profile_raw_columns),
-    "site_quality_scorecard": _site_scorecard,
-    "master_quarantine": _at_any_time(master_repair_list),
+# These need nothing but the warehouse.
+_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "load_status_summary": ledger.status_summary,
+    "unfinished_loads": ledger.unfinished_attempts,
+    "ledger_raw_reconciliation": ledger.reconcile_with_raw,
+    "missing_deliveries": irregularities.missing_deliveries,
+    "dq_dashboard": lambda warehouse: grading.dashboard(warehouse.read("dq_summary")),
+    "dq_failure_trend": lambda warehouse: counts.failure_trend(warehouse.read("dq_batch_counts")),
+    "threshold_review": _threshold_review,
+    "raw_column_profile": profile.profile_raw_columns,
+    "master_quarantine": master_repair_list,
+    "foreign_key_repairs": follow_up.foreign_key_repairs,
+    "duplicate_orders": arrivals.duplicate_orders,
+    "sales_arrival_lag": arrivals.arrival_lag,
+    "late_master_references": arrivals.late_masters,
+    "full_load_comparison": customers.full_load_comparison,
+    "customer_identity_clusters": customers.identity_clusters,
+    "sales_price_as_of": amounts.sales_off_list_price,
+    "sale_amount_reconciliation": amounts.amount_reconciliation,
+    "store_hierarchy_totals": trading.store_hierarchy_totals,
+    "top_products_by_category": trading.top_products_by_category,
+    "store_rolling_sales": trading.store_rolling_sales,
+    "customer_rfm_scores": rfm_scores,
+    "customer_cohort_retention": cohort_retention,
+    "masked_customer_exposure": secure.masked_customer_exposure,
+    "approx_daily_reach": sales.daily_reach,
+    "approx_rolling_customers": _rolling_customers,
+    "approx_order_value_quantiles": sales.order_value_quantiles,
+    "approx_heavy_keys": keys.heavy_keys,
+    "approx_foreign_key_screen": keys.screen_raw_sales,
+    "frequent_product_sets": baskets.frequent_product_sets,
+    "store_demand_forecast": forecast.backtest,
+    "store_demand_outlook": forecast.outlook,
+    "suggest_product_category": categories.categorise_products,
+}
+
+# These apply the row rules afresh, and the rules depend on the day.
+_RECHECKS: dict[str, Callable[[Warehouse, datetime], DataFrame]] = {
+    "dq_reason_counts": lambda warehouse, now: counts.reason_counts(counts.check_all_runs(warehouse, now)),
+    "site_quality_scorecard": lambda warehouse, now: follow_up.site_scorecard(counts.check_all_runs(warehouse, now)),
     "quarantine_recovery": follow_up.quarantine_recovery,
-    "foreign_key_repairs": _at_any_time(follow_up.foreign_key_repairs),
-    # Audits.
     "sales_row_accounting": losses.sales_row_accounting,
     "history_dropped_rows": losses.incomplete_rows,
     "orphan_sales": losses.orphan_sales,
-    "duplicate_orders": _at_any_time(arrivals.duplicate_orders),
-    "sales_arrival_lag": _at_any_time(arrivals.arrival_lag),
-    "late_master_references": _at_any_time(arrivals.late_masters),
     "customer_versions": customers.customer_versions,
-    "full_load_comparison": _at_any_time(customers.full_load_comparison),
-    "customer_identity_clusters": _at_any_time(customers.identity_clusters),
-    "sales_price_as_of": _at_any_time(amounts.sales_off_list_price),
-    "sale_amount_reconciliation": _at_any_time(amounts.amount_reconciliation),
     "pending_restatements": amounts.pending_restatements,
-    # Reports on the star.
-    "store_hierarchy_totals": _at_any_time(trading.store_hierarchy_totals),
-    "top_products_by_category": _at_any_time(trading.top_products_by_category),
-    "store_rolling_sales": _at_any_time(trading.store_rolling_sales),
-    "customer_rfm_scores": _at_any_time(rfm_scores),
-    "customer_cohort_retention": _at_any_time(cohort_retention),
-    "masked_customer_exposure": _at_any_time(secure.masked_customer_exposure),
-    # Estimates.
-    "approx_daily_reach": _at_any_time(sales.daily_reach),
-    "approx_rolling_customers": _at_any_time(_rolling_customers),
-    "approx_order_value_quantiles": _at_any_time(sales.order_value_quantiles),
-    "approx_heavy_keys": _at_any_time(keys.heavy_keys),
-    "approx_foreign_key_screen": _at_any_time(keys.screen_raw_sales),
-    # Models, which are trained afresh and stored in the warehouse.
-    "frequent_product_sets": _at_any_time(baskets.frequent_product_sets),
-    "customer_segments": _at_any_time(lambda warehouse: segments.segment_customers(warehouse, warehouse)),
-    "store_demand_forecast": _at_any_time(forecast.backtest),
-    "store_demand_outlook": _at_any_time(forecast.outlook),
-    "suggest_product_category": _at_any_time(categories.categorise_products),
-    "repeat_purchase_scores": _at_any_time(lambda warehouse: repeat_purchase.backtest(warehouse, warehouse)),
-    "repeat_purchase_outlook": _at_any_time(lambda warehouse: repeat_purchase.outlook(warehouse, warehouse)),
-    "recommend_products": _at_any_time(lambda warehouse: recommendations.recommend_to_all(warehouse, warehouse)),
     "unusual_sales_scores": anomalies.score_valid_sales,
 }
+
+# These take the warehouse to store their model in, and the star to train it on.
+_MODELS: dict[str, Callable[[Warehouse, Tables], DataFrame]] = {
+    "customer_segments": segments.segment_customers,
+    "repeat_purchase_scores": repeat_purchase.backtest,
+    "repeat_purchase_outlook": repeat_purchase.outlook,
+    "recommend_products": recommendations.recommend_to_all,
+}
+
+ANALYSES = sorted([*_REPORTS, *_RECHECKS, *_MODELS])

@@ -44,15 +44,13 @@ def checked_rows(tables: Tables, source: Source, now: datetime, run_id: str | No
 
 def latest_rows(tables: Tables, source: Source, run_id: str | None = None) -> DataFrame:
     """The raw rows that ``checked_rows`` ranks first, valid or not."""
-    rows = raw_rows(tables, source, run_id)
-    return without_repeats(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns))
+    return _latest_of(raw_rows(tables, source, run_id), source)
 
 
 def checked_latest_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
     """Those rows with their parsed columns and ``dq_reason``, for jobs that do not need the older copies ranked."""
-    rules = RULES[source].without_duplicate_check()
-    latest = latest_rows(tables, source, run_id)
-    return with_reasons(latest, rules, tables, now, drawn_from=raw_rows(tables, source, run_id))
+    rows, rules = raw_rows(tables, source, run_id), RULES[source].without_duplicate_check()
+    return with_reasons(_latest_of(rows, source), rules, tables, now, drawn_from=rows)
 
 
 def valid_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
@@ -94,3 +92,7 @@ def latest_first(source: Source, columns: Sequence[str]) -> list[Column]:
 def tie_breakers(source: Source, columns: Sequence[str]) -> list[str]:
     """The raw columns that order deliveries of one id with the same run, load time and file."""
     return [column for column in columns if column not in (source.key, "pipeline_run_id", *RECENCY_COLUMNS)]
+
+
+def _latest_of(rows: DataFrame, source: Source) -> DataFrame:
+    return without_repeats(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns))

@@ -71,10 +71,12 @@ class Table:
         self.spec = spec
         self.spark = folder.spark
         self._data = folder / "data"
+        self._partition_text = f"CAST({spec.partition_by or 'NULL'} AS STRING)"
         self._versions = Journal(folder / "versions")
         # Published states and folders never change, so what was read and listed once stays true.
         self._published = lru_cache(maxsize=8)(self._load_state)
         self._scan = lru_cache(maxsize=8)(self._list_and_scan)
+        self._adopted_scan = lru_cache(maxsize=2)(self._list_and_scan_adopted)
         self._first_schema = lru_cache(maxsize=2)(self._adopted_or_declared_schema)
 
     def state(self, version: int | None = None) -> TableState:
@@ -94,7 +96,7 @@ class Table:
         folders = tuple(name for name in state.folders if partitions is None or _partition_of(name) in partitions)
         parts = [self._scan(schema.json(), folders)] if folders else []
         if state.adopted:
-            adopted = self.spark.read.schema(schema).parquet(state.adopted)
+            adopted = self._adopted_scan(schema.json(), state.adopted)
             if state.superseded:
                 adopted = adopted.where(~self.in_partitions(state.superseded))
             parts.append(adopted if partitions is None else adopted.where(self.in_partitions(partitions)))
@@ -103,14 +105,14 @@ class Table:
     @property
     def partition_name(self) -> Column:
         """The name of the partition that a row belongs in."""
-        return F.expr(f"nullif(CAST({self.spec.partition_by or 'NULL'} AS STRING), '')")
+        return F.expr(f"nullif({self._partition_text}, '')")
 
     def in_partitions(self, partitions: Collection[str | None]) -> Column:
         """True for the rows that belong in one of these partitions; never null."""
         if not partitions:
             return F.lit(False)
         names = literals(name or "" for name in partitions)
-        return F.expr(f"coalesce(CAST({self.spec.partition_by or 'NULL'} AS STRING), '') IN ({names})")
+        return F.expr(f"coalesce({self._partition_text}, '') IN ({names})")
 
     def changed_between(self, old_version: int, new_version: int) -> Partitions:
         """The partitions whose files differ between two versions."""
@@ -192,6 +194,9 @@ class Table:
         rows = parquet_reader(self.spark, schema).load(paths, basePath=self._data.path)
         return rows.selectExpr(*map(quoted, schema.names))
 
+    def _list_and_scan_adopted(self, schema_json: str, path: str) -> DataFrame:
+        return parquet_reader(self.spark, StructType.fromJson(json.loads(schema_json))).load(path)
+
     def _write(self, rows: DataFrame, carried: DataFrame | None) -> list[str]:
         partition, cluster = self.spec.partition_by, self.spec.cluster_by
         if partition:

@@ -25,6 +25,7 @@ class Extract:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = with_defaults(spark)
         self._folder = Folder(spark, path)
+        self._tables: dict[str, DataFrame] = {}
 
     def names(self) -> list[str]:
         """The warehouse tables that the extract holds."""
@@ -35,8 +36,10 @@ class Extract:
         return (self._folder / f"{name}.parquet").path
 
     def read(self, name: str) -> DataFrame:
-        """The table's declared columns."""
-        return self.spark.read.schema(TABLES[name].columns).parquet(self.path_of(name))
+        """The table's declared columns. Its files are listed only the first time."""
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.schema(TABLES[name].columns).parquet(self.path_of(name))
+        return self._tables[name]
 
     def incoming_files(self) -> DataFrame:
         """The delivered files, which an extract keeps as rows: each file's path and its whole text."""
