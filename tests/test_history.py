@@ -56,5 +56,15 @@ def test_a_corrected_order_leaves_its_partition_and_other_days_are_not_rewritten
     ]
 
 
+def test_days_of_any_century_are_partitions_that_can_be_left_again(stocked):
+    days = {"O1": "0001-01-01", "O2": "1582-10-10", "O3": "0999-1-9"}
+    first = [sale(order, "r1", sale_date=day) for order, day in days.items()]
+    warehouse = stocked(sales_raw=[*first, sale("O3", "r2")], **raw_masters())
+    for run_id in ("r1", "r2"):
+        merge_raw(warehouse, SALES, NOW, run_id)
+    stored = tuples(warehouse.read("sales_history"), "order_id", "sale_date")
+    assert stored == [("O1", date.min), ("O2", date(1582, 10, 10)), ("O3", date(2026, 3, 1))]
+
+
 def test_there_is_nothing_to_roll_back_without_runs(spark, empty_dir):
     assert queries.rollback_last_run(spark, empty_dir).isEmpty()

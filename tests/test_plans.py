@@ -148,7 +148,7 @@ def test_a_catch_up_survives_crashes_inside_its_steps(spark, stocked, monkeypatc
         with pytest.raises(OSError, match="crash"):
             catch_up(Warehouse(spark, warehouse.folder.path), NOW)
         assert tuples(warehouse.read("fact_sales"), "order_id", "quantity") == [("O1", 2)]
-    catch_up(Warehouse(spark, warehouse.folder.path), NOW)
+    assert catch_up(Warehouse(spark, warehouse.folder.path), NOW)["gate"] == {"held_back": ["r2"]}
 
     assert tuples(warehouse.read("fact_sales"), "order_id", "quantity") == [("O1", 5), ("O4", 2)]
     decisions = tuples(warehouse.read("dq_gate_decisions"), "pipeline_run_id", "passed")
@@ -189,6 +189,13 @@ def test_the_command_line_runs_the_jobs_one_by_one(warehouse, folders, capsys):
     assert "SummariesMissing" in run("gate", "r1", status=1)
     run("check", "--run-id", "r1")
     assert len(json.loads(run("gate", "r1"))) == 4
+
+    strict = ("--warn-above", "0", "--fail-above", "49.9")
+    assert "no rule" in run("threshold", "sales", "NULL_OR_BLANK_CITY", *strict, status=1)
+    run("threshold", "customers", "NULL_OR_BLANK_CITY", *strict)
+    run("regrade", "--sources", "customers")
+    assert "ThresholdsExceeded" in run("gate", "r1", status=1)
+
     run("merge")
     assert "FACT_NOT_EMPTY" in run("assert", status=1)
     run("star")

@@ -7,6 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
@@ -17,7 +18,7 @@ from tillhouse.history.jobs import merge_raw
 from tillhouse.ingest.discovery import load_candidates, pending_files
 from tillhouse.ingest.irregularities import duplicate_files
 from tillhouse.ingest.loader import load_files, preview_load
-from tillhouse.ingest.validation import validate_folder
+from tillhouse.ingest.validation import files_per_status, validate_folder
 from tillhouse.plans import upkeep
 from tillhouse.plans.catch_up import catch_up
 from tillhouse.plans.nightly import RunFolders, run_nightly
@@ -25,6 +26,8 @@ from tillhouse.plans.on_demand import ANALYSES, run_analysis
 from tillhouse.plans.run_log import run_events
 from tillhouse.quality.gate import require_gate
 from tillhouse.quality.jobs import audit_all_sales, check_sources, regrade
+from tillhouse.quality.rules import RULES
+from tillhouse.quality.thresholds import seed_thresholds, threshold_rows
 from tillhouse.registry import SOURCES, SOURCES_BY_NAME, Source, amended_sources
 from tillhouse.reports.views import publish_views
 from tillhouse.session import build_session, for_each
@@ -41,32 +44,44 @@ from tillhouse.streaming.feeds import ROW_JOBS, arrivals_feed, start_row_job
 from tillhouse.streaming.files import start_file_ingest
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
+    # What to work on.
     "run_id": {"help": "the run's id; ids must sort in time order"},
     "process_date": {"help": "the day whose files to load, as yyyyMMdd"},
     "snapshot": {"help": "the snapshot's name"},
     "statement": {"help": "a Spark SQL query"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
     "job": {"choices": ROW_JOBS},
-    "--feeds": {"required": True, "help": "the folder that producers add Parquet files to, in a subfolder per feed"},
-    "--interval": {"help": "keep running, with a batch this often, such as '1 minute' (default: catch up and stop)"},
-    "--output": {"help": "a new folder to write all rows to as Parquet, instead of showing the first"},
+    "--run-id": {"help": "only this run (default: all runs)"},
+    "--sources": {"nargs": "+", "choices": list(SOURCES_BY_NAME), "default": list(SOURCES_BY_NAME)},
+    # Folders.
     "--incoming": {"required": True, "help": "the folder that sites deliver to"},
     "--validated": {"required": True, "help": "the folder of the files that pass validation"},
     "--rejected": {"required": True, "help": "the folder of the files that fail validation"},
     "--extract": {"help": "a folder of <table>.parquet to start the tables from"},
-    "--run-id": {"help": "only this run (default: all runs)"},
-    "--sources": {"nargs": "+", "choices": list(SOURCES_BY_NAME), "default": list(SOURCES_BY_NAME)},
-    "--registry": {"type": Path, "help": "a TOML file that amends the columns that sources must and may have"},
+    "--feeds": {"required": True, "help": "the folder that producers add Parquet files to, in a subfolder per feed"},
+    # Which files, and how to treat them.
     "--subfolder": {"default": "", "help": "only the files below this path inside the folder, such as one site's"},
     "--process-dates": {"nargs": "+", "help": "only the files of these days, as yyyyMMdd"},
     "--only-process-date": {"action": "store_true", "help": "do not validate the files of other days"},
     "--max-files": {"type": int, "help": "only the first files in path order"},
+    "--registry": {"type": Path, "help": "a TOML file that amends the columns that sources must and may have"},
     "--force": {"action": "store_true", "help": "also load the files that the ledger shows as loaded"},
     "--dry-run": {"action": "store_true", "help": "only tell what would be loaded"},
     "--fail-on-rejected": {"action": "store_true", "help": "fail if any file is rejected"},
     "--fail-on-error": {"action": "store_true", "help": "fail if any file cannot be loaded"},
+    # A threshold.
+    "source": {"choices": list(SOURCES_BY_NAME)},
+    "rule": {"help": "the rule's code"},
+    "--warn-above": {"type": Decimal, "required": True, "help": "the percentage of failed rows that passes silently"},
+    "--fail-above": {"type": Decimal, "required": True, "help": "the percentage of failed rows that passes at all"},
+    "--max-rows": {"type": int, "help": "the number of failed rows that passes at all (default: any)"},
+    "--severity": {"choices": ["MEDIUM", "HIGH", "CRITICAL"], "default": "HIGH"},
+    "--inactive": {"action": "store_true", "help": "store the threshold, but do not grade by it"},
+    # How long to run, and what to do with the result.
     "--stop-after": {"help": "the last step to run in this start"},
+    "--interval": {"help": "keep running, with a batch this often, such as '1 minute' (default: catch up and stop)"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
+    "--output": {"help": "a new folder to write all rows to as Parquet, instead of showing the first"},
 }
 
 
@@ -96,7 +111,7 @@ def _validate(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
     manifest = validate_folder(
         warehouse, *folders, args.run_id, args.now, fail_on_rejected=args.fail_on_rejected, **selection
     )
-    return dict(manifest.groupBy("status").count().collect())
+    return files_per_status(manifest)
 
 
 def _pending(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -124,7 +139,7 @@ def _load(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
         "sources": amended_sources(args.registry.read_text()) if args.registry else SOURCES,
     }
     if args.dry_run:
-        return dict(preview_load(*load, **selection).groupBy("status").count().collect())
+        return files_per_status(preview_load(*load, **selection))
     return load_files(*load, fail_on_error=args.fail_on_error, **selection).files_per_status
 
 
@@ -133,6 +148,15 @@ def _check(warehouse: Warehouse, args: Namespace) -> None:
     check_sources(warehouse, args.now, args.run_id, _sources(args))
 
 
+def _threshold(warehouse: Warehouse, args: Namespace) -> None:
+    """Set the limits of one rule. Runs that are already graded keep their grades until they are regraded."""
+    codes = [rule.code for rule in RULES[SOURCES_BY_NAME[args.source]].rules]
+    if args.rule not in codes:
+        raise TillhouseError(f"{args.source} have no rule {args.rule}; their rules are {', '.join(codes)}")
+    limits = {args.source: [(args.rule, args.severity, args.warn_above, args.fail_above, args.max_rows)]}
+    seed_thresholds(warehouse, threshold_rows(warehouse.spark, limits, active=not args.inactive), args.now)
+
+
 def _regrade(warehouse: Warehouse, args: Namespace) -> None:
     """Grade the stored batches again under the current thresholds."""
     regrade(warehouse, args.now, _sources(args))
@@ -216,6 +240,7 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 _FOLDERS = ("--incoming", "--validated", "--rejected")
 _FILE_SELECTION = ("--subfolder", "--process-dates", "--max-files")
 _LOAD_OPTIONS = ("--registry", "--force", "--dry-run", "--fail-on-error")
+_LIMITS = ("--warn-above", "--fail-above", "--max-rows", "--severity", "--inactive")
 _RESULT = ("--rows", "--output")
 
 _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...]]] = {
@@ -227,6 +252,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...
     "duplicate-files": (_duplicate_files, ("--incoming", *_RESULT)),
     "load": (_load, ("run_id", "--validated", *_FILE_SELECTION, *_LOAD_OPTIONS)),
     "check": (_check, ("--run-id", "--sources")),
+    "threshold": (_threshold, ("source", "rule", *_LIMITS)),
     "regrade": (_regrade, ("--sources",)),
     "audit-sales": (_audit_sales, ()),
     "gate": (_gate, ("run_id",)),

@@ -71,6 +71,11 @@ def validate_folder(
     return manifest
 
 
+def files_per_status(files: DataFrame) -> dict[str, int]:
+    """The number of files with each ``status``."""
+    return dict(files.groupBy("status").count().collect())
+
+
 def with_name_fields(files: DataFrame) -> DataFrame:
     """Each path with the entity, load type and date that its name states, or with a ``name_error`` and these empty."""
 

@@ -56,7 +56,7 @@ def _with_widest_bit(members: DataFrame, widths: DataFrame, basket: Sequence[str
 def _with_slices(members: DataFrame, widths: DataFrame, basket: Sequence[str]) -> DataFrame:
     """Add ``slices``, the number of tasks that are to share the basket."""
     wide = widths.where(f"width > {SLICE_ITEMS}").selectExpr(*basket, f"ceil(width / {SLICE_ITEMS}) AS slices")
-    return with_columns(members.join(wide, list(basket), "left"), slices="coalesce(slices, 1)")
+    return with_columns(members.join(materialized(wide), list(basket), "left"), slices="coalesce(slices, 1)")
 
 
 def _frequent_items(marked: DataFrame, min_baskets: int, basket_total: int) -> DataFrame:

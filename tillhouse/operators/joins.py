@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import all_of, named, with_columns
+from tillhouse.functions.sql import all_of, named, quoted, with_columns
 from tillhouse.operators.frames import is_small, union_all
 from tillhouse.sources.scratch import materialized
 
@@ -33,9 +33,11 @@ def with_membership(
     """
     if drawn_from is None or is_small(others):
         members = others.select(key).distinct().withColumn(flag, F.lit(True))
-        return with_columns(lookup(rows, members, [key]), **{flag: f"{flag} IS NOT NULL"})
-    strangers = missing_keys(drawn_from, others, key).withColumn(flag, F.lit(False))
-    return with_columns(rows.join(strangers, key, "left"), **{flag: f"coalesce({flag}, {key} IS NOT NULL)"})
+        joined, unlisted = lookup(rows, members, [key]), "FALSE"
+    else:
+        strangers = missing_keys(drawn_from, others, key).withColumn(flag, F.lit(False))
+        joined, unlisted = rows.join(strangers, key, "left"), f"{key} IS NOT NULL"
+    return joined.selectExpr(*map(quoted, rows.columns), f"coalesce({flag}, {unlisted}) AS {flag}")
 
 
 def missing_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -118,7 +118,7 @@ def _matches(table: Table, stored: DataFrame, batch: DataFrame, rule: MergeRule)
     A key can move to another partition, so the whole table is searched, but only through the columns that decide.
     """
     deciding = F.struct(table.partition_name.alias("_partition"), *dict.fromkeys([*rule.compare, *rule.keep]))
-    candidates = _thinned(stored, batch, rule.key).select(rule.key, deciding.alias("stored"))
+    candidates = _thinned(stored.select(rule.key, deciding.alias("stored")), batch.select(rule.key), rule.key)
     return batch.join(candidates, rule.key).selectExpr(
         rule.key,
         "stored._partition",

@@ -7,9 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.ingest.loader import load_files
-from tillhouse.ingest.validation import validate_folder
+from tillhouse.ingest.validation import files_per_status, validate_folder
 from tillhouse.operators.frames import constant_frame
-from tillhouse.plans.merging import merge_phases
+from tillhouse.plans.merging import merge_phases, run_report
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.upkeep import prepare_warehouse
 from tillhouse.quality.gate import require_gate
@@ -41,7 +41,7 @@ def run_nightly(
     *,
     validate_all: bool = True,
 ) -> dict[str, Any]:
-    """Validate, load, check, merge and publish; return what each step reported.
+    """Validate, load, check, merge and publish; return what the steps reported.
 
     Raises ``LoadFailed`` or ``GateFailed`` before history or the star is touched, and ``StarBroken`` if a closing
     assertion does not hold. After the cause is mended, start it again under the same run id: all steps run again, so
@@ -56,9 +56,10 @@ def run_nightly(
         DeliveryFolder(spark, path) for path in (folders.incoming, folders.validated, folders.rejected)
     )
 
-    def validate() -> None:
+    def validate() -> dict[str, int]:
         dates = None if validate_all else [process_date]
-        validate_folder(warehouse, incoming, validated, rejected, run_id, now, process_dates=dates)
+        manifest = validate_folder(warehouse, incoming, validated, rejected, run_id, now, process_dates=dates)
+        return files_per_status(manifest)
 
     def load() -> dict[str, int]:
         passed = warehouse.table("file_manifest").read([run_id]).where("status = 'PASSED'")
@@ -91,4 +92,4 @@ def run_nightly(
             {"expire_snapshots": lambda: Snapshots(warehouse).drop_expired(now)},
         ]
     )
-    return run_log.results()
+    return run_report(run_log)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import SchemaConflict
-from tillhouse.functions.sql import literals, quoted
+from tillhouse.functions.sql import any_of, literals, quoted
 from tillhouse.operators.frames import empty_frame, union_all
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.folders import Folder, Journal
@@ -71,7 +71,7 @@ class Table:
         self.spec = spec
         self.spark = folder.spark
         self._data = folder / "data"
-        self._partition_text = f"CAST({spec.partition_by or 'NULL'} AS STRING)"
+        self._partition_column = spec.partition_by or "NULL"
         self._versions = Journal(folder / "versions")
         # Published states and folders never change, so what was read and listed once stays true.
         self._published = lru_cache(maxsize=8)(self._load_state)
@@ -96,23 +96,26 @@ class Table:
         folders = tuple(name for name in state.folders if partitions is None or _partition_of(name) in partitions)
         parts = [self._scan(schema.json(), folders)] if folders else []
         if state.adopted:
-            adopted = self._adopted_scan(schema.json(), state.adopted)
-            if state.superseded:
-                adopted = adopted.where(~self.in_partitions(state.superseded))
-            parts.append(adopted if partitions is None else adopted.where(self.in_partitions(partitions)))
+            if partitions is None:
+                wanted = ~self.in_partitions(state.superseded)
+            else:
+                wanted = self.in_partitions(set(partitions) - set(state.superseded))
+            parts.append(self._adopted_scan(schema.json(), state.adopted).where(wanted))
         return union_all(parts) if parts else empty_frame(self.spark, schema)
 
     @property
     def partition_name(self) -> Column:
-        """The name of the partition that a row belongs in."""
-        return F.expr(f"nullif({self._partition_text}, '')")
+        """The name of the partition that a row belongs in. Spark files an empty value under null."""
+        return F.expr(f"nullif(CAST({self._partition_column} AS STRING), '')")
 
     def in_partitions(self, partitions: Collection[str | None]) -> Column:
         """True for the rows that belong in one of these partitions; never null."""
-        if not partitions:
-            return F.lit(False)
-        names = literals(name or "" for name in partitions)
-        return F.expr(f"coalesce({self._partition_text}, '') IN ({names})")
+        column, conditions = self._partition_column, ["FALSE"]
+        if names := [name for name in partitions if name is not None]:
+            conditions.append(f"{column} IS NOT NULL AND {column} IN ({literals(names)})")
+        if None in partitions:
+            conditions.append(f"{column} IS NULL OR CAST({column} AS STRING) = ''")
+        return F.expr(any_of(conditions))
 
     def changed_between(self, old_version: int, new_version: int) -> Partitions:
         """The partitions whose files differ between two versions."""
