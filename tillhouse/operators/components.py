@@ -16,7 +16,7 @@ from tillhouse.sources.scratch import materialized, staged
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Each text ``node`` that an edge joins to another, with its ``component``: the least node it is connected to."""
+    """Each ``node`` that an edge joins to another, with its ``component``: the least node it is connected to."""
     # A link always leads from the greater node, the child, to the lesser, its parent.
     directed = edges.where(f"{one_end} <> {other_end}").selectExpr(
         f"greatest({one_end}, {other_end}) AS child", f"least({one_end}, {other_end}) AS parent"

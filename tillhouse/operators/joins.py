@@ -15,12 +15,12 @@ from tillhouse.sources.scratch import materialized
 
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows that may have hot keys to ``entries`` that were just grouped by those keys. The first key is text.
+    """Join rows that may have hot keys to ``entries`` that were just grouped by those keys.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and a side that is
     grouped by the join keys would reuse its own. Restating a key as an expression gives that side a fresh shuffle.
     """
-    return rows.join(with_columns(entries, **{keys[0]: f"concat({keys[0]}, '')"}), list(keys), how)
+    return rows.join(with_columns(entries, **{keys[0]: f"greatest({keys[0]}, {keys[0]})"}), list(keys), how)
 
 
 def with_membership(

@@ -52,12 +52,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like ``create_file``, for text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that readers see whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         target = self._location.suffix(f"/{name}")
         unfinished = self._location.suffix(f"/_unfinished-{uuid.uuid4().hex}")
         stream = self._file_system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(unfinished, target):
