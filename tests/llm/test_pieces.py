@@ -13,8 +13,9 @@ from tests.comparing import assert_same_rows, dicts, tuples
 from tests.llm.texts import frame, odd_rows, plan_of, stored_rows
 from tillhouse.llm import queries
 from tillhouse.llm.pieces import PieceDecoder, PieceEncoder, with_decoded_text, with_piece_ids
-from tillhouse.llm.token_counts import LengthTable, frequent_lengths, with_token_counts
+from tillhouse.llm.token_counts import frequent_lengths, with_token_counts
 from tillhouse.llm.tokenizing import tokenizer_path
+from tillhouse.llm.words import KEY_BYTES, WordTable
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +65,8 @@ def test_a_unigram_model_gets_its_most_likely_path():
         body = b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
         return b"\x0a%c%b" % (len(body), body)
 
-    scores = {"▁": -2.1, "a": -3.3, "b": -3.7, "c": -4.9, "ab": -4.25, "bc": -3.06, "▁a": -5.8, "abc": -9.5, "ca": -1.13}
+    scores = {"▁": -2.1, "a": -3.3, "b": -3.7, "c": -4.9}
+    scores |= {"ab": -4.25, "bc": -3.06, "▁a": -5.8, "abc": -9.5, "ca": -1.13}
     proto = entry("<unk>", 0, 2) + b"".join(entry(piece, score, 1) for piece, score in scores.items())
     library, rng = SentencePieceProcessor(model_proto=proto), random.Random(2)
     texts = ["".join(rng.choices("aabbcc  xé", k=rng.randint(0, 30))) for _ in range(500)]
@@ -91,17 +93,18 @@ def test_the_count_query_agrees_with_the_library(spark, sample_dir, library):
 def test_counts_of_odd_rows_do_not_depend_on_the_table(spark, path, library, entries):
     documents = frame(spark, odd_rows(), ["n_tokens"])
     table = frequent_lengths(documents, path, entries)
-    assert table.tokens(pa.array([b" the", b" never"])).tolist() == [1, 0]
+    assert table.get(pa.array([b" the", b" never"])).tolist() == [1, 0]
     expected = [(doc_id, len(library.encode(text or ""))) for doc_id, text in odd_rows()]
     assert_same_rows(tuples(with_token_counts(documents, path, table), "doc_id", "n_tokens"), expected)
 
 
 def test_the_table_finds_exactly_its_keys():
-    keys = [b"%d" % number for number in range(3000)] + [b"x" * 15, b"\x00"]
+    keys = [b"%d" % number for number in range(3000)] + [b"x" * KEY_BYTES, b"\x00"]
     tokens = np.arange(len(keys)) % 15 + 1
-    table = LengthTable(pa.array(keys), tokens)
-    assert table.tokens(pa.array(keys)).tolist() == tokens.tolist()
-    assert not table.tokens(pa.array([b"x" * 16, b"x" * 14, b"1\x00", b"\x00\x00", b"3000"])).any()
+    table = WordTable(len(keys))
+    table.put(pa.array(keys), tokens)
+    assert table.get(pa.array(keys)).tolist() == tokens.tolist()
+    assert not table.get(pa.array([b"x" * (KEY_BYTES + 1), b"x" * 14, b"1\x00", b"\x00\x00", b"3000"])).any()
 
 
 def test_empty_tables_stay_empty(spark, path):

@@ -1,5 +1,6 @@
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,9 +10,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tests.llm.texts import ODD_TEXTS
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.tokenizing import TextEncoder, tokenizer_path
-from tillhouse.llm.words import WordCache
+from tillhouse.llm.words import WordCache, Words
 
-PARTS = [*" \n\t\r  　\x85\x1caZé中Σ́😀1.'", " ", "'s", "<|endoftext|>"]
+PARTS = [*" \n\t\r  　\x85\x1caZé中Σ́😀1.,'", " ", "\n", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -42,14 +43,15 @@ def test_a_tokenizer_that_marks_the_start_gets_whole_texts():
     assert_same_ids(library, encoder, ODD_TEXTS)
 
 
-def test_a_full_cache_forgets_its_newer_words():
+def test_a_word_is_encoded_again_only_after_the_cache_has_filled():
     asked = []
 
     def encode(words):
-        asked.extend(words)
-        return [word.ljust(4, b"\0") for word in words]
+        asked.extend(words.to_pylist())
+        return pa.array([list(word) for word in words.to_pylist()])
 
     words = WordCache(encode, capacity=4)
-    for word in b"abcdaeac":
-        assert words.ids_of_words(pa.array([bytes([word])] * 2))[0].tolist() == [word, word]
-    assert b"".join(asked) == b"abcdec"
+    for word in b"abacbdaea":
+        text = Words(pa.array([bytes([word])] * 2), np.array([0, 2]))
+        assert words.ids_of_texts(text).to_pylist() == [[word, word]]
+    assert b"".join(asked) == b"abcdae"

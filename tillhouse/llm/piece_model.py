@@ -1,7 +1,5 @@
 """What a SentencePiece model file says, and how it divides a text into pre-tokens that no piece can span."""
 
-import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,22 +39,30 @@ class PieceModel:
         self.adds_blank = bool(dict(_fields(specs.get(_NORMALIZER_SPEC, b""))).get(_ADD_DUMMY_PREFIX, True))
         # Byte pieces are named <0x00> to <0xFF>, so sorting by name sorts them by value.
         self.byte_ids = np.array(sorted(np.flatnonzero(self.kinds == BYTE), key=self.pieces.__getitem__), np.int32)
-
-        self._cuts_at_blanks = " " in self.pieces and not any(re.search("[^ ] ", piece) for piece in self.pieces)
-        self._cuts_at_lines = len(self.byte_ids) > 0 and not any("\n" in piece for piece in self.pieces)
+        self._separable = self._separable_bytes()
 
     def pretokens(self, texts: pa.Array) -> Words:
-        """Normalise the texts, and cut them before each run of blanks and each line feed that no piece reaches over."""
+        """Normalise the texts, and cut them between any two bytes that are neighbours in no piece."""
         normalised = [self._library.normalize(text).replace(_BLANK_SIGN, " ") for text in texts.to_pylist()]
         data, bounds = flat_bytes(pa.array(normalised, pa.large_string()))
-        opens = (data[1:] == 0x20) & (data[:-1] != 0x20) & self._cuts_at_blanks
-        if self._cuts_at_lines:
-            opens |= data[1:] == 0x0A
-        return cut_words(data, bounds, np.flatnonzero(opens) + 1)
-
-    def encode_by_library(self, pretokens: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token, in the form that a ``WordCache`` keeps."""
-        return [array("i", ids).tobytes() for ids in self._verbatim.encode(pretokens, num_threads=1)]
+        separable = self._separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return cut_words(data, bounds, np.flatnonzero(separable) + 1)
+
+    def encode_by_library(self, pretokens: pa.Array) -> pa.Array:
+        """A list of ids per pre-token."""
+        return pa.array(self._verbatim.encode(pretokens.to_pylist(), num_threads=1), pa.list_(pa.int32()))
+
+    def _separable_bytes(self) -> np.ndarray:
+        # Without byte pieces, neighbouring unknown characters become one piece, so one side of a cut must be known.
+        known = np.full(256, len(self.byte_ids) > 0)
+        known[[ord(piece) for piece in self.pieces if len(piece.encode()) == 1]] = True
+        separable = known[:, None] | known
+        separable[:, 0x80:0xC0] = False
+        spelled = np.isin(self.kinds, (NORMAL, USER_DEFINED, UNUSED))
+        data, bounds = flat_bytes(pa.array(self.pieces).filter(spelled))
+        inner = np.setdiff1d(np.arange(len(data)), bounds)
+        separable[data[inner - 1], data[inner]] = False
+        return separable
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

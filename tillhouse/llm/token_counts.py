@@ -6,72 +6,24 @@ encoded through a cache in each worker. Neither tier can change a count, and no
 
 from functools import partial
 from math import isqrt
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import bounds_of, flat_bytes, gathered, lists, sizes_of, text_slices
+from tillhouse.llm.arrays import bounds_of, gathered, lists, sizes_of, text_slices
 from tillhouse.llm.corpus import valid_text
 from tillhouse.llm.piece_model import PieceModel
 from tillhouse.llm.tasks import Batches, map_batches, with_computed, worker_state
 from tillhouse.llm.tokenizing import shared_file
-from tillhouse.llm.words import WordCache
+from tillhouse.llm.words import KEY_BYTES, WordCache, WordTable
 from tillhouse.session import task_count
 
-# A key is the pre-token itself in 15 bytes, and its length in one more. So a hit is never a mere collision.
-_KEY_BYTES = 15
-_LOW_MASKS = np.array([(1 << 8 * min(size, 8)) - 1 for size in range(_KEY_BYTES + 2)], np.uint64)
-_HIGH_MASKS = np.array([(1 << 8 * min(max(size - 8, 0), 7)) - 1 for size in range(_KEY_BYTES + 2)], np.uint64)
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
 _SUMMARY = "pretokens array<binary>, counts array<bigint>"
 _BYTES_MERGED_AT_ONCE = 8 << 20
 
 
-class LengthTable:
-    """An open-addressing table from short pre-tokens to their numbers of tokens, at 17 bytes a slot."""
-
-    def __init__(self, pretokens: pa.Array, tokens: np.ndarray):
-        self._bits = max(1, (2 * len(pretokens) - 1).bit_length())
-        self._low, self._high = np.zeros((2, 1 << self._bits), np.uint64)
-        self._tokens = np.zeros(1 << self._bits, np.uint8)
-        low, high, slot = self._keys(pretokens)
-        waiting = np.arange(len(pretokens))
-        while len(waiting):
-            claims = waiting[self._high[slot[waiting]] == 0]
-            taken, first = np.unique(slot[claims], return_index=True)
-            placed = claims[first]
-            self._low[taken], self._high[taken], self._tokens[taken] = low[placed], high[placed], tokens[placed]
-            waiting = np.setdiff1d(waiting, placed, assume_unique=True)
-            slot[waiting] = (slot[waiting] + 1) % len(self._tokens)
-
-    def tokens(self, pretokens: pa.Array) -> np.ndarray:
-        """The number of tokens of each pre-token; 0 if the table lacks it."""
-        low, high, slot = self._keys(pretokens)
-        found = np.zeros(len(pretokens), np.int64)
-        asking = np.arange(len(pretokens))
-        while len(asking):
-            stored = self._high[slot]
-            hit = (stored == high) & (self._low[slot] == low)
-            found[asking] = self._tokens[slot] * hit
-            on = np.flatnonzero(~hit & (stored != 0))
-            asking, low, high, slot = asking[on], low[on], high[on], (slot[on] + 1) % len(self._tokens)
-        return found
-
-    def _keys(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The halves of each key and its first slot. Longer pre-tokens get a length that no stored key has."""
-        data, bounds = flat_bytes(pretokens)
-        padded = np.concatenate([data, np.zeros(16, np.uint8)])
-        eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-        starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), _KEY_BYTES + 1)
-        low = eight_bytes_at[starts] & _LOW_MASKS[sizes]
-        high = eight_bytes_at[starts + 8] & _HIGH_MASKS[sizes] | sizes.astype(np.uint64) << np.uint64(56)
-        return low, high, ((low * _MIXER + high) * _MIXER >> np.uint64(64 - self._bits)).astype(np.int64)
-
-
 class _Counter:
     """What a worker keeps between tasks."""
 
@@ -79,19 +31,16 @@ class _Counter:
         self.model = PieceModel(proto)
         self._cache = WordCache(self.model.encode_by_library)
 
-    def encoded_lengths(self, pretokens: pa.Array) -> np.ndarray:
-        return np.diff(self._cache.ids_of_words(pretokens)[1])
-
-    def count(self, texts: pa.Array, table: LengthTable) -> np.ndarray:
+    def count(self, texts: pa.Array, table: WordTable) -> np.ndarray:
         pretokens, bounds = self.model.pretokens(texts)
-        tokens = table.tokens(pretokens)
+        tokens = table.get(pretokens)
         missed = np.flatnonzero(tokens == 0)
-        tokens[missed] = self.encoded_lengths(pretokens.take(missed))
+        tokens[missed] = self._cache.counts(pretokens.take(missed))
         return np.diff(bounds_of(tokens)[bounds])
 
 
-def frequent_lengths(documents: DataFrame, model_path: str, entries: int = 1 << 16) -> LengthTable:
-    """A table of at most ``entries`` frequent pre-tokens of all the documents; 2.2 MB by default.
+def frequent_lengths(documents: DataFrame, model_path: str, entries: int = 1 << 16) -> WordTable:
+    """A table of at most ``entries`` frequent pre-tokens of all the documents; 3 MB by default.
 
     Each task keeps a summary of that many, and the summaries are merged in two levels. A table gives right counts for
     any corpus under the same model, so one can be kept and used again.
@@ -106,10 +55,12 @@ def frequent_lengths(documents: DataFrame, model_path: str, entries: int = 1 <<
     for tasks in (isqrt(task_count(documents.sparkSession)), 1):
         summaries = map_batches(summaries.repartition(tasks), partial(_merged, entries=entries), _SUMMARY)
     frequent = summaries.toArrow()["pretokens"].combine_chunks().flatten()
-    return LengthTable(frequent, _Counter(Path(model_path).read_bytes()).encoded_lengths(frequent))
+    table = WordTable(entries)
+    table.put(frequent, sizes_of(PieceModel(proto.value).encode_by_library(frequent)))
+    return table
 
 
-def with_token_counts(documents: DataFrame, model_path: str, table: LengthTable | None = None) -> DataFrame:
+def with_token_counts(documents: DataFrame, model_path: str, table: WordTable | None = None) -> DataFrame:
     """Add ``n_tokens``: as many as the SentencePiece library gives the text, without begin or end tokens.
 
     Null and empty texts have none. Without a ``table``, one is first made from these documents.
@@ -126,7 +77,7 @@ def with_token_counts(documents: DataFrame, model_path: str, table: LengthTable
 
 def _counted(pretokens: pa.Array) -> pa.RecordBatch:
     distinct, counts = pc.value_counts(pretokens).flatten()
-    return pa.record_batch({"pretoken": distinct, "count": counts}).filter(sizes_of(distinct) <= _KEY_BYTES)
+    return pa.record_batch({"pretoken": distinct, "count": counts}).filter(sizes_of(distinct) <= KEY_BYTES)
 
 
 def _merged(summaries: Batches, entries: int) -> Batches:

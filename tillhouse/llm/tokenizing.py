@@ -1,9 +1,8 @@
 """Token ids by a ``tokenizers`` file, exactly as that library gives them, but with a cache of words."""
 
 import os
-from array import array
 from collections.abc import Callable
-from itertools import product
+from itertools import batched, product
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +15,13 @@ from tillhouse.llm.arrays import flat_bytes
 from tillhouse.llm.tasks import worker_state
 from tillhouse.llm.words import WordCache, cut_words
 
-# Endings, gaps and beginnings of words whose combinations show whether a tokenizer ever looks across a gap.
-_PROBE_PARTS = (("of", "A.", "1", "é", "}", "中"), (" ", "\n", "  ", "\n\n", " \n ", "\n\t"), ("the", "'s", "2", "(", ""))
+# Endings, gaps and beginnings of words, whose combinations show whether a tokenizer ever looks across a cut.
+_PROBE_PARTS = (
+    ("of", "A.", "1", "é", "}", "中", "ΟΣ", "it'l"),
+    (" ", "\n", "  ", "\n\n", " \n ", "\n\t", ".", ",", "...", ".\n"),
+    ("the", "'s", "2", "(", "É", ""),
+)
+_WORDS_PER_CALL = 500
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,7 +41,7 @@ def text_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], pa.Arra
 
 
 class TextEncoder:
-    """Cuts texts where white space begins, and encodes each new word once.
+    """Cuts texts at the ends of words, and has the library encode each new word once.
 
     A tokenizer that joins anything across such a place, or marks the start of a text, is given whole texts instead.
     """
@@ -49,30 +53,41 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = WordCache(self._by_library)
-        added = [f"a {token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = [text.encode() for text in (*map("".join, product(*_PROBE_PARTS)), *added)]
-        by_word = [ids.values.to_numpy().tobytes() for ids in self._encode(pa.array(probes), cut=True)]
-        self.cuts_words = by_word == self._by_library(probes)
+        added = [f"a\n{token.content} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([*map("".join, product(*_PROBE_PARTS)), *added])
+        self.cuts_words = self._by_word(probes).equals(self._by_library(probes))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._encode(texts, self.cuts_words)
+        return self._by_word(texts) if self.cuts_words else self._by_library(texts.fill_null(""))
 
-    def _encode(self, texts: pa.Array, cut: bool) -> pa.Array:
+    def _by_word(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
-        return self._cache.ids_of_texts(cut_words(data, bounds, _word_ends(data) if cut else bounds))
+        return self._cache.ids_of_texts(cut_words(data, bounds, _word_ends(data)))
 
-    def _by_library(self, texts: list[bytes]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encoded]
+    def _by_library(self, texts: pa.Array) -> pa.Array:
+        def encoded(some: tuple[str, ...]) -> pa.Array:
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        return pa.concat_arrays([encoded(some) for some in batched(strings, _WORDS_PER_CALL)])
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The blanks and line feeds that follow a character which cannot be white space itself."""
+    """Where white space begins, where a comma or full stop follows a letter, and where a letter opens a line."""
     gaps = np.flatnonzero((data[1:] == 0x20) | (data[1:] == 0x0A)) + 1
     last = data[gaps - 1]
-    certain = (last > 0x20) & (last < 0x7F)
+    begins = (last > 0x20) & (last < 0x7F)
     # In UTF-8, all white space beyond ASCII begins with C2, E1, E2 or E3.
     wide = np.flatnonzero(last >= 0x80)
     of_two, of_three = data[gaps[wide] - 2], data[gaps[wide] - 3]
-    certain[wide] = (of_two >= 0xC3) | (of_three == 0xE0) | (of_three >= 0xE4)
-    return gaps[certain]
+    begins[wide] = (of_two >= 0xC3) | (of_three == 0xE0) | (of_three >= 0xE4)
+    gaps = gaps[begins]
+
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    lines = gaps[(data[gaps] == 0x0A) & (gaps + 1 < len(data))] + 1
+    return np.concatenate([gaps, marks[_is_letter(data[marks - 1])], lines[_is_letter(data[lines])]])
+
+
+def _is_letter(characters: np.ndarray) -> np.ndarray:
+    return (characters | 0x20) - np.uint8(ord("a")) < 26

@@ -9,11 +9,11 @@ Tokenization", 2023). So there a step scores 0 if it may follow the step before,
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillhouse.llm.arrays import bounds_of, changes, probe
+from tillhouse.llm.arrays import bounds_of, changes, flat_bytes, lists, probe
 from tillhouse.llm.piece_model import BPE, NORMAL, UNIGRAM, UNUSED, USER_DEFINED, PieceModel
-from tillhouse.llm.words import ID_TYPE
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _NO_PIECE = -1
@@ -109,11 +109,10 @@ class Segmenter:
         inside = np.arange(1, self._longest) < self._lengths[numbers, None]
         self._inner_pairs = np.unique(_character_pairs(spellings)[inside])
 
-    def encode(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, in the form that a ``WordCache`` keeps."""
-        content = b"".join(words)
-        data, points = np.frombuffer(content, np.uint8), _code_points(content.decode())
-        bounds = bounds_of(np.array([len(word) for word in words]))
+    def encode(self, words: pa.Array) -> pa.Array:
+        """A list of ids for each of the words, none of which is empty."""
+        data, bounds = flat_bytes(words)
+        points = _code_points(data.tobytes().decode())
         leads = (data & 0xC0) != 0x80
         character = np.cumsum(leads) - 1
         opens_word = np.zeros(len(points), bool)
@@ -126,9 +125,7 @@ class Segmenter:
         ids = np.where(leads, ending[character], _NO_PIECE)
         if len(self._model.byte_ids):
             ids = np.where(unknown[character], self._model.byte_ids[data], ids)
-        packed = ids[ids != _NO_PIECE].astype(ID_TYPE).tobytes()
-        edges = bounds_of(ids != _NO_PIECE)[bounds] * ID_TYPE.itemsize
-        return [packed[start:stop] for start, stop in pairwise(edges.tolist())]
+        return lists(ids[ids != _NO_PIECE].astype(np.int32), bounds_of(ids != _NO_PIECE)[bounds])
 
     def _pieces_by_end(self, points: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
         """For each character, the piece of the best path that ends with it, if one does."""

@@ -1,20 +1,25 @@
 """Encoding texts word by word, so that a word that comes again is not encoded again."""
 
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import binaries, flat_bytes, lists
+from tillhouse.llm.arrays import binaries, bounds_of, flat_bytes, lists, sizes_of, slices
 
-ID_TYPE = np.dtype("<i4")
+# A key is the word itself and one byte for its length, so a hit is never a mere collision.
+KEY_BYTES = 19
+_KEY_MASKS = (np.tri(KEY_BYTES + 2, 24, -1, np.uint8) * (np.arange(24) < KEY_BYTES) * np.uint8(255)).view("<u8")
+_LENGTH_SHIFT, _VALUE_SHIFT = np.uint64(24), np.uint64(32)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_PROBED_AT_ONCE = 1 << 15
 
-# A full cache takes about 60 MB with words of usual length, and never more than 130 MB.
-_CACHED_WORDS = 400_000
-_LONGEST_CACHED_WORD = 40
-_ENCODED_AT_ONCE = 10_000
+# A full cache takes 100 MB for its table and 50 MB for its ids.
+_CACHED_WORDS = 1 << 21
+_IDS_PER_CACHED_WORD = 6
+_COUNT_BITS = 7
+_ENCODED_AT_ONCE = 4 << 20
 
 
 class Words(NamedTuple):
@@ -32,35 +37,99 @@ def cut_words(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Words:
     return Words(binaries(data, edges), np.searchsorted(edges, bounds))
 
 
+class WordTable:
+    """An open-addressing table from up to ``capacity`` words of 1 to ``KEY_BYTES`` bytes to positive 32-bit numbers.
+
+    A slot is three 64-bit integers: the key, and the value in the upper half of the last.
+    """
+
+    def __init__(self, capacity: int):
+        self._bits = max(1, (2 * capacity - 1).bit_length())
+        self._slots = np.zeros((1 << self._bits, 3), np.uint64)
+
+    def get(self, words: pa.Array) -> np.ndarray:
+        """The value of each word; 0 if the table lacks it."""
+        found = np.zeros(len(words), np.int64)
+        for first in range(0, len(words), _PROBED_AT_ONCE):
+            keys, slot = self._keys(words[first : first + _PROBED_AT_ONCE])
+            asking = np.arange(first, first + len(slot))
+            while len(asking):
+                stored = self._slots.take(slot, axis=0)
+                low, middle, high = (stored ^ keys).T
+                hit = (low | middle | high << _VALUE_SHIFT) == 0
+                found[asking] = (high >> _VALUE_SHIFT) * hit
+                on = np.flatnonzero(~hit & (stored[:, 2] != 0))
+                asking, keys, slot = asking[on], keys.take(on, axis=0), (slot[on] + 1) % len(self._slots)
+        return found
+
+    def put(self, words: pa.Array, values: np.ndarray) -> None:
+        """Add distinct words that the table lacks."""
+        entries, slot = self._keys(words)
+        entries[:, 2] |= values.astype(np.uint64) << _VALUE_SHIFT
+        while len(slot):
+            claims = np.flatnonzero(self._slots[slot, 2] == 0)
+            placed = claims[np.unique(slot[claims], return_index=True)[1]]
+            self._slots[slot[placed]] = entries[placed]
+            entries, slot = np.delete(entries, placed, axis=0), (np.delete(slot, placed) + 1) % len(self._slots)
+
+    def _keys(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's key and first slot. Longer words get a length that no stored key has."""
+        data, bounds = flat_bytes(words)
+        padded = np.concatenate([data, np.zeros(24, np.uint8)])
+        sizes = np.minimum(np.diff(bounds), KEY_BYTES + 1)
+        keys = np.ndarray(len(data) + 1, "V24", padded, strides=(1,))[bounds[:-1]].view("<u8").reshape(-1, 3)
+        keys &= _KEY_MASKS.take(sizes, axis=0)
+        keys[:, 2] |= sizes.view(np.uint64) << _LENGTH_SHIFT
+        mixed = keys[:, 0] * _MIXER
+        mixed = ((mixed ^ mixed >> _VALUE_SHIFT ^ keys[:, 1]) * _MIXER + keys[:, 2]) * _MIXER
+        return keys, (mixed >> np.uint64(64 - self._bits)).view(np.int64)
+
+
 class WordCache:
-    """Remembers the ids that ``encode`` gave for words, as bytes of ``ID_TYPE``."""
+    """Remembers the lists of ids that ``encode`` gave for words. Once it is full, it starts afresh."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], capacity: int = _CACHED_WORDS):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = _CACHED_WORDS):
         self._encode, self._capacity = encode, capacity
-        self._known: dict[bytes, bytes] = {}
-
-    def ids_of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the words as one array, and each word's bounds in it."""
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _ENCODED_AT_ONCE):
-            some = missing[first : first + _ENCODED_AT_ONCE]
-            for place, ids in zip(some, self._learn([distinct[place] for place in some]), strict=True):
-                found[place] = ids
-        data, bounds = flat_bytes(pa.array(found, pa.large_binary()).take(coded.indices))
-        return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+        self._forget()
 
     def ids_of_texts(self, words: Words) -> pa.Array:
         """A list of ids per text."""
-        ids, bounds = self.ids_of_words(words.values)
-        return lists(ids, bounds[words.bounds])
-
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) + len(words) > self._capacity:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        encoded = list(self._encode(words))
-        self._known.update(entry for entry in zip(words, encoded) if len(entry[0]) <= _LONGEST_CACHED_WORD)
-        return encoded
+        starts, counts = self._looked_up(words.values)
+        bounds = bounds_of(counts)
+        return lists(self._ids[np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])], bounds[words.bounds])
+
+    def counts(self, words: pa.Array) -> np.ndarray:
+        """The number of ids of each word."""
+        return self._looked_up(words)[1]
+
+    def _forget(self) -> None:
+        self._table, self._room = WordTable(self._capacity), self._capacity
+        # The first place stays empty, so that no entry of the table is 0.
+        self._ids, self._used = np.zeros(self._capacity * _IDS_PER_CACHED_WORD, np.int32), 1
+
+    def _looked_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids start among those stored, and how many they are."""
+        if not self._room or self._used > self._capacity * _IDS_PER_CACHED_WORD:
+            self._forget()
+        entries = self._table.get(words)
+        starts, counts = entries >> _COUNT_BITS, entries & ((1 << _COUNT_BITS) - 1)
+        if len(missed := np.flatnonzero(entries == 0)):
+            coded = words.take(missed).dictionary_encode()
+            which = coded.indices.to_numpy()
+            starts[missed], counts[missed] = (column[which] for column in self._learned(coded.dictionary))
+        return starts, counts
+
+    def _learned(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = pa.concat_arrays([self._encode(words[part]) for part in slices(sizes_of(words), _ENCODED_AT_ONCE)])
+        counts = sizes_of(encoded)
+        bounds = self._used + bounds_of(counts)
+        if bounds[-1] > len(self._ids):
+            self._ids = np.pad(self._ids, (0, bounds[-1] - len(self._ids)))
+        self._ids[self._used : bounds[-1]], self._used = encoded.flatten().to_numpy(), bounds[-1]
+
+        entries = bounds[:-1] << _COUNT_BITS | counts
+        fits = (sizes_of(words) <= KEY_BYTES) & (counts < 1 << _COUNT_BITS) & (entries < 1 << 32)
+        kept = np.flatnonzero(fits)[: self._room]
+        self._table.put(words.take(kept), entries[kept])
+        self._room -= len(kept)
+        return bounds[:-1], counts
