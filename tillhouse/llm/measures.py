@@ -5,6 +5,7 @@ No step takes more than a sort of the words, so long texts are safe.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,30 +83,28 @@ def _with_ratios(counts: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Sorting numbers is cheap, so hashes first narrow down the windows; the few that are left are compared as text."""
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + offset] if offset else words[start] for offset in range(_WINDOW)]
-
-    def by_hash(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS).bitwiseOR(start)
+    def by_hash(window: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), _POSITION_BITS).bitwiseOR(start)
 
     def by_text(hashed: Column) -> Column:
         start = hashed.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+        return F.struct(F.array_join(F.slice(words, start + 1, _WINDOW), " ").alias("text"), start.alias("start"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
-    likely = _not_alone(F.transform(starts, by_hash), lambda hashed: F.shiftright(hashed, _POSITION_BITS))
-    certain = _not_alone(F.transform(likely, by_text), lambda found: found["text"])
+    shifted = (F.slice(words, 1 + offset, F.size(words) - _WINDOW + 1) for offset in range(_WINDOW))
+    run_together = reduce(lambda left, right: F.zip_with(left, right, lambda a, b: F.concat(a, b)), shifted)
+    likely = _twins(F.transform(run_together, by_hash), lambda hashed: F.shiftright(hashed, _POSITION_BITS))
+    certain = _twins(F.transform(F.array_distinct(likely), by_text), lambda found: found["text"])
     covered = F.transform(certain["start"], lambda start: F.sequence(start, start + (_WINDOW - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _not_alone(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose key, by which they sort first, is also another's."""
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Once or twice, each value whose key, by which the values sort first, is also another's."""
 
-    def beside_equal(ordered: Column) -> Column:
-        def has_twin(value: Column, place: Column) -> Column:
-            return (key(value) == key(F.get(ordered, place + 1))) | (key(value) == key(F.get(ordered, place - 1)))
+    def if_equal(value: Column, following: Column) -> Column:
+        return F.when(key(value) == key(following), F.array(value, following)).otherwise(F.array())
 
-        return F.filter(ordered, has_twin)
+    def neighbours(ordered: Column) -> Column:
+        return F.flatten(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), if_equal))
 
-    return once(F.sort_array(values), beside_equal)
+    return once(F.sort_array(values), neighbours)
