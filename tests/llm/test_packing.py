@@ -70,7 +70,7 @@ def test_instruction_data_keeps_all_three_limits_and_masks_the_prompts(spark, pa
     rows = [(n, prose(n, n % 70) if n % 9 else None, prose(-n, n * 7 % 40)) for n in range(200)]
     examples, limits = spark.createDataFrame(rows, "doc_id long, question string, text string"), Limits(96, 3, 40)
     packed = pack_examples(examples, path, 1, limits, prompt_column="question")
-    tokens = {n: [(i, False) for i in encode(asked)] + [(i, True) for i in [*encode(text), 1]] for n, asked, text in rows}
+    tokens = {n: [(i, False) for i in encode(ask)] + [(i, True) for i in [*encode(text), 1]] for n, ask, text in rows}
     sequences = sequences_within(limits, dicts(packed))
     assert sum(piece["length"] for pieces in sequences.values() for piece in pieces) == sum(map(len, tokens.values()))
 
@@ -82,8 +82,8 @@ def test_instruction_data_keeps_all_three_limits_and_masks_the_prompts(spark, pa
             for segment, piece in enumerate(sequences[row["sequence_id"]], 1)
             for token in tokens[piece["doc_id"]][piece["start"] :][: piece["length"]]
         ]
-        padding = 0 if len(expected).bit_count() == 1 else 96 - len(expected)
-        assert list(zip(row["input_ids"], row["loss_mask"], row["segment_ids"])) == expected + [(-1, False, 0)] * padding
+        padding = [] if len(expected).bit_count() == 1 else [(-1, False, 0)] * (96 - len(expected))
+        assert list(zip(row["input_ids"], row["loss_mask"], row["segment_ids"])) == expected + padding
 
 
 def test_the_heuristic_pairs_opposite_demands():

@@ -55,7 +55,7 @@ def prose(seed: int, words: int = 120, language: str = "en") -> str:
 def odd_rows() -> Rows:
     """The odd texts, some prose, a very long text, a repeated row, a shared id and null ids."""
     rows: Rows = list(enumerate([*ODD_TEXTS, *map(prose, range(8)), prose(99, 40_000)]))
-    return [*rows, (100, prose(20)), (100, prose(20)), (101, prose(21)), (101, prose(22)), (None, prose(0)), (None, "x")]
+    return [*rows, *[(100, prose(20))] * 2, (101, prose(21)), (101, prose(22)), (None, prose(0)), (None, "x")]
 
 
 def frame(spark: SparkSession, rows: Rows, clashing: Iterable[str] = (), partitions: int = 3) -> DataFrame:

@@ -1,6 +1,6 @@
 """Moving between Arrow columns and flat numpy arrays inside a task.
 
-Values of unequal length are held as one flat array and its ``bounds``: value ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
+Values of unequal length are one flat array and its ``bounds``: value ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
 from collections.abc import Iterable, Iterator

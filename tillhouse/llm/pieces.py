@@ -45,6 +45,18 @@ def with_decoded_text(rows: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def with_round_trip(documents: DataFrame, model_path: str) -> DataFrame:
+    """Add both ``ids`` and what they are ``decoded`` to, in one Python worker, to see which texts a model preserves."""
+    proto = shared_file(documents.sparkSession, model_path)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        encoder, decoder = worker_state(_both_coders, proto.value)
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)]
+
+    return with_computed(documents, valid_text(), there_and_back, "ids array<int>, decoded string")
+
+
 class PieceEncoder:
     """Runs the words that the worker has not met before through the Viterbi search."""
 
@@ -87,3 +99,7 @@ class PieceDecoder:
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
             return pa.array([_STRAY_BYTE.sub(_REPLACEMENT, text) for text in escaped])
+
+
+def _both_coders(proto: bytes) -> tuple[PieceEncoder, PieceDecoder]:
+    return PieceEncoder(proto), PieceDecoder(proto)

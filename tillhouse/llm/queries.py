@@ -14,7 +14,7 @@ from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.exact import exact_copies
 from tillhouse.llm.language import fit_language_model
 from tillhouse.llm.packing import pack_examples
-from tillhouse.llm.pieces import with_decoded_text, with_piece_ids
+from tillhouse.llm.pieces import with_round_trip
 from tillhouse.llm.repeats import with_repeats_cut
 from tillhouse.llm.rules import BASE_THRESHOLDS, with_rule_verdicts
 from tillhouse.llm.simhash import near_copies
@@ -73,8 +73,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each text's SentencePiece ids, and whether decoding them gives the text back."""
-    model = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    return with_decoded_text(with_piece_ids(read_documents(spark, data_dir), model), model).select(
+    return with_round_trip(read_documents(spark, data_dir), tokenizer_path(PIECE_MODEL, tokenizer_dir)).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -24,7 +24,9 @@ from tillhouse.sources.parquet import parquet_writer
 
 Encoded = Iterator[tuple[pa.Array, pa.Array]]
 
-_FILES = "shard bigint, file string, n_documents bigint, n_tokens bigint, n_sequences bigint, batch_offsets array<bigint>"
+_FILES = (
+    "shard bigint, file string, n_documents bigint, n_tokens bigint, n_sequences bigint, batch_offsets array<bigint>"
+)
 _TOKENS_PER_BATCH = 1 << 19
 
 
