@@ -11,7 +11,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows, dicts, run_sql
 from tillhouse.learning import anomalies, categories, forecast, queries, recommendations, repeat_purchase, segments
 from tillhouse.learning.expected_sql import FREQUENT_PRODUCT_SETS
 from tillhouse.operators.frames import constant_frame
-from tillhouse.registry import WALK_IN_CUSTOMER
+from tillhouse.quality.expected_sql import checked
+from tillhouse.registry import SALES, WALK_IN_CUSTOMER
 from tillhouse.reports.expected_sql import CUSTOMER_ACTIVITY, SALES_DETAIL
 from tillhouse.sources.catalog import TABLES
 from tillhouse.star.model import star_of_extract
@@ -230,3 +231,19 @@ def test_wrong_looking_sales_score_high_for_the_right_reason(spark, warehouse):
     flagged = ["amount_charged", "discount_rate", "quantity", "unit_price"]
     assert tuples(scored.where("is_unusual"), "order_id", "signal") == [(name, name) for name in flagged]
     assert tuples(scored.where("score < 1"), "order_id") == [("unknown",), ("usual",)]
+
+
+def test_the_scores_cover_every_valid_sale_and_flag_all_unusable_prices(spark, sample_dir):
+    scored = dicts(queries.unusual_sales_scores(spark, sample_dir))
+    assert len(scored) == run_sql(f"FROM ({checked(SALES)}) WHERE len(faults) = 0", sample_dir).num_rows
+    unpriced = {(row["signal"], row["is_unusual"]) for row in scored if (row["unit_price"] or 0) <= 0}
+    assert unpriced == {("unusable_unit_price", True)}
+    assert sum(row["is_unusual"] for row in scored) < 0.03 * len(scored)
+
+
+def test_every_named_buyer_is_offered_ten_products_that_are_new_to_them(spark, sample_dir, facts):
+    offers = tuples(queries.recommend_products(spark, sample_dir), "customer_id", "offer_rank", "product_id")
+    bought = {(fact["customer_id"], fact["product_id"]) for fact in facts if fact["customer_id"] != WALK_IN_CUSTOMER}
+    assert [offer[:2] for offer in offers] == [(name, rank) for name in sorted(dict(bought)) for rank in range(1, 11)]
+    assert not bought & {(name, item) for name, _, item in offers}
+    assert {item for _, _, item in offers} <= {item for _, item in bought}

@@ -54,7 +54,10 @@ def sales_off_list_price(tables: Tables) -> DataFrame:
 
 
 def amount_reconciliation(tables: Tables) -> DataFrame:
-    """Per store and day, the orders whose amount is not quantity times price, less discount, plus tax."""
+    """Per store and day, the orders whose amount is not quantity times price, less discount, plus tax.
+
+    ``net_difference`` is null if a difference, or the sum of them, is too large for an amount.
+    """
     measures = ("sale_amount", "quantity", "unit_price", "discount_amount", "tax_amount")
     sales = with_columns(
         tables.read(SALES.history_table),
@@ -63,12 +66,13 @@ def amount_reconciliation(tables: Tables) -> DataFrame:
     )
     # With all five measures present, the difference is null only if it is too large for an amount.
     mismatched = f"NOT unchecked AND coalesce(abs(difference) > {ROUNDING_TOLERANCE}, TRUE)"
+    overflows = "bool_or(NOT unchecked AND difference IS NULL)"
     return sales.groupBy("store_id", "sale_date").agg(
         *named(
             order_count="count(*)",
             unchecked_orders="count_if(unchecked)",
             mismatched_orders=f"count_if({mismatched})",
-            net_difference=f"coalesce(sum(IF({mismatched}, difference, NULL)), {ZERO_AMOUNT})",
+            net_difference=f"IF({overflows}, NULL, try_sum(IF({mismatched}, difference, {ZERO_AMOUNT})))",
         )
     )
 

@@ -21,6 +21,16 @@ from tillhouse.sources.warehouse import Warehouse
 # A sale counts as unusual from this many spreads off the median.
 UNUSUAL_SCORE = 6
 
+# The score of a sale that fails one of these conditions, which the row rules do not all ask for.
+UNUSABLE_SCORE = 100
+_SOUND_MEASURES = {
+    "unit_price": "unit_price > 0",
+    "quantity": "quantity > 0",
+    "sale_amount": "sale_amount > 0",
+    "discount_amount": "discount_amount >= 0",
+    "tax_amount": "tax_amount >= 0",
+}
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -75,12 +85,16 @@ def score_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Add to typed sales their ``score``, the ``signal`` that gave it, and ``is_unusual``.
 
     The score is the greatest distance of any signal from its median, in spreads; 0 if history knows neither the
-    product nor the store.
+    product nor the store. A measure that is missing or impossible has no such distance, and is a signal of its own.
     """
     with_norms = sales
     for peer in _SIGNALS_BY_PEER:
         with_norms = with_norms.join(warehouse.read(_norms_table(peer)), peer, "left")
-    worst = f"greatest({', '.join(map(_deviation, SIGNALS))})"
+    unusable = (
+        f"IF({sound}, NULL, named_struct('score', {UNUSABLE_SCORE}D, 'signal', 'unusable_{measure}'))"
+        for measure, sound in _SOUND_MEASURES.items()
+    )
+    worst = f"coalesce({', '.join(unusable)}, greatest({', '.join(map(_deviation, SIGNALS))}))"
     return with_columns(with_norms, worst=worst).selectExpr(
         *sales.columns,
         "coalesce(worst.score, 0) AS score",

@@ -34,13 +34,19 @@ def frequent_itemsets(rows: DataFrame, basket: Sequence[str], item: str, min_bas
         marked = _with_slices(_with_widest_bit(members, widths, basket, min_baskets - 1), widths, basket)
         occurrences = _frequent_items(marked, min_baskets, basket_total)
         levels = []
-        for _ in range(2, max_size + 1):
-            candidates = _extended(stages.enter_context(staged(occurrences)), basket)
+        for size in range(2, max_size + 1):
+            occurrences = stages.enter_context(staged(occurrences))
+            narrow, wide = _paired(occurrences.where("slices = 1"), basket), occurrences.where("slices > 1")
+            if size < max_size:
+                narrow = stages.enter_context(staged(narrow))
+            candidates = union_all([narrow, _paired(wide, basket)])
             counts = candidates.groupBy("prefix", "item").agg(
                 *named(basket_count="count(*) + bit_count(max(in_widest))", chance="max(prefix_share * share)")
             )
-            levels.append(materialized(counts.where(F.col("basket_count") >= min_baskets)))
-            occurrences = candidates.join(levels[-1], ["prefix", "item"], "left_semi")
+            frequent = materialized(counts.where(F.col("basket_count") >= min_baskets))
+            levels.append(frequent)
+            in_narrow = narrow.join(frequent, ["prefix", "item"], "left_semi")
+            occurrences = union_all([in_narrow, _held(wide, frequent, basket)])
     return union_all(levels).selectExpr(
         "array_append(prefix, item) AS items", "basket_count", f"basket_count / {basket_total} / chance AS lift"
     )
@@ -74,22 +80,34 @@ def _frequent_items(marked: DataFrame, min_baskets: int, basket_total: int) -> D
     ).drop("bit", "baskets")
 
 
-def _extended(occurrences: DataFrame, basket: Sequence[str]) -> DataFrame:
+def _paired(occurrences: DataFrame, basket: Sequence[str]) -> DataFrame:
     """Unite the frequent sets of a basket that differ only in their last item."""
     earlier = with_columns(occurrences, slice="pmod(xxhash64(item), slices)")
-    later = with_columns(occurrences, slice="explode(sequence(0L, slices - 1))").selectExpr(
-        *basket, "prefix", "slice", "item AS next_item", "share AS next_share", "in_widest AS next_in_widest"
+    later = _as_next(with_columns(occurrences, slice="explode(sequence(0L, slices - 1))"), [*basket, "slice"])
+    return _united(earlier.join(later, [*basket, "prefix", "slice"]).where("item < next_item"), basket)
+
+
+def _held(occurrences: DataFrame, frequent: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Those of the ``_paired`` sets that proved ``frequent``, looked up instead of pairing a wide basket again."""
+    steps = frequent.selectExpr(
+        "slice(prefix, 1, size(prefix) - 1) AS prefix", "element_at(prefix, -1) AS item", "item AS next_item"
     )
-    return (
-        earlier.join(later, [*basket, "prefix", "slice"])
-        .where("item < next_item")
-        .selectExpr(
-            *basket,
-            "slices",
-            "array_append(prefix, item) AS prefix",
-            "next_item AS item",
-            "prefix_share * share AS prefix_share",
-            "next_share AS share",
-            "in_widest & next_in_widest AS in_widest",
-        )
+    proposed = occurrences.join(steps, ["prefix", "item"])
+    return _united(proposed.join(_as_next(occurrences, basket), [*basket, "prefix", "next_item"]), basket)
+
+
+def _as_next(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = ("item AS next_item", "share AS next_share", "in_widest AS next_in_widest")
+    return occurrences.selectExpr(*keys, "prefix", *renamed)
+
+
+def _united(pairs: DataFrame, basket: Sequence[str]) -> DataFrame:
+    return pairs.selectExpr(
+        *basket,
+        "slices",
+        "array_append(prefix, item) AS prefix",
+        "next_item AS item",
+        "prefix_share * share AS prefix_share",
+        "next_share AS share",
+        "in_widest & next_in_widest AS in_widest",
     )
