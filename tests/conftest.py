@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The shared tables of a small retailer."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -56,7 +58,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Call with Spark settings that are to hold until the test ends."""
-    before: dict[str, str] = {}
+    before: dict[str, str | None] = {}
 
     def change(settings: Mapping[str, str]) -> None:
         for key, value in settings.items():
@@ -64,7 +66,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], Non
             spark.conf.set(key, value)
 
     yield change
-    change(dict(before))
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

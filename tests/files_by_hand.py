@@ -60,6 +60,21 @@ def validate(object_path: str, text: str) -> tuple:
     return *known, len(records) - 1, len(header), "FAILED" if errors else "PASSED", errors, warnings
 
 
+def column_findings(object_path: str, text: str) -> list[tuple]:
+    """The columns behind the file's errors and warnings."""
+    _, _, entity, _, _, _, columns, status, _, _ = validate(object_path, text)
+    if not columns:
+        return []
+    source, header = SOURCES_BY_NAME[entity], Counter(_names(parse(text)[0]))
+    names = {
+        ("ERROR", "DUPLICATE_COLUMNS"): [name for name in header if header[name] > 1],
+        ("ERROR", "MISSING_MANDATORY_COLUMNS"): set(source.mandatory) - set(header),
+        ("WARNING", "ALLOWED_SCHEMA_DRIFT_COLUMNS"): set(header) & set(source.optional),
+        ("WARNING", "UNEXPECTED_EXTRA_COLUMNS"): set(header) - set(source.columns),
+    }
+    return [(object_path, entity, status, *code, name, header[name]) for code in names for name in names[code]]
+
+
 def load(object_path: str, text: str, already_loaded: bool = False) -> Load:
     """What loading the file comes to."""
     source_name = object_path.rpartition("/")[2].partition("_")[0].lower()

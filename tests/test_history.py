@@ -32,7 +32,7 @@ def test_merging_run_by_run_ends_like_merging_all_at_once(spark, awkward_dir):
         merge_raw(warehouse, CUSTOMERS, NOW, run_id)
     history = warehouse.read("customers_history")
     assert_matches_sql(history, expected_sql.MERGED_CUSTOMERS, awkward_dir)
-    for name in history.inputFiles():
+    for name in (name for name in history.inputFiles() if "/data/write-id=" in name):
         ids = pq.ParquetFile(name.removeprefix("file://")).read()["customer_id"].to_pylist()
         assert "/created_date=" in name and ids == sorted(ids)
 
@@ -48,6 +48,8 @@ def test_a_corrected_order_leaves_its_partition_and_other_days_are_not_rewritten
     version = history.state().version
     merge_raw(warehouse, SALES, later, "r2")
     assert history.changed_between(version, version + 1) == {"2026-01-01", "2026-01-09"}
+    assert history.read(["2026-01-01"]).isEmpty()
+    history.publish(history.folded(history.state()))
     assert not any("2026-01-01" in name for name in history.read().inputFiles())
     assert tuples(history.read(), "order_id", "sale_date", "history_created_at", "history_updated_at") == [
         ("O1", date(2026, 1, 9), EARLIER, later),

@@ -1,6 +1,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +26,12 @@ EXPECTED = {
     queries.duplicate_files: expected_sql.DUPLICATE_FILES,
 }
 
+TINY_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "90",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.files.maxPartitionNum": "8",
+}
+
 # The broken files are damaged on purpose.
 FILES = {
     "north/sales_delta_20260401.csv": csv_file("sales", sale("O1"), sale("O2", gift="yes"), extra=("gift",)),
@@ -108,8 +115,16 @@ def test_forced_reloads_agree_with_reading_by_hand(spark, sample_dir):
     assert_same_rows(tuples(queries.force_reload_raw(spark, sample_dir)), expected)
 
 
-def test_files_that_are_read_in_parts_fare_as_whole_ones_do(spark, warehouse, awkward_dir, tmp_path):
-    folder = DeliveryFolder(spark, queries.laid_out(spark, awkward_dir).path, part_bytes=40)
+def test_column_findings_agree_with_reading_by_hand(spark, data_dir):
+    files = by_hand.delivered_files(data_dir).items()
+    expected = [finding for path, text in files for finding in by_hand.column_findings(path, text)]
+    assert len({finding[4] for finding in expected}) == 4
+    assert_same_rows(tuples(queries.file_column_findings(spark, data_dir)), expected)
+
+
+def test_files_that_are_read_in_parts_fare_as_whole_ones_do(spark, warehouse, awkward_dir, tmp_path, configure):
+    folder = queries.laid_out(spark, awkward_dir)
+    configure(TINY_SPLITS)
     loads = by_hand.load_all(awkward_dir, use_ledger=False)
     outcomes = load_files(warehouse, folder, "r1", NOW).outcomes
     expected = [(path, one.status, one.reason, len(one.records)) for path, one in loads.items()]
@@ -122,8 +137,46 @@ def test_files_that_are_read_in_parts_fare_as_whole_ones_do(spark, warehouse, aw
     manifest = validate_folder(warehouse, folder, *targets, "r1", NOW)
     found = {verdict[0]: verdict for verdict in tuples(manifest, *manifest.columns[1:11])}
     for path, text in by_hand.delivered_files(awkward_dir).items():
-        turned_away_early = path in loads and loads[path].status != "SUCCESS" and found[path][8] == "FILE_READ_ERROR"
-        assert found[path] == by_hand.validate(path, text) or turned_away_early
+        assert found[path] == by_hand.validate(path, text)
+
+
+def test_a_quoted_line_break_passes_wherever_it_lies_in_a_file_that_is_split(incoming, validate, configure):
+    records = [sale(f"O{number}") for number in range(6)]
+    broken = sale("O", payment_method='"CA\nRD"')
+    texts = [csv_file("sales", *records[:at], broken, *records[at:]) for at in range(7)]
+    write_files(Path(incoming.path), {f"east/{at}/sales_delta_20260401.csv": text for at, text in enumerate(texts)})
+    configure(TINY_SPLITS)
+    assert tuples(validate(subfolder="east"), "status", "row_count") == [("PASSED", 7)] * 7
+
+
+def test_a_very_wide_file_loads_beside_its_neighbours(spark, warehouse, tmp_path):
+    extra = tuple(f"c{number}" for number in range(10_001))
+    files = {
+        "sales_delta_20260401.csv": csv_file("sales", sale("O1", c10000="last"), extra=extra),
+        "customers_delta_20260401.csv": csv_file("customers", customer("C1")),
+    }
+    folder = DeliveryFolder(spark, write_files(tmp_path / "wide", files))
+    assert load_files(warehouse, folder, "r1", NOW).files_per_status == {"SUCCESS": 2}
+    assert tuples(warehouse.read("sales_raw"), "order_id", "c10000") == [("O1", "last")]
+    assert warehouse.read("customers_raw").count() == 1
+
+
+def test_only_files_that_changed_or_lost_their_copy_are_validated_again(incoming, validate, tmp_path, monkeypatch):
+    before = tuples(validate().drop("modified_at", "size_bytes", "row_count"))
+    write_files(Path(incoming.path), {"south/sales_delta_20260401.csv": csv_file("sales", sale("O3"), sale("O9"))})
+    (tmp_path / "rejected/west/sales_delta_20260402.csv").unlink()
+    opened, really_open = [], DeliveryFolder.open
+
+    def recording_open(folder, files):
+        opened.extend(tuples(files, "object_path"))
+        return really_open(folder, files)
+
+    monkeypatch.setattr(DeliveryFolder, "open", recording_open)
+    manifest = validate()
+    assert opened == [("south/sales_delta_20260401.csv",), ("west/sales_delta_20260402.csv",)]
+    assert tuples(manifest.drop("modified_at", "size_bytes", "row_count")) == before
+    assert tuples(manifest.where("object_path LIKE 'south/%'"), "row_count") == [(2,)]
+    assert len(list(tmp_path.glob("rejected/*/*"))) == 3
 
 
 def test_pending_files_can_be_limited_in_path_order(spark, sample_dir):
@@ -216,14 +269,24 @@ def test_a_reload_rewrites_only_the_runs_that_held_the_file(stocked, incoming):
     ]
 
 
-def test_a_gap_is_told_from_a_site_that_has_gone_silent(stocked):
+def test_a_later_load_reads_no_run_that_lacks_its_files(warehouse, incoming):
+    load_files(warehouse, incoming, "r1", NOW, max_files=1)
+    # The first run's files are damaged on purpose, so that reading them would fail.
+    for name in warehouse.read("sales_raw").inputFiles():
+        Path(name.removeprefix("file://")).write_bytes(b"damaged")
+    load_files(warehouse, incoming, "r2", NOW)
+    assert tuples(warehouse.table("sales_raw").read(["r2"]), "order_id") == [("O3",)]
+
+
+@pytest.mark.parametrize("root", ["", "in/", "/data/in.coming/"])
+def test_a_gap_is_told_from_a_site_that_has_gone_silent(stocked, root):
     def entry(site, day, status="SUCCESS"):
         name = f"sales_delta_{day}.csv"
-        return {"file_name": name, "gcs_uri": f"in/{site}/{name}", "source_name": "sales", "status": status}
+        return {"file_name": name, "gcs_uri": f"{root}{site}/{name}", "source_name": "sales", "status": status}
 
     north = [entry("north", "20260227"), entry("north", "20260228", "FAILED"), entry("north/late", "20260302")]
     south = [entry("south", "20260228"), entry("south", "20260228"), entry("south", "20260230")]
-    assert tuples(missing_deliveries(stocked(processed_files=north + south))) == [
-        ("in/north", "sales", date(2026, 2, 28), date(2026, 3, 1), True, 2),
-        ("in/south", "sales", date(2026, 3, 1), date(2026, 3, 2), False, 2),
+    assert tuples(missing_deliveries(stocked(processed_files=north + south), root)) == [
+        ("north", "sales", date(2026, 2, 28), date(2026, 3, 1), True, 2),
+        ("south", "sales", date(2026, 3, 1), date(2026, 3, 2), False, 2),
     ]

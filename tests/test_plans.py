@@ -23,7 +23,7 @@ from tests.building import (
 from tests.comparing import assert_matches_sql, run_sql, tuples
 from tillhouse.cli import main
 from tillhouse.defaults import FIRST_LOAD, NOW, PROCESS_DATE, RUN_ID
-from tillhouse.errors import LoadFailed, ThresholdsExceeded
+from tillhouse.errors import LoadFailed, ThresholdsExceeded, UnknownReport
 from tillhouse.history.expected_sql import merged
 from tillhouse.history.jobs import HISTORY_TABLES
 from tillhouse.plans import expected_sql, queries
@@ -33,13 +33,15 @@ from tillhouse.plans.on_demand import ANALYSES
 from tillhouse.plans.run_log import run_events
 from tillhouse.plans.upkeep import AUDIT_TABLES, prepare_warehouse
 from tillhouse.quality.expected_sql import checked
+from tillhouse.quality.jobs import audit_all_sales, check_sources
 from tillhouse.registry import SOURCES
+from tillhouse.reports.lasting import SECURE_REPORTS, publish_reports, read_report
 from tillhouse.reports.views import VIEWS
 from tillhouse.sources.catalog import TABLES
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.expected_sql import maintained_dimension, maintained_facts
+from tillhouse.star.expected_sql import FACTS, maintained_dimension, maintained_facts
 from tillhouse.star.jobs import load_star
 from tillhouse.star.model import DIMENSIONS, STAR_TABLES
 from tillhouse.streaming.feeds import ROW_JOBS
@@ -148,7 +150,8 @@ def test_a_catch_up_survives_crashes_inside_its_steps(spark, stocked, monkeypatc
         with pytest.raises(OSError, match="crash"):
             catch_up(Warehouse(spark, warehouse.folder.path), NOW)
         assert tuples(warehouse.read("fact_sales"), "order_id", "quantity") == [("O1", 2)]
-    assert catch_up(Warehouse(spark, warehouse.folder.path), NOW)["gate"] == {"held_back": ["r2"]}
+    report = catch_up(Warehouse(spark, warehouse.folder.path), NOW)
+    assert report["gate"] == {"admitted": ["r1", "r3"], "held_back": ["r2"]}
 
     assert tuples(warehouse.read("fact_sales"), "order_id", "quantity") == [("O1", 5), ("O4", 2)]
     decisions = tuples(warehouse.read("dq_gate_decisions"), "pipeline_run_id", "passed")
@@ -159,6 +162,67 @@ def test_a_catch_up_survives_crashes_inside_its_steps(spark, stocked, monkeypatc
     assert run_events(warehouse).where("step = 'write_facts' AND status = 'STARTED'").count() == 1
 
 
+def test_a_resumed_catch_up_merges_what_it_checked_whatever_ran_in_between(stocked):
+    unfit = sale("O3", "r2", payment_method="BARTER", sale_date="2030-01-01")
+    warehouse = stocked(sales_raw=[sale("O1", "r1"), sale("O2", "r2"), unfit], **raw_masters("r1", "r2"))
+    catch_up(warehouse, NOW, stop_after="gate")
+    check_sources(warehouse, NOW, "r1")
+    audit_all_sales(warehouse, NOW)
+    catch_up(warehouse, NOW)
+    assert tuples(warehouse.read("fact_sales"), "order_id") == [("O1",), ("O2",)]
+
+
+def test_published_reports_follow_the_star(spark, awkward_dir):
+    found = {row[:2]: row[2:] for row in tuples(queries.publish_lasting_reports(spark, awkward_dir))}
+    assert len(found) == 18
+    loads = {1: (FACTS, "FROM customers_history"), 2: (maintained_facts(), maintained_dimension(DIMENSIONS[0]))}
+    for number, (facts, customers) in loads.items():
+        sales = run_sql(facts, awkward_dir).to_pylist()
+        totals = (len(sales), sum(sale["sale_amount"] for sale in sales))
+        assert found[number, "sales_detail"] == (*totals, None)
+        assert found[number, "sales_detail_secure"][:2] == totals
+        assert found[number, "daily_sales_summary"][0] == len({sale["sale_date"] for sale in sales})
+        assert found[number, "customer_masked"][:2] == (run_sql(customers, awkward_dir).num_rows, None)
+        assert 0 < found[number, "sales_detail_secure"][2] <= found[number, "customer_masked"][2]
+    assert found[1, "sales_detail"] != found[2, "sales_detail"]
+
+
+def test_a_new_session_reads_the_secure_reports_from_their_folder_alone(spark, stocked, tmp_path):
+    warehouse = stocked(sales_history=[in_history(sale("O1"))], **history_masters())
+    open_folder, secure_folder = str(tmp_path / "open"), str(tmp_path / "secure")
+    with pytest.raises(ValueError, match="secure reports need a folder"):
+        publish_reports(warehouse, open_folder, str(tmp_path))
+    publish_reports(warehouse, open_folder, secure_folder)
+    assert read_report(spark, secure_folder, "sales_detail_secure").isEmpty()
+    load_star(warehouse, NOW)
+
+    reader = spark.newSession()
+    for name in SECURE_REPORTS:
+        report, view = read_report(reader, secure_folder, name), VIEWS[f"vw_{name}"](warehouse)
+        assert report.dtypes == view.dtypes and tuples(report) == tuples(view) != []
+        assert all(secure_folder in path for path in report.inputFiles())
+    stored = b"".join(path.read_bytes() for path in Path(secure_folder).rglob("*.parquet"))
+    assert b"a***@post.example" in stored and b"ada@" not in stored
+    with pytest.raises(UnknownReport):
+        read_report(reader, secure_folder, "sales_detail")
+
+
+def test_clean_ups_leave_only_the_rows_that_tables_and_snapshots_show(spark, awkward_dir):
+    def sizes_after(runs):
+        tables = {source.history_table: merged(source, runs) for source in SOURCES}
+        tables |= {dimension.table: maintained_dimension(dimension, runs) for dimension in DIMENSIONS}
+        return {name: run_sql(sql, awkward_dir).num_rows for name, sql in tables.items()}
+
+    rows = tuples(queries.reclaim_snapshot_storage(spark, awkward_dir))
+    first, second = ({name: counts for _, name, *counts in half} for half in (rows[:8], rows[8:]))
+    assert all(live <= stored <= live + snapshot and snapshot > 0 for live, snapshot, stored in first.values())
+    assert second == {name: [live, 0, live] for name, (live, _, _) in first.items()}
+    assert sizes_after("TRUE").items() < {name: counts[0] for name, counts in first.items()}.items()
+    runs = " UNION ".join(f"SELECT pipeline_run_id FROM {source.raw_table}" for source in SOURCES)
+    first_run = f"pipeline_run_id = (SELECT min(pipeline_run_id) FROM ({runs}))"
+    assert sizes_after(first_run).items() < {name: counts[1] for name, counts in first.items()}.items()
+
+
 def test_set_up_creates_what_is_absent_and_keeps_what_is_there(spark, warehouse, tmp_path):
     spark.sql("SELECT 'S1' AS store_id").write.parquet(str(tmp_path / "old"))
     warehouse.table("stores_raw").adopt(str(tmp_path / "old"))
@@ -183,6 +247,7 @@ def test_the_command_line_runs_the_jobs_one_by_one(warehouse, folders, capsys):
     routes = ("--incoming", folders.incoming, "--validated", folders.validated, "--rejected", folders.rejected)
     run("setup")
     assert json.loads(run("validate", "r1", *routes)) == {"PASSED": 5, "FAILED": 1}
+    assert "column_name" in run("findings", "r1")
     assert json.loads(run("load", "r1", "--validated", folders.validated, "--dry-run")) == {"SUCCESS": 5}
     run("load", "r1", "--validated", folders.validated, "--process-dates", "20260401")
     assert json.loads(run("load", "r1", "--validated", folders.validated)) == {"SUCCESS": 1, "SKIPPED": 4}
@@ -198,8 +263,12 @@ def test_the_command_line_runs_the_jobs_one_by_one(warehouse, folders, capsys):
 
     run("merge")
     assert "FACT_NOT_EMPTY" in run("assert", status=1)
+    places = ("--open-reports", f"{folders.warehouse}-open", "--secure-reports", f"{folders.warehouse}-secure")
+    run("publish", *places)
     run("star")
     run("assert")
+    assert main(["--warehouse", places[-1], "report", "customer_masked"]) == 0
+    assert "A***" in capsys.readouterr().out
     assert "|63.00" in run("sql", "SELECT total_sales_amount FROM vw_daily_sales_summary")
 
     assert any("processed_files" in path for path in json.loads(run("tidy"))["unused_folders"])

@@ -2,12 +2,12 @@ from collections import Counter
 
 import pytest
 
-from tests.building import customer, raw_masters, sale, threshold
+from tests.building import customer, in_history, raw_masters, sale, threshold
 from tests.comparing import assert_matches_sql, dicts, run_sql, tuples
 from tillhouse.defaults import NOW
 from tillhouse.errors import SummariesMissing, ThresholdsExceeded
 from tillhouse.operators.frames import constant_frame
-from tillhouse.quality import expected_sql, grading, queries
+from tillhouse.quality import expected_sql, follow_up, grading, queries
 from tillhouse.quality.checks import checked_rows
 from tillhouse.quality.gate import require_gate
 from tillhouse.quality.jobs import audit_all_sales, check_sources, regrade
@@ -168,3 +168,32 @@ def test_standard_thresholds_name_only_rules_that_exist(spark):
     rules = {(source.name, rule.code) for source, rule_set in RULES.items() for rule in rule_set.rules}
     assert set(tuples(standard_thresholds(spark), "source_name", "rule_name")) < rules
     assert len(rules) == 42
+
+
+def test_the_scorecard_counts_each_rule_of_a_row_that_breaks_several(stocked):
+    faults = [
+        {"quantity": "0", "sale_amount": "0"},
+        {"quantity": "0", "sale_date": "never"},
+        {"quantity": "0"},
+        *[{"payment_method": "BARTER"}] * 2,
+    ]
+    north = [sale(f"O{n}", source_file_name=f"north/late/{n}.csv", **fault) for n, fault in enumerate(faults)]
+    warehouse = stocked(sales_raw=[*north, sale("S", source_file_name="south/a.csv")], **raw_masters())
+    assert tuples(follow_up.site_scorecard({SALES: checked_rows(warehouse, SALES, NOW)})) == [
+        ("north", "sales", "r1", 5, 5, 1.0, "INVALID_QUANTITY"),
+        ("south", "sales", "r1", 1, 0, 0.0, None),
+    ]
+
+
+def test_an_id_that_is_valid_only_in_history_is_stale(stocked):
+    failed = [customer(name, "r2", city="") for name in ("in history", "earlier", "later", "never")]
+    warehouse = stocked(
+        customers_raw=[*failed, customer("earlier", "r1"), customer("later", "r3")],
+        customers_history=[in_history(customer(name)) for name in ("in history", "later", "sound")],
+    )
+    assert tuples(follow_up.quarantine_recovery(warehouse, NOW), "record_id", "state", "repaired_in_run") == [
+        ("earlier", "STALE", None),
+        ("in history", "STALE", None),
+        ("later", "REPAIRED", "r3"),
+        ("never", "MISSING", None),
+    ]

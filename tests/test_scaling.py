@@ -16,11 +16,12 @@ from tillhouse.registry import SALES
 from tillhouse.reports import expected_sql as reports_sql
 from tillhouse.reports import queries as reports
 from tillhouse.reports.customers import cohort_retention
+from tillhouse.reports.detail import sales_detail
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.warehouse import Extract
 from tillhouse.star import expected_sql as star_sql
 from tillhouse.star import queries as star
-from tillhouse.star.model import StarOverHistory, star_of_extract
+from tillhouse.star.model import StarOverHistory, fact_rows, star_of_extract, with_dimension_keys
 
 # What a cluster sees at terabytes, scaled down to kilobytes.
 AS_IF_HUGE = {
@@ -59,19 +60,33 @@ def test_results_do_not_depend_on_what_can_be_broadcast(spark, awkward_dir, broa
     assert_matches_sql(query(spark, awkward_dir), SIZE_DEPENDENT[query], awkward_dir)
 
 
-def test_checking_sales_against_large_masters_shuffles_few_of_them(spark, sample_dir, broadcast_up_to, plan_of):
-    broadcast_up_to(ONLY_KEY_LISTS)
-    checked = checked_rows(Extract(spark, sample_dir), SALES, NOW)
-    rows_shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan_of(checked))
-    assert 0 < sum(map(float, rows_shuffled)) < 0.05 * checked.count()
+@pytest.mark.parametrize("limit", [NOTHING, ONLY_KEY_LISTS, "10m"])
+def test_checking_sales_takes_one_wide_scan_and_forces_no_broadcast(spark, sample_dir, broadcast_up_to, plan_of, limit):
+    broadcast_up_to(limit)
+    plan = plan_of(checked_rows(Extract(spark, sample_dir), SALES, NOW))
+    assert len(re.findall(r"ReadSchema: struct<order_id", plan)) == 1
+    assert ("Broadcast" in plan) == (limit != NOTHING)
+    assert limit == NOTHING or len(re.findall(r"- ShuffleQueryStage", plan)) == 1
+
+
+def test_a_hot_id_is_split_however_well_it_compresses(spark, warehouse):
+    warehouse.table("sales_raw").overwrite(spark.range(300_000).selectExpr("'r1' AS pipeline_run_id", ONE_FILE))
+    checked = checked_rows(warehouse, SALES, NOW)
+    assert "_slice" in spark.read.parquet(*checked.inputFiles(), mergeSchema=True).columns
+    assert checked.selectExpr("count(DISTINCT duplicate_rank)", "max(duplicate_rank)").first() == (300_000, 300_000)
 
 
 def test_facts_get_the_keys_of_large_dimensions_without_a_shuffle(spark, sample_dir, broadcast_up_to, plan_of):
-    from_small_dimensions = tuples(star_of_extract(spark, sample_dir).read("fact_sales"))
+    by_joining = tuples(star_of_extract(spark, sample_dir).read("fact_sales"))
     broadcast_up_to(ONLY_KEY_LISTS)
-    facts = star_of_extract(spark, sample_dir).read("fact_sales")
+    sales = Extract(spark, sample_dir).read("sales_history")
+    facts = fact_rows(with_dimension_keys(sales, star_of_extract(spark, sample_dir)), NOW)
     assert "ShuffleQueryStage" not in plan_of(facts)
-    assert tuples(facts) == from_small_dimensions
+    assert tuples(facts) == by_joining
+
+
+def test_sales_detail_joins_each_dimension_once(spark, sample_dir, plan_of):
+    assert plan_of(reports.sales_detail(spark, sample_dir)).partition("Initial Plan")[0].count("Join") == 3
 
 
 def test_the_foreign_key_check_splits_a_hot_customer(spark, stocked, configure, plan_of):
@@ -102,11 +117,8 @@ def test_a_hot_customer_is_split_even_if_the_report_groups_by_customer(spark, st
         )
         warehouse.table(f"{name}s_history").overwrite(masters)
     configure(AS_IF_HUGE)
-    # The join is with the ids that a dimension lacks, so it only takes place if there are any.
-    assert "Join" not in plan_of(cohort_retention(StarOverHistory(warehouse, NOW))).partition("Initial Plan")[0]
-    stranger = spark.range(1).selectExpr("'O' AS order_id", "'unknown' AS customer_id", *others, *measures)
-    warehouse.table("sales_history").append(stranger)
     assert "skew=true" in plan_of(cohort_retention(StarOverHistory(warehouse, NOW)))
+    assert "skew=true" in plan_of(sales_detail(StarOverHistory(warehouse, NOW)).agg({"order_id": "max"}))
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse, configure):

@@ -8,10 +8,11 @@ from tests.comparing import tuples
 from tillhouse.defaults import NOW
 from tillhouse.errors import ConcurrentWrite, SchemaConflict, UnknownSnapshot
 from tillhouse.operators.frames import constant_frame
+from tillhouse.session import for_each
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.deliveries import DeliveryFolder
 from tillhouse.sources.folders import Journal
-from tillhouse.sources.scratch import scratch_folder, staged
+from tillhouse.sources.scratch import materialized, releasing_scratch, scratch_folder, staged
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.sources.warehouse import Warehouse
 
@@ -119,8 +120,20 @@ def test_a_journal_finds_its_latest_document_whoever_added_it(warehouse):
 def test_unused_folders_are_those_of_no_kept_version(table, notes):
     table.overwrite(notes((1, "a"), (2, "b")))
     table.publish(table.draft(notes((3, "a")), replacing=["a"]))
-    assert table.unused_folders(versions_to_keep=[1]) == []
-    assert [Path(path).name for path in table.unused_folders(versions_to_keep=[])] == ["part=a"]
+    assert table.unused_folders([table.state(1)]) == []
+    assert [Path(path).name for path in table.unused_folders([])] == ["part=a"]
+
+
+def test_a_table_frees_only_published_folders_that_it_wrote_itself(spark, warehouse, table, notes):
+    Warehouse(spark, warehouse.folder.path).table(NOTES).overwrite(notes((0, "earlier run")))
+    table.overwrite(notes((1, "a"), (2, "b")))
+    table.publish(table.draft(notes((3, "a")), replacing=["a"]))
+    table.draft(notes((4, "unpublished")), replacing=())
+    table.free_own_folders([table.state(2)])
+    assert tuples(table.rows_on_storage(), "id") == [(0,), (1,), (2,), (3,), (4,)]
+    table.free_own_folders([])
+    assert tuples(table.rows_on_storage(), "id") == [(0,), (2,), (3,), (4,)]
+    assert tuples(table.read()) == [(2, "b"), (3, "a")]
 
 
 def test_snapshots_keep_their_rows_until_they_expire(spark, warehouse):
@@ -151,13 +164,23 @@ def test_scratch_rows_lie_in_the_checkpoint_folder_and_go_after_use(spark):
     assert files and not any(path.exists() for path in files)
 
 
+def test_a_job_releases_what_it_and_its_threads_have_materialized(spark):
+    outside = materialized(spark.range(1))
+    with releasing_scratch():
+        inside = for_each(spark, lambda size: materialized(spark.range(size)).inputFiles(), [1, 2])
+    assert not any(Path(name.removeprefix("file://")).exists() for names in inside for name in names)
+    assert outside.count() == 1
+
+
 def test_a_delivery_folder_gives_back_every_file_exactly(spark, tmp_path):
     files = {f"site {site}/late/{day}.csv": f"{site}\r\n{day}" for site in range(40) for day in range(2)}
     files |= {"_hidden": "", ".dot/a:b%41*.csv.gz": "é", "../outside": "x", "/a//./%": "y"}
     folder = DeliveryFolder(spark, str(tmp_path / "in coming"))
     rows = [{"object_path": path, "content": text} for path, text in (files | {"marker/": ""}).items()]
     folder.write(frame(spark, rows, "object_path string, content string"))
-    assert dict(tuples(folder.read_parts(folder.list_files()), "object_path", "content")) == files
+    opened = folder.open(folder.list_files())
+    texts = opened.summarised(opened.contents(), text="first(string(content))").fillna({"text": ""})
+    assert dict(tuples(texts, "object_path", "text")) == files
     assert folder.list_files().count() == len(files)
     assert not (tmp_path / "outside").exists()
 
@@ -165,16 +188,16 @@ def test_a_delivery_folder_gives_back_every_file_exactly(spark, tmp_path):
 def test_files_that_cannot_be_read_or_are_not_wanted_have_no_content(spark, tmp_path):
     # The bytes are made up so as not to be UTF-8.
     folder = DeliveryFolder(spark, write_files(tmp_path, {"binary": b"\xff\xfe", "text": "a", "unwanted": "b"}))
-    paths = [{"object_path": path} for path in ("binary", "text", "unwanted", "vanished")]
-    listing = frame(spark, paths, "object_path string, size_bytes bigint")
-    read = tuples(folder.read_parts(listing, only="object_path <> 'unwanted'"), "object_path", "content")
-    assert dict(read) == {"binary": None, "text": "a", "unwanted": None, "vanished": None}
-
-
-@pytest.mark.parametrize("part_bytes", [3, 7, 50])
-def test_the_parts_of_a_file_each_have_its_header_and_share_out_its_lines(spark, tmp_path, part_bytes):
-    header, lines = "\nid,name\r\n", "".join(f"{number},{'é' * number}\n" for number in range(12)) + "\nlast"
-    folder = DeliveryFolder(spark, write_files(tmp_path, {"file": header + lines}), part_bytes)
-    parts = [content for _, content in tuples(folder.read_parts(folder.list_files()), "part", "content")]
-    assert len(parts) > 2 and all(content.startswith(header) for content in parts)
-    assert "".join(content.removeprefix(header) for content in parts) == lines
+    paths = [{"object_path": path} for path in ("binary", "text", "vanished")]
+    opened = folder.open(frame(spark, paths, "object_path string"))
+    read = opened.summarised(opened.lines(), content="first(line)")
+    assert dict(tuples(read, "object_path", "content")) == {"binary": None, "text": "a"}
+
+
+@pytest.mark.parametrize("split_bytes", ["3", "7", "50"])
+def test_lines_keep_their_order_however_a_file_is_split(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    lines = ["", "id,name", *(f"{number},{'é' * number}" for number in range(8)), "", "a\rb"]
+    folder = DeliveryFolder(spark, write_files(tmp_path, {"a=1/b+c:[d]": "\r\n".join(lines)}))
+    found = tuples(folder.open(folder.list_files()).lines(), "position.block", "position.number", "line")
+    assert [line for _, _, line in found] == lines

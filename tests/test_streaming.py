@@ -4,13 +4,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import files_by_hand as by_hand
-from tests.building import LOADED, frame, raw_masters, sale, threshold
+from tests.building import LOADED, csv_file, frame, raw_masters, sale, threshold, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tillhouse.defaults import NOW
 from tillhouse.registry import SOURCES_BY_NAME
 from tillhouse.sources.catalog import TABLES
+from tillhouse.sources.deliveries import DeliveryFolder
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.table import Table
 from tillhouse.streaming import expected_sql, monitors, queries, sales
+from tillhouse.streaming.feeds import arrivals_feed, file_stream
+from tillhouse.streaming.files import start_file_ingest
+from tillhouse.streaming.runner import start_stream
 
 EXPECTED = {
     queries.stream_sales_quarantine: expected_sql.QUARANTINED_ON_ARRIVAL,
@@ -76,6 +81,27 @@ def test_file_ingest_agrees_with_reading_by_hand(spark, awkward_dir):
     assert_same_rows(tuples(queries.stream_file_ingest(spark, awkward_dir)), expected)
 
 
+def test_a_batch_of_files_that_is_replayed_later_is_booked_once(spark, warehouse, tmp_path, run_with_crash):
+    # The last two files are damaged on purpose.
+    files = {"sales_a.csv": csv_file("sales", sale("O1")), "sales_b.csv": "order_id\n1\n", "sales_c.csv": ""}
+    folder, feeds = DeliveryFolder(spark, write_files(tmp_path / "in", files)), Folder(spark, str(tmp_path / "feeds"))
+    folder.list_files().write.parquet((feeds / "arrivals").path)
+    times = (NOW + timedelta(minutes=minutes) for minutes in range(9))
+    run_with_crash(
+        lambda: start_file_ingest(warehouse, arrivals_feed(feeds), folder, "r1", lambda: next(times)),
+        TABLES["processed_files"],
+    )
+    assert tuples(warehouse.read("processed_files"), "status") == [("FAILED",), ("REJECTED",), ("SUCCESS",)]
+    assert warehouse.read("sales_raw").count() == 1
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, tmp_path):
+    spark.range(0, 30, numPartitions=3).write.parquet(str(tmp_path / "backlog"))
+    stream, sizes = file_stream(Folder(spark, str(tmp_path / "backlog")), "id bigint", batch_bytes=1), []
+    start_stream(stream, warehouse, "sizes", lambda batch, _: sizes.append(batch.count()), None).awaitTermination()
+    assert sizes == [10, 10, 10]
+
+
 def test_a_replayed_batch_is_split_only_once(stocked, feed, run_with_crash):
     warehouse = stocked(**raw_masters())
     feed.deliver(sale("O1"), sale("O1"), sale("O2", quantity="0"))

@@ -2,7 +2,7 @@
 
 from tillhouse.functions.expected_sql import bare, blank, code, count_where, parsed, stacked, utc_day, well_formed_email
 from tillhouse.history.expected_sql import GAPS, accepted, complete, merged
-from tillhouse.quality.expected_sql import checked
+from tillhouse.quality.expected_sql import GATE_DECISIONS, checked
 from tillhouse.registry import CUSTOMERS, MASTERS, ORDER_CONTENT, SALES
 from tillhouse.star.expected_sql import REPORTABLE
 from tillhouse.star.model import CUSTOMER
@@ -180,3 +180,40 @@ FROM sales_history earlier FULL JOIN ({merged(SALES)}) later USING (order_id, sa
 WHERE sale_date IS NOT NULL
 GROUP BY sale_date HAVING orders_before > 0 AND orders_added + orders_removed + orders_repriced > 0
 """
+
+_ARRIVALS = ", ".join(
+    f"""{master.name}_since AS MATERIALIZED (
+        SELECT {master.key} AS id, 0 AS since FROM {master.history_table}
+        UNION ALL SELECT {master.key}, number FROM ({accepted(master)}) JOIN loads ON name = pipeline_run_id
+    )"""
+    for master in MASTERS
+)
+_ABSENT = {
+    master.key.removesuffix("_id"): f"NOT EXISTS (FROM {master.name}_since WHERE id = {master.key} AND since <= number)"
+    for master in MASTERS
+}
+
+# Load by load, every order as history then has it.
+WAITING_SALES = f"""
+WITH loads AS MATERIALIZED (
+    SELECT 'INITIAL' AS name, 0 AS number
+    UNION ALL SELECT pipeline_run_id, row_number() OVER (ORDER BY pipeline_run_id) FROM ({GATE_DECISIONS}) WHERE passed
+), {_ARRIVALS},
+versions AS (
+    SELECT *, 0 AS since FROM sales_history
+    UNION ALL BY NAME
+    SELECT sale.*, number AS since FROM ({accepted(SALES)}) AS sale JOIN loads ON name = pipeline_run_id
+),
+states AS MATERIALIZED (
+    SELECT order_id, customer_id, product_id, store_id, sale_date, sale_amount, quantity, name, number
+    FROM versions JOIN loads ON since <= number QUALIFY since = max(since) OVER (PARTITION BY order_id, number)
+),
+offered AS MATERIALIZED (SELECT *, {_listed(_ABSENT)} AS missing FROM states WHERE {REPORTABLE}),
+facts AS (
+    SELECT order_id, min(number) AS taken, arg_min(name, number) AS fact_load FROM offered WHERE missing = '' GROUP BY 1
+)
+SELECT order_id, customer_id, product_id, store_id, sale_date, sale_amount, missing, name AS first_waiting_load,
+    count(*) OVER (PARTITION BY order_id) AS loads_waited, fact_load
+FROM offered LEFT JOIN facts USING (order_id) WHERE taken IS NULL OR number < taken
+QUALIFY number = min(number) OVER (PARTITION BY order_id)
+"""

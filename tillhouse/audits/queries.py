@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audits import amounts, arrivals, customers, losses
+from tillhouse.audits import amounts, arrivals, customers, losses, waiting
 from tillhouse.defaults import NOW
 from tillhouse.sources.warehouse import Extract
 
@@ -24,6 +24,11 @@ def orphan_sales(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
     return losses.orphan_sales(Extract(spark, data_dir), now)
 
 
+def sales_awaiting_masters(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """The sales that wait for a master while the runs that pass the gate are loaded, and when each becomes a fact."""
+    return waiting.sales_awaiting_masters(Extract(spark, data_dir), now)
+
+
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders delivered more than once, as plain resends, corrections or conflicts."""
     return arrivals.duplicate_orders(Extract(spark, data_dir))

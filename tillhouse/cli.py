@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from tillhouse.errors import TillhouseError
 from tillhouse.history.jobs import merge_raw
 from tillhouse.ingest.discovery import load_candidates, pending_files
-from tillhouse.ingest.irregularities import duplicate_files
+from tillhouse.ingest.irregularities import CONTENT_DIGEST, duplicate_files
 from tillhouse.ingest.loader import load_files, preview_load
-from tillhouse.ingest.validation import files_per_status, validate_folder
+from tillhouse.ingest.validation import column_findings, files_per_status, validate_folder
 from tillhouse.plans import upkeep
 from tillhouse.plans.catch_up import catch_up
 from tillhouse.plans.nightly import RunFolders, run_nightly
@@ -29,6 +29,7 @@ from tillhouse.quality.jobs import audit_all_sales, check_sources, regrade
 from tillhouse.quality.rules import RULES
 from tillhouse.quality.thresholds import seed_thresholds, threshold_rows
 from tillhouse.registry import SOURCES, SOURCES_BY_NAME, Source, amended_sources
+from tillhouse.reports.lasting import OPEN_REPORTS, SECURE_REPORTS, publish_reports, read_report, refresh_published
 from tillhouse.reports.views import publish_views
 from tillhouse.session import build_session, for_each
 from tillhouse.sources.catalog import TABLES
@@ -37,7 +38,7 @@ from tillhouse.sources.folders import Folder
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.sources.warehouse import Extract, Warehouse
 from tillhouse.star.aggregates import refresh_aggregates
-from tillhouse.star.assertions import reconciliation, require_sound_star
+from tillhouse.star.assertions import reconciliation, record_shared_keys, require_sound_star
 from tillhouse.star.jobs import load_star
 from tillhouse.star.model import STAR_TABLES
 from tillhouse.streaming.feeds import ROW_JOBS, arrivals_feed, start_row_job
@@ -50,6 +51,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "snapshot": {"help": "the snapshot's name"},
     "statement": {"help": "a Spark SQL query"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of %(choices)s"},
+    "report": {"choices": [*OPEN_REPORTS, *SECURE_REPORTS]},
     "job": {"choices": ROW_JOBS},
     "--run-id": {"help": "only this run (default: all runs)"},
     "--sources": {"nargs": "+", "choices": list(SOURCES_BY_NAME), "default": list(SOURCES_BY_NAME)},
@@ -59,6 +61,9 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--rejected": {"required": True, "help": "the folder of the files that fail validation"},
     "--extract": {"help": "a folder of <table>.parquet to start the tables from"},
     "--feeds": {"required": True, "help": "the folder that producers add Parquet files to, in a subfolder per feed"},
+    "--site-root": {"default": "", "help": "the path of the sites' folders within the incoming folder"},
+    "--open-reports": {"required": True, "help": "the folder of the reports that show names and emails"},
+    "--secure-reports": {"required": True, "help": "the folder of the masked reports, and of nothing else"},
     # Which files, and how to treat them.
     "--subfolder": {"default": "", "help": "only the files below this path inside the folder, such as one site's"},
     "--process-dates": {"nargs": "+", "help": "only the files of these days, as yyyyMMdd"},
@@ -114,6 +119,11 @@ def _validate(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
     return files_per_status(manifest)
 
 
+def _findings(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the columns behind the errors and warnings of a run's validation."""
+    return column_findings(warehouse.table("file_manifest").read([args.run_id]))
+
+
 def _pending(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the validated files that are still to be loaded, with their earlier attempts."""
     files = DeliveryFolder(warehouse.spark, args.validated).list_files(args.subfolder)
@@ -124,7 +134,8 @@ def _pending(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _duplicate_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the incoming files that are exact copies of another."""
     folder = DeliveryFolder(warehouse.spark, args.incoming)
-    return duplicate_files(folder.read_parts(folder.list_files()))
+    opened = folder.open(folder.list_files())
+    return duplicate_files(opened.summarised(opened.contents(), digest=f"first({CONTENT_DIGEST})"))
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> dict[str, int]:
@@ -186,11 +197,22 @@ def _star(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _assert(warehouse: Warehouse, _args: Namespace) -> list[dict[str, Any]]:
-    """Fail unless the star is sound, and reconcile it with history."""
+    """Fail unless the star is sound; record any shared surrogate keys, and reconcile it with history."""
     require_sound_star(warehouse)
+    record_shared_keys(warehouse)
     return [table.asDict() for table in reconciliation(warehouse).collect()]
 
 
+def _publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish the reports for other sessions. Every later star load keeps them current."""
+    publish_reports(warehouse, args.open_reports, args.secure_reports)
+
+
+def _report(published: Warehouse, args: Namespace) -> DataFrame:
+    """Read a published report. Give the folder that it is published in as --warehouse."""
+    return read_report(published.spark, args.warehouse, args.report)
+
+
 def _snapshots(warehouse: Warehouse, _args: Namespace) -> dict[str, Any]:
     """List the snapshots."""
     return {snapshot.name: snapshot.to_document() for snapshot in Snapshots(warehouse).catalog()}
@@ -199,12 +221,13 @@ def _snapshots(warehouse: Warehouse, _args: Namespace) -> dict[str, Any]:
 def _restore(warehouse: Warehouse, args: Namespace) -> None:
     """Make a snapshot the live table again."""
     Snapshots(warehouse).restore(args.snapshot)
+    refresh_published(warehouse)
 
 
 def _tidy(warehouse: Warehouse, args: Namespace) -> dict[str, list[str]]:
-    """Expire snapshots, compact the tables that are appended to, and list the folders that may be deleted."""
-    expired = Snapshots(warehouse).drop_expired(args.now)
-    compacted = upkeep.compact_appended_tables(warehouse)
+    """Expire snapshots, compact the tables, and list the folders that may then be deleted."""
+    compacted = upkeep.compact_tables(warehouse)
+    expired = upkeep.reclaim_storage(warehouse, args.now)
     unused = upkeep.unused_folders(warehouse)
     return {"expired_snapshots": expired, "compacted_tables": compacted, "unused_folders": unused}
 
@@ -224,7 +247,7 @@ def _stream_files(warehouse: Warehouse, args: Namespace) -> None:
 
 def _analyse(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run an audit, a report, an estimate or a model."""
-    return run_analysis(args.analysis, warehouse, args.now)
+    return run_analysis(args.analysis, warehouse, args.now, args.site_root)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -248,6 +271,7 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...
     "nightly": (_nightly, ("run_id", "process_date", *_FOLDERS, "--only-process-date")),
     "catch-up": (_catch_up, ("--stop-after",)),
     "validate": (_validate, ("run_id", *_FOLDERS, *_FILE_SELECTION, "--fail-on-rejected")),
+    "findings": (_findings, ("run_id", *_RESULT)),
     "pending": (_pending, ("--validated", *_FILE_SELECTION, *_RESULT)),
     "duplicate-files": (_duplicate_files, ("--incoming", *_RESULT)),
     "load": (_load, ("run_id", "--validated", *_FILE_SELECTION, *_LOAD_OPTIONS)),
@@ -259,12 +283,14 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], Any], tuple[str, ...
     "merge": (_merge, ("--run-id", "--sources")),
     "star": (_star, ()),
     "assert": (_assert, ()),
+    "publish": (_publish, ("--open-reports", "--secure-reports")),
+    "report": (_report, ("report", *_RESULT)),
     "snapshots": (_snapshots, ()),
     "restore": (_restore, ("snapshot",)),
     "tidy": (_tidy, ()),
     "stream": (_stream, ("job", "--feeds", "--interval")),
     "stream-files": (_stream_files, ("run_id", "--incoming", "--feeds", "--interval")),
-    "analyse": (_analyse, ("analysis", *_RESULT)),
+    "analyse": (_analyse, ("analysis", "--site-root", *_RESULT)),
     "sql": (_sql, ("statement", *_RESULT)),
 }
 

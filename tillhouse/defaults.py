@@ -13,3 +13,6 @@ BACKLOG_DATES = ("20260329", "20260330", "20260331", "20260401", "20260402")
 
 # When the star schema was first loaded from history.
 FIRST_LOAD = datetime(2026, 3, 1, tzinfo=UTC)
+
+# In an extract's paths, the folder that holds one folder per site.
+SITE_ROOT = "incoming"

@@ -10,13 +10,17 @@ class ConcurrentWrite(TillhouseError):
 
 
 class SchemaConflict(TillhouseError):
-    """New rows would retype a column, or widen a table beyond reason."""
+    """New rows would retype a column."""
 
 
 class UnknownSnapshot(TillhouseError):
     """The snapshot was never taken, or has expired."""
 
 
+class UnknownReport(TillhouseError):
+    """The folder has no published report of that name."""
+
+
 class RunStopped(TillhouseError):
     """The data is not fit to go on. ``status`` names the outcome for whatever started the run."""
 

@@ -13,21 +13,23 @@ from tillhouse.operators.merge import MergeRule, draft_merge
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.quality.checks import IS_VALID, valid_rows
 from tillhouse.registry import PRODUCTS, SOURCES, Source
+from tillhouse.sources.scratch import releasing_scratch
 from tillhouse.sources.table import Table, TableState
 from tillhouse.sources.warehouse import Warehouse
 
 HISTORY_TABLES = tuple(source.history_table for source in SOURCES)
 
 
+@releasing_scratch()
 def merge_raw(warehouse: Warehouse, source: Source, now: datetime, run_id: str | None = None) -> None:
     """Check one run of the raw table, or all runs, and merge the valid rows whatever the gate would say."""
     merge_valid(warehouse, source, valid_rows(warehouse, source, now, run_id), now)
 
 
-def merge_results(warehouse: Warehouse, source: Source, now: datetime, runs: DataFrame) -> None:
-    """Merge the valid rows that the last check stored for ``runs``, a DataFrame of ``pipeline_run_id`` values."""
-    results = warehouse.read(source.results_table)
-    merge_valid(warehouse, source, results.where(IS_VALID).join(runs, "pipeline_run_id", "left_semi"), now)
+def merge_results(warehouse: Warehouse, source: Source, now: datetime, runs: list[str], version: int) -> None:
+    """Merge the valid rows of ``runs`` from the ``version`` of the result table that their check wrote."""
+    results = warehouse.table(source.results_table).read(version=version)
+    merge_valid(warehouse, source, results.where(IS_VALID).where(F.col("pipeline_run_id").isin(runs)), now)
 
 
 def merge_valid(warehouse: Warehouse, source: Source, valid: DataFrame, now: datetime) -> None:
@@ -63,13 +65,14 @@ def draft_stamped_merge(history: Table, rows: DataFrame, rule: MergeRule, now: d
 def merged_between(history: Table, old_version: int, new_version: int) -> DataFrame | None:
     """The rows that merges wrote between two versions, found by their partitions and stamps; perhaps a few more.
 
-    Returns None if anything but merges came in between, such as a restore, because then any row may differ.
+    Returns None if anything but merges and compaction came in between, such as a restore, as then any row may differ.
     """
     times = []
     for version in range(old_version + 1, new_version + 1):
         notes = history.state(version).notes
-        if notes.get("merge_version") != version:
+        if notes.get("merge_version") == version:
+            times.append(datetime.fromisoformat(notes["merged_at"]))
+        elif notes.get("compacted_version") != version:
             return None
-        times.append(datetime.fromisoformat(notes["merged_at"]))
     rows = history.read(history.changed_between(old_version, new_version), new_version)
-    return rows.where(f"history_updated_at >= {instant(min(times))}") if times else rows
+    return rows.where(f"history_updated_at >= {instant(min(times))}" if times else "FALSE")

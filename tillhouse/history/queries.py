@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from tillhouse.defaults import NOW
 from tillhouse.functions.sql import literal, named
 from tillhouse.functions.times import instant
-from tillhouse.history.completeness import complete_rows
 from tillhouse.history.jobs import HISTORY_TABLES, merge_raw, merge_valid
 from tillhouse.operators.frames import union_all
 from tillhouse.quality.checks import valid_rows
@@ -82,9 +81,9 @@ def rollback_last_run(spark: SparkSession, data_dir: str, now: datetime = NOW) -
     )
     (before_last_run,) = snapshots.take([SALES.history_table], now)
     merge_valid(warehouse, SALES, last_rows, now)
+    undone, _ = history.turnover(before_last_run.version, history.state().version)
     snapshots.restore(before_last_run.name)
 
-    undone = complete_rows(last_rows, SALES)
     restored = history.read().join(undone.select("order_id"), "order_id", "left_semi").withColumn("found", F.lit(True))
     return (
         undone.alias("undone")

@@ -65,7 +65,7 @@ FROM booked FULL JOIN held USING (source_name, source_file_name)
 
 MISSING_DELIVERIES = r"""
 WITH loaded AS (
-    SELECT DISTINCT array_to_string(string_split(gcs_uri, '/')[:2], '/') AS site, source_name,
+    SELECT DISTINCT regexp_extract(regexp_replace(gcs_uri, '^/*(incoming/)?', ''), '^([^/]*)/', 1) AS site, source_name,
         try_strptime(regexp_extract(lower(file_name), '_([0-9]{8})\.csv$', 1), '%Y%m%d')::DATE AS day
     FROM processed_files WHERE status = 'SUCCESS' AND year(day) > 0
 ),

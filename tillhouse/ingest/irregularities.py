@@ -9,16 +9,20 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Tables
 
+# Empty files are copies of nothing.
+CONTENT_DIGEST = "IF(octet_length(content) > 0, sha2(content, 256), NULL)"
 
-def missing_deliveries(tables: Tables) -> DataFrame:
+
+def missing_deliveries(tables: Tables, site_root: str = "") -> DataFrame:
     """Per site and source, each stretch of days for which the ledger shows no loaded file.
 
     The gate only notices a source that no site delivers. Here a site owes a file for every day from its own first to
-    the last day of any site. ``resumed`` is false for a site that has gone silent.
+    the last day of any site. ``resumed`` is false for a site that has gone silent. The sites are the folders directly
+    below ``site_root``, a path within the delivery folder.
     """
     loaded = tables.read("processed_files").where("status = 'SUCCESS'")
     dated = with_columns(loaded, digits=process_date_of("file_name")).select(
-        *named(site=site_of("gcs_uri")), "source_name", *named(day=as_day("digits"))
+        *named(site=site_of("gcs_uri", site_root)), "source_name", *named(day=as_day("digits"))
     )
     days = materialized(dated.distinct()).where("day IS NOT NULL")
     (last_day,) = days.agg(F.max("day")).first()
@@ -34,19 +38,13 @@ def missing_deliveries(tables: Tables) -> DataFrame:
     return with_columns(stretches, missing_days=length).where("missing_days > 0")
 
 
-def duplicate_files(parts: DataFrame) -> DataFrame:
-    """The files that repeat another one byte for byte, given the ``content`` of each ``object_path`` and ``part``.
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """The files that repeat another one byte for byte, given each ``object_path`` and its ``digest``.
 
     The ledger knows files by path, so it lets a copy through, and all its rows then count as duplicates against the
     gate. Resends go to subfolders, so the copy with the shortest path is taken for the original.
     """
-    files = parts.groupBy("object_path").agg(
-        *named(
-            digest="sha2(to_json(sort_array(collect_list(struct(part, sha2(content, 256))))), 256)",
-            has_text="bool_and(coalesce(content, '') <> '')",
-        )
-    )
-    digests = materialized(files.where("has_text"))
+    digests = materialized(files.where("digest IS NOT NULL").select("object_path", "digest"))
     originals = digests.groupBy("digest").agg(
         *named(copy_of="min(struct(length(object_path), object_path)).object_path", copies="count(*)")
     )

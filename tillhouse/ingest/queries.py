@@ -9,13 +9,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.defaults import BACKLOG_DATES, NOW, RUN_ID
+from tillhouse.defaults import BACKLOG_DATES, NOW, RUN_ID, SITE_ROOT
 from tillhouse.functions.sql import named, with_columns
 from tillhouse.ingest import irregularities, ledger
 from tillhouse.ingest.discovery import load_candidates, pending_files
 from tillhouse.ingest.drift import column_origins
 from tillhouse.ingest.loader import load_files, read_records
-from tillhouse.ingest.validation import validate_folder
+from tillhouse.ingest.validation import column_findings, validate_folder
 from tillhouse.operators.joins import join_null_safe, with_membership
 from tillhouse.registry import SALES
 from tillhouse.sources.deliveries import DeliveryFolder
@@ -24,9 +24,13 @@ from tillhouse.sources.warehouse import Extract, Warehouse
 
 def validate_files(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, now: datetime = NOW) -> DataFrame:
     """Each delivered file with its errors and warnings, as it is routed to the validated or the rejected folder."""
-    validated, rejected = DeliveryFolder.scratch(spark), DeliveryFolder.scratch(spark)
-    manifest = validate_folder(Warehouse.scratch(spark), laid_out(spark, data_dir), validated, rejected, run_id, now)
-    return manifest.drop("run_id", "size_bytes", "source_uri", "target_uri", "processed_at")
+    bookkeeping = ("run_id", "size_bytes", "modified_at", "source_uri", "target_uri", "processed_at")
+    return _manifest(spark, data_dir, run_id, now).drop(*bookkeeping, "column_findings")
+
+
+def file_column_findings(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, now: datetime = NOW) -> DataFrame:
+    """The columns behind each delivered file's errors and warnings, so that the sender knows what to mend."""
+    return column_findings(_manifest(spark, data_dir, run_id, now))
 
 
 def load_files_to_raw(spark: SparkSession, data_dir: str, run_id: str = RUN_ID, now: datetime = NOW) -> DataFrame:
@@ -94,14 +98,15 @@ def ledger_raw_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.reconcile_with_raw(Extract(spark, data_dir))
 
 
-def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_deliveries(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT) -> DataFrame:
     """The stretches of days for which a site's file of a source was never loaded."""
-    return irregularities.missing_deliveries(Extract(spark, data_dir))
+    return irregularities.missing_deliveries(Extract(spark, data_dir), site_root)
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files that are exact copies of another, which the ledger would load a second time."""
-    return irregularities.duplicate_files(with_columns(Extract(spark, data_dir).incoming_files(), part="0"))
+    files = Extract(spark, data_dir).incoming_files()
+    return irregularities.duplicate_files(with_columns(files, digest=irregularities.CONTENT_DIGEST))
 
 
 def laid_out(spark: SparkSession, data_dir: str) -> DeliveryFolder:
@@ -109,3 +114,8 @@ def laid_out(spark: SparkSession, data_dir: str) -> DeliveryFolder:
     folder = DeliveryFolder.scratch(spark)
     folder.write(Extract(spark, data_dir).incoming_files())
     return folder
+
+
+def _manifest(spark: SparkSession, data_dir: str, run_id: str, now: datetime) -> DataFrame:
+    validated, rejected = DeliveryFolder.scratch(spark), DeliveryFolder.scratch(spark)
+    return validate_folder(Warehouse.scratch(spark), laid_out(spark, data_dir), validated, rejected, run_id, now)

@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import FilesRejected
 from tillhouse.functions import csv_text
-from tillhouse.functions.sql import labels_where, literal, named, with_columns
+from tillhouse.functions.sql import labels_where, literal, with_columns
 from tillhouse.functions.times import instant
-from tillhouse.ingest.headers import FILE_NAME, HeaderTests, as_day, column_names
+from tillhouse.ingest.headers import FILE_NAME, HeaderTests, as_day, column_names, occurrences
+from tillhouse.operators.frames import union_all
 from tillhouse.registry import SOURCES, SOURCES_BY_NAME
 from tillhouse.session import side_by_side
 from tillhouse.sources.deliveries import DeliveryFolder
+from tillhouse.sources.scratch import materialized, releasing_scratch
 from tillhouse.sources.warehouse import Warehouse
 
 # A delivery is named after its source, its load type and its day.
 _NAME_PATTERN = literal(rf"(?i)^({'|'.join(SOURCES_BY_NAME)})_(full|delta)_([0-9]{{8}})\.csv\z")
 _SEPARATOR = " | "
-_FILE_COLUMNS = ("object_path", "size_bytes", "file_name", "entity", "load_type", "load_date")
+_BYTE_ORDER_MARK = literal(r"\A\x{FEFF}")
+_FILE_COLUMNS = ("object_path", "size_bytes", "modified_at", "file_name", "entity", "load_type", "load_date")
 
+# The codes that concern the header, and the columns behind each.
+_HEADER = HeaderTests("entity", SOURCES)
+_COLUMN_ERRORS = {"DUPLICATE_COLUMNS": _HEADER.repeated, "MISSING_MANDATORY_COLUMNS": _HEADER.missing}
+_COLUMN_WARNINGS = {"ALLOWED_SCHEMA_DRIFT_COLUMNS": _HEADER.optional, "UNEXPECTED_EXTRA_COLUMNS": _HEADER.new}
 
+
+@releasing_scratch()
 def validate_folder(
     warehouse: Warehouse,
     incoming: DeliveryFolder,
@@ -39,6 +48,7 @@ def validate_folder(
 
     A file keeps its whole path, so equal names from different sites stay apart. ``subfolder`` selects one site's
     files, say, ``process_dates`` the well named files of those days, and ``max_files`` the first ones in path order.
+    A file that the last validation routed, and that has kept its size and time, keeps its verdict without being opened.
     """
     files = with_name_fields(incoming.list_files(subfolder))
     if process_dates is not None:
@@ -49,8 +59,17 @@ def validate_folder(
     def inside(folder: DeliveryFolder) -> Column:
         return F.concat(F.lit(f"{folder.uri}/"), "object_path")
 
-    passed = F.col("status") == "PASSED"
-    entries = verdicts(incoming.read_parts(files, only="name_error IS NULL")).withColumns(
+    table, passed = warehouse.table("file_manifest"), F.col("status") == "PASSED"
+    base, settled = table.state(), []
+    if "last_run" in base.notes and validated.exists() and rejected.exists():
+        earlier = table.rows_of(base, [base.notes["last_run"]]).where(F.col("source_uri") == inside(incoming))
+        copies = union_all(each.list_files().withColumn("target_uri", inside(each)) for each in (validated, rejected))
+        unchanged = earlier.join(files, ["object_path", "size_bytes", "modified_at"], "left_semi")
+        settled = [materialized(unchanged.join(copies, ["target_uri", "size_bytes"], "left_semi"))]
+        files = files.join(settled[0], "object_path", "left_anti")
+
+    judged = verdicts(incoming, files)
+    entries = union_all([judged, *settled]).withColumns(
         {
             "run_id": F.lit(run_id),
             "source_uri": inside(incoming),
@@ -58,19 +77,24 @@ def validate_folder(
             "processed_at": F.expr(instant(now)),
         }
     )
-    table = warehouse.table("file_manifest")
-    table.publish(table.draft(entries, replacing=[run_id]))
-    manifest = table.read([run_id])
-    side_by_side(
+    draft, _, _ = side_by_side(
         warehouse.spark,
-        lambda: incoming.copy_to(validated, manifest.where(passed)),
-        lambda: incoming.copy_to(rejected, manifest.where(~passed)),
+        lambda: table.draft(entries, replacing=[run_id], base=base),
+        lambda: incoming.copy_to(validated, judged.where(passed)),
+        lambda: incoming.copy_to(rejected, judged.where(~passed)),
     )
+    table.publish(draft.noting(last_run=run_id))
+    manifest = table.read([run_id])
     if fail_on_rejected and (count := manifest.where(~passed).count()):
         raise FilesRejected(f"{count} files were rejected in {run_id}; file_manifest tells why")
     return manifest
 
 
+def column_findings(manifest: DataFrame) -> DataFrame:
+    """One row per file, code and column behind the manifest's errors and warnings, for the sender to mend."""
+    return manifest.selectExpr("object_path", "entity", "status", "inline(column_findings)")
+
+
 def files_per_status(files: DataFrame) -> dict[str, int]:
     """The number of files with each ``status``."""
     return dict(files.groupBy("status").count().collect())
@@ -87,12 +111,13 @@ def with_name_fields(files: DataFrame) -> DataFrame:
         WHEN {as_day("digits")} IS NULL THEN 'INVALID_LOAD_DATE'
     END"""
     return (
-        files.selectExpr("object_path", "size_bytes", f"{FILE_NAME} AS file_name")
+        files.selectExpr("*", f"{FILE_NAME} AS file_name")
         .selectExpr("*", f"{part(3)} AS digits")
         .selectExpr("*", f"{name_error} AS name_error")
         .selectExpr(
             "object_path",
             "size_bytes",
+            "modified_at",
             "file_name",
             f"IF(name_error IS NULL, lower({part(1)}), '') AS entity",
             f"IF(name_error IS NULL, upper({part(2)}), '') AS load_type",
@@ -102,47 +127,66 @@ def with_name_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(parts: DataFrame) -> DataFrame:
-    """Pass or fail each file, given the fields of its name and the ``content`` of its parts.
+def verdicts(folder: DeliveryFolder, files: DataFrame) -> DataFrame:
+    """Pass or fail each of the folder's files, given ``with_name_fields``.
 
     A bad name or unreadable content is the file's only error, since nothing else can be known about it. Columns beyond
     the mandatory ones merely warn: the loader takes them on.
     """
-    header = HeaderTests("entity", SOURCES)
-    errors = {
-        "DUPLICATE_COLUMNS": header.repeats_column,
-        "MISSING_MANDATORY_COLUMNS": header.lacks_mandatory,
-        "EMPTY_DATAFRAME": "records = 0",
-        "ROW_COUNT_LESS_THAN_1": "records = 0",
-    }
-    warnings = {"ALLOWED_SCHEMA_DRIFT_COLUMNS": header.has_optional, "UNEXPECTED_EXTRA_COLUMNS": header.has_new}
-    screened = with_columns(_measured(parts), fatal="coalesce(name_error, IF(readable, NULL, 'FILE_READ_ERROR'))")
-    return with_columns(screened, errors=f"coalesce(fatal, {labels_where(errors, _SEPARATOR)})").selectExpr(
+
+    def findings(severity: str, code: str, names: str) -> str:
+        fields = f"'{severity}' AS severity, '{code}' AS code, name AS column_name"
+        return f"transform({names}, name -> struct({fields}, bigint({occurrences('name')}) AS occurrences))"
+
+    def found(codes: dict[str, str]) -> dict[str, str]:
+        return {code: f"array_contains(column_findings.code, '{code}')" for code in codes}
+
+    lists = [findings("ERROR", *entry) for entry in _COLUMN_ERRORS.items()]
+    lists += [findings("WARNING", *entry) for entry in _COLUMN_WARNINGS.items()]
+    errors = found(_COLUMN_ERRORS) | {"EMPTY_DATAFRAME": "records = 0", "ROW_COUNT_LESS_THAN_1": "records = 0"}
+    measured = files.join(_measured(folder, files.where("name_error IS NULL")), "object_path", "left")
+    screened = with_columns(measured, fatal="coalesce(name_error, IF(readable, NULL, 'FILE_READ_ERROR'))")
+    examined = with_columns(screened, column_findings=f"IF(fatal IS NULL, concat({', '.join(lists)}), array())")
+    return with_columns(examined, errors=f"coalesce(fatal, {labels_where(errors, _SEPARATOR)})").selectExpr(
         *_FILE_COLUMNS,
         "IF(fatal IS NULL, records, 0L) AS row_count",
         "IF(fatal IS NULL, size(header), 0L) AS column_count",
         "IF(errors = '', 'PASSED', 'FAILED') AS status",
         "errors",
-        f"IF(fatal IS NULL, {labels_where(warnings, _SEPARATOR)}, '') AS warnings",
+        f"{labels_where(found(_COLUMN_WARNINGS), _SEPARATOR)} AS warnings",
+        "column_findings",
     )
 
 
-def _measured(parts: DataFrame) -> DataFrame:
+def _measured(folder: DeliveryFolder, files: DataFrame) -> DataFrame:
     """Each file's ``header``, its number of ``records``, and whether it is ``readable`` as CSV.
 
-    A quoted line break that falls just between two parts reads as an unclosed quote. The loader accepts no quoted line
-    break at all, so this only turns such a file away earlier.
+    Files are judged line by line, by as many tasks as their size calls for. Only if a line ends inside quotes does its
+    meaning depend on the lines before it, and such a file is read again as a whole.
     """
-    outlined = with_columns(
-        parts,
-        outline=csv_text.outline("content", quoted_line_breaks=True),
-        header_record=csv_text.first_record("content"),
-    )
-    measured = with_columns(
-        outlined, widths=csv_text.field_counts("outline"), header=column_names(csv_text.fields("header_record"))
-    )
-    readable = f"NOT {csv_text.has_open_quote('outline')} AND array_max(widths) = size(header)"
-    judged = with_columns(measured, records="size(widths) - 1", readable=f"coalesce({readable}, FALSE)")
-    return judged.groupBy(*_FILE_COLUMNS, "name_error").agg(
-        *named(header="max(header)", records="sum(records)", readable="bool_and(readable)")
+    opened = folder.open(files)
+    lines = with_columns(opened.lines(), outline=csv_text.outline("line", quoted_line_breaks=False))
+    by_line = materialized(
+        opened.summarised(
+            lines.where("line IS DISTINCT FROM ''"),
+            first_record="min_by(line, position)",
+            records="count(*) - 1",
+            widest=f"max({csv_text.field_count('outline')})",
+            is_text="count(line) = count(*)",
+            open_quote=f"bool_or({csv_text.has_open_quote('outline')})",
+        )
     )
+    measures = [by_line.where("is_text AND NOT open_quote")]
+    if (tangled := folder.open(by_line.where("is_text AND open_quote"))).uris:
+        texts = with_columns(tangled.contents(), text=f"regexp_replace(string(content), {_BYTE_ORDER_MARK}, '')")
+        outlined = with_columns(texts, outline=csv_text.outline("text", quoted_line_breaks=True))
+        as_a_whole = tangled.summarised(
+            with_columns(outlined, widths=csv_text.field_counts("outline")),
+            first_record=f"first({csv_text.first_record('text')})",
+            records="first(size(widths)) - 1L",
+            widest="first(array_max(widths))",
+            open_quote=f"first({csv_text.has_open_quote('outline')})",
+        )
+        measures.append(materialized(as_a_whole))
+    headed = with_columns(union_all(measures), header=column_names(csv_text.fields("first_record")))
+    return headed.selectExpr("object_path", "header", "records", "NOT open_quote AND widest = size(header) AS readable")

@@ -1,13 +1,12 @@
 """A blocked Bloom filter kept as a DataFrame of 64-bit words (Putze, Sanders and Singler, 2007).
 
-All bits of a key lie in one word, so building is one aggregate and probing one equi-join. The filter is broadcast up to
-a fixed size and shuffled beyond that: unlike Spark's built-in filter, it never has to fit one machine.
+All bits of a key lie in one word, so building is one aggregate and probing one equi-join. Spark broadcasts the filter
+while it is small and shuffles it beyond that: unlike the built-in filter, it never has to fit one machine.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named, with_columns
 
@@ -15,10 +14,6 @@ from tillhouse.functions.sql import named, with_columns
 BITS_PER_KEY = 20
 PROBES = 6
 
-# The largest filter that is sent to every task, 32 MB of bits, and the keys up to which it rules out most others.
-MAX_BROADCAST_WORDS = 4_000_000
-MAX_BROADCAST_KEYS = 12 * MAX_BROADCAST_WORDS
-
 
 @dataclass(frozen=True)
 class BloomFilter:
@@ -34,32 +29,11 @@ class BloomFilter:
         present = rows.where(f"{key} IS NOT NULL")
         return cls(key, size, present.groupBy(*named(word=_word(key, size))).agg(*named(bits=f"bit_or({_bits(key)})")))
 
-    @classmethod
-    def for_broadcast(cls, rows: DataFrame, key: str, key_count: int) -> "BloomFilter | None":
-        """A filter of bounded size, which is probed without a shuffle; None if there are too many keys for one."""
-        if key_count > MAX_BROADCAST_KEYS:
-            return None
-        return cls.of(rows, key, min(words_for(key_count), MAX_BROADCAST_WORDS))
-
-    @property
-    def is_broadcast(self) -> bool:
-        return self.size <= MAX_BROADCAST_WORDS
-
     def surely_absent(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the filter rules out. No present key is among them; a few absent ones are missed."""
-        return self._probed(rows).where("_ruled_out").drop("_ruled_out")
-
-    def possibly_present(self, rows: DataFrame) -> DataFrame:
-        """The other rows: all whose key is present, and a few more."""
-        return self._probed(rows).where("NOT _ruled_out").drop("_ruled_out")
-
-    def _probed(self, rows: DataFrame) -> DataFrame:
         words = self.words.selectExpr("word AS _word", "bits AS _bits")
-        if self.is_broadcast:
-            words = F.broadcast(words)
         probed = with_columns(rows, _word=_word(self.key, self.size)).join(words, "_word", "left")
-        lacking = f"{_bits(self.key)} & ~coalesce(_bits, 0)"
-        return with_columns(probed, _ruled_out=f"({lacking}) <> 0").drop("_word", "_bits")
+        return probed.where(f"({_bits(self.key)} & ~coalesce(_bits, 0)) <> 0").drop("_word", "_bits")
 
 
 def words_for(key_count: int) -> int:

@@ -1,4 +1,4 @@
-"""Making, combining and sizing up DataFrames."""
+"""Making, combining and filtering DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -17,15 +17,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """True if the rows are within ``spark.sql.autoBroadcastJoinThreshold``, the size that any one task can take.
-
-    The size is that of the files behind the rows, so asking starts no job. Rows of unknown size are not small.
-    """
-    size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """``rows.where(condition)``, for a condition on columns that were costly to compute, such as parsed ones.
 

@@ -9,9 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import all_of, named, quoted, with_columns
-from tillhouse.operators.frames import is_small, union_all
-from tillhouse.sources.scratch import materialized
+from tillhouse.functions.sql import all_of, quoted, with_columns
 
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,28 +21,10 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     return rows.join(with_columns(entries, **{keys[0]: f"greatest({keys[0]}, {keys[0]})"}), list(keys), how)
 
 
-def with_membership(
-    rows: DataFrame, others: DataFrame, key: str, flag: str, drawn_from: DataFrame | None = None
-) -> DataFrame:
-    """Add the boolean column ``flag``: does any row of ``others`` have exactly this key? No row is lost or doubled.
-
-    ``drawn_from`` may name stored rows that have all the keys of ``rows``. If ``others`` is too large to broadcast,
-    the rows are then joined with the keys that it lacks instead, which are usually few.
-    """
-    if drawn_from is None or is_small(others):
-        members = others.select(key).distinct().withColumn(flag, F.lit(True))
-        joined, unlisted = lookup(rows, members, [key]), "FALSE"
-    else:
-        strangers = missing_keys(drawn_from, others, key).withColumn(flag, F.lit(False))
-        joined, unlisted = rows.join(strangers, key, "left"), f"{key} IS NOT NULL"
-    return joined.selectExpr(*map(quoted, rows.columns), f"coalesce({flag}, {unlisted}) AS {flag}")
-
-
-def missing_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of ``rows`` that ``others`` lacks. Each task sends each key once, and no other column."""
-    keys = union_all([rows.selectExpr(key, "FALSE AS known"), others.selectExpr(key, "TRUE AS known")])
-    missing = keys.groupBy(key).agg(*named(known="bool_or(known)")).where("NOT known")
-    return materialized(missing.select(key).hint("rebalance"))
+def with_membership(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the boolean column ``flag``: does any row of ``others`` have exactly this key? No row is lost or doubled."""
+    joined = lookup(rows, others.select(key).distinct().withColumn(flag, F.lit(True)), [key])
+    return joined.selectExpr(*map(quoted, rows.columns), f"coalesce({flag}, FALSE) AS {flag}")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,20 +1,16 @@
-"""Upserts and keyed replacement on Parquet tables. Only the partitions that lose a row are written again."""
+"""Upserts and keyed replacement on Parquet tables, and keeping derived tables in step with them."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import quoted, with_columns
-from tillhouse.operators.bloom import BloomFilter
-from tillhouse.operators.frames import is_small, union_all
+from tillhouse.functions.sql import named, quoted, with_columns
+from tillhouse.operators.frames import union_all
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.table import Partitions, Table, TableState
-
-# Filtering a table by the keys of a batch pays if it has at least this many times the batch's rows.
-_THINNING_RATIO = 4
+from tillhouse.sources.table import WRITE_ID, Partitions, Table, TableState
 
 
 @dataclass(frozen=True)
@@ -39,25 +35,19 @@ def merge(table: Table, incoming: DataFrame, rule: MergeRule) -> None:
 def draft_merge(table: Table, incoming: DataFrame, rule: MergeRule, *, stage: bool = True) -> TableState:
     """Write the outcome of ``merge`` without publishing it.
 
-    The first merge into adopted data brings all of it into the table's layout. Later ones read ``incoming`` more than
-    once, and so stage it first; pass ``stage=False`` for rows that are no more than a scan.
+    The first merge into adopted data brings all of it into the table's layout. Later ones write only the rows that are
+    new or replace one, and a list of those replaced. They read ``incoming`` twice, and so stage it first; pass
+    ``stage=False`` for rows that are no more than a scan.
     """
     base = table.state()
     if not base.has_files:
         return table.draft(incoming, replacing=None, base=base)
-    stored = table.read(version=base.version)
-    if base.adopted or (not table.spec.partition_by and is_small(stored)):
-        return table.draft(upserted(stored, incoming, rule), replacing=None, base=base)
-
-    with ExitStack() as stages:
-        batch = stages.enter_context(staged(incoming)) if stage else incoming
-        matches = stages.enter_context(staged(_matches(table, stored, batch, rule)))
-        replaced = matches.where("_replaced").select(rule.key, "_partition")
-        if not is_small(matches):
-            # Most matches can be resends that replace nothing. Staging the rest tells whether those are few.
-            replaced = stages.enter_context(staged(replaced.hint("rebalance")))
-        changes = _changes(batch, matches, rule)
-        return _draft_exchange(table, base, changes, replaced.select(rule.key), _partitions_of(replaced))
+    if base.adopted:
+        return table.draft(upserted(table.rows_of(base), incoming, rule), replacing=None, base=base)
+    staging = staged(incoming) if stage else nullcontext(incoming)
+    with staging as batch, staged(_matches(table, base, batch, rule)) as met:
+        retired = met.where("_replaced").select(rule.key, "stored.*")
+        return table.draft_retiring(_changes(batch, met, rule), retired, rule.key, base)
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFrame:
@@ -75,20 +65,15 @@ def upserted(stored: DataFrame, incoming: DataFrame, rule: MergeRule) -> DataFra
     return decided.selectExpr(*map(value, dict.fromkeys([*stored.columns, *incoming.columns])))
 
 
-def replace_rows(table: Table, rows: DataFrame, scope: DataFrame) -> None:
+def replace_rows(table: Table, rows: DataFrame, scope: DataFrame, within: Partitions = None) -> None:
     """In one step, delete the stored rows that match a row of ``scope`` in all its columns, and add ``rows``.
 
-    The scope is stated apart from the rows, so that replacing something with nothing still removes it.
+    The scope is stated apart from the rows, so that replacing something with nothing still removes it. ``within`` names
+    the partitions that may hold such rows; no other is read or written again.
     """
     base = table.state()
-    if not base.has_files:
-        table.publish(table.draft(rows, replacing=None, base=base))
-        return
-    touched: Partitions = None
-    if table.spec.partition_by:
-        places = table.read(version=base.version).select(*scope.columns, table.partition_name.alias("_partition"))
-        touched = _partitions_of(places.distinct().join(scope, scope.columns, "left_semi"))
-    table.publish(_draft_exchange(table, base, rows, scope, touched))
+    kept = table.rows_of(base, within).join(scope, scope.columns, "left_anti")
+    table.publish(table.draft(union_all([rows, kept]) if base.has_files else rows, within, base))
 
 
 def append_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -112,53 +97,40 @@ def refresh(derived: Table, origin: Table, derive: Callable[[DataFrame], DataFra
     return changed
 
 
-def _matches(table: Table, stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """Each key that both sides have: the partition of its stored row, whether that row is replaced, and what it keeps.
+def refresh_sums(derived: Table, origin: Table, groups: Sequence[str], sums: Mapping[str, str]) -> None:
+    """Like ``refresh``, for counts and sums without nulls, of which the first counts the rows.
 
-    A key can move to another partition, so the whole table is searched, but only through the columns that decide.
+    What merges added and retired since is applied as signed differences, so no day is counted again. The merges must
+    ``compare`` every column that is grouped or summed, as only those are recorded for a retired row.
     """
-    deciding = F.struct(table.partition_name.alias("_partition"), *dict.fromkeys([*rule.compare, *rule.keep]))
-    candidates = _thinned(stored.select(rule.key, deciding.alias("stored")), batch.select(rule.key), rule.key)
-    return batch.join(candidates, rule.key).selectExpr(
-        rule.key,
-        "stored._partition",
-        f"coalesce({rule.replace_when}, FALSE) AS _replaced",
-        *(f"stored.{name} AS _kept_{name}" for name in rule.keep),
-    )
+
+    def totals(rows: DataFrame, sign: str = "+") -> DataFrame:
+        return rows.groupBy(*groups).agg(*named(**{name: f"{sign}{total}" for name, total in sums.items()}))
+
+    base, version = derived.state(), origin.state().version
+    since = base.notes.get("origin_version", 0)
+    if (turnover := origin.turnover(since, version)) is None:
+        refresh(derived, origin, totals)
+    elif changed := origin.changed_between(since, version):
+        entries = union_all([derived.rows_of(base, changed), totals(turnover[0]), totals(turnover[1], "-")])
+        summed = entries.groupBy(*groups).agg(*named(**{name: f"sum({name})" for name in sums}))
+        draft = derived.draft(summed.where(f"{next(iter(sums))} > 0"), replacing=changed, base=base)
+        derived.publish(draft.noting(origin_version=version))
 
 
-def _thinned(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows less most of those that the batch cannot match, so that years of keys are not shuffled nightly.
+def _matches(table: Table, base: TableState, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """Each key that both sides have: where its ``stored`` row lies, what it holds, and whether it is replaced.
 
-    Nothing is gained where Spark can broadcast a side, or where the batch is a good part of the table.
+    A key can move to another partition, so the whole table is searched, but only through the columns that decide.
     """
-    if is_small(stored) or is_small(batch):
-        return stored
-    key_count = batch.count()
-    if _THINNING_RATIO * key_count > stored.count():
-        return stored
-    offered = BloomFilter.for_broadcast(batch, key, key_count)
-    return stored if offered is None else offered.possibly_present(stored)
+    deciding = dict.fromkeys(filter(None, [WRITE_ID, table.spec.partition_by, *rule.compare, *rule.keep]))
+    stored = table.rows_of(base, with_write_id=True).select(rule.key, F.struct(*map(quoted, deciding)).alias("stored"))
+    replaced = f"coalesce({rule.replace_when}, FALSE) AS _replaced"
+    return batch.join(stored, rule.key).selectExpr(rule.key, "stored", replaced)
 
 
 def _changes(batch: DataFrame, matches: DataFrame, rule: MergeRule) -> DataFrame:
     """The incoming rows that are new or replace a stored row, as they are to be written."""
     taken = batch.join(matches, rule.key, "left").where("_replaced IS NOT FALSE")
-    kept = {name: f"IF(_replaced, _kept_{name}, {name})" for name in rule.keep}
+    kept = {name: f"IF(_replaced, stored.{name}, {name})" for name in rule.keep}
     return with_columns(taken, **kept).selectExpr(*map(quoted, batch.columns))
-
-
-def _draft_exchange(
-    table: Table, base: TableState, rows: DataFrame, scope: DataFrame, touched: Partitions
-) -> TableState:
-    """Write the state that has ``rows`` in place of the stored rows in ``scope``, which all lie in ``touched``."""
-    stored = table.read(touched, base.version)
-    kept = stored.join(scope, scope.columns, "left_anti")
-    if is_small(scope) and not is_small(stored):
-        return table.draft(rows, touched, base, carried=kept)
-    return table.draft(union_all([rows, kept]), touched, base)
-
-
-def _partitions_of(rows: DataFrame) -> set[str | None]:
-    """The names in the column ``_partition``. There is one per day or run, however many rows there are."""
-    return {name for (name,) in rows.select("_partition").distinct().collect()}

@@ -1,8 +1,4 @@
-"""Numbering rows within their group, without ever giving a huge group to one task.
-
-A window shuffles and sorts whole rows, although in a delivery nearly every id occurs once. So for large inputs a pass
-over the keys alone first finds the groups that have several rows, and only those go through the window.
-"""
+"""Numbering rows within their group, without ever giving a huge group to one task."""
 
 from collections.abc import Sequence
 
@@ -10,17 +6,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named, with_columns
-from tillhouse.operators.bloom import BloomFilter
-from tillhouse.operators.frames import is_small, union_all
+from tillhouse.operators.census import HOT_GROUP_ROWS, KeyCensus
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.scratch import materialized
 
-# The most rows of one group that a single task is left to sort.
-HOT_GROUP_ROWS = 250_000
-
-# Hot groups are known by their hash bucket, which bounds the list of them however large the input is.
-_BUCKETS = 65_536
-
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group in the given order; null keys form a group.
@@ -31,33 +21,27 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return numbered_rows.where("_position = 1").drop("_position")
 
 
-def without_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """``first_per_group`` for stored rows, which are cheaper to read again than to shuffle."""
-    if is_small(rows):
-        return first_per_group(rows, keys, order)
-    alone, others = _set_apart(rows, keys, _repeated_groups(rows, keys))
-    return union_all([alone, first_per_group(others, keys, order)])
-
-
 def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str, hot_rows: int = HOT_GROUP_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    hot_rows: int = HOT_GROUP_ROWS,
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """Add to stored rows the column ``name``, which numbers the rows of each group from 1 in the given order.
 
     The result is that of ``row_number``. A window puts a whole group in one task, though, and a broken feed can put
-    a third of all rows under one id, or under none. Such groups are sorted and numbered in slices across the cluster.
+    a third of all rows under one id, or under none. Such groups are found by counting, unless a ``census`` of these
+    groups is at hand already, and are sorted and numbered in slices across the cluster.
     """
     position = F.row_number().over(_window(keys, order)).cast("bigint")
-    if is_small(rows):
+    is_hot = (census or KeyCensus(rows, {}, keys, hot_rows)).hot_condition()
+    if is_hot is None:
         return rows.withColumn(name, position)
-    repeated = _repeated_groups(rows, keys)
-    alone, others = _set_apart(rows, keys, repeated)
-    parts = [with_columns(alone, **{name: "1L"})]
-    if hot_buckets := _hot_buckets(repeated, hot_rows):
-        is_hot = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).isin(hot_buckets)
-        parts.append(_numbered_in_slices(others.where(is_hot), keys, order, name))
-        others = others.where(~is_hot)
-    return union_all([*parts, others.withColumn(name, position)])
+    parted = materialized(with_columns(rows, _hot=is_hot), partitionBy="_hot")
+    hot, others = (parted.where(condition).drop("_hot") for condition in ("_hot", "NOT _hot"))
+    return union_all([others.withColumn(name, position), _numbered_in_slices(hot, keys, order, name)])
 
 
 def _window(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
@@ -66,26 +50,6 @@ def _window(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
 
 
-def _repeated_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The key hash and size of each group with several rows. Groups whose hashes collide merely look larger."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).agg(*named(_size="count(*)"))
-    return materialized(sizes.where("_size > 1"))
-
-
-def _set_apart(rows: DataFrame, keys: Sequence[str], repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows known to be alone in their group, and the others. With too many repeats to broadcast, none is known."""
-    repeats = BloomFilter.for_broadcast(repeated, "_group", repeated.count())
-    if repeats is None:
-        return rows.where("FALSE"), rows
-    hashed = rows.withColumn("_group", F.xxhash64(*keys))
-    return repeats.surely_absent(hashed).drop("_group"), repeats.possibly_present(hashed).drop("_group")
-
-
-def _hot_buckets(repeated: DataFrame, hot_rows: int) -> list[int]:
-    hot = repeated.where(F.col("_size") > hot_rows).select(F.pmod("_group", F.lit(_BUCKETS)))
-    return sorted(bucket for (bucket,) in hot.distinct().collect())
-
-
 def _numbered_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Sort across the cluster, then add to a row's place in its slice the group's rows in all earlier slices."""
     # The input partition breaks ties, so that even exact copies spread over several slices.

@@ -4,11 +4,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.ingest.loader import load_files
 from tillhouse.ingest.validation import files_per_status, validate_folder
-from tillhouse.operators.frames import constant_frame
 from tillhouse.plans.merging import merge_phases, run_report
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.upkeep import prepare_warehouse
@@ -19,7 +18,7 @@ from tillhouse.sources.deliveries import DeliveryFolder
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.aggregates import refresh_aggregates
-from tillhouse.star.assertions import reconciliation, require_sound_star
+from tillhouse.star.assertions import reconciliation, record_shared_keys, require_sound_star
 
 
 @dataclass(frozen=True)
@@ -47,8 +46,8 @@ def run_nightly(
     assertion does not hold. After the cause is mended, start it again under the same run id: all steps run again, so
     that late files are taken in, and none of them doubles anything.
 
-    Every incoming file is validated, so that a misnamed one is noticed. Where the folder keeps weeks of deliveries,
-    switch ``validate_all`` off to open only those of the process date.
+    Every incoming file gets a verdict, so that a misnamed one is noticed, but only new and changed ones are opened.
+    Switch ``validate_all`` off to consider only those of the process date.
     """
     warehouse = Warehouse(spark, folders.warehouse)
     run_log = RunLog(warehouse, run_id)
@@ -70,9 +69,6 @@ def run_nightly(
     def gate() -> dict[str, str]:
         return {batch.source_name: batch.batch_status for batch in require_gate(warehouse, run_id)}
 
-    def this_run() -> DataFrame:
-        return constant_frame(spark, [(run_id,)], "pipeline_run_id string")
-
     def publish_reports() -> None:
         refresh_aggregates(warehouse)
         publish_views(warehouse)
@@ -83,11 +79,12 @@ def run_nightly(
             {"load_files": load},
             {"check_rows": lambda: check_sources(warehouse, now, run_id)},
             {"gate": gate},
-            *merge_phases(warehouse, run_log, this_run, now),
+            *merge_phases(warehouse, run_log, lambda: [run_id], now),
             {
                 "publish_reports": publish_reports,
                 "reconcile": lambda: [table.asDict() for table in reconciliation(warehouse).collect()],
                 "assert_star": lambda: require_sound_star(warehouse),
+                "shared_keys": lambda: record_shared_keys(warehouse),
             },
             {"expire_snapshots": lambda: Snapshots(warehouse).drop_expired(now)},
         ]

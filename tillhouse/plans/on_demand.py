@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.audits import amounts, arrivals, customers, losses
+from tillhouse.audits import amounts, arrivals, customers, losses, waiting
 from tillhouse.ingest import irregularities, ledger
 from tillhouse.learning import anomalies, baskets, categories, forecast, recommendations, repeat_purchase, segments
 from tillhouse.quality import counts, follow_up, grading, profile
@@ -17,8 +17,10 @@ from tillhouse.sketches import keys, sales
 from tillhouse.sources.warehouse import Tables, Warehouse
 
 
-def run_analysis(name: str, warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Run one of the ``ANALYSES``."""
+def run_analysis(name: str, warehouse: Warehouse, now: datetime, site_root: str = "") -> DataFrame:
+    """Run one of the ``ANALYSES``. ``site_root`` is the path, within the delivery folder, of the sites' folders."""
+    if name in _PER_SITE:
+        return _PER_SITE[name](warehouse, now, site_root)
     if name in _RECHECKS:
         return _RECHECKS[name](warehouse, now)
     if name in _MODELS:
@@ -31,6 +33,10 @@ def _threshold_review(warehouse: Warehouse) -> DataFrame:
     return grading.threshold_review(batches, thresholds, RULES.values())
 
 
+def _site_scorecard(warehouse: Warehouse, now: datetime, site_root: str) -> DataFrame:
+    return follow_up.site_scorecard(counts.check_all_runs(warehouse, now), site_root)
+
+
 def _rolling_customers(warehouse: Warehouse) -> DataFrame:
     sales.refresh_customer_sketches(warehouse)
     return sales.rolling_customers(warehouse)
@@ -41,7 +47,6 @@ _REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "load_status_summary": ledger.status_summary,
     "unfinished_loads": ledger.unfinished_attempts,
     "ledger_raw_reconciliation": ledger.reconcile_with_raw,
-    "missing_deliveries": irregularities.missing_deliveries,
     "dq_dashboard": lambda warehouse: grading.dashboard(warehouse.read("dq_summary")),
     "dq_failure_trend": lambda warehouse: counts.failure_trend(warehouse.read("dq_batch_counts")),
     "threshold_review": _threshold_review,
@@ -75,11 +80,11 @@ _REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
 # These apply the row rules afresh, and the rules depend on the day.
 _RECHECKS: dict[str, Callable[[Warehouse, datetime], DataFrame]] = {
     "dq_reason_counts": lambda warehouse, now: counts.reason_counts(counts.check_all_runs(warehouse, now)),
-    "site_quality_scorecard": lambda warehouse, now: follow_up.site_scorecard(counts.check_all_runs(warehouse, now)),
     "quarantine_recovery": follow_up.quarantine_recovery,
     "sales_row_accounting": losses.sales_row_accounting,
     "history_dropped_rows": losses.incomplete_rows,
     "orphan_sales": losses.orphan_sales,
+    "sales_awaiting_masters": waiting.sales_awaiting_masters,
     "customer_versions": customers.customer_versions,
     "pending_restatements": amounts.pending_restatements,
     "unusual_sales_scores": anomalies.score_valid_sales,
@@ -93,4 +98,10 @@ _MODELS: dict[str, Callable[[Warehouse, Tables], DataFrame]] = {
     "recommend_products": recommendations.recommend_to_all,
 }
 
-ANALYSES = sorted([*_REPORTS, *_RECHECKS, *_MODELS])
+# These have to know where in a file's path the site is named.
+_PER_SITE: dict[str, Callable[[Warehouse, datetime, str], DataFrame]] = {
+    "missing_deliveries": lambda tables, _, root: irregularities.missing_deliveries(tables, root),
+    "site_quality_scorecard": _site_scorecard,
+}
+
+ANALYSES = sorted([*_REPORTS, *_RECHECKS, *_MODELS, *_PER_SITE])

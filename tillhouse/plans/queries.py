@@ -1,22 +1,29 @@
 """Whole runs over a Parquet extract, in a new scratch warehouse whose star was first loaded at ``first_load``."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import FIRST_LOAD, NOW, PROCESS_DATE, RUN_ID
 from tillhouse.errors import GateFailed, LoadFailed
 from tillhouse.functions.parsing import AMOUNT_TYPE
 from tillhouse.functions.sql import literal, named
+from tillhouse.functions.times import instant
+from tillhouse.history.jobs import merge_raw, merge_valid
 from tillhouse.ingest.queries import laid_out
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.catch_up import catch_up
 from tillhouse.plans.nightly import RunFolders, run_nightly
-from tillhouse.plans.upkeep import prepare_warehouse
+from tillhouse.plans.upkeep import SNAPSHOT_TABLES, prepare_warehouse, reclaim_storage, storage_use
+from tillhouse.quality.checks import valid_rows
 from tillhouse.registry import SALES, SOURCES
+from tillhouse.reports.lasting import OPEN_REPORTS, SECURE_REPORTS, publish_reports, read_report
 from tillhouse.reports.views import publish_view
 from tillhouse.session import for_each, side_by_side
 from tillhouse.sources.deliveries import DeliveryFolder
+from tillhouse.sources.scratch import materialized, scratch_folder
 from tillhouse.sources.snapshots import Snapshot, Snapshots
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.jobs import load_star
@@ -91,6 +98,59 @@ def restart_after_stop(
     return union_all(for_each(spark, stock, snapshots.catalog()))
 
 
+def publish_lasting_reports(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, first_load: datetime = FIRST_LOAD
+) -> DataFrame:
+    """Publish the reports once; after each of two star loads, the rows and totals that a new session finds in them."""
+    warehouse, home = Warehouse.scratch(spark, data_dir), scratch_folder(spark, "reports")
+    open_folder, secure_folder = (home / "open").path, (home / "secure").path
+    folders = dict.fromkeys(OPEN_REPORTS, open_folder) | dict.fromkeys(SECURE_REPORTS, secure_folder)
+
+    def as_read(load_number: int) -> DataFrame:
+        reader = spark.newSession()
+        digests = for_each(reader, lambda name: _digest(name, read_report(reader, folders[name], name)), folders)
+        return spark.createDataFrame(union_all(digests).selectExpr(f"{load_number}L AS load_number", "*").toArrow())
+
+    load_star(warehouse, first_load)
+    publish_reports(warehouse, open_folder, secure_folder)
+    merge_all = partial(for_each, spark, partial(merge_raw, warehouse, now=now), SOURCES)
+    first, _ = side_by_side(spark, lambda: as_read(1), merge_all)
+    load_star(warehouse, now)
+    return union_all([first, as_read(2)])
+
+
+def reclaim_snapshot_storage(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, first_load: datetime = FIRST_LOAD
+) -> DataFrame:
+    """The rows that each table shows and stores after two clean-ups: one ``now``, and one two days later.
+
+    The first run was merged eight days ago and all others six days ago, each behind snapshots. So the first clean-up
+    finds one snapshot of each table expired, and the second finds both.
+    """
+    warehouse = Warehouse.scratch(spark, data_dir)
+    runs = union_all(warehouse.read(source.raw_table).select("pipeline_run_id") for source in SOURCES)
+    (first_run,), valid, _ = side_by_side(
+        spark,
+        runs.agg(F.min("pipeline_run_id")).first,
+        lambda: dict(for_each(spark, lambda each: (each, materialized(valid_rows(warehouse, each, now))), SOURCES)),
+        lambda: load_star(warehouse, first_load),
+    )
+
+    def night(time: datetime, due: Column) -> None:
+        Snapshots(warehouse).take(SNAPSHOT_TABLES, time)
+        for_each(spark, lambda source: merge_valid(warehouse, source, valid[source].where(due), time), SOURCES)
+        load_star(warehouse, time)
+
+    def clean_up(time: datetime) -> DataFrame:
+        reclaim_storage(warehouse, time)
+        return materialized(storage_use(warehouse).selectExpr(f"{instant(time)} AS cleaned_at", "*"))
+
+    in_first_run = F.col("pipeline_run_id") == F.lit(first_run)
+    night(now - timedelta(days=8), in_first_run)
+    night(now - timedelta(days=6), ~in_first_run)
+    return union_all([clean_up(now), clean_up(now + timedelta(days=2))])
+
+
 def admin_setup(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The stored thresholds after set-up has run twice, seeding those that are active and have a row limit."""
     warehouse = Warehouse.scratch(spark, data_dir)
@@ -100,6 +160,19 @@ def admin_setup(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Data
     return warehouse.read("dq_rule_thresholds")
 
 
+def _digest(name: str, report: DataFrame) -> DataFrame:
+    amounts = [column for column in ("sale_amount", "total_sales_amount") if column in report.columns]
+    pairs = "count(DISTINCT struct(masked_customer_name, masked_email))" if "masked_email" in report.columns else "NULL"
+    return report.agg(
+        *named(
+            report_name=literal(name),
+            row_count="count(*)",
+            total_sales_amount=f"sum(CAST({amounts[0] if amounts else 'NULL'} AS {AMOUNT_TYPE}))",
+            masked_pairs=f"CAST({pairs} AS BIGINT)",
+        )
+    )
+
+
 def _at_the_gate(spark: SparkSession, data_dir: str, now: datetime, first_load: datetime) -> Warehouse:
     """A warehouse with its first star and a catch-up that has reached the gate. Neither needs the other that far."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import typed
 from tillhouse.functions.sql import literal, with_columns
 from tillhouse.functions.times import day_of
+from tillhouse.operators.census import KeyCensus
 from tillhouse.operators.frames import where_computed
-from tillhouse.operators.joins import with_membership
-from tillhouse.operators.ranking import numbered, without_repeats
+from tillhouse.operators.ranking import first_per_group, numbered
 from tillhouse.quality.rules import RULES, RuleSet
 from tillhouse.registry import Source
 from tillhouse.sources.warehouse import Tables
@@ -38,8 +38,8 @@ def checked_rows(tables: Tables, source: Source, now: datetime, run_id: str | No
     does not let an older copy through.
     """
     rows = raw_rows(tables, source, run_id)
-    ranked = numbered(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns), "duplicate_rank")
-    return with_reasons(ranked, RULES[source], tables, now, drawn_from=rows)
+    copies = [source.key, "pipeline_run_id"]
+    return ranked_with_reasons(rows, copies, latest_first(source, rows.columns), RULES[source], tables, now)
 
 
 def latest_rows(tables: Tables, source: Source, run_id: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def latest_rows(tables: Tables, source: Source, run_id: str | None = None) -> Da
 def checked_latest_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
     """Those rows with their parsed columns and ``dq_reason``, for jobs that do not need the older copies ranked."""
     rows, rules = raw_rows(tables, source, run_id), RULES[source].without_duplicate_check()
-    return with_reasons(_latest_of(rows, source), rules, tables, now, drawn_from=rows)
+    return _judged(_latest_of(rows, source), rules, KeyCensus(rows, _masters(rules, tables)), now)
 
 
 def valid_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
@@ -63,20 +63,21 @@ def invalid_rows(tables: Tables, source: Source, now: datetime) -> DataFrame:
     return where_computed(checked_rows(tables, source, now), IS_INVALID)
 
 
-def with_reasons(
-    rows: DataFrame, rule_set: RuleSet, tables: Tables, now: datetime, drawn_from: DataFrame | None = None
-) -> DataFrame:
+def with_reasons(rows: DataFrame, rule_set: RuleSet, tables: Tables, now: datetime) -> DataFrame:
     """Add the parsed columns and ``dq_reason``: each broken rule's code followed by ``|``, empty for a valid row.
 
-    A foreign key may match any raw row of its master, whatever that row's run or validity. Naming the stored rows that
-    these are ``drawn_from`` spares them a shuffle for each large master.
+    A foreign key may match any raw row of its master, whatever that row's run or validity. The rows are read twice:
+    first only their keys, then all their columns.
     """
-    flags = {f"_known_{master.key}": master for master in rule_set.masters}
-    for flag, master in flags.items():
-        rows = with_membership(rows, tables.read(master.raw_table), master.key, flag, drawn_from)
-    parsed = with_columns(rows, _today=day_of(now), **{name: typed(raw) for name, raw in rule_set.parsed.items()})
-    codes = ", ".join(f"IF({rule.broken_when}, {literal(rule.code + '|')}, '')" for rule in rule_set.rules)
-    return with_columns(parsed, dq_reason=f"concat({codes})").drop("_today", *flags)
+    return _judged(rows, rule_set, KeyCensus(rows, _masters(rule_set, tables)), now)
+
+
+def ranked_with_reasons(
+    rows: DataFrame, copies: Sequence[str], order: Sequence[Column], rule_set: RuleSet, tables: Tables, now: datetime
+) -> DataFrame:
+    """Like ``with_reasons``, and in the same two passes: ``duplicate_rank`` among the rows equal in ``copies``."""
+    census = KeyCensus(rows, _masters(rule_set, tables), copies)
+    return _judged(numbered(rows, copies, order, "duplicate_rank", census=census), rule_set, census, now)
 
 
 def breaks_rule(code: str) -> str:
@@ -95,4 +96,17 @@ def tie_breakers(source: Source, columns: Sequence[str]) -> list[str]:
 
 
 def _latest_of(rows: DataFrame, source: Source) -> DataFrame:
-    return without_repeats(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns))
+    return first_per_group(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns))
+
+
+def _masters(rule_set: RuleSet, tables: Tables) -> dict[str, DataFrame]:
+    return {master.key: tables.read(master.raw_table) for master in rule_set.masters}
+
+
+def _judged(rows: DataFrame, rule_set: RuleSet, census: KeyCensus, now: datetime) -> DataFrame:
+    flags = {f"_known_{master.key}": master.key for master in rule_set.masters}
+    for flag, key in flags.items():
+        rows = census.with_flag(rows, key, flag)
+    parsed = with_columns(rows, _today=day_of(now), **{name: typed(raw) for name, raw in rule_set.parsed.items()})
+    codes = ", ".join(f"IF({rule.broken_when}, {literal(rule.code + '|')}, '')" for rule in rule_set.rules)
+    return with_columns(parsed, dq_reason=f"concat({codes})").drop("_today", *flags)

@@ -271,16 +271,16 @@ COLUMN_PROFILE = stacked(
 )
 
 SITE_SCORECARD = f"""
-SELECT site, source_name, max(pipeline_run_id) AS last_run, count(*) AS total_records,
-    count(reason) AS invalid_records, count(reason) / count(*) AS invalid_share,
-    first(reason ORDER BY frequency DESC, reason) AS top_reason
-FROM (
-    SELECT *, array_to_string(string_split(source_file_name, '/')[:2], '/') AS site,
-        nullif(array_to_string(faults, '|'), '') AS reason,
-        count(reason) OVER (PARTITION BY site, source_name, reason) AS frequency
+WITH sited AS (
+    SELECT *, regexp_extract(regexp_replace(source_file_name, '^/*(incoming/)?', ''), '^([^/]*)/', 1) AS site
     FROM ({_VERDICTS})
-)
-GROUP BY site, source_name
+),
+broken AS (SELECT site, source_name, rule, count(*) AS n FROM sited, unnest(faults) AS codes(rule) GROUP BY ALL)
+SELECT site, source_name, max(pipeline_run_id) AS last_run, count(*) AS total_records,
+    count(faults[1]) AS invalid_records, count(faults[1]) / count(*) AS invalid_share,
+    (SELECT first(rule ORDER BY n DESC, rule) FROM broken
+     WHERE broken.site IS NOT DISTINCT FROM sited.site AND broken.source_name = sited.source_name) AS top_reason
+FROM sited GROUP BY site, source_name
 """
 
 QUARANTINE_RECOVERY = stacked(
@@ -288,13 +288,15 @@ QUARANTINE_RECOVERY = stacked(
         f"""WITH latest AS (FROM ({checked(source)}) WHERE duplicate_rank = 1 AND NOT {blank(source.key)}),
         failed AS (
             SELECT {source.key}, max(pipeline_run_id) AS last_failed_run,
-                arg_max(quarantine_reason, pipeline_run_id) AS quarantine_reason
+                arg_max(quarantine_reason, pipeline_run_id) AS quarantine_reason,
+                {source.key} IN (SELECT {source.key} FROM {source.history_table}) AS in_history
             FROM latest WHERE len(faults) > 0 GROUP BY {source.key}
         ),
         valid AS (SELECT {source.key}, pipeline_run_id AS run FROM latest WHERE len(faults) = 0)
         SELECT '{source.name}' AS source_name, {source.key} AS record_id, last_failed_run, quarantine_reason,
             min(run) FILTER (WHERE run > last_failed_run) AS repaired_in_run,
-            if(count(run) = 0, 'MISSING', if(max(run) > last_failed_run, 'REPAIRED', 'STALE')) AS state
+            CASE WHEN max(run) > last_failed_run THEN 'REPAIRED'
+                WHEN count(run) > 0 OR bool_or(in_history) THEN 'STALE' ELSE 'MISSING' END AS state
         FROM failed LEFT JOIN valid USING ({source.key}) GROUP BY record_id, last_failed_run, quarantine_reason"""
         for source in SOURCES
     ]

@@ -16,26 +16,26 @@ from tillhouse.registry import MASTERS, SALES, SOURCES, Source
 from tillhouse.sources.warehouse import Tables
 
 
-def site_scorecard(checked: Mapping[Source, DataFrame]) -> DataFrame:
-    """Per delivering site and source: its last run, its rows, its share of invalid ones, and its commonest failure.
+def site_scorecard(checked: Mapping[Source, DataFrame], site_root: str = "") -> DataFrame:
+    """Per delivering site and source: its last run, its rows, its share of invalid ones, and its most broken rule.
 
-    The gate grades a run over all sites, so one bad till can hold back the whole chain, or hide in it.
+    The gate grades a run over all sites, so one bad till can hold back the whole chain, or hide in it. The sites are
+    the folders directly below ``site_root``, a path within the delivery folder.
     """
-    tallies = (
-        with_columns(verdicts(checked), site=site_of("source_file_name"))
-        .groupBy("site", "source_name", "dq_reason", "pipeline_run_id")
-        .agg(*named(records="count(*)"))
-        .groupBy("site", "source_name", "dq_reason")
-        .agg(*named(records="sum(records)", last_run="max(pipeline_run_id)"))
+    per_file = verdicts(checked).groupBy("source_file_name", "source_name", "dq_reason", "pipeline_run_id").count()
+    # Each code in a reason is followed by a separator, so splitting also gives one empty code, which counts every row.
+    per_rule = (
+        with_columns(per_file, site=site_of("source_file_name", site_root), rule="explode(split(dq_reason, '[|]'))")
+        .groupBy("site", "source_name", "rule")
+        .agg(*named(rows="sum(count)", invalid=f"sum(IF({IS_INVALID}, count, 0))", last_run="max(pipeline_run_id)"))
     )
-    invalid_records = f"sum(IF({IS_INVALID}, records, 0))"
-    return tallies.groupBy("site", "source_name").agg(
+    return per_rule.groupBy("site", "source_name").agg(
         *named(
             last_run="max(last_run)",
-            total_records="sum(records)",
-            invalid_records=invalid_records,
-            invalid_share=f"{invalid_records} / sum(records)",
-            top_reason=f"min(IF({IS_INVALID}, struct(-records, {REASON_CODES} AS reason), NULL)).reason",
+            total_records="max(rows)",
+            invalid_records="max(invalid)",
+            invalid_share="max(invalid) / max(rows)",
+            top_reason="min(IF(rule <> '', struct(-rows, rule), NULL)).rule",
         )
     )
 
@@ -43,13 +43,16 @@ def site_scorecard(checked: Mapping[Source, DataFrame]) -> DataFrame:
 def quarantine_recovery(tables: Tables, now: datetime) -> DataFrame:
     """Each id whose row of some run was quarantined for what it holds, and what has become of it since.
 
-    REPAIRED: a later run brought a valid row. STALE: only an earlier run did, so the latest change is lost. MISSING:
-    no run did. Mere copies of a row are left out, as they need no repair.
+    REPAIRED: a later run brought a valid row. STALE: an earlier run did, or history has the id, so an older version
+    stands and the latest change is lost. MISSING: it never arrived in valid form. Mere copies of a row are left out, as
+    they need no repair.
     """
 
     def of_source(source: Source) -> DataFrame:
         rows = checked_latest_rows(tables, source, now).where(is_filled(source.key))
-        return rows.selectExpr(
+        # History counts as a valid row of no run, which sorts before all others.
+        stored = tables.read(source.history_table).selectExpr(source.key, "'' AS dq_reason")
+        return union_all([rows.select(source.key, "pipeline_run_id", "dq_reason"), stored]).selectExpr(
             f"{literal(source.name)} AS source_name", f"{source.key} AS record_id", "pipeline_run_id", "dq_reason"
         )
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.defaults import NOW
+from tillhouse.defaults import NOW, SITE_ROOT
 from tillhouse.quality import follow_up, grading, jobs
 from tillhouse.quality.checks import invalid_rows
 from tillhouse.quality.counts import batch_counts, check_all_runs, failure_trend, reason_counts
@@ -105,9 +105,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_raw_columns(Extract(spark, data_dir))
 
 
-def site_quality_scorecard(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def site_quality_scorecard(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, site_root: str = SITE_ROOT
+) -> DataFrame:
     """Each site's share of invalid rows per source, with its commonest failure, to tell whom to call about what."""
-    return follow_up.site_scorecard(check_all_runs(Extract(spark, data_dir), now))
+    return follow_up.site_scorecard(check_all_runs(Extract(spark, data_dir), now), site_root)
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import AMOUNT_TYPE
 from tillhouse.functions.sql import named, with_columns
-from tillhouse.operators.ranking import HOT_GROUP_ROWS, numbered
+from tillhouse.operators.census import HOT_GROUP_ROWS
+from tillhouse.operators.ranking import numbered
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.warehouse import Tables
 from tillhouse.star.model import FACT_TABLE

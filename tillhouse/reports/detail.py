@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.registry import LINEAGE_COLUMNS
 from tillhouse.sources.warehouse import Tables
 from tillhouse.star.aggregates import DAILY_PRODUCT, DAILY_STORE, DailyAggregate
-from tillhouse.star.model import CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, STORE, Dimension
+from tillhouse.star.model import CUSTOMER, DIMENSIONS, FACT_TABLE, PRODUCT, STORE, Dimension, StarOverHistory
 
 # What reports call the attributes of each dimension.
 LABELS = {
@@ -20,17 +20,24 @@ LABELS = {
 }
 
 
-def with_attributes(rows: DataFrame, star: Tables, *dimensions: Dimension) -> DataFrame:
+def with_attributes(rows: DataFrame, star: Tables, *dimensions: Dimension, how: str = "left") -> DataFrame:
     """Add the labelled attributes of these dimensions. Spark reads only those that the report goes on to use."""
     for dimension in dimensions:
         labelled = (f"{column} AS {label}" for label, column in LABELS[dimension].items())
-        rows = rows.join(star.read(dimension.table).selectExpr(dimension.key, *labelled), dimension.key, "left")
+        rows = rows.join(star.read(dimension.table).selectExpr(dimension.key, *labelled), dimension.key, how)
     return rows
 
 
+def described_facts(star: Tables, *dimensions: Dimension) -> DataFrame:
+    """The facts ``with_attributes``. If they are derived as they are read, the same joins leave out the orphans."""
+    if isinstance(star, StarOverHistory):
+        return with_attributes(star.facts(unchecked=dimensions), star, *dimensions, how="inner")
+    return with_attributes(star.read(FACT_TABLE), star, *dimensions)
+
+
 def sales_detail(star: Tables) -> DataFrame:
     """Each fact with the attributes of its customer, product and store."""
-    return with_attributes(star.read(FACT_TABLE), star, *DIMENSIONS).selectExpr(
+    return described_facts(star, *DIMENSIONS).selectExpr(
         "order_id",
         "sales_sk",
         "sale_date",

@@ -13,13 +13,42 @@ from tillhouse.star.model import CUSTOMER, FACT_TABLE, STORE
 _MASKED = (f"{mask_name('customer_name')} AS masked_customer_name", f"{mask_email('email')} AS masked_email")
 _STAMPS = ("reporting_created_at", "reporting_updated_at")
 
+# The columns are listed, so that one added to the detail stays hidden here.
+SECURE_DETAIL_COLUMNS = (
+    "order_id",
+    "sale_date",
+    "quantity",
+    "unit_price",
+    "discount_amount",
+    "tax_amount",
+    "sale_amount",
+    "payment_method",
+    "customer_id",
+    "masked_customer_name",
+    "masked_email",
+    "customer_city",
+    "customer_state",
+    "product_id",
+    "product_name",
+    "product_category",
+    "product_brand",
+    "store_id",
+    *LABELS[STORE],
+    *LINEAGE_COLUMNS,
+    *_STAMPS,
+)
+
 # What the masked view shows of a customer, from what an outsider most easily knows to what they least do.
 VISIBLE_TRAITS = ("state", "city", "masked_customer_name", "masked_email", "created_date")
 
 
 def customer_masked(star: Tables) -> DataFrame:
     """The customer dimension with names and emails masked."""
-    customers = star.read(CUSTOMER.table)
+    return masked_customers(star.read(CUSTOMER.table))
+
+
+def masked_customers(customers: DataFrame) -> DataFrame:
+    """The rows of ``customer_masked`` for these rows of the dimension."""
     return customers.selectExpr("customer_sk", "customer_id", *_MASKED, "city", "state", "created_date", *_STAMPS)
 
 
@@ -49,40 +78,24 @@ def masked_customer_exposure(star: Tables, safe_crowd: int = 5) -> DataFrame:
 
 
 def sales_detail_secure(star: Tables) -> DataFrame:
-    """Sales detail with names and emails masked. Columns are listed, so one added to the detail stays hidden here."""
-    return sales_detail(star).selectExpr(
-        "order_id",
-        "sale_date",
-        "quantity",
-        "unit_price",
-        "discount_amount",
-        "tax_amount",
-        "sale_amount",
-        "payment_method",
-        "customer_id",
-        *_MASKED,
-        "customer_city",
-        "customer_state",
-        "product_id",
-        "product_name",
-        "product_category",
-        "product_brand",
-        "store_id",
-        *LABELS[STORE],
-        *LINEAGE_COLUMNS,
-        *_STAMPS,
-    )
+    """Sales detail with names and emails masked."""
+    return sales_detail(star).selectExpr("*", *_MASKED).selectExpr(*SECURE_DETAIL_COLUMNS)
 
 
 def sales_summary_secure(star: Tables) -> DataFrame:
     """Daily totals per payment method, free of customer data."""
+    return payment_totals(star.read(FACT_TABLE))
+
+
+def payment_totals(sales: DataFrame) -> DataFrame:
+    """The rows of ``sales_summary_secure`` for these facts."""
     totals = named(
         total_orders="count(*)",
         total_quantity="sum(quantity)",
         total_sales_amount=to_cents("sum(sale_amount)"),
         average_order_value=mean_to_cents("sum(sale_amount)", "count(*)"),
     )
-    return star.read(FACT_TABLE).groupBy("sale_date", "payment_method").agg(*totals)
+    return sales.groupBy("sale_date", "payment_method").agg(*totals)
 
 
 def sales_summary_by_channel(star: Tables) -> DataFrame:

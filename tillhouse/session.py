@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -19,8 +20,6 @@ _ONE_MACHINE_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Listing folders takes less time than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    # The JVM changes the case of codes and emails just as ICU does, without first building tables for some seconds.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # The default way of renaming a stream's progress files starts several processes for each local file.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -60,6 +59,8 @@ def with_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         # The standard timestamp encoding, which unlike Spark's default has statistics for readers to skip by.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # The JVM changes the case of codes and emails just as ICU does, without first building tables for some seconds.
+        "spark.sql.icu.caseMappings.enabled": "false",
         # Streams remember every order they have seen, which belongs on disk rather than on the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -92,7 +93,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     if len(jobs) <= 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

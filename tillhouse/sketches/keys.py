@@ -60,13 +60,9 @@ def screen_for_unknown_ids(warehouse: Warehouse, master: Source, sales: DataFram
     table = _filter_table(warehouse, master)
     state = table.state()
     bloom = BloomFilter(master.key, state.notes["size"], table.read(version=state.version))
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(master.key).agg(*named(sales_rows="count(*)"))
-
-    ids = sales.select(master.key).where(is_filled(master.key))
-    # Where probing takes a shuffle, counting comes first, so that a hot id travels as one row.
-    unknown = counted(bloom.surely_absent(ids)) if bloom.is_broadcast else bloom.surely_absent(counted(ids))
+    # Counting comes first, so that a hot id is probed as one row.
+    ids = sales.where(is_filled(master.key)).groupBy(master.key).agg(*named(sales_rows="count(*)"))
+    unknown = bloom.surely_absent(ids)
     return unknown.selectExpr(f"{literal(master.key)} AS column_name", f"{master.key} AS key_value", "sales_rows")
 
 

@@ -6,7 +6,7 @@ from tillhouse.functions.parsing import AMOUNT_TYPE
 from tillhouse.functions.sql import named
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.merge import refresh
-from tillhouse.reports.detail import with_attributes
+from tillhouse.reports.detail import described_facts
 from tillhouse.reports.trading import facts_with_region
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.scratch import materialized
@@ -66,7 +66,7 @@ def rolling_customers(warehouse: Warehouse) -> DataFrame:
 
 def order_value_quantiles(star: Tables) -> DataFrame:
     """Per product category, the orders and the estimated median, 90th and 99th percentile of their value."""
-    orders = with_attributes(star.read(FACT_TABLE), star, PRODUCT).selectExpr(
+    orders = described_facts(star, PRODUCT).selectExpr(
         "product_category", "sale_amount", "CAST(sale_amount AS DOUBLE) AS value"
     )
     fractions = ", ".join(map(str, QUANTILES.values()))

@@ -1,6 +1,6 @@
 """The data dictionary: every table of the warehouse, with its columns and its layout on storage."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tillhouse.registry import CUSTOMERS, PRODUCTS, SALES, STORES, Source
 
@@ -43,11 +43,13 @@ def _staging_tables(source: Source, parsed_columns: str) -> list[TableSpec]:
     ]
 
 
+_SALES_STAGING = _staging_tables(SALES, "quantity_int bigint, sale_amount_num decimal(38,9), sale_date_dt date")
 _STAGING = [
     *_staging_tables(CUSTOMERS, "created_date_dt date"),
     *_staging_tables(PRODUCTS, "price_num decimal(38,9), created_date_dt date"),
     *_staging_tables(STORES, "created_date_dt date"),
-    *_staging_tables(SALES, "quantity_int bigint, sale_amount_num decimal(38,9), sale_date_dt date"),
+    *_SALES_STAGING,
+    replace(_SALES_STAGING[-1], name="sales_audit_results"),
 ]
 
 _LOAD_AUDIT = [
@@ -55,7 +57,8 @@ _LOAD_AUDIT = [
         "file_manifest",
         """run_id string, object_path string, file_name string, entity string, load_type string, load_date string,
         row_count bigint, column_count bigint, status string, errors string, warnings string, size_bytes bigint,
-        source_uri string, target_uri string, processed_at timestamp""",
+        source_uri string, target_uri string, processed_at timestamp, modified_at timestamp,
+        column_findings array<struct<severity: string, code: string, column_name: string, occurrences: bigint>>""",
         partition_by="run_id",
     ),
     TableSpec(
@@ -182,6 +185,7 @@ _STAR = [
         cluster_by=("customer_sk", "product_sk", "store_sk"),
     ),
     TableSpec("sales_awaiting_masters", f"order_id string, {_SALE}, {_LINEAGE}"),
+    TableSpec("shared_surrogate_keys", "table_name string, surrogate_key bigint, business_id string"),
 ]
 
 _AGGREGATES = [

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -21,11 +22,20 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The absolute path with its scheme, for readers that do not know the cluster's default file system."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
+    def absolute(self) -> "Folder":
+        """The same folder under a path that means the same to any session."""
+        return Folder(self.spark, self._file_system.makeQualified(self._location).toString())
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._location)
@@ -92,6 +102,12 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
+    def remove_all_but(self, names: Collection[str]) -> None:
+        """Remove what this run has put directly inside, except for these."""
+        for entry in self._file_system.listStatus(self._location):
+            if entry.getPath().getName() not in names:
+                self._file_system.delete(entry.getPath(), True)
+
 
 class Journal:
     """JSON documents numbered from 1 without gaps, which are only ever added to. The highest number is current."""

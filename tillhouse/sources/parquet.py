@@ -5,13 +5,13 @@ from pyspark.sql.types import StructType
 
 # In a local or mounted folder, Hadoop pairs each file with a checksum file and starts several processes to set their
 # permissions. Parquet pages carry checksums of their own, so those are verified instead, on any kind of storage.
-_WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 _READ_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that refuses a folder that exists."""
-    return rows.write.format("parquet").options(**_WRITE_OPTIONS)
+    return rows.write.format("parquet").options(**WITHOUT_CHECKSUMS)
 
 
 def parquet_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tillhouse.session import is_local
 from tillhouse.sources.folders import Folder, OwnFolder
 from tillhouse.sources.parquet import parquet_reader, parquet_writer
 
+_to_release: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
@@ -28,9 +31,31 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 def materialized(rows: DataFrame, **write_options: Any) -> DataFrame:
     """Compute the rows once and read them back from Parquet, for results that are handed to the caller.
 
-    This cuts the lineage, and tells Spark the true size, so that it broadcasts the rows only if they are few.
+    This cuts the lineage, and tells Spark the true size, so that it broadcasts the rows only if they are few. The files
+    last until the end of the enclosing ``releasing_scratch`` block, if there is one.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "rows"), write_options)
+    return _written(rows, _releasable_folder(rows.sparkSession), write_options)
+
+
+def materialized_apart(rows: DataFrame, by: str) -> dict[str, DataFrame]:
+    """Like ``materialized``, with a frame of its own size for each of the few plain names in the column ``by``."""
+    folder = _releasable_folder(rows.sparkSession)
+    parquet_writer(rows.hint("rebalance", by)).save(folder.path, partitionBy=by)
+    reader = parquet_reader(rows.sparkSession, rows.drop(by).schema)
+    return {name.partition("=")[2]: reader.load((folder / name).path) for name in folder.names() if "=" in name}
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove what is ``materialized`` in the block at its end. For jobs that store their results elsewhere."""
+    folders: list[OwnFolder] = []
+    outer = _to_release.set(folders)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
@@ -43,6 +68,12 @@ def staged(rows: DataFrame, **write_options: Any) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def _releasable_folder(spark: SparkSession) -> OwnFolder:
+    folder = scratch_folder(spark, "rows")
+    _to_release.get([]).append(folder)
+    return folder
+
+
 def _written(rows: DataFrame, folder: Folder, write_options: dict[str, Any]) -> DataFrame:
     parquet_writer(rows).save(folder.path, **write_options)
     return parquet_reader(rows.sparkSession, rows.schema).load(folder.path)

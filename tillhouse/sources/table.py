@@ -3,11 +3,13 @@
 Overwriting a Parquet folder in place destroys it for as long as the write takes, and for good if the job dies. So
 Spark writes every change to a new folder, and a small JSON document, published last, lists the folders that now make
 up the table. Readers see the old state or the new one. Partitions that a change does not touch keep their folders.
+
+A merge rewrites no day for the sake of a few corrections. It appends the new rows and writes a small list of the rows
+that these retire, which reads leave out by an anti-join until ``folded`` rewrites those days.
 """
 
 import json
-import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 from typing import Any
@@ -20,8 +22,9 @@ from pyspark.sql.types import StructType
 from tillhouse.errors import SchemaConflict
 from tillhouse.functions.sql import any_of, literals, quoted
 from tillhouse.operators.frames import empty_frame, union_all
+from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import TableSpec
-from tillhouse.sources.folders import Folder, Journal
+from tillhouse.sources.folders import Folder, Journal, OwnFolder
 from tillhouse.sources.parquet import parquet_reader, parquet_writer
 
 # Partitions by name: their value as text, or ``None`` for the rows without one, which in an unpartitioned table are
@@ -30,14 +33,18 @@ Partitions = Collection[str | None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The column, taken from a folder's name, that tells which write stored a row. No delivered column can have a hyphen.
+WRITE_ID = "write-id"
+
 
 @dataclass(frozen=True)
 class TableState:
     """One version of a table. Version 0 is the table before anything was written.
 
     ``adopted`` is Parquet data that lay elsewhere before the table existed, and ``superseded`` names the partitions
-    whose rows in it no longer count. ``notes`` holds facts that must change together with the rows, such as the last
-    stream batch applied.
+    whose rows in it no longer count. ``retired`` names each list of replaced rows, which knows them by ``key``, and the
+    folders that these lie in. ``notes`` holds facts that must change together with the rows, such as the last stream
+    batch applied.
     """
 
     version: int = 0
@@ -45,6 +52,8 @@ class TableState:
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
     superseded: list[str | None] = field(default_factory=list)
+    key: str | None = None
+    retired: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -52,8 +61,14 @@ class TableState:
         return bool(self.folders or self.adopted)
 
     @property
-    def is_partitioned(self) -> bool:
-        return any("/" in name for name in self.folders)
+    def partition_column(self) -> str | None:
+        """The column that the folders are named after."""
+        return next((name.partition("/")[2].partition("=")[0] for name in self.folders if "/" in name), None)
+
+    @property
+    def thinned(self) -> set[str]:
+        """The folders that hold retired rows."""
+        return {name for folders in self.retired.values() for name in folders}
 
     def next(self, **changes: Any) -> "TableState":
         """The version that follows this one."""
@@ -71,6 +86,9 @@ class Table:
         self.spec = spec
         self.spark = folder.spark
         self._data = folder / "data"
+        self._lists = folder / "retired"
+        self._own_writes: dict[str, OwnFolder] = {}
+        self._published_writes: set[str] = set()
         self._partition_column = spec.partition_by or "NULL"
         self._versions = Journal(folder / "versions")
         # Published states and folders never change, so what was read and listed once stays true.
@@ -91,10 +109,21 @@ class Table:
 
         With ``partitions``, the other partitions are not even listed.
         """
-        state = self.state(version)
+        return self.rows_of(self.state(version), partitions)
+
+    def rows_of(self, state: TableState, partitions: Partitions = None, *, with_write_id: bool = False) -> DataFrame:
+        """Like ``read``, for any state, published or not."""
         schema = self._schema(state)
-        folders = tuple(name for name in state.folders if partitions is None or _partition_of(name) in partitions)
-        parts = [self._scan(schema.json(), folders)] if folders else []
+        folders = {name for name in state.folders if partitions is None or _partition_of(name) in partitions}
+        parts = []
+        if intact := folders - state.thinned:
+            parts.append(self._scan(schema.json(), frozenset(intact)))
+        if thinned := folders & state.thinned:
+            lists = [name for name, targets in state.retired.items() if thinned.intersection(targets)]
+            stored = self._scan(schema.json(), frozenset(thinned))
+            parts.append(stored.join(self._listed(schema, lists), [state.key, WRITE_ID], "left_anti"))
+        columns = [*schema.names, WRITE_ID] if with_write_id else schema.names
+        parts = [part.selectExpr(*map(quoted, columns)) for part in parts]
         if state.adopted:
             if partitions is None:
                 wanted = ~self.in_partitions(state.superseded)
@@ -122,29 +151,66 @@ class Table:
         old, new = self.state(old_version), self.state(new_version)
         if old.adopted != new.adopted:
             return None
-        folders = set(old.folders) ^ set(new.folders)
+        lists = [{(name, folder) for name in state.retired for folder in state.retired[name]} for state in (old, new)]
+        folders = set(old.folders) ^ set(new.folders) | {folder for _, folder in lists[0] ^ lists[1]}
         return set(map(_partition_of, folders)) | (set(old.superseded) ^ set(new.superseded))
 
-    def draft(
-        self, rows: DataFrame, replacing: Partitions, base: TableState | None = None, carried: DataFrame | None = None
-    ) -> TableState:
+    def turnover(self, old_version: int, new_version: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows added between two versions, and those retired, with the columns that their lists record.
+
+        None if anything was rewritten or restored in between.
+        """
+        old, new = self.state(old_version), self.state(new_version)
+        if new.adopted or old.adopted or not {*old.folders, *old.retired} <= {*new.folders, *new.retired}:
+            return None
+        schema = self._schema(new)
+        added = self.rows_of(replace(new, folders=sorted(set(new.folders) - set(old.folders))))
+        lists = new.retired.keys() - old.retired.keys()
+        earlier = F.col(quoted(WRITE_ID)).isin(list(set(map(_write_id_of, old.folders))))
+        return added, self._listed(schema, lists).where(earlier).drop(WRITE_ID) if lists else added.where("FALSE")
+
+    def draft(self, rows: DataFrame, replacing: Partitions, base: TableState | None = None) -> TableState:
         """Write the rows, and return the state in which they replace some partitions of ``base`` and join the rest.
 
         Nothing changes for readers until that state is published. Columns new to the table are added to it.
-        ``carried`` are further rows that come straight from the table's own files, and so need no shuffle.
         """
         base = base or self.state()
         schema = _widened(self._schema(base), rows.schema, self.spec.name).jsonValue()
-        written = self._write(rows, carried)
+        written = self._write(rows)
         if replacing is None:
-            return base.next(schema=schema, folders=written, adopted=None, superseded=[])
-        kept = [name for name in base.folders if _partition_of(name) not in replacing]
+            return base.next(schema=schema, folders=written, adopted=None, superseded=[], retired={})
+
+        def kept(folders: list[str]) -> list[str]:
+            return [name for name in folders if _partition_of(name) not in replacing]
+
         superseded = sorted({*base.superseded, *replacing}, key=str) if base.adopted else []
-        return base.next(schema=schema, folders=kept + written, superseded=superseded)
+        retired = {name: kept(folders) for name, folders in base.retired.items() if kept(folders)}
+        return base.next(schema=schema, folders=kept(base.folders) + written, superseded=superseded, retired=retired)
+
+    def draft_retiring(self, rows: DataFrame, retired: DataFrame, key: str, base: TableState) -> TableState:
+        """Like ``draft``, for rows that take the place of stored ones, known by key, partition and ``WRITE_ID``."""
+        listing = self._new_folder(self._lists, "rows")
+        draft, places, _ = side_by_side(
+            self.spark,
+            lambda: self.draft(rows, replacing=(), base=base),
+            lambda: set(map(tuple, retired.select(quoted(WRITE_ID), self.partition_name).distinct().collect())),
+            lambda: parquet_writer(retired.hint("rebalance")).save(listing.path),
+        )
+        folders = [name for name in base.folders if (_write_id_of(name), _partition_of(name)) in places]
+        if not folders:
+            self._own_writes.pop(listing.name).remove()
+            return draft
+        return replace(draft, key=key, retired={**draft.retired, listing.name: folders})
+
+    def folded(self, state: TableState) -> TableState:
+        """Write the partitions that hold retired rows anew without them, and return the state with the same rows."""
+        partitions = set(map(_partition_of, state.thinned))
+        return self.draft(self.rows_of(state, partitions), partitions, state)
 
     def publish(self, state: TableState) -> None:
         """Make a draft current. Raises ``ConcurrentWrite`` if the table has moved on since the draft's base."""
         self._versions.add(state.version, asdict(state))
+        self._published_writes.update(map(_write_of, state.folders), state.retired)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -172,15 +238,36 @@ class Table:
         """Start the table from existing Parquet data, without copying it. The data is never changed or removed."""
         self.publish(TableState(version=1, adopted=path))
 
-    def restore(self, version: int) -> None:
-        """Make an earlier version current again."""
-        self.publish(replace(self.state(version), version=self.state().version + 1))
-
-    def unused_folders(self, versions_to_keep: Collection[int]) -> list[str]:
-        """Paths of the data folders that neither the current version nor one of these needs."""
-        needed = {name for version in (None, *versions_to_keep) for name in self.state(version).folders}
-        stored = (name for write in self._data.names() for name in self._partition_folders(write) or [write])
-        return [(self._data / name).path for name in stored if name not in needed]
+    def restore(self, earlier: TableState) -> None:
+        """Make an earlier state current again."""
+        self.publish(replace(earlier, version=self.state().version + 1))
+
+    def unused_folders(self, states_to_keep: Collection[TableState]) -> list[str]:
+        """Paths of the stored folders that neither the current state nor one of these needs."""
+        needed = self._needed(states_to_keep)
+        data = (name for write in self._data.names() for name in self._partition_folders(write) or [write])
+        stored = dict.fromkeys(data, self._data) | dict.fromkeys(self._lists.names(), self._lists)
+        return [(home / name).path for name, home in stored.items() if name not in needed]
+
+    def free_own_folders(self, states_to_keep: Collection[TableState]) -> None:
+        """Remove those of the unused folders that this very object wrote and once published. No other is touched."""
+        needed = self._needed(states_to_keep)
+        for write in self._own_writes.keys() & self._published_writes:
+            folder = self._own_writes[write]
+            if write not in map(_write_of, needed):
+                self._own_writes.pop(write).remove()
+            elif write not in needed:
+                folder.remove_all_but({name.partition("/")[2] for name in needed if _write_of(name) == write})
+
+    def rows_on_storage(self) -> DataFrame:
+        """The rows in all of the table's own data files, whether or not any state needs them."""
+        schema = self._schema(self.state())
+        if not self._data.exists():
+            return empty_frame(self.spark, schema)
+        return parquet_reader(self.spark, schema).load(self._data.path, recursiveFileLookup=True)
+
+    def _needed(self, states_to_keep: Collection[TableState]) -> set[str]:
+        return {name for state in (self.state(), *states_to_keep) for name in (*state.folders, *state.retired)}
 
     def _load_state(self, version: int) -> TableState:
         return TableState(**self._versions.read(version))
@@ -191,35 +278,48 @@ class Table:
     def _adopted_or_declared_schema(self, adopted: str | None) -> StructType:
         return self.spark.read.parquet(adopted).schema if adopted else StructType.fromDDL(self.spec.columns)
 
-    def _list_and_scan(self, schema_json: str, folders: tuple[str, ...]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(schema_json))
-        paths = [(self._data / name).path for name in folders]
-        rows = parquet_reader(self.spark, schema).load(paths, basePath=self._data.path)
-        return rows.selectExpr(*map(quoted, schema.names))
+    def _list_and_scan(self, schema_json: str, folders: frozenset[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(schema_json)).add(WRITE_ID, "string")
+        paths = [(self._data / name).path for name in sorted(folders)]
+        return parquet_reader(self.spark, schema).load(paths, basePath=self._data.path)
+
+    def _listed(self, schema: StructType, lists: Iterable[str]) -> DataFrame:
+        paths = [(self._lists / name).path for name in lists]
+        return parquet_reader(self.spark, StructType(list(schema)).add(WRITE_ID, "string")).load(paths)
 
     def _list_and_scan_adopted(self, schema_json: str, path: str) -> DataFrame:
         return parquet_reader(self.spark, StructType.fromJson(json.loads(schema_json))).load(path)
 
-    def _write(self, rows: DataFrame, carried: DataFrame | None) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         partition, cluster = self.spec.partition_by, self.spec.cluster_by
         if partition:
             # Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
             rows = rows.hint("rebalance", partition)
         elif cluster:
             rows = rows.repartitionByRange(*cluster)
-        if carried is not None:
-            rows = union_all([rows, carried])
         if order := [column for column in (partition, *cluster) if column]:
             rows = rows.sortWithinPartitions(*order)
-        # The hyphen keeps the folder name apart from every legal column name.
-        write = f"write-id=w{uuid.uuid4().hex}"
-        parquet_writer(rows).save((self._data / write).path, partitionBy=partition)
-        return self._partition_folders(write) if partition else [write]
+        folder = self._new_folder(self._data, f"{WRITE_ID}=w")
+        parquet_writer(rows).save(folder.path, partitionBy=partition)
+        return self._partition_folders(folder.name) if partition else [folder.name]
+
+    def _new_folder(self, home: Folder, label: str) -> OwnFolder:
+        folder = home.new_child(label)
+        self._own_writes[folder.name] = folder
+        return folder
 
     def _partition_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in (self._data / write).names() if "=" in name]
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _write_id_of(folder: str) -> str:
+    return _write_of(folder).partition("=")[2]
+
+
 def _partition_of(folder: str) -> str | None:
     value = folder.partition("/")[2].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else unquote(value)

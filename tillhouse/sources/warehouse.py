@@ -79,9 +79,14 @@ class Warehouse:
         return self._tables[spec.name]
 
     def stored_tables(self) -> list[Table]:
-        """All tables that were ever written, for housekeeping. Of those that jobs declare, only the name is known."""
+        """All tables that were ever written, for housekeeping. Those that jobs declare are known by their files."""
         home = self.folder / "tables"
-        return [Table(TABLES.get(name, TableSpec(name, columns="")), home / name) for name in home.names()]
+
+        def undeclared(name: str) -> Table:
+            partition_column = Table(TableSpec(name, columns=""), home / name).state().partition_column
+            return Table(TableSpec(name, "", partition_column), home / name)
+
+        return [self.table(name) if name in TABLES else undeclared(name) for name in home.names()]
 
     def read(self, name: str | TableSpec) -> DataFrame:
         """The table's current rows."""

@@ -1,5 +1,6 @@
 """What the dimensions and facts are, as functions of history."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,8 +11,7 @@ from tillhouse.functions.keys import record_hash, surrogate_key
 from tillhouse.functions.sql import all_of, with_columns
 from tillhouse.functions.text import is_filled
 from tillhouse.functions.times import instant
-from tillhouse.operators.frames import is_small
-from tillhouse.operators.joins import with_membership
+from tillhouse.operators.census import KeyCensus
 from tillhouse.registry import CUSTOMERS, LINEAGE_COLUMNS, PRODUCTS, SALES, SOURCES, STORES, Source
 from tillhouse.sources.warehouse import Extract, Tables
 
@@ -76,18 +76,14 @@ def dimension_rows(history: DataFrame, dimension: Dimension, now: datetime) -> D
 def with_dimension_keys(sales: DataFrame, star: Tables) -> DataFrame:
     """Add to stored sales the three surrogate keys, each null if its dimension lacks the id.
 
-    A key follows from its id, so a dimension too large to broadcast only has to tell which ids it lacks. The sales are
-    then not shuffled, however many customers there are and however many of the sales one of them has.
+    A key follows from its id, so a dimension only has to tell which ids it lacks. The sales are then not shuffled,
+    however many customers there are and however many of the sales one of them has.
     """
-    keyed = sales
+    census = KeyCensus(sales, {dimension.key: star.read(dimension.table) for dimension in DIMENSIONS})
     for dimension in DIMENSIONS:
-        members, key, surrogate = star.read(dimension.table), dimension.key, dimension.surrogate
-        if is_small(members):
-            keyed = keyed.join(members.selectExpr(key, surrogate), key, "left")
-        else:
-            flagged = with_membership(keyed, members, key, "_known", drawn_from=sales)
-            keyed = with_columns(flagged, **{surrogate: f"IF(_known, {surrogate_key(key)}, NULL)"}).drop("_known")
-    return keyed
+        surrogate = {dimension.surrogate: f"IF(_known, {surrogate_key(dimension.key)}, NULL)"}
+        sales = with_columns(census.with_flag(sales, dimension.key, "_known"), **surrogate).drop("_known")
+    return sales
 
 
 def fact_rows(keyed: DataFrame, now: datetime) -> DataFrame:
@@ -123,12 +119,21 @@ class StarOverHistory:
             self._tables[name] = self._derive(name)
         return self._tables[name]
 
-    def _derive(self, name: str) -> DataFrame:
-        history = self._history.read(STAR_TABLES[name].history_table)
+    def facts(self, unchecked: Collection[Dimension] = ()) -> DataFrame:
+        """The facts, and the sales that only lack a row in ``unchecked`` dimensions, which the caller joins anyway."""
+        keys = {dimension.surrogate: surrogate_key(dimension.key) for dimension in DIMENSIONS}
+        facts = fact_rows(with_columns(self._history.read(SALES.history_table), **keys), self._now)
         for dimension in DIMENSIONS:
-            if name == dimension.table:
-                return dimension_rows(history, dimension, self._now)
-        return fact_rows(with_dimension_keys(history, self), self._now)
+            if dimension not in unchecked:
+                members = self._history.read(dimension.source.history_table).selectExpr(f"{dimension.key} AS member")
+                facts = facts.join(members, facts[dimension.key] == members.member, "left_semi")
+        return facts
+
+    def _derive(self, name: str) -> DataFrame:
+        if name == FACT_TABLE:
+            return self.facts()
+        (dimension,) = (dimension for dimension in DIMENSIONS if dimension.table == name)
+        return dimension_rows(self._history.read(dimension.source.history_table), dimension, self._now)
 
 
 def star_of_extract(spark: SparkSession, data_dir: str, now: datetime = NOW) -> StarOverHistory:

@@ -20,7 +20,7 @@ from tillhouse.sources.snapshots import Snapshots
 from tillhouse.sources.table import TableState
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.aggregates import AGGREGATES, SALES_TOTALS, DailyAggregate, refresh_aggregates
-from tillhouse.star.assertions import changes_since, reconciliation
+from tillhouse.star.assertions import changes_since, reconciliation, record_shared_keys
 from tillhouse.star.jobs import load_dimension, load_star
 from tillhouse.star.model import CUSTOMER, FACT_TABLE, PRODUCT, STAR_TABLES, STORE, Dimension
 
@@ -53,6 +53,7 @@ def fact_sales_merge(
     warehouse = Warehouse.scratch(spark, data_dir)
     _merge_pending_after(warehouse, lambda: load_star(warehouse, first_load), now)
     load_star(warehouse, now)
+    record_shared_keys(warehouse)
     return warehouse.read(FACT_TABLE)
 
 

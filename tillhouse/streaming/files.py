@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.sql import named
 from tillhouse.ingest.loader import load_files
 from tillhouse.sources.deliveries import DeliveryFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -21,14 +20,15 @@ def start_file_ingest(
     clock: Callable[[], datetime],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Load each file of ``folder`` that the stream ``arrivals`` announces by ``object_path`` and ``size_bytes``.
+    """Load each file of ``folder`` that the stream ``arrivals`` announces by ``object_path``.
 
     Announcements, such as an object store's notifications, spare each batch a listing of the whole folder, and do not
-    miss empty files. Each batch is an ordinary load, so a replayed batch or a file announced twice doubles nothing.
+    miss empty files. Each batch is an ordinary load, so a file announced twice doubles nothing. Its attempts are named
+    after the batch's number rather than the clock, so a batch that is replayed later books no file again.
     """
 
-    def load(announced: DataFrame, _batch_id: int) -> None:
-        files = announced.groupBy("object_path").agg(*named(size_bytes="max(size_bytes)"))
-        load_files(warehouse, folder, run_id, clock(), files=files)
+    def load(announced: DataFrame, batch_id: int) -> None:
+        files = announced.where("object_path IS NOT NULL").distinct()
+        load_files(warehouse, folder, run_id, clock(), attempt=f"batch {batch_id}", files=files)
 
-    return start_stream(arrivals.select("object_path", "size_bytes"), warehouse, "file_ingest", load, interval)
+    return start_stream(arrivals.select("object_path"), warehouse, "file_ingest", load, interval)

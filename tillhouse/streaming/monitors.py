@@ -61,7 +61,7 @@ def start_quality_monitor(
         # Computing the batch moves the query's state on, so it is done once, before rows and markers part ways.
         with staged(batch, partitionBy="entry") as arrived:
             rows, markers = arrived.where(_IS_ROW), arrived.where(_IS_MARKER)
-            checked = with_reasons(rows, ARRIVAL_RULES, warehouse, clock(), drawn_from=rows)
+            checked = with_reasons(rows, ARRIVAL_RULES, warehouse, clock())
             added = [
                 checked.groupBy("pipeline_run_id", "source_file_name").agg(*named(**row_counts)),
                 markers.groupBy("pipeline_run_id").agg(*named(order_ids="count(*)")),
