@@ -15,7 +15,7 @@ from tillhouse.llm.tasks import with_computed
 FEATURES = (
     "n_words",
     "mean_word_length",
-    "symbol_ratio",
+    "symbols_per_word",
     "capital_ratio",
     "digit_ratio",
     "stop_word_ratio",

@@ -45,7 +45,7 @@ WITH texts AS MATERIALIZED (
         CASE WHEN n_words < 50 THEN 'too_short' END,
         CASE WHEN 2 * n_repeat_words > n_words THEN 'repetitive' END,
         CASE WHEN n_words = 0 OR 2 * word_chars < 5 * n_words OR word_chars > 12 * n_words THEN 'odd_word_length' END,
-        CASE WHEN 10 * n_symbols > word_chars THEN 'many_symbols' END,
+        CASE WHEN 5 * n_symbols > n_words THEN 'many_symbols' END,
         CASE WHEN 2 * n_capitals > word_chars THEN 'shouting' END,
         CASE WHEN 10 * n_digits > 3 * word_chars THEN 'many_digits' END,
         CASE WHEN n_words = 0 OR 25 * n_stop_words < n_words THEN 'few_stop_words' END,

@@ -63,7 +63,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
 def _with_ratios(counts: Column) -> Column:
     ratios = {
         "mean_word_length": ("word_chars", "n_words"),
-        "symbol_ratio": ("n_symbols", "word_chars"),
+        "symbols_per_word": ("n_symbols", "n_words"),
         "capital_ratio": ("n_capitals", "word_chars"),
         "digit_ratio": ("n_digits", "word_chars"),
         "stop_word_ratio": ("n_stop_words", "n_words"),

@@ -32,7 +32,7 @@ BASE_THRESHOLDS = (
 THRESHOLDS = (
     *BASE_THRESHOLDS,
     Threshold("odd_word_length", "mean_word_length", least=2.5, most=12),
-    Threshold("many_symbols", "symbol_ratio", most=0.1),
+    Threshold("many_symbols", "symbols_per_word", most=0.2),
     Threshold("shouting", "capital_ratio", most=0.5),
     Threshold("many_digits", "digit_ratio", most=0.3),
     Threshold("few_stop_words", "stop_word_ratio", least=0.04),
