@@ -96,7 +96,7 @@ def fit_language_model(
 
     Document frequencies and radii come from all of them. The at most ``centroids`` clusters of a language are fitted on
     up to ``examples_per_language`` of its texts, chosen by hash. A text will be rejected if its cosine is less than
-    ``least_likeness`` times the median of its language and length.
+    ``least_likeness`` times the cosine that nine in ten texts of its language and length reach.
     """
     labelled = documents.where(F.col("lang").isNotNull() & valid_text().rlike(r"\p{L}"))
     labelled = labelled.select(doc_id(), F.col("lang").cast("string"), valid_text().alias("text"))
@@ -140,14 +140,14 @@ def _example_vectors(labelled: DataFrame, sizes: dict[str, int], examples: int,
 
 
 def _usual_cosines(model: LanguageModel, labelled: DataFrame) -> np.ndarray:
-    """The median cosine of each centroid's language, by length class."""
+    """The lowest decile of the cosines of each centroid's language, by length class."""
     recognised = model.with_languages(labelled).where("lang_pred = lang")
-    # The median is exact, and of so few distinct values that a group's state stays small.
-    medians = recognised.groupBy("lang", "length_class").agg(F.median(F.round("score", 2))).collect()
+    # The decile is exact, and of so few distinct values that a group's state stays small.
+    deciles = recognised.groupBy("lang", "length_class").agg(F.percentile(F.round("score", 2), 0.1)).collect()
     classes = np.arange(_LENGTH_CLASSES)
     usual = np.zeros(model.radii.shape)
     for row, language in enumerate(model.languages):
-        if known := sorted((length_class, median) for lang, length_class, median in medians if lang == language):
+        if known := sorted((length_class, decile) for lang, length_class, decile in deciles if lang == language):
             # Below the shortest texts seen, the cosine falls with the square root of the length.
             usual[row] = np.interp(classes, *zip(*known)) * np.sqrt(2.0 ** np.minimum(classes - known[0][0], 0))
     return usual
