@@ -14,7 +14,7 @@ from tillhouse.llm.language import fit_language_model
 from tillhouse.llm.queries import packed_documents, read_documents
 from tillhouse.llm.repeats import with_repeats_cut
 from tillhouse.llm.simhash import drop_near_copies
-from tillhouse.sources.scratch import materialized, staged
+from tillhouse.sources.scratch import materialized, releasing_scratch, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, last) = STAGES
     with ExitStack() as written:
         for _, stage in filters:
-            with written.pop_all():
+            with written.pop_all(), releasing_scratch():
                 docs = written.enter_context(staged(stage(spark, docs, sf_dir)))
         return materialized(last(spark, docs, sf_dir))
 

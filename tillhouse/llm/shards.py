@@ -5,6 +5,7 @@ memory. Documents follow one another without gaps, and only a file's last sequen
 within a text, so each sequence lists the ``doc_ids`` that end in it, and at which ``doc_ends``.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -51,7 +52,7 @@ def write_shard(uri: str, layout: Layout, documents: Iterator[tuple[pa.Array, pa
     ids, doc_ids, ends = np.zeros(0, layout.id_type), pa.array([], pa.int64()), np.zeros(0, np.int64)
     n_documents = n_tokens = 0
     offsets = [layout.schema.serialize().size]
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    file_system, path = _located(uri)
     with file_system.open_output_stream(path) as file, pa.ipc.new_stream(file, layout.schema) as stream:
         for new_doc_ids, encoded in documents:
             sizes = sizes_of(encoded)
@@ -120,7 +121,12 @@ def _sequences(layout: Layout, ids: np.ndarray, doc_ids: pa.Array, ends: np.ndar
     return pa.record_batch([*matrices, lists(doc_ids, ended), lists(within, ended)], schema=layout.schema)
 
 
+def _located(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Hadoop has schemes of its own for what Arrow calls s3."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _opened(uri: str) -> pa.NativeFile:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    file_system, path = _located(uri)
     is_local = isinstance(file_system, pyarrow.fs.LocalFileSystem)
     return pa.memory_map(path) if is_local else file_system.open_input_file(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import only_those, row_key, steps, whole_text, with_group_totals
 from tillhouse.llm.tasks import with_computed
 from tillhouse.operators.components import connected_components
-from tillhouse.sources.scratch import materialized
+from tillhouse.sources.scratch import materialized, releasing_scratch
 
 _SEED = 42
 _SEGMENT_BITS = 32
@@ -41,11 +41,12 @@ def near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int
     hashed = with_computed(texts, F.col("text"), partial(_fingerprints, words=shingle_words), "fingerprint bigint")
     with steps(documents.sparkSession) as step:
         prints = step(hashed.drop("text"))
-        links = hamming_links(step(prints.select("fingerprint").distinct()), max_distance)
-        components = connected_components(links, "fingerprint", "other").withColumnRenamed("node", "fingerprint")
-        # One row per fingerprint on the right, so adaptive execution can split a fingerprint with many copies.
-        placed = prints.join(components, "fingerprint", "left")
-        placed = step(placed.withColumn("component", F.coalesce("component", "fingerprint")))
+        with releasing_scratch():
+            links = hamming_links(materialized(prints.select("fingerprint").distinct()), max_distance)
+            components = connected_components(links, "fingerprint", "other").withColumnRenamed("node", "fingerprint")
+            # One row per fingerprint on the right, so adaptive execution can split a fingerprint with many copies.
+            placed = prints.join(components, "fingerprint", "left")
+            placed = step(placed.withColumn("component", F.coalesce("component", "fingerprint")))
         named = with_group_totals(placed, "component")
         return materialized(named.selectExpr("key.doc_id", "fingerprint", "first_id AS component_id", "key"))
 

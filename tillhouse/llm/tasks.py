@@ -42,8 +42,8 @@ def prepared(spark: SparkSession) -> SparkSession:
         with zipfile.ZipFile(archive, "w") as sources:
             _add_sources(sources, resources.files("tillhouse"), "tillhouse")
         folder = scratch_folder(spark, "code")
-        folder.create_file("tillhouse-tasks.zip", archive.getvalue())
-        spark.sparkContext.addPyFile((folder / "tillhouse-tasks.zip").uri)
+        folder.create_file(f"{folder.name}.zip", archive.getvalue())
+        spark.sparkContext.addPyFile((folder / f"{folder.name}.zip").uri)
         _supplied.add(spark.sparkContext)
     return with_defaults(spark)
 
