@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows, dicts, tuples
-from tests.llm.texts import frame, odd_rows, plan_of, prose, stored_rows
+from tests.llm.texts import failing_once, frame, odd_rows, plan_of, prose, stored_rows
 from tillhouse.llm import queries
 from tillhouse.llm.packing import Limits, pack_examples, packed_sequences, place_by_dot_product
 from tillhouse.llm.tokenizing import tokenizer_path
@@ -99,5 +99,10 @@ def test_many_pools_in_a_task_are_packed_alike_in_any_order(spark, path):
     assert sequences_within(Limits(), dicts(forwards))
 
 
+def test_tasks_that_are_run_again_pack_the_same(spark, path):
+    examples = frame(spark, [(number, prose(number)) for number in range(60)]).select("doc_id", "text")
+    assert tuples(pack_examples(failing_once(examples), path, 1)) == tuples(pack_examples(examples, path, 1))
+
+
 def test_an_empty_table_has_no_sequences(spark, path):
     assert packed_sequences(pack_examples(frame(spark, []), path, 1), pad_id=0).count() == 0

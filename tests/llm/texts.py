@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,17 @@ def frame(spark: SparkSession, rows: Rows, clashing: Iterable[str] = (), partiti
     return spark.createDataFrame(table).repartition(partitions).withColumns({name: F.lit("mine") for name in extras})
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
+
+    def die_at_the_end(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(die_at_the_end, rows.schema)
+
+
 def stored_rows(data_dir: str) -> Rows:
     """The ids and texts of an extract."""
     table = pq.read_table(f"{data_dir}/documents.parquet")

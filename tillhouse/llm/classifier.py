@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.additive import AdditiveModel, fit_additive
-from tillhouse.llm.corpus import doc_id, once, whole_text, with_fields
+from tillhouse.llm.corpus import doc_id, hash_draw, once, share_to_draw, whole_text, with_fields
 from tillhouse.llm.measures import text_measures
 from tillhouse.llm.tasks import with_computed
 
@@ -49,9 +49,12 @@ def fit_quality_classifier(documents: DataFrame, labels: DataFrame, max_examples
     ``max_examples`` are used, chosen by a hash of the id, and only their features leave the executors. Without any,
     every text scores one half.
     """
-    draw = F.xxhash64("doc_id")
+    draw = hash_draw("doc_id")
     usable = labels.select(doc_id(), F.col("quality").cast("int")).where("quality IN (0, 1)")
-    chosen = usable.join(documents.select(doc_id()), "doc_id", "left_semi").orderBy(draw, "quality").limit(max_examples)
+    usable = usable.join(documents.select(doc_id()), "doc_id", "left_semi")
+    # Drawing first keeps every task from sending its own best ``max_examples`` to the one that applies the limit.
+    drawn = usable.where(draw < share_to_draw(max_examples, usable.count()))
+    chosen = drawn.orderBy(draw, "quality").limit(max_examples)
     texts = documents.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id")
     examples = texts.select(draw.alias("draw"), "quality", _features().alias("features"))
     sample = examples.orderBy(*examples.columns).limit(max_examples).toArrow()

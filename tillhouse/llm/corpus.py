@@ -35,6 +35,16 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(doc_id(), whole_text()).alias("row_hash"))
 
 
+def hash_draw(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random, but is the same whenever the row is read again."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / (1 << 52)
+
+
+def share_to_draw(wanted: int, available: int) -> float:
+    """The ``hash_draw`` below which ``wanted`` rows are to be found, with enough to spare for bad luck."""
+    return (1.1 * wanted + 50) / max(available, 1)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly struct as columns.
 

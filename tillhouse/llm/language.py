@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, changes, lists, sizes_of, text_slices
-from tillhouse.llm.corpus import doc_id, valid_text
+from tillhouse.llm.corpus import doc_id, hash_draw, share_to_draw, valid_text
 from tillhouse.llm.tasks import Batches, map_batches, with_computed
 
 UNDETERMINED = "und"
@@ -128,11 +128,9 @@ def _inverse_document_frequencies(labelled: DataFrame, total: int) -> np.ndarray
 
 def _example_vectors(labelled: DataFrame, sizes: dict[str, int], examples: int, idf: np.ndarray) -> DataFrame:
     """The vectors of at most ``examples`` texts per language, drawn where they are read."""
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52))
-    # Enough to spare that no language comes out short, or even empty, by chance.
-    expected = 1.1 * examples + 50
-    shares = F.create_map(*(F.lit(part) for lang, size in sizes.items() for part in (lang, expected / size)))
-    drawn = drawn.where(F.col("draw") < shares[F.col("lang")])
+    shares = (F.lit(part) for lang, size in sizes.items() for part in (lang, share_to_draw(examples, size)))
+    drawn = labelled.withColumn("draw", hash_draw("doc_id", "text"))
+    drawn = drawn.where(F.col("draw") < F.create_map(*shares)[F.col("lang")])
     columns = "features array<int>, weights array<float>"
     vectors = with_computed(drawn, F.col("text"), partial(_unit_vectors, idf=idf), columns)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
