@@ -9,6 +9,7 @@ from tests.comparing import assert_matches_sql, tuples
 from tillhouse.audits import expected_sql as audits_sql
 from tillhouse.audits import queries as audits
 from tillhouse.defaults import NOW
+from tillhouse.learning import recommendations
 from tillhouse.quality import expected_sql as quality_sql
 from tillhouse.quality import queries as quality
 from tillhouse.quality.checks import checked_rows, latest_rows, raw_rows
@@ -121,6 +122,15 @@ def test_a_hot_customer_is_split_even_if_the_report_groups_by_customer(spark, st
     assert "skew=true" in plan_of(sales_detail(StarOverHistory(warehouse, NOW)).agg({"order_id": "max"}))
 
 
+def test_the_best_sellers_that_every_customer_is_offered_are_split(spark, warehouse, configure, plan_of):
+    owned = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "concat('C', id) AS customer_id", "concat('P', id % 50) AS product_id", "'K' AS category"
+    )
+    recommendations.train_popularity(warehouse, owned)
+    configure(AS_IF_HUGE)
+    assert "skew=true" in plan_of(recommendations.recommend(warehouse, owned, offers=2).groupBy("offer_rank").count())
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse, configure):
     table = warehouse.table(TableSpec("days", "day bigint, value bigint", partition_by="day"))
     configure(AS_IF_HUGE)

@@ -68,7 +68,9 @@ def refresh_published(warehouse: Warehouse) -> None:
             copies.table(spec).add_columns(derive(warehouse.read(origin)).schema.toNullable().toDDL())
         refresh(copies.table(spec), warehouse.table(origin), derive)
 
-    for_each(warehouse.spark, renew, origins)
+    # The sales come last, so that a reader never finds one without its attributes.
+    for_each(warehouse.spark, renew, (_CUSTOMERS, _PRODUCTS, _STORES))
+    renew(_SALES)
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
