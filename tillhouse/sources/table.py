@@ -17,7 +17,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.errors import SchemaConflict
 from tillhouse.functions.sql import any_of, literals, quoted
@@ -328,11 +328,9 @@ def _partition_of(folder: str) -> str | None:
 def _widened(schema: StructType, incoming: StructType, table_name: str) -> StructType:
     """The schema followed by the incoming columns that it lacks."""
     types = {column.name: column.dataType.simpleString() for column in schema}
-    widened = StructType(list(schema))
     for column in incoming:
         offered = column.dataType.simpleString()
-        if column.name not in types:
-            widened.add(column.name, column.dataType)
-        elif offered != types[column.name]:
+        if offered != types.get(column.name, offered):
             raise SchemaConflict(f"{table_name}.{column.name} is {types[column.name]}, not {offered}")
-    return widened
+    added = (StructField(column.name, column.dataType) for column in incoming if column.name not in types)
+    return StructType([*schema, *added])
