@@ -207,13 +207,13 @@ def test_a_new_session_reads_the_secure_reports_from_their_folder_alone(spark, s
         read_report(reader, secure_folder, "sales_detail")
 
 
-def test_clean_ups_leave_only_the_rows_that_tables_and_snapshots_show(spark, awkward_dir):
+def test_clean_ups_leave_only_the_rows_that_tables_and_snapshots_show(spark, sample_dir):
     def sizes_after(runs):
         tables = {source.history_table: merged(source, runs) for source in SOURCES}
         tables |= {dimension.table: maintained_dimension(dimension, runs) for dimension in DIMENSIONS}
-        return {name: run_sql(sql, awkward_dir).num_rows for name, sql in tables.items()}
+        return {name: run_sql(sql, sample_dir).num_rows for name, sql in tables.items()}
 
-    rows = tuples(queries.reclaim_snapshot_storage(spark, awkward_dir))
+    rows = tuples(queries.reclaim_snapshot_storage(spark, sample_dir))
     first, second = ({name: counts for _, name, *counts in half} for half in (rows[:8], rows[8:]))
     assert all(live <= stored <= live + snapshot and snapshot > 0 for live, snapshot, stored in first.values())
     assert second == {name: [live, 0, live] for name, (live, _, _) in first.items()}

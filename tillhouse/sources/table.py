@@ -9,6 +9,7 @@ that these retire, which reads leave out by an anti-join until ``folded`` rewrit
 """
 
 import json
+import threading
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
@@ -88,11 +89,14 @@ class Table:
         self._data = folder / "data"
         self._lists = folder / "retired"
         self._own_writes: dict[str, OwnFolder] = {}
-        self._published_writes: set[str] = set()
+        # The writes that no stopped run can be waiting to publish.
+        self._settled_writes: set[str] = set()
         self._partition_column = spec.partition_by or "NULL"
         self._versions = Journal(folder / "versions")
         # Published states and folders never change, so what was read and listed once stays true.
         self._published = lru_cache(maxsize=8)(self._load_state)
+        self._all_rows = lru_cache(maxsize=2)(lambda version: self.rows_of(self.state(version)))
+        self._listing = threading.Lock()
         self._scan = lru_cache(maxsize=8)(self._list_and_scan)
         self._adopted_scan = lru_cache(maxsize=2)(self._list_and_scan_adopted)
         self._first_schema = lru_cache(maxsize=2)(self._adopted_or_declared_schema)
@@ -109,7 +113,11 @@ class Table:
 
         With ``partitions``, the other partitions are not even listed.
         """
-        return self.rows_of(self.state(version), partitions)
+        state = self.state(version)
+        if partitions is not None:
+            return self.rows_of(state, partitions)
+        with self._listing:
+            return self._all_rows(state.version)
 
     def rows_of(self, state: TableState, partitions: Partitions = None, *, with_write_id: bool = False) -> DataFrame:
         """Like ``read``, for any state, published or not."""
@@ -205,12 +213,14 @@ class Table:
     def folded(self, state: TableState) -> TableState:
         """Write the partitions that hold retired rows anew without them, and return the state with the same rows."""
         partitions = set(map(_partition_of, state.thinned))
-        return self.draft(self.rows_of(state, partitions), partitions, state)
+        draft = self.draft(self.rows_of(state, partitions), partitions, state)
+        self._settled_writes.update(map(_write_of, draft.folders))
+        return draft
 
     def publish(self, state: TableState) -> None:
         """Make a draft current. Raises ``ConcurrentWrite`` if the table has moved on since the draft's base."""
         self._versions.add(state.version, asdict(state))
-        self._published_writes.update(map(_write_of, state.folders), state.retired)
+        self._settled_writes.update(map(_write_of, state.folders), state.retired)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -250,9 +260,9 @@ class Table:
         return [(home / name).path for name, home in stored.items() if name not in needed]
 
     def free_own_folders(self, states_to_keep: Collection[TableState]) -> None:
-        """Remove those of the unused folders that this very object wrote and once published. No other is touched."""
+        """Remove those of the unused folders that this very object wrote, but no draft that may yet be published."""
         needed = self._needed(states_to_keep)
-        for write in self._own_writes.keys() & self._published_writes:
+        for write in self._own_writes.keys() & self._settled_writes:
             folder = self._own_writes[write]
             if write not in map(_write_of, needed):
                 self._own_writes.pop(write).remove()
