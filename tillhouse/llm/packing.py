@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounds_of, changes, gathered, lists, sizes_of, slices, text_slices
 from tillhouse.llm.corpus import doc_id, valid_text
 from tillhouse.llm.tasks import Batches, map_batches
-from tillhouse.llm.tokenizing import text_encoder
+from tillhouse.llm.tokenizing import IdColumns, text_encoder
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, ids array<int>"
+    "sequence_id bigint, offset bigint"
 )
 # A pool bounds both a task's memory and the number of pieces that each choice looks at.
 _POOL_BYTES = 24 << 20
@@ -37,7 +37,12 @@ class Limits(NamedTuple):
 
 
 def pack_examples(
-    examples: DataFrame, tokenizer_path: str, end_id: int, limits: Limits = Limits(), prompt_column: str | None = None
+    examples: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    prompt_column: str | None = None,
+    id_columns: IdColumns = IdColumns(),
 ) -> DataFrame:
     """One row per piece of an example, with its place in a sequence.
 
@@ -55,7 +60,8 @@ def pack_examples(
     rows = examples.select(doc_id(), prompt.alias("prompt"), valid_text().alias("text"))
     rows = rows.sortWithinPartitions(*rows.columns).withColumn("task", F.spark_partition_id())
     tokenise = partial(_tokenised, encode=text_encoder(examples.sparkSession, tokenizer_path), end_id=end_id)
-    return map_batches(rows, lambda batches: _packed(map(tokenise, text_slices(batches)), limits), _PIECES)
+    pack = partial(_packed, limits=limits, id_columns=id_columns)
+    return map_batches(rows, lambda batches: pack(map(tokenise, text_slices(batches))), id_columns.after(_PIECES))
 
 
 def packed_sequences(pieces: DataFrame, pad_id: int, tokens: int = Limits().tokens) -> DataFrame:
@@ -115,7 +121,7 @@ def _tokenised(batch: pa.RecordBatch, encode: Callable[[pa.Array], pa.Array], en
     return pa.record_batch({"doc_id": batch["doc_id"], "task": batch["task"], "prompt": sizes_of(prompts), "ids": ids})
 
 
-def _packed(examples: Batches, limits: Limits) -> Batches:
+def _packed(examples: Batches, limits: Limits, id_columns: IdColumns) -> Batches:
     opened = 0
     for batch in gathered(examples, _POOL_BYTES):
         for first in range(0, len(batch), _POOL_EXAMPLES):
@@ -131,7 +137,7 @@ def _packed(examples: Batches, limits: Limits) -> Batches:
             placed = placed.append_column("offset", pa.array(position - position[changes(sequence)][sequence]))
             ids = lists(pool["ids"].flatten(), bounds_of(length))
             for part in slices(4 * length[order]):
-                yield placed[part].append_column("ids", ids.take(order[part]))
+                yield id_columns.added_to(placed[part], ids.take(order[part]))
             opened += int(sequence[-1]) + 1
 
 

@@ -1,14 +1,8 @@
 """Each operator with production settings on the ``documents`` of an extract."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from tillhouse.llm.arrays import bounds_of, sizes_of
 from tillhouse.llm.classifier import fit_quality_classifier
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.exact import exact_copies
@@ -21,7 +15,7 @@ from tillhouse.llm.simhash import near_copies
 from tillhouse.llm.tasks import prepared
 from tillhouse.llm.token_counts import with_token_counts
 from tillhouse.llm.token_files import read_token_files, write_token_files
-from tillhouse.llm.tokenizing import tokenizer_path
+from tillhouse.llm.tokenizing import IdColumns, tokenizer_path
 from tillhouse.sources.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -84,14 +78,15 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
 
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
-    pieces = packed_documents(read_documents(spark, data_dir), tokenizer_dir)
+    pieces = packed_documents(read_documents(spark, data_dir), tokenizer_dir, with_ids=False)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
-def packed_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(documents: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
     """The pieces of plain documents, all of whose tokens bear loss, each with a checksum of its ids."""
-    pieces = pack_examples(documents, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=1)
-    return pieces.withColumn("ids_crc32", _checksums("ids"))
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    pieces = pack_examples(documents, tokenizer, end_id=1, id_columns=IdColumns(as_array=with_ids, as_bytes=True))
+    return pieces.withColumn("ids_crc32", F.crc32("id_bytes")).drop("id_bytes")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +104,8 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Write all texts as Arrow files of token ids, and report each document as it is read back from them."""
     folder = scratch_folder(spark, "tokens").path
     write_token_files(read_documents(spark, data_dir), folder, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir), end_id=0)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _checksums("ids").alias("ids_crc32")
-    )
+    stored = read_token_files(spark, folder, IdColumns(as_array=False, as_bytes=True))
+    return stored.selectExpr("doc_id", "start", "length(id_bytes) DIV 4 AS n_tokens", "crc32(id_bytes) AS ids_crc32")
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +128,3 @@ def _in_fold(fold: int, of: int) -> Column:
 
 def _n_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long").alias("n_bytes")
-
-
-@F.arrow_udf(LongType())
-def _checksums(ids: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, taken as little-endian 32-bit integers."""
-    flat, bounds = ids.flatten().to_numpy().astype("<u4"), bounds_of(sizes_of(ids)).tolist()
-    return pa.array([zlib.crc32(flat[start:stop]) for start, stop in pairwise(bounds)], pa.int64())

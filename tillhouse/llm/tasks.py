@@ -53,7 +53,11 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], columns: st
     prepared(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     types = pa.schema(to_arrow_type(schema))
-    return rows.mapInArrow(lambda batches: (batch.cast(types) for batch in task(filter(len, batches))), schema)
+
+    def mapped(batches: Batches) -> Batches:
+        return (batch.cast(types) for batch in _shedding_unused_state(task(filter(len, batches))))
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
@@ -64,9 +68,9 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for part in slices(sizes_of(values)):
-                yield pa.StructArray.from_arrays(compute(values[part]), schema.names).cast(result_type)
+        parts = (values[part] for values in batches for part in slices(sizes_of(values)))
+        for results in _shedding_unused_state(map(compute, parts)):
+            yield pa.StructArray.from_arrays(results, schema.names).cast(result_type)
 
     return with_fields(rows, computed(source))
 
@@ -77,6 +81,15 @@ def worker_state(build: Callable[[Any], Any], source: Hashable) -> Any:
     return build(source)
 
 
+def _shedding_unused_state(results: Iterator[Any]) -> Iterator[Any]:
+    """Workers outlive a stage. Once a task yields results without the state that an earlier one left, that is freed."""
+    before = worker_state.cache_info()
+    for result in results:
+        if worker_state.cache_info() == before:
+            worker_state.cache_clear()
+        yield result
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -18,7 +18,7 @@ from tillhouse.llm.arrays import bounds_of, sizes_of, text_slices
 from tillhouse.llm.corpus import doc_id, steps, valid_text
 from tillhouse.llm.shards import Layout, read_shard, write_shard
 from tillhouse.llm.tasks import Batches, map_batches
-from tillhouse.llm.tokenizing import text_encoder
+from tillhouse.llm.tokenizing import IdColumns, text_encoder
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.parquet import parquet_writer
 
@@ -73,12 +73,12 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, path) / "manifest").path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, id_columns: IdColumns = IdColumns()) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start`` (the ids of all documents before it) and its ``ids``."""
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = read_manifest(spark, path).select("file", "first_token").repartition(tasks, "file")
-    read = partial(_read, folder=Folder(spark, path).uri.rstrip("/"))
-    return map_batches(files, read, "doc_id bigint, start bigint, ids array<int>")
+    read = partial(_read, folder=Folder(spark, path).uri.rstrip("/"), id_columns=id_columns)
+    return map_batches(files, read, id_columns.after("doc_id bigint, start bigint"))
 
 
 def _positions(files: DataFrame) -> DataFrame:
@@ -111,10 +111,10 @@ def _written(
         yield pa.RecordBatch.from_pylist([{"shard": task << 32 | number, "file": name, **written._asdict()}])
 
 
-def _read(files: Batches, folder: str) -> Batches:
+def _read(files: Batches, folder: str, id_columns: IdColumns) -> Batches:
     for file in chain.from_iterable(batch.to_pylist() for batch in files):
         position = file["first_token"]
         for doc_ids, ids in read_shard(f"{folder}/{file['file']}"):
             bounds = position + bounds_of(sizes_of(ids))
-            yield pa.record_batch({"doc_id": doc_ids, "start": bounds[:-1], "ids": ids})
+            yield id_columns.added_to(pa.record_batch({"doc_id": doc_ids, "start": bounds[:-1]}), ids)
             position = bounds[-1]

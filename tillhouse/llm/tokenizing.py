@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from itertools import batched, product
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import flat_bytes
+from tillhouse.llm.arrays import binaries, bounds_of, flat_bytes, sizes_of
 from tillhouse.llm.tasks import worker_state
 from tillhouse.llm.words import WordCache, cut_words
 
@@ -24,6 +25,25 @@ _PROBE_PARTS = (
 _WORDS_PER_CALL = 500
 
 
+class IdColumns(NamedTuple):
+    """The forms in which ids are returned: the array ``ids``, and ``id_bytes``, little-endian 32-bit integers."""
+
+    as_array: bool = True
+    as_bytes: bool = False
+
+    def after(self, columns: str) -> str:
+        """The declaration of these columns, behind others."""
+        return columns + ", ids array<int>" * self.as_array + ", id_bytes binary" * self.as_bytes
+
+    def added_to(self, rows: pa.RecordBatch, ids: pa.Array) -> pa.RecordBatch:
+        if self.as_array:
+            rows = rows.append_column("ids", ids)
+        if self.as_bytes:
+            data = ids.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
+            rows = rows.append_column("id_bytes", binaries(data, 4 * bounds_of(sizes_of(ids))))
+        return rows
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
