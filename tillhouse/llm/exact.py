@@ -16,18 +16,20 @@ def exact_copies(documents: DataFrame, hash_bytes: int = 16) -> DataFrame:
 
     The group hash is the first ``hash_bytes`` of the SHA-256. A shorter one costs time but gives the same result.
     """
-    texts = documents.select(row_key().alias("key"), _normalised().alias("content"))
+    texts = documents.select(row_key().alias("key"), "text")
+    digest = F.unhex(F.sha2(_normalised(), 256)).alias("digest")
     group_hash = F.substring("digest", 1, hash_bytes).alias("hash")
     with steps(documents.sparkSession) as step:
-        digests = step(texts.select("key", F.unhex(F.sha2("content", 256)).alias("digest")))
+        digests = step(texts.select("key", digest))
         groups = step(with_group_totals(digests.select("*", group_hash), "hash"))
 
         # Only texts that share a hash are compared, and each task sends on one of every different text it meets.
         suspects = texts.join(groups.where("group_size > 1").select("key", "hash").distinct(), "key")
+        suspects = suspects.select("key", "hash", digest, _normalised().alias("content"))
         variants = suspects.select("hash", "content").distinct()
         collisions = step(variants.groupBy("hash").count().where("count > 1"))
         if not collisions.isEmpty():
-            mixed = suspects.join(collisions, "hash", "left_semi").withColumn("digest", F.unhex(F.sha2("content", 256)))
+            mixed = suspects.join(collisions, "hash", "left_semi")
             told_apart = with_group_totals(step(mixed), "hash", "content").drop("content")
             groups = groups.join(collisions, "hash", "left_anti").unionByName(told_apart)
 
