@@ -5,7 +5,6 @@ encoded through a cache in each worker. Neither tier can change a count, and no
 """
 
 from functools import partial
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +17,10 @@ from tillhouse.llm.piece_model import PieceModel
 from tillhouse.llm.tasks import Batches, map_batches, with_computed, worker_state
 from tillhouse.llm.tokenizing import shared_file
 from tillhouse.llm.words import KEY_BYTES, WordCache, WordTable
-from tillhouse.session import task_count
 
 _SUMMARY = "pretokens array<binary>, counts array<bigint>"
 _BYTES_MERGED_AT_ONCE = 8 << 20
+_MERGE_FAN_IN = 8
 
 
 class _Counter:
@@ -42,7 +41,7 @@ class _Counter:
 def frequent_lengths(documents: DataFrame, model_path: str, entries: int = 1 << 16) -> WordTable:
     """A table of at most ``entries`` frequent pre-tokens of all the documents; 3 MB by default.
 
-    Each task keeps a summary of that many, and the summaries are merged in two levels. A table gives right counts for
+    Each task keeps a summary of that many, and the summaries are merged in a tree. A table gives right counts for
     any corpus under the same model, so one can be kept and used again.
     """
     proto = shared_file(documents.sparkSession, model_path)
@@ -52,7 +51,9 @@ def frequent_lengths(documents: DataFrame, model_path: str, entries: int = 1 <<
         return _summary((_counted(pretokens.values) for pretokens in found), entries)
 
     summaries = map_batches(documents.select(valid_text().alias("text")), summarise, _SUMMARY)
-    for tasks in (isqrt(task_count(documents.sparkSession)), 1):
+    tasks = max(2, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    while tasks > 1:
+        tasks = -(-tasks // _MERGE_FAN_IN)
         summaries = map_batches(summaries.repartition(tasks), partial(_merged, entries=entries), _SUMMARY)
     frequent = summaries.toArrow()["pretokens"].combine_chunks().flatten()
     table = WordTable(entries)
