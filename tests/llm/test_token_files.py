@@ -55,7 +55,7 @@ def test_odd_rows_come_back_as_documents_and_as_sequences(spark, tmp_path, path,
 
 def test_a_task_starts_a_new_file_when_one_is_full(spark, tmp_path, path, configure):
     configure({"spark.sql.shuffle.partitions": "1"})
-    documents = spark.range(50).selectExpr("id AS doc_id", "repeat(' information', 10000) AS text")
+    documents = spark.range(50, numPartitions=1).selectExpr("id AS doc_id", "repeat(' information', 10000) AS text")
     assert write_token_files(documents, str(tmp_path), path, 0, file_tokens=1000).count() > 1
     stored = read_token_files(spark, str(tmp_path)).selectExpr("doc_id", "start", "size(ids)")
     assert tuples(stored) == [(number, number * 10_001, 10_001) for number in range(50)]

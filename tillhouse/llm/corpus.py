@@ -11,6 +11,9 @@ from tillhouse.session import with_defaults
 from tillhouse.sources.scratch import staged
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# Beyond this many partitions, fetching ever smaller shuffle blocks costs more than letting a task's sort spill.
+_MOST_PARTITIONS = 100_000
 
 ROW_KEY_TYPE = "struct<doc_id: bigint, row_hash: bigint>"
 
@@ -78,7 +81,7 @@ def with_group_totals(rows: DataFrame, *group: str) -> DataFrame:
     A group is dealt out over as many salts as there are partitions, so one that holds most rows is still shared evenly.
     Only its subtotals, one per salt, ever meet in a task.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = int(rows.sparkSession.conf.get(_PARTITIONS))
     salted = rows.withColumn("salt", F.pmod("key.row_hash", F.lit(salts)))
     subtotals = salted.groupBy(*group, "salt").agg(F.min("key.doc_id").alias("least"), F.count("*").alias("size"))
     whole = Window.partitionBy(*group)
@@ -89,13 +92,35 @@ def with_group_totals(rows: DataFrame, *group: str) -> DataFrame:
 
 
 @contextmanager
-def steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def sized_for(documents: DataFrame) -> Iterator[int]:
+    """Give the shuffles that run in the block at least a partition per split of the documents; yield how many.
+
+    Adaptive execution merges partitions that are too small, but does not add any. Without this, a task's share of a
+    shuffle would grow with the corpus.
+    """
+    spark = with_defaults(documents.sparkSession)
+    (splits,) = documents.select(F.spark_partition_id().alias("split")).selectExpr("max(split) + 1").first()
+    partitions = max(int(spark.conf.get(_PARTITIONS)), min(splits or 0, _MOST_PARTITIONS))
+    with _setting(spark, _PARTITIONS, str(partitions)):
+        yield partitions
+
+
+@contextmanager
+def steps(documents: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that writes one step's rows to the shared folder and reads them back, for use in the block.
 
     A written step outlives any executor and makes the shuffle files before it needless, so these are freed at once.
+    The block is ``sized_for`` the documents.
     """
-    before = with_defaults(spark).conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    with ExitStack() as written:
-        written.callback(spark.conf.set, _FREE_SHUFFLE_FILES, before)
+    with sized_for(documents), _setting(documents.sparkSession, _FREE_SHUFFLE_FILES, "true"), ExitStack() as written:
         yield lambda rows: written.enter_context(staged(rows, compression="zstd"))
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -19,7 +19,7 @@ def exact_copies(documents: DataFrame, hash_bytes: int = 16) -> DataFrame:
     texts = documents.select(row_key().alias("key"), "text")
     digest = F.unhex(F.sha2(_normalised(), 256)).alias("digest")
     group_hash = F.substring("digest", 1, hash_bytes).alias("hash")
-    with steps(documents.sparkSession) as step:
+    with steps(documents) as step:
         digests = step(texts.select("key", digest))
         groups = step(with_group_totals(digests.select("*", group_hash), "hash"))
 

@@ -51,7 +51,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 200, bucket_runs: int
     if min_bytes < 1 or bucket_runs < 1:
         raise ValueError("min_bytes and bucket_runs must be positive")
     texts = documents.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
-    with steps(documents.sparkSession) as step:
+    with steps(documents) as step:
         suspects = texts.join(_repeated_anchors(texts, min_bytes), F.col("key.row_hash") == F.col("row_hash"))
         runs = map_batches(suspects, lambda batches: _combined(_cut_runs(batches, min_bytes)), _RUNS)
         known, unsorted = _in_small_buckets(runs, min_bytes, bucket_runs, step)

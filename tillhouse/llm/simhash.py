@@ -39,7 +39,7 @@ def near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int
         raise ValueError("a shingle needs at least one word")
     texts = documents.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
     hashed = with_computed(texts, F.col("text"), partial(_fingerprints, words=shingle_words), "fingerprint bigint")
-    with steps(documents.sparkSession) as step:
+    with steps(documents) as step:
         prints = step(hashed.drop("text"))
         with releasing_scratch():
             links = hamming_links(materialized(prints.select("fingerprint").distinct()), max_distance)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import bounds_of, gathered, lists, sizes_of, text_slices
-from tillhouse.llm.corpus import valid_text
+from tillhouse.llm.corpus import sized_for, valid_text
 from tillhouse.llm.piece_model import PieceModel
 from tillhouse.llm.tasks import Batches, map_batches, with_computed, worker_state
 from tillhouse.llm.tokenizing import shared_file
@@ -51,11 +51,12 @@ def frequent_lengths(documents: DataFrame, model_path: str, entries: int = 1 <<
         return _summary((_counted(pretokens.values) for pretokens in found), entries)
 
     summaries = map_batches(documents.select(valid_text().alias("text")), summarise, _SUMMARY)
-    tasks = max(2, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    while tasks > 1:
-        tasks = -(-tasks // _MERGE_FAN_IN)
-        summaries = map_batches(summaries.repartition(tasks), partial(_merged, entries=entries), _SUMMARY)
-    frequent = summaries.toArrow()["pretokens"].combine_chunks().flatten()
+    with sized_for(documents) as partitions:
+        tasks = max(2, partitions)
+        while tasks > 1:
+            tasks = -(-tasks // _MERGE_FAN_IN)
+            summaries = map_batches(summaries.repartition(tasks), partial(_merged, entries=entries), _SUMMARY)
+        frequent = summaries.toArrow()["pretokens"].combine_chunks().flatten()
     table = WordTable(entries)
     table.put(frequent, sizes_of(PieceModel(proto.value).encode_by_library(frequent)))
     return table

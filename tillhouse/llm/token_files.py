@@ -62,7 +62,7 @@ def write_token_files(
     texts = documents.select(doc_id(), valid_text().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write = partial(_written, folder=folder.uri.rstrip("/"), layout=layout, encode=encode, file_tokens=file_tokens)
-    with steps(spark) as step:
+    with steps(documents) as step:
         files = step(map_batches(ordered.withColumn("task", F.spark_partition_id()), write, _FILES))
         parquet_writer(files.join(_positions(files), "shard")).save((folder / "manifest").path)
     return read_manifest(spark, path)
