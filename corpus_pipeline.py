@@ -9,6 +9,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import sized_for
 from tillhouse.llm.exact import drop_exact_copies
 from tillhouse.llm.language import fit_language_model
 from tillhouse.llm.queries import packed_documents, read_documents
@@ -66,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (_, last) = STAGES
     with ExitStack() as written:
         for _, stage in filters:
-            with written.pop_all(), releasing_scratch():
+            with written.pop_all(), releasing_scratch(), sized_for(docs):
                 docs = written.enter_context(staged(stage(spark, docs, sf_dir)))
         return materialized(last(spark, docs, sf_dir))
 
