@@ -81,7 +81,8 @@ def _repeated_anchors(texts: DataFrame, width: int) -> DataFrame:
     # A task that has seen an anchor twice sends one witness to meet the others; its further rows are scattered.
     meeting = Window.partitionBy("anchor", F.when(~F.col("seen_first"), F.col("row_hash")))
     repeated = anchors.withColumn("met", F.count("*").over(meeting)).where("seen_twice OR met > 1")
-    return repeated.groupBy("row_hash").agg(F.collect_list("anchor").alias("anchors"))
+    # A set, as a repeated row reports its anchors from every task that reads it.
+    return repeated.groupBy("row_hash").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def _in_small_buckets(
