@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows, dicts, tuples
@@ -19,9 +20,14 @@ def path():
     return tokenizer_path(queries.BYTE_TOKENIZER)
 
 
+def place(row):
+    doc_id, text = row
+    return doc_id is not None, doc_id, int.from_bytes(xxhash.xxh64_digest((text or "").encode(), 42), signed=True)
+
+
 def by_hand(rows, path, end_id=0):
     library, start = Tokenizer.from_file(path), 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=place):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, end_id]
         yield doc_id, start, ids
         start += len(ids)
@@ -61,6 +67,14 @@ def test_a_task_starts_a_new_file_when_one_is_full(spark, tmp_path, path, config
     assert tuples(stored) == [(number, number * 10_001, 10_001) for number in range(50)]
 
 
+@pytest.mark.parametrize("text", ["concat('text ', id)", "'one text'"])
+def test_rows_without_ids_are_shared_among_tasks(spark, tmp_path, path, configure, text):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    documents = spark.range(4000, numPartitions=8).selectExpr("bigint(NULL) AS doc_id", f"{text} AS text")
+    sizes = [size for (size,) in tuples(write_token_files(documents, str(tmp_path), path, 0), "n_documents")]
+    assert sum(sizes) == 4000 and max(sizes) <= 1500
+
+
 def test_documents_may_span_batches_and_sequences_are_not_copied(tmp_path):
     documents = [[], [0, 0], list(range(1, 21)), [], [5] * 6, [7]]
     uri = (tmp_path / "shard.arrows").as_uri()

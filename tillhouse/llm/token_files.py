@@ -44,8 +44,9 @@ def write_token_files(
     ``first_token`` and ``first_sequence`` by which it continues the files before it. A file is closed soon after it has
     ``file_tokens``. Ids take two bytes if the vocabulary allows it, else four.
 
-    A null or empty text is just the end id. Null ids come first, and rows with the same id are ordered by their text.
-    An empty table gives an empty manifest. A folder that already holds something is refused.
+    A null or empty text is just the end id. Null ids come first. Rows with the same id are ordered by the ``xxhash64``
+    of their text, so that even an id with most of the rows is shared among tasks. An empty table gives an empty
+    manifest. A folder that already holds something is refused.
     """
     if end_id < 0 or sequence_length < 1:
         raise ValueError("end_id must not be negative, and sequence_length must be positive")
@@ -59,8 +60,7 @@ def write_token_files(
     layout = Layout(sequence_length, max(1, _TOKENS_PER_BATCH // sequence_length), id_type, end_id)
     encode = text_encoder(spark, tokenizer_path)
 
-    texts = documents.select(doc_id(), valid_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_order(documents.select(doc_id(), valid_text().alias("text")))
     write = partial(_written, folder=folder.uri.rstrip("/"), layout=layout, encode=encode, file_tokens=file_tokens)
     with steps(documents) as step:
         files = step(map_batches(ordered.withColumn("task", F.spark_partition_id()), write, _FILES))
@@ -81,6 +81,13 @@ def read_token_files(spark: SparkSession, path: str, id_columns: IdColumns = IdC
     return map_batches(files, read, id_columns.after("doc_id bigint, start bigint"))
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """The input split breaks the last ties, so that the copies of a repeated row can span several ranges too."""
+    keyed = texts.withColumns({"hash": F.xxhash64("text"), "split": F.spark_partition_id()})
+    ranges = keyed.repartitionByRange("doc_id", "hash", "split")
+    return ranges.sortWithinPartitions("doc_id", "hash").select("doc_id", "text")
+
+
 def _positions(files: DataFrame) -> DataFrame:
     """Running totals over three numbers per file."""
     so_far = Window.orderBy("shard")
