@@ -121,6 +121,15 @@ def test_versions_seen_in_a_replayed_batch_are_still_remembered(warehouse, feed,
     assert tuples(warehouse.read(sales.ORDER_VERSIONS), "order_id", "quantity") == [("O1", "2"), ("O1", "3")]
 
 
+def test_versions_that_only_look_alike_all_pass_and_leave_no_text_in_the_state(spark, warehouse, feed):
+    alike = [("ab", "c"), ("a", "bc"), (None, "a"), ("a", None), ("", "a"), ("-", "a"), ("1:a", ""), ("A", "bc")]
+    feed.deliver(*[sale("O1", customer_id=customer, product_id=product) for customer, product in alike] * 2)
+    sales.start_resend_filter(warehouse, feed.stream).awaitTermination()
+    assert_same_rows(tuples(warehouse.read(sales.ORDER_VERSIONS), "customer_id", "product_id"), alike)
+    state = spark.read.format("statestore").load((warehouse.folder / "streams" / "resend_filter").path)
+    assert [len(digest) for (digest,) in state.select("key.*").collect()] == [32] * len(alike)
+
+
 def test_grades_follow_each_batch_and_count_copies_across_batches(stocked, feed, run_with_crash):
     warehouse = stocked(dq_rule_thresholds=[threshold("sales", "DUPLICATE_ORDER_ID", "0", "40")], **raw_masters())
 

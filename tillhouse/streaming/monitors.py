@@ -18,12 +18,9 @@ from tillhouse.registry import SALES, SOURCES, Source
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import first_arrivals, start_stream, write_once
+from tillhouse.streaming.runner import IS_MARKER, IS_ROW, rows_and_markers, start_stream, write_once
 from tillhouse.streaming.sales import ARRIVAL_RULES
 
-_IS_ROW = "entry = 'row'"
-_IS_MARKER = "entry = 'marker'"
-
 _ROW_COUNTS = {f"{source.name}_rows": source for source in SOURCES}
 _RULE_COUNTS = {rule.code.lower(): rule.code for rule in ARRIVAL_RULES.rules}
 
@@ -60,7 +57,7 @@ def start_quality_monitor(
     def update(batch: DataFrame, batch_id: int) -> None:
         # Computing the batch moves the query's state on, so it is done once, before rows and markers part ways.
         with staged(batch, partitionBy="entry") as arrived:
-            rows, markers = arrived.where(_IS_ROW), arrived.where(_IS_MARKER)
+            rows, markers = arrived.where(IS_ROW), arrived.where(IS_MARKER)
             checked = with_reasons(rows, ARRIVAL_RULES, warehouse, clock())
             added = [
                 checked.groupBy("pipeline_run_id", "source_file_name").agg(*named(**row_counts)),
@@ -83,7 +80,7 @@ def start_completeness_monitor(
     states = warehouse.table(RUN_STATES)
     additions = {
         **{column: f"count_if(source_name = {literal(source.name)})" for column, source in _ROW_COUNTS.items()},
-        "file_count": f"count_if({_IS_MARKER} AND source_file_name IS NOT NULL)",
+        "file_count": f"count_if({IS_MARKER} AND source_file_name IS NOT NULL)",
     }
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -110,9 +107,7 @@ def start_completeness_monitor(
 
 def _rows_and_first_arrivals(stream: DataFrame, column: str) -> DataFrame:
     """The rows that have a run, and a marker for each value of ``column`` that is new to its run; ``entry`` tells."""
-    rows = stream.where("pipeline_run_id IS NOT NULL")
-    markers = first_arrivals(rows, ["pipeline_run_id", column])
-    return union_all([with_columns(rows, entry="'row'"), with_columns(markers, entry="'marker'")])
+    return rows_and_markers(stream.where("pipeline_run_id IS NOT NULL"), ["pipeline_run_id", column])
 
 
 def _folded(stored: DataFrame, *added: DataFrame) -> GroupedData:
