@@ -146,6 +146,37 @@ def test_suggestions_ignore_case_and_cope_with_missing_text(stocked):
     assert tuples(suggested, "delivered_category", "suggested_category") == [("WRONG", "DRINKS"), (None, "GARDEN")]
 
 
+def test_suggestions_equal_those_from_scoring_every_category(stocked):
+    chance = np.random.default_rng(0)
+    words = [first + second for first in "abcdef" for second in "uvwxyz"]
+
+    def described(name, category):
+        return product(name, product_name=" ".join(chance.choice(words, 3)), brand=None, category=category)
+
+    def tokens(row):
+        return {*(row["product_name"] or "").split(), f"brand:{row['brand']}"}
+
+    known = [described(f"P{number}", f"K{chance.geometric(0.1)}") for number in range(120)]
+    new = [described(f"N{number}", None) | {"brand": [None, "new"][number % 2]} for number in range(40)]
+    new.append(product("N40", product_name=None, brand="new"))
+    warehouse = stocked(products_history=list(map(in_history, known)), products_raw=new)
+    suggested = dicts(categories.categorise_products(warehouse))
+
+    sizes = Counter(row["category"] for row in known)
+    seen = {name: Counter(token for row in known if row["category"] == name for token in tokens(row)) for name in sizes}
+    anywhere = sum(seen.values(), Counter())
+
+    def odds(row, name):
+        shares = [(seen[name][t] / seen[name].total(), anywhere[t] / anywhere.total()) for t in tokens(row)]
+        return sizes[name] * np.prod([0.95 * own + 0.05 * overall for own, overall in shares if overall])
+
+    assert len(suggested) == len(new)
+    for row in suggested:
+        all_odds = [odds(row, name) for name in sizes]
+        assert odds(row, row["suggested_category"]) / max(all_odds) == pytest.approx(1)
+        assert row["confidence"] == pytest.approx(max(all_odds) / sum(all_odds))
+
+
 def test_repeat_scores_rank_returning_customers_first_without_seeing_them_return(spark, warehouse, sample_dir, facts):
     scores = tuples(queries.repeat_purchase_scores(spark, sample_dir))
     cutoff = max(fact["sale_date"] for fact in facts) - timedelta(days=28)

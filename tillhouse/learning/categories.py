@@ -1,66 +1,98 @@
-"""Suggesting a product's category from its name and brand, with naive Bayes."""
+"""Suggesting a product's category from its name and brand, with naive Bayes.
+
+The model is a table with a row for each token and category that occur together, and scoring is a join, so no machine
+has to hold it. A token's probability in a category is mixed with that in all categories (Jelinek-Mercer smoothing).
+Tokens that a category lacks then weigh the same everywhere and cancel out, which makes the sparse join exact.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import literal, named, with_columns
+from tillhouse.functions.sql import literal, named, quoted, with_columns
 from tillhouse.functions.text import is_filled, lower_trimmed, upper_trimmed
-from tillhouse.learning.models import load_model, save_model
+from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.registry import PRODUCTS
+from tillhouse.sources.catalog import TableSpec
+from tillhouse.sources.scratch import materialized, staged
 from tillhouse.sources.warehouse import Tables, Warehouse
 
-MODEL_NAME = "product_category"
+# ``prior`` is the category's share of the products; ``evidence`` is the log of the factor that the token adds.
+CATEGORY_MODEL = TableSpec("product_category_model", "token string, category string, prior double, evidence double")
+
+# The weight of all categories together in a token's probability.
+_SMOOTHING = 0.05
 
 _CATEGORY = f"nullif({upper_trimmed('category')}, '')"
+_DESCRIPTION = ("product_name", "brand")
 
 # The words of the name, and the brand as one token. Digits are model numbers, which say nothing of a category.
 _WORD = literal(r"[\p{L}\p{M}]+")
-_TOKENS = f"""array_append(
-    regexp_extract_all(lower(coalesce(product_name, '')), {_WORD}, 0),
-    'brand:' || coalesce({lower_trimmed("brand")}, '')
-)"""
+_BRAND = literal("brand:")
+_TOKEN = f"""explode(array_append(
+    array_distinct(regexp_extract_all(lower(coalesce(product_name, '')), {_WORD}, 0)),
+    {_BRAND} || coalesce({lower_trimmed("brand")}, '')
+))"""
 
 
 def categorise_products(warehouse: Warehouse) -> DataFrame:
     """Train on history, and suggest a category for each delivered product that has none there."""
     train_category_model(warehouse)
-    return suggest_categories(warehouse, uncategorised_products(warehouse))
+    return suggest_categories(warehouse, materialized(uncategorised_products(warehouse)))
 
 
 def train_category_model(warehouse: Warehouse) -> None:
-    """Learn from the products in history that have a category, if there are any, and store the model."""
-    examples = with_columns(_categorised(warehouse), tokens=_TOKENS, known_category=_CATEGORY)
-    if not examples.isEmpty():
-        stages = [
-            StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**14, binary=True),
-            NaiveBayes(smoothing=0.01),
-        ]
-        save_model(warehouse, MODEL_NAME, Pipeline(stages=stages).fit(examples))
+    """Learn from the products in history that have a category, and store the model."""
+    tokens = _categorised(warehouse).select(*named(category=_CATEGORY, token=_TOKEN))
+    with staged(tokens.groupBy("category", "token").agg(*named(together="count(*)"))) as pairs:
+        # Every product has exactly one brand token.
+        sizes = named(tokens="sum(together)", products=f"sum(IF(startswith(token, {_BRAND}), together, 0))")
+        total = pairs.agg(*sizes).first()
+        sized = lookup(pairs, pairs.groupBy("category").agg(*sizes), ["category"])
+        counted = lookup(sized, pairs.groupBy("token").agg(*named(anywhere="sum(together)")), ["token"])
+        lift = F.expr("together / tokens / anywhere") * total.tokens
+        prior, evidence = F.col("products") / total.products, F.log1p((1 - _SMOOTHING) / _SMOOTHING * lift)
+        model = counted.select("token", "category", prior.alias("prior"), evidence.alias("evidence"))
+        warehouse.table(CATEGORY_MODEL).overwrite(model)
 
 
 def uncategorised_products(tables: Tables) -> DataFrame:
     """Each delivered id, name and brand for which history has no category, with the category it came with, if any."""
     delivered = tables.read(PRODUCTS.raw_table).where(is_filled("product_id"))
-    products = delivered.groupBy("product_id", "product_name", "brand").agg(
-        *named(delivered_category=f"min({_CATEGORY})")
-    )
+    products = delivered.groupBy("product_id", *_DESCRIPTION).agg(*named(delivered_category=f"min({_CATEGORY})"))
     return products.join(_categorised(tables), "product_id", "left_anti")
 
 
 def suggest_categories(warehouse: Warehouse, products: DataFrame) -> DataFrame:
-    """Add the stored model's ``suggested_category`` and its ``confidence``; null and 0 if there is no model."""
-    model = load_model(warehouse, MODEL_NAME)
-    if model is None:
+    """Add the stored model's ``suggested_category`` and its ``confidence``; null and 0 if there is no model.
+
+    A product without a known token gets the commonest category. A tie goes to the category that sorts first.
+    """
+    model = warehouse.read(CATEGORY_MODEL)
+    commonest = model.orderBy(F.desc("prior"), "category").first()
+    if commonest is None:
         return with_columns(products, suggested_category="CAST(NULL AS STRING)", confidence="0D")
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_category", labels=model.stages[0].labels)
-    scored = naming.transform(model.transform(with_columns(products, tokens=_TOKENS)))
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return scored.select(*products.columns, "suggested_category", confidence)
+
+    descriptions = products.select(*_DESCRIPTION).distinct()
+    matches = with_columns(descriptions, token=_TOKEN).join(model, "token").drop("token")
+    # Of the categories that share no token with a product, only the commonest can win.
+    fallback = {"category": F.lit(commonest.category), "prior": F.lit(commonest.prior), "evidence": F.lit(0.0)}
+    candidates = matches.unionByName(descriptions.withColumns(fallback)).groupBy(*_DESCRIPTION, "category", "prior")
+    # Summed as decimals, so that the order of the tokens cannot decide a tie.
+    with staged(candidates.agg(*named(cost="-ln(prior) - sum(CAST(evidence AS DECIMAL(18,12)))"))) as costs:
+        suggestions = materialized(_likeliest(costs))
+    suggested = join_null_safe(products, suggestions, _DESCRIPTION)
+    return suggested.select(*map(quoted, products.columns), "suggested_category", "confidence")
+
+
+def _likeliest(costs: DataFrame) -> DataFrame:
+    """Each description's category of least cost, and its share of the odds. An unlisted category has its prior's."""
+    least = materialized(costs.groupBy(*_DESCRIPTION).agg(*named(least="min(cost)")))
+    odds = "sum(exp(least - cost)) + greatest(1 - sum(prior), 0) * exp(min(cost))"
+    return (
+        join_null_safe(costs, least, _DESCRIPTION)
+        .groupBy(*_DESCRIPTION)
+        .agg(*named(suggested_category="min(category) FILTER (WHERE cost = least)", confidence=f"1 / ({odds})"))
+    )
 
 
 def _categorised(tables: Tables) -> DataFrame:
