@@ -24,7 +24,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     with ExitStack() as passes:
         links = passes.enter_context(staged(directed.distinct()))
         while not _forms_stars(links):
-            links = passes.enter_context(staged(_small_star(_large_star(links))))
+            # A pass is removed as soon as the next one stands.
+            with passes.pop_all():
+                links = passes.enter_context(staged(_small_star(_large_star(links))))
         nodes = links.selectExpr("explode(array(child, parent)) AS node", "parent AS component")
         return materialized(nodes.distinct())
 
