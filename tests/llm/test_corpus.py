@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import frame
-from tillhouse.llm.corpus import sized_for, steps
+from tillhouse.llm.corpus import only_those, row_key, sized_for, steps
+from tillhouse.sources.scratch import staged
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -27,3 +28,14 @@ def test_the_setting_is_restored_after_a_failure(spark, configure):
 def test_an_empty_table_leaves_the_setting_alone(spark):
     with sized_for(frame(spark, [])) as partitions:
         assert partitions == int(spark.conf.get(PARTITIONS)) == 8
+
+
+def test_keeping_listed_documents_shuffles_their_texts_once(spark, broadcast_up_to, capsys):
+    broadcast_up_to("-1")
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, None)], "doc_id bigint, text string")
+    with staged(rows.where("NOT doc_id <=> 2").select(row_key().alias("key"))) as keys:
+        kept = only_those(rows, keys)
+        kept.explain()
+        # One for the documents and one for the keys.
+        assert capsys.readouterr().out.count("Exchange") == 2
+        assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a"), (1, "b"), (None, None)]

@@ -64,8 +64,12 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def boxed(documents: DataFrame) -> DataFrame:
-    """Each document's ``key``, and its columns as the struct ``document``, where no name of theirs can clash."""
-    return documents.select(row_key().alias("key"), F.struct("*").alias("document"))
+    """Each document's ``key``, and its columns as the struct ``document``, where no name of theirs can clash.
+
+    The key has the nullable fields of one that was stored. Else a join to stored keys would partition by a cast of it,
+    and a later step by the key itself would shuffle the documents again.
+    """
+    return documents.select(row_key().cast(ROW_KEY_TYPE).alias("key"), F.struct("*").alias("document"))
 
 
 def only_those(documents: DataFrame, keys: DataFrame) -> DataFrame:
