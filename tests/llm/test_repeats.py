@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows, dicts, tuples
 from tests.llm.texts import frame, odd_rows, prose, stored_rows
+from tests.traffic import shuffled_bytes
 from tillhouse.llm import queries
 from tillhouse.llm.anchors import anchored_runs
 from tillhouse.llm.arrays import bounds_of
@@ -66,6 +67,19 @@ def test_crowded_buckets_are_divided_without_losing_a_repeat(spark):
     assert_cut_as_by_hand(spark, rows, 200, bucket_runs=4)
 
 
+def test_copies_go_whole_and_still_mark_their_passages_in_other_texts(spark):
+    text, short = prose(7, 200), prose(8)[:199]
+    rows = [(1, text), (1, text), (2, text), (None, text), (3, f"#{text[50:400]}#"), (4, short), (5, short)]
+    assert_cut_as_by_hand(spark, rows, 200)
+
+
+def test_the_suffixes_of_copies_in_different_tasks_are_not_shuffled(spark):
+    rng = random.Random(0)
+    texts = [rng.randbytes(10_000).hex() for _ in range(40)]
+    documents = frame(spark, list(enumerate(texts * 3)))
+    assert shuffled_bytes(spark, lambda: repeated_spans(documents)) < 2 * 3 * sum(map(len, texts))
+
+
 def test_the_kept_text_has_no_broken_characters(spark):
     shared = prose(3)[:250]
     cut = with_repeats_cut(frame(spark, [(1, f"xé{shared}😀y"), (2, f"zĩ{shared}😁�"), (3, None)]))

@@ -1,7 +1,8 @@
 """Removing every passage that occurs twice in a corpus, by a suffix array that is built in buckets.
 
 The aim is that of Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022). No task can hold the
-suffix array of a corpus, but only suffixes with the same anchor can begin with the same window. So:
+suffix array of a corpus, but only suffixes with the same anchor can begin with the same window. And a text that occurs
+twice is a repeat as a whole, so one of its copies can stand for all. Among the texts that are left:
 
 1. The anchors alone are shuffled, to learn which of them occur twice. Suffixes under any other need no sorting.
 2. The runs of suffixes under those anchors are cut from the texts. Identical runs are combined before they are sent.
@@ -24,6 +25,7 @@ from tillhouse.llm.corpus import ROW_KEY_TYPE, boxed, once, row_key, steps, whol
 from tillhouse.llm.suffix_sort import sort_suffixes
 from tillhouse.llm.tasks import Batches, map_batches
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialized
 
 _ANCHORS = "anchor bigint, row_hash bigint, seen_twice boolean, seen_first boolean"
@@ -52,12 +54,17 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 200, bucket_runs: int
         raise ValueError("min_bytes and bucket_runs must be positive")
     texts = documents.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
     with steps(documents) as step:
-        suspects = texts.join(_repeated_anchors(texts, min_bytes), F.col("key.row_hash") == F.col("row_hash"))
+        copies = _whole_copies(texts, min_bytes, step)
+        spares = copies.where("is_spare").selectExpr("key.row_hash", "key AS spare")
+        same_hash = F.col("key.row_hash") == F.col("row_hash")
+        # As a range, the whole key is compared but not partitioned by, so both joins can share a shuffle of the texts.
+        searched = texts.join(spares, same_hash & F.expr("key BETWEEN spare AND spare"), "left_anti")
+        suspects = texts.join(_repeated_anchors(searched, min_bytes), same_hash)
         runs = map_batches(suspects, lambda batches: _combined(_cut_runs(batches, min_bytes)), _RUNS)
         known, unsorted = _in_small_buckets(runs, min_bytes, bucket_runs, step)
         buckets = unsorted.repartition("bucket").sortWithinPartitions("bucket")
         found = map_batches(buckets, partial(_sorted_out, width=min_bytes), _SPANS)
-        return materialized(_longest_spans(known.unionByName(found)))
+        return materialized(_longest_spans(union_all([copies.drop("is_spare"), known, found])))
 
 
 def with_repeats_cut(documents: DataFrame, min_bytes: int = 200, bucket_runs: int = 1024) -> DataFrame:
@@ -75,6 +82,15 @@ def with_repeats_cut(documents: DataFrame, min_bytes: int = 200, bucket_runs: in
     return rows.select(document.alias("cut")).select("cut.*")
 
 
+def _whole_copies(texts: DataFrame, width: int, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A span over each text that holds a window and occurs twice. Of its copies, all but one key ``is_spare``."""
+    digests = texts.selectExpr("key", "bigint(length(text)) AS stop", "unhex(sha2(text, 256)) AS digest")
+    digests = step(digests.where(F.col("stop") >= width))
+    groups = digests.groupBy("digest").agg(F.min("key.row_hash").alias("witness"), F.count("*").alias("copies"))
+    copies = lookup(digests, groups.where("copies > 1"), ["digest"], "inner")
+    return step(copies.selectExpr("key", "0L AS start", "stop", "key.row_hash <> witness AS is_spare"))
+
+
 def _repeated_anchors(texts: DataFrame, width: int) -> DataFrame:
     """Per ``row_hash``, those ``anchors`` of its text that occur twice anywhere."""
     anchors = map_batches(texts, partial(_anchors_seen, width=width), _ANCHORS)
@@ -107,11 +123,14 @@ def _in_small_buckets(
 
 def _longest_spans(spans: DataFrame) -> DataFrame:
     """Unite the spans of a document that overlap or touch."""
-    in_order = Window.partitionBy("key").orderBy("start", "stop")
+    # Spark sorts far faster by a leading number than by a struct.
+    spans = spans.withColumn("row_hash", F.col("key.row_hash"))
+    in_order = Window.partitionBy("row_hash", "key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps = spans.withColumn("after_gap", F.col("start") > reached)
     numbered = gaps.withColumn("number", F.count_if("after_gap").over(in_order))
-    united = numbered.groupBy("key", "number").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    stretches = numbered.groupBy("row_hash", "key", "number")
+    united = stretches.agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     return united.select("key.doc_id", "start", "stop", "key")
 
 
