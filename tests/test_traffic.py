@@ -1,7 +1,16 @@
 """Wide rows must cross the cluster no more often than their job demands. All sales here are made up for the tests."""
 
+from tests.building import NOTHING
+from tests.comparing import assert_same_rows, tuples
 from tests.traffic import noise, shuffled_bytes
+from tillhouse.defaults import NOW
+from tillhouse.history.jobs import draft_stamped_merge
+from tillhouse.operators import locations
+from tillhouse.operators.frames import constant_frame
+from tillhouse.operators.merge import MergeRule, draft_bulk_merge, draft_merge
+from tillhouse.operators.ranking import first_in_place, first_per_group
 from tillhouse.reports.lasting import publish_reports, read_report
+from tillhouse.sources.catalog import TableSpec
 
 ROWS, WIDTH = 2000, 2048
 ONE_PASS = ROWS * WIDTH
@@ -20,3 +29,43 @@ def test_the_secure_copy_of_the_sales_is_written_without_a_shuffle(spark, wareho
     facts.overwrite(wide_rows(facts))
     assert shuffled_bytes(spark, lambda: publish_reports(warehouse, str(tmp_path / "open"), secure)) < ONE_PASS / 10
     assert read_report(spark, secure, "sales_detail_secure").count() == ROWS
+
+
+def test_an_upsert_of_sales_shuffles_them_once(spark, warehouse, broadcast_up_to):
+    broadcast_up_to(NOTHING)
+    history = warehouse.table("sales_history")
+    history.overwrite(wide_rows(history))
+
+    def upsert():
+        history.publish(draft_stamped_merge(history, wide_rows(history, ROWS // 2), MergeRule("order_id"), NOW))
+
+    assert shuffled_bytes(spark, upsert) < 1.5 * ONE_PASS
+    stamps = history.read().selectExpr("count(*)", "count(history_created_at)", "count(history_updated_at)")
+    assert stamps.first() == (ROWS * 3 // 2, ROWS // 2, ROWS)
+
+
+def test_a_bulk_merge_gives_the_rows_of_a_plain_one(spark, warehouse, tmp_path):
+    columns, adopted = "id string, day string, value bigint, born bigint", str(tmp_path / "adopted")
+    rule = MergeRule("id", replace_when="value > stored.value", compare=("value",), keep=("born",))
+    stored = [("a", "mon", 1, 0), ("b", "tue", 9, 0), ("c", None, 1, None), (None, "mon", 1, 0), ("e", "mon", None, 0)]
+    repeated = [("d", "mon", 1, 1), ("d", "tue", 1, 2), ("d", "tue", 9, 3)]
+    constant_frame(spark, stored + repeated, columns).write.parquet(adopted)
+    first = [("a", None, 2, 7), *((key, "wed", 2, 7) for key in "bcdef")]
+    second = [("a", "thu", 3, 8), ("b", "thu", 3, 8), ("g", None, 3, 8)]
+
+    def merged_by(upsert):
+        table = warehouse.table(TableSpec(upsert.__name__, columns, partition_by="day"))
+        table.adopt(adopted)
+        for batch in (first, second):
+            table.publish(upsert(table, constant_frame(spark, batch, columns), rule))
+        return tuples(table.read())
+
+    assert_same_rows(merged_by(draft_bulk_merge), merged_by(draft_merge))
+
+
+def test_rows_ranked_in_place_are_those_of_a_window_even_if_the_bits_are_too_many_to_broadcast(spark, monkeypatch):
+    rows = spark.range(0, 20_000, numPartitions=2).selectExpr("IF(id % 63 = 0, NULL, id % 19000) AS key", "id AS value")
+    expected = tuples(first_per_group(rows, ["key"], ["value"]))
+    assert_same_rows(tuples(first_in_place(rows, ["key"], ["value"])), expected)
+    monkeypatch.setattr(locations, "_MOST_BLOCKS_BROADCAST", 0)
+    assert_same_rows(tuples(first_in_place(rows, ["key"], ["value"])), expected)
