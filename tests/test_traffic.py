@@ -7,7 +7,7 @@ from tillhouse.defaults import NOW
 from tillhouse.history.jobs import draft_stamped_merge
 from tillhouse.operators import locations
 from tillhouse.operators.frames import constant_frame
-from tillhouse.operators.merge import MergeRule, draft_bulk_merge, draft_merge
+from tillhouse.operators.merge import MergeRule, draft_bulk_merge, draft_merge, merge
 from tillhouse.operators.ranking import first_in_place, first_per_group
 from tillhouse.reports.lasting import publish_reports, read_report
 from tillhouse.sources.catalog import TableSpec
@@ -69,3 +69,11 @@ def test_rows_ranked_in_place_are_those_of_a_window_even_if_the_bits_are_too_man
     assert_same_rows(tuples(first_in_place(rows, ["key"], ["value"])), expected)
     monkeypatch.setattr(locations, "_MOST_BLOCKS_BROADCAST", 0)
     assert_same_rows(tuples(first_in_place(rows, ["key"], ["value"])), expected)
+
+
+def test_retired_rows_are_folded_away_without_a_shuffle(spark, warehouse):
+    history = warehouse.table("sales_history")
+    history.overwrite(wide_rows(history))
+    merge(history, wide_rows(history, ROWS - 9), MergeRule("order_id"))
+    assert shuffled_bytes(spark, lambda: history.publish(history.folded(history.state()))) < ONE_PASS / 10
+    assert history.read().count() == 2 * ROWS - 9 and not history.state().retired
