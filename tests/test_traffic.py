@@ -11,6 +11,8 @@ from tillhouse.operators.merge import MergeRule, draft_bulk_merge, draft_merge,
 from tillhouse.operators.ranking import first_in_place, first_per_group
 from tillhouse.reports.lasting import publish_reports, read_report
 from tillhouse.sources.catalog import TableSpec
+from tillhouse.sources.snapshots import Snapshots
+from tillhouse.star.assertions import changes_since
 
 ROWS, WIDTH = 2000, 2048
 ONE_PASS = ROWS * WIDTH
@@ -77,3 +79,13 @@ def test_retired_rows_are_folded_away_without_a_shuffle(spark, warehouse):
     merge(history, wide_rows(history, ROWS - 9), MergeRule("order_id"))
     assert shuffled_bytes(spark, lambda: history.publish(history.folded(history.state()))) < ONE_PASS / 10
     assert history.read().count() == 2 * ROWS - 9 and not history.state().retired
+
+
+def test_a_snapshot_is_compared_without_shuffling_whole_rows(spark, warehouse):
+    facts = warehouse.table("fact_sales")
+    facts.overwrite(wide_rows(facts, coupon_code="IF(id = 5, 'x', NULL)"))
+    (snapshot,) = Snapshots(warehouse).take(["fact_sales"], NOW)
+    facts.overwrite(wide_rows(facts, sale_channel="IF(id = 5, 'x', NULL)"))
+    changes = changes_since(warehouse, snapshot)
+    assert shuffled_bytes(spark, changes.collect) < ONE_PASS / 10
+    assert tuples(changes, "inserted_rows", "updated_rows", "unchanged_rows") == [(0, 1, ROWS - 1)]
