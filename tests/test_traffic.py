@@ -1,6 +1,6 @@
 """Wide rows must cross the cluster no more often than their job demands. All sales here are made up for the tests."""
 
-from tests.building import NOTHING
+from tests.building import NOTHING, history_masters
 from tests.comparing import assert_same_rows, tuples
 from tests.traffic import noise, shuffled_bytes
 from tillhouse.defaults import NOW
@@ -13,9 +13,11 @@ from tillhouse.reports.lasting import publish_reports, read_report
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.star.assertions import changes_since
+from tillhouse.star.jobs import load_star
 
 ROWS, WIDTH = 2000, 2048
 ONE_PASS = ROWS * WIDTH
+REPORTABLE = {"customer_id": "'C1'", "product_id": "'P1'", "store_id": "'S1'", "quantity": "1", "sale_amount": "1"}
 
 
 def wide_rows(table, first=0, **values):
@@ -89,3 +91,14 @@ def test_a_snapshot_is_compared_without_shuffling_whole_rows(spark, warehouse):
     changes = changes_since(warehouse, snapshot)
     assert shuffled_bytes(spark, changes.collect) < ONE_PASS / 10
     assert tuples(changes, "inserted_rows", "updated_rows", "unchanged_rows") == [(0, 1, ROWS - 1)]
+
+
+def test_facts_that_have_not_changed_are_not_shuffled(spark, stocked, broadcast_up_to):
+    warehouse = stocked(**history_masters())
+    history = warehouse.table("sales_history")
+    history.overwrite(wide_rows(history, **REPORTABLE))
+    load_star(warehouse, NOW)
+    history.overwrite(wide_rows(history, 3, **REPORTABLE, coupon_code="IF(id = 5, 'x', NULL)"))
+    broadcast_up_to(NOTHING)
+    assert shuffled_bytes(spark, lambda: load_star(warehouse, NOW)) < ONE_PASS / 4
+    assert warehouse.read("fact_sales").selectExpr("count(*)", "count(coupon_code)").first() == (ROWS + 3, 1)
