@@ -1,14 +1,15 @@
 """Wide rows must cross the cluster no more often than their job demands. All sales here are made up for the tests."""
 
-from tests.building import NOTHING, history_masters
+from tests.building import NOTHING, history_masters, raw_masters
 from tests.comparing import assert_same_rows, tuples
 from tests.traffic import noise, shuffled_bytes
 from tillhouse.defaults import NOW
-from tillhouse.history.jobs import draft_stamped_merge
+from tillhouse.history.jobs import draft_stamped_merge, merge_raw
 from tillhouse.operators import locations
 from tillhouse.operators.frames import constant_frame
 from tillhouse.operators.merge import MergeRule, draft_bulk_merge, draft_merge, merge
 from tillhouse.operators.ranking import first_in_place, first_per_group
+from tillhouse.registry import SALES
 from tillhouse.reports.lasting import publish_reports, read_report
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.snapshots import Snapshots
@@ -102,3 +103,13 @@ def test_facts_that_have_not_changed_are_not_shuffled(spark, stocked, broadcast_
     broadcast_up_to(NOTHING)
     assert shuffled_bytes(spark, lambda: load_star(warehouse, NOW)) < ONE_PASS / 4
     assert warehouse.read("fact_sales").selectExpr("count(*)", "count(coupon_code)").first() == (ROWS + 3, 1)
+
+
+def test_raw_sales_reach_history_in_one_shuffle(spark, stocked):
+    warehouse = stocked(**raw_masters())
+    amounts = {"unit_price": "1", "discount_amount": "0", "tax_amount": "0", "payment_method": "'UPI'"}
+    load = {"load_type": "'DELTA'", "source_file_name": "'f.csv'", "load_timestamp": "0", "pipeline_run_id": "'r1'"}
+    raw = warehouse.table("sales_raw")
+    raw.overwrite(wide_rows(raw, **REPORTABLE, **amounts, **load))
+    assert shuffled_bytes(spark, lambda: merge_raw(warehouse, SALES, NOW)) < 1.5 * ONE_PASS
+    assert warehouse.read("sales_history").count() == ROWS

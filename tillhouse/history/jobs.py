@@ -10,8 +10,7 @@ from tillhouse.functions.sql import with_columns
 from tillhouse.functions.times import in_utc, instant
 from tillhouse.history.completeness import complete_rows
 from tillhouse.operators.merge import MergeRule, draft_bulk_merge, draft_merge
-from tillhouse.operators.ranking import first_per_group
-from tillhouse.quality.checks import IS_VALID, valid_rows
+from tillhouse.quality.checks import IS_VALID, first_deliveries, valid_rows
 from tillhouse.registry import PRODUCTS, SALES, SOURCES, Source
 from tillhouse.sources.scratch import releasing_scratch
 from tillhouse.sources.table import Table, TableState
@@ -37,6 +36,7 @@ def merge_valid(warehouse: Warehouse, source: Source, valid: DataFrame, now: dat
     warehouse.table(source.history_table).publish(draft_history(warehouse, source, valid, now))
 
 
+@releasing_scratch()
 def draft_history(warehouse: Warehouse, source: Source, valid: DataFrame, now: datetime) -> TableState:
     """Write the outcome of ``merge_valid``, for the caller to publish."""
     last = rows_to_merge(valid, source)
@@ -50,9 +50,11 @@ def rows_to_merge(valid: DataFrame, source: Source) -> DataFrame:
 
     Applying runs one after the other would leave just these, so a backlog of any number of runs costs one merge.
     """
-    # An id has at most one valid row per run, so none is hot, and one shuffle can serve this step and the merge.
-    by_id = complete_rows(valid, source).repartition(source.key)
-    return first_per_group(by_id, [source.key], [F.desc("pipeline_run_id")])
+    rows = complete_rows(valid, source)
+    if source != SALES:
+        # An id has at most one valid row per run, so none is hot, and one shuffle can serve this step and the merge.
+        rows = rows.repartition(source.key)
+    return first_deliveries(rows, source, [F.desc("pipeline_run_id")])
 
 
 def draft_stamped_merge(history: Table, rows: DataFrame, rule: MergeRule, now: datetime) -> TableState:

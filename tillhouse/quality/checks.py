@@ -11,9 +11,9 @@ from tillhouse.functions.sql import literal, with_columns
 from tillhouse.functions.times import day_of
 from tillhouse.operators.census import KeyCensus
 from tillhouse.operators.frames import where_computed
-from tillhouse.operators.ranking import first_per_group, numbered
+from tillhouse.operators.ranking import first_in_place, first_per_group, numbered
 from tillhouse.quality.rules import RULES, RuleSet
-from tillhouse.registry import Source
+from tillhouse.registry import SALES, Source
 from tillhouse.sources.warehouse import Tables
 
 IS_VALID = "dq_reason = ''"
@@ -44,13 +44,15 @@ def checked_rows(tables: Tables, source: Source, now: datetime, run_id: str | No
 
 def latest_rows(tables: Tables, source: Source, run_id: str | None = None) -> DataFrame:
     """The raw rows that ``checked_rows`` ranks first, valid or not."""
-    return _latest_of(raw_rows(tables, source, run_id), source)
+    rows = raw_rows(tables, source, run_id)
+    return first_per_group(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns))
 
 
 def checked_latest_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
     """Those rows with their parsed columns and ``dq_reason``, for jobs that do not need the older copies ranked."""
     rows, rules = raw_rows(tables, source, run_id), RULES[source].without_duplicate_check()
-    return _judged(_latest_of(rows, source), rules, KeyCensus(rows, _masters(rules, tables)), now)
+    latest = first_deliveries(rows, source, latest_first(source, rows.columns), "pipeline_run_id")
+    return _judged(latest, rules, KeyCensus(rows, _masters(rules, tables)), now)
 
 
 def valid_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
@@ -95,8 +97,10 @@ def tie_breakers(source: Source, columns: Sequence[str]) -> list[str]:
     return [column for column in columns if column not in (source.key, "pipeline_run_id", *RECENCY_COLUMNS)]
 
 
-def _latest_of(rows: DataFrame, source: Source) -> DataFrame:
-    return first_per_group(rows, [source.key, "pipeline_run_id"], latest_first(source, rows.columns))
+def first_deliveries(rows: DataFrame, source: Source, order: Sequence[Column], *within: str) -> DataFrame:
+    """The first row of each id ``within`` these columns. Masters come again and again, but most orders only once."""
+    first = first_in_place if source == SALES else first_per_group
+    return first(rows, [source.key, *within], order)
 
 
 def _masters(rule_set: RuleSet, tables: Tables) -> dict[str, DataFrame]:
