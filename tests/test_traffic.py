@@ -113,3 +113,13 @@ def test_raw_sales_reach_history_in_one_shuffle(spark, stocked):
     raw.overwrite(wide_rows(raw, **REPORTABLE, **amounts, **load))
     assert shuffled_bytes(spark, lambda: merge_raw(warehouse, SALES, NOW)) < 1.5 * ONE_PASS
     assert warehouse.read("sales_history").count() == ROWS
+
+
+def test_a_scan_is_located_in_its_own_files_and_a_union_in_a_copy(warehouse):
+    history = warehouse.table("sales_history")
+    history.overwrite(wide_rows(history))
+    scan = history.read().where("order_id <> '7'")
+    in_place, copied = (locations.located(rows, stage=False) for rows in (scan, scan.union(scan)))
+    assert set(in_place.inputFiles()) == set(scan.inputFiles())
+    assert in_place.select(locations.LOCATION).distinct().count() == ROWS - 1
+    assert copied.select(locations.LOCATION).distinct().count() == 2 * (ROWS - 1)

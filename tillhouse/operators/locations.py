@@ -4,6 +4,9 @@ The choice is made on a few columns and each row's ``LOCATION``, which is its fi
 goes back to the files as one bit per row.
 """
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +24,16 @@ _WORD = f"int({LOCATION}.number DIV 64 % {_WORDS_PER_BLOCK})"
 _BIT = f"shiftleft(1L, int({LOCATION}.number % 64))"
 
 
-def located(rows: DataFrame) -> DataFrame:
-    """The rows ``materialized``, each with its ``LOCATION``."""
-    stored = materialized(rows)
-    origin = stored.metadataColumn("_metadata")
-    location = F.struct(F.xxhash64(origin.file_path).alias("file"), origin.row_index.alias("number"))
-    return stored.withColumn(LOCATION, location)
+def located(rows: DataFrame, *, stage: bool = True) -> DataFrame:
+    """The rows ``materialized``, each with its ``LOCATION``.
+
+    Pass ``stage=False`` for rows that are no more than a scan, to locate them in their own files where Spark can.
+    """
+    if not stage:
+        # A union of scans does not tell where its rows come from.
+        with suppress(AnalysisException):
+            return _with_location(rows)
+    return _with_location(materialized(rows))
 
 
 def with_choice(rows: DataFrame, chosen: DataFrame, flag: str, unless: str = "FALSE") -> DataFrame:
@@ -45,3 +52,9 @@ def with_choice(rows: DataFrame, chosen: DataFrame, flag: str, unless: str = "FA
 def without(rows: DataFrame, unwanted: DataFrame, unless: str = "FALSE") -> DataFrame:
     """The ``located`` rows that ``with_choice`` does not flag."""
     return with_choice(rows, unwanted, "_unwanted", unless).where("NOT _unwanted").drop("_unwanted")
+
+
+def _with_location(scan: DataFrame) -> DataFrame:
+    origin = scan.metadataColumn("_metadata")
+    location = F.struct(F.xxhash64(origin.file_path).alias("file"), origin.row_index.alias("number"))
+    return scan.withColumn(LOCATION, location)

@@ -63,7 +63,7 @@ def draft_bulk_merge(table: Table, incoming: DataFrame, rule: MergeRule) -> Tabl
         return table.draft(incoming, replacing=None, base=base)
     batch = located(incoming)
     if base.adopted:
-        stored, whereabouts = located(table.rows_of(base)), [LOCATION]
+        stored, whereabouts = located(table.rows_of(base), stage=False), [LOCATION]
     else:
         stored, whereabouts = table.rows_of(base, with_write_id=True), [WRITE_ID, partition]
     met = materialized(_matches(stored, whereabouts, batch, rule, LOCATION, partition))

@@ -22,9 +22,9 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return numbered_rows.where("_position = 1").drop("_position")
 
 
-def first_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_in_place(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], *, stage: bool = True) -> DataFrame:
     """Like ``first_per_group``, for wide rows of which most are alone in their group. Only the others are shuffled."""
-    rows = located(rows)
+    rows = located(rows, stage=stage)
     # Groups that share a hash are merely ranked without need.
     groups = rows.groupBy(F.xxhash64(*keys)).agg(
         *named(size="count(*)", file=f"max({LOCATION}.file)", number=f"max({LOCATION}.number)")

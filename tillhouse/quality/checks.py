@@ -51,7 +51,7 @@ def latest_rows(tables: Tables, source: Source, run_id: str | None = None) -> Da
 def checked_latest_rows(tables: Tables, source: Source, now: datetime, run_id: str | None = None) -> DataFrame:
     """Those rows with their parsed columns and ``dq_reason``, for jobs that do not need the older copies ranked."""
     rows, rules = raw_rows(tables, source, run_id), RULES[source].without_duplicate_check()
-    latest = first_deliveries(rows, source, latest_first(source, rows.columns), "pipeline_run_id")
+    latest = first_deliveries(rows, source, latest_first(source, rows.columns), "pipeline_run_id", stage=False)
     return _judged(latest, rules, KeyCensus(rows, _masters(rules, tables)), now)
 
 
@@ -97,10 +97,12 @@ def tie_breakers(source: Source, columns: Sequence[str]) -> list[str]:
     return [column for column in columns if column not in (source.key, "pipeline_run_id", *RECENCY_COLUMNS)]
 
 
-def first_deliveries(rows: DataFrame, source: Source, order: Sequence[Column], *within: str) -> DataFrame:
+def first_deliveries(
+    rows: DataFrame, source: Source, order: Sequence[Column], *within: str, stage: bool = True
+) -> DataFrame:
     """The first row of each id ``within`` these columns. Masters come again and again, but most orders only once."""
-    first = first_in_place if source == SALES else first_per_group
-    return first(rows, [source.key, *within], order)
+    keys = [source.key, *within]
+    return first_in_place(rows, keys, order, stage=stage) if source == SALES else first_per_group(rows, keys, order)
 
 
 def _masters(rule_set: RuleSet, tables: Tables) -> dict[str, DataFrame]:
