@@ -123,3 +123,13 @@ def test_a_scan_is_located_in_its_own_files_and_a_union_in_a_copy(warehouse):
     assert set(in_place.inputFiles()) == set(scan.inputFiles())
     assert in_place.select(locations.LOCATION).distinct().count() == ROWS - 1
     assert copied.select(locations.LOCATION).distinct().count() == 2 * (ROWS - 1)
+
+
+def test_a_bulk_merge_shares_a_large_day_among_tasks_of_bounded_size(warehouse, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.merge._ROWS_PER_TASK", ROWS // 20)
+    history = warehouse.table("sales_history")
+    history.overwrite(wide_rows(history))
+    one_day = wide_rows(history, sale_date="'2026-02-01'")
+    history.publish(draft_bulk_merge(history, one_day, MergeRule("order_id"), stage=False))
+    assert len(history.read(["2026-02-01"]).inputFiles()) >= 20
+    assert history.read().selectExpr("count(*)", "count(DISTINCT sale_date)").first() == (ROWS, 1)

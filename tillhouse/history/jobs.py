@@ -42,7 +42,9 @@ def draft_history(warehouse: Warehouse, source: Source, valid: DataFrame, now: d
     last = rows_to_merge(valid, source)
     # Only the product history records which run wrote a row.
     rows = last if source == PRODUCTS else last.drop("pipeline_run_id")
-    return draft_stamped_merge(warehouse.table(source.history_table), rows, MergeRule(source.key), now)
+    history = warehouse.table(source.history_table)
+    # Sales have been staged to be ranked.
+    return draft_stamped_merge(history, rows, MergeRule(source.key), now, stage=source != SALES)
 
 
 def rows_to_merge(valid: DataFrame, source: Source) -> DataFrame:
@@ -57,11 +59,13 @@ def rows_to_merge(valid: DataFrame, source: Source) -> DataFrame:
     return first_deliveries(rows, source, [F.desc("pipeline_run_id")])
 
 
-def draft_stamped_merge(history: Table, rows: DataFrame, rule: MergeRule, now: datetime) -> TableState:
+def draft_stamped_merge(
+    history: Table, rows: DataFrame, rule: MergeRule, now: datetime, *, stage: bool = True
+) -> TableState:
     """Write a merge that stamps its rows with ``now``. A row that is replaced keeps its creation time."""
     stamped = with_columns(rows, history_created_at=instant(now), history_updated_at=instant(now))
     upsert = draft_bulk_merge if rule.key == SALES.key else draft_merge
-    draft = upsert(history, stamped, replace(rule, keep=("history_created_at",)))
+    draft = upsert(history, stamped, replace(rule, keep=("history_created_at",)), stage=stage)
     return draft.noting(merge_version=draft.version, merged_at=in_utc(now).isoformat())
 
 

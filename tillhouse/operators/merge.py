@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import named, quoted, with_columns
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import constant_frame, union_all
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.locations import LOCATION, located, without
+from tillhouse.session import task_count
 from tillhouse.sources.scratch import materialized, releasing_scratch, staged
 from tillhouse.sources.table import WRITE_ID, Partitions, Table, TableState
 
+# So many sales can be sorted in a task's memory.
+_ROWS_PER_TASK = 400_000
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -53,22 +58,25 @@ def draft_merge(table: Table, incoming: DataFrame, rule: MergeRule, *, stage: bo
 
 
 @releasing_scratch()
-def draft_bulk_merge(table: Table, incoming: DataFrame, rule: MergeRule) -> TableState:
+def draft_bulk_merge(table: Table, incoming: DataFrame, rule: MergeRule, *, stage: bool = True) -> TableState:
     """Like ``draft_merge``, for a partitioned table and a batch that may be far too large to broadcast.
 
     It takes more steps, but only the deciding columns are joined. A whole row is shuffled if it is written, and once.
+    Under a rule that may refuse a row, ``incoming`` is staged whatever ``stage`` says.
     """
     base, partition = table.state(), table.spec.partition_by
     if not base.has_files:
         return table.draft(incoming, replacing=None, base=base)
-    batch = located(incoming)
+    may_refuse = rule.replace_when != "TRUE"
+    batch = located(incoming) if stage or may_refuse else incoming
     if base.adopted:
         stored, whereabouts = located(table.rows_of(base), stage=False), [LOCATION]
     else:
         stored, whereabouts = table.rows_of(base, with_write_id=True), [WRITE_ID, partition]
-    met = materialized(_matches(stored, whereabouts, batch, rule, LOCATION, partition))
+    carried = [partition, LOCATION] if may_refuse else [partition]
+    met = materialized(_matches(stored, whereabouts, batch, rule, *carried))
     replaced = met.where("_replaced")
-    taken = batch.drop(LOCATION) if rule.replace_when == "TRUE" else without(batch, met, unless="_replaced")
+    taken = without(batch, met, unless="_replaced") if may_refuse else batch.drop(LOCATION)
     if base.adopted:
         rows = union_all([without(stored, replaced.select(f"stored.{LOCATION}")), taken])
         return table.draft(_arranged(rows, replaced, partition, rule), replacing=None, base=base, arranged=True)
@@ -164,15 +172,31 @@ def _arranged(rows: DataFrame, replaced: DataFrame, partition: str, rule: MergeR
     """The rows dealt out for writing. The values to ``keep`` travel in the same shuffle, and meet their rows there."""
     place = (partition, rule.key)
     if not rule.keep:
-        return rows.repartitionByRange(*place)
+        return _dealt_out(rows, *place).drop("_task")
     legacies = replaced.select(*place, F.struct(*(f"stored.{name}" for name in rule.keep)).alias("_legacy"))
-    together = union_all([rows, legacies]).repartitionByRange(*place)
-    found = F.collect_list("_legacy").over(Window.partitionBy(F.xxhash64(rule.key), *place))
+    together = _dealt_out(union_all([rows, legacies]), *place)
+    found = F.collect_list("_legacy").over(Window.partitionBy(F.xxhash64(rule.key), "_task", *place))
     heirs = together.withColumn("_found", found).where("_legacy IS NULL").withColumn("_old", F.explode_outer("_found"))
     kept = {name: f"IF(_old IS NULL, {name}, _old.{name})" for name in rule.keep}
     return with_columns(heirs, **kept).selectExpr(*map(quoted, rows.columns))
 
 
+def _dealt_out(rows: DataFrame, partition: str, key: str) -> DataFrame:
+    """Shuffle the rows to tasks of even size, numbered in ``_task``, that each get few partitions and whole keys.
+
+    Partitioning by range would do the same, but read all columns once more to draw its sample.
+    """
+    extents, total = [], 0
+    for value, size in rows.groupBy(partition).count().collect():
+        extents.append((value, total, size))
+        total += size
+    tasks = max(task_count(rows.sparkSession), -(-total // _ROWS_PER_TASK))
+    columns = f"{partition} {dict(rows.dtypes)[partition]}, _before bigint, _size bigint"
+    placed = join_null_safe(rows, constant_frame(rows.sparkSession, extents, columns).hint("broadcast"), [partition])
+    numbered = with_columns(placed, _task=f"int((_before + pmod(xxhash64({key}), _size)) * {tasks} DIV {total or 1})")
+    return numbered.drop("_before", "_size").repartitionById(tasks, "_task")
+
+
 def _changes(batch: DataFrame, matches: DataFrame, rule: MergeRule) -> DataFrame:
     """The incoming rows that are new or replace a stored row, as they are to be written."""
     taken = batch.join(matches, rule.key, "left").where("_replaced IS NOT FALSE")
