@@ -6,6 +6,7 @@ import pytest
 
 from tests.building import NOTHING, ONLY_KEY_LISTS, history_masters, raw_masters
 from tests.comparing import assert_matches_sql, tuples
+from tillhouse import session
 from tillhouse.audits import expected_sql as audits_sql
 from tillhouse.audits import queries as audits
 from tillhouse.defaults import NOW
@@ -90,6 +91,14 @@ def test_sales_detail_joins_each_dimension_once(spark, sample_dir, plan_of):
     assert plan_of(reports.sales_detail(spark, sample_dir)).partition("Initial Plan")[0].count("Join") == 3
 
 
+def test_shuffles_widen_with_the_tables_that_are_read(spark, awkward_dir, monkeypatch, plan_of):
+    monkeypatch.setattr(session, "_FILE_BYTES_PER_PARTITION", 200)
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", NOTHING)
+    widths = re.findall(r"hashpartitioning\(\w+#\d+, (\d+)\)", plan_of(reports.sales_detail(own, awkward_dir)))
+    assert min(map(int, widths)) > int(own.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_foreign_key_check_splits_a_hot_customer(spark, stocked, configure, plan_of):
     warehouse = stocked(**raw_masters())
     ids = spark.range(0, 150_000, numPartitions=8)
