@@ -99,6 +99,11 @@ def test_shuffles_widen_with_the_tables_that_are_read(spark, awkward_dir, monkey
     assert min(map(int, widths)) > int(own.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_the_profile_counts_values_without_the_names_of_their_columns(spark, awkward_dir, plan_of):
+    keys = re.findall(r"Keys \[\d+\]: (.*)", plan_of(quality.raw_column_profile(spark, awkward_dir)))
+    assert keys and not re.search("table_name|column_name", " ".join(keys))
+
+
 def test_the_foreign_key_check_splits_a_hot_customer(spark, stocked, configure, plan_of):
     warehouse = stocked(**raw_masters())
     ids = spark.range(0, 150_000, numPartitions=8)

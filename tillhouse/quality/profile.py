@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.sql import literal, named, with_columns
+from tillhouse.functions.sql import literals, named, with_columns
 from tillhouse.functions.text import trimmed
 from tillhouse.operators.frames import constant_frame, union_all
 from tillhouse.registry import SOURCES, Source
@@ -13,27 +13,25 @@ def profile_raw_columns(tables: Tables) -> DataFrame:
     """Nulls, blanks, padding, distinct values, longest and commonest value of each business column.
 
     Each table is scanned once. Cells are counted per value before the shuffle, so a hot value travels as one row per
-    task, and everything else is computed from those counts.
+    task, and everything else is computed from those counts. Until the end a column is known by a number, as its names
+    would take more of a task's memory than its values.
     """
+    columns = [(source.raw_table, column) for source in SOURCES for column in source.columns]
 
     def cells(source: Source) -> DataFrame:
-        values = tables.read(source.raw_table).unpivot([], list(source.columns), "column_name", "value")
-        return with_columns(values, table_name=literal(source.raw_table), cells="1L")
+        entries = ", ".join(f"{columns.index((source.raw_table, name))}, {name}" for name in source.columns)
+        values = f"stack({len(source.columns)}, {entries}) AS (number, value)"
+        return tables.read(source.raw_table).selectExpr(values, "1L AS cells")
 
     # A weightless null per column gives the columns of an empty table their row too.
     placeholders = constant_frame(
-        tables.spark,
-        [(source.raw_table, column, None, 0) for source in SOURCES for column in source.columns],
-        "table_name string, column_name string, value string, cells bigint",
+        tables.spark, [(number, None, 0) for number in range(len(columns))], "number int, value string, cells bigint"
     )
-    frequencies = (
-        union_all([*map(cells, SOURCES), placeholders])
-        .groupBy("table_name", "column_name", "value")
-        .agg(*named(cells="sum(cells)"))
-    )
-    return (
+    all_cells = union_all([*map(cells, SOURCES), placeholders])
+    frequencies = all_cells.groupBy("number", "value").agg(*named(cells="sum(cells)"))
+    profiles = (
         with_columns(frequencies, bare=trimmed("value"))
-        .groupBy("table_name", "column_name")
+        .groupBy("number")
         .agg(
             *named(
                 row_count="sum(cells)",
@@ -47,3 +45,5 @@ def profile_raw_columns(tables: Tables) -> DataFrame:
             )
         )
     )
+    table_name, column_name = (f"array({literals(names)})[number]" for names in zip(*columns))
+    return profiles.select(*named(table_name=table_name, column_name=column_name), *profiles.columns[1:])
