@@ -15,6 +15,8 @@ from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.snapshots import Snapshots
 from tillhouse.star.assertions import changes_since
 from tillhouse.star.jobs import load_star
+from tillhouse.streaming.replay import replay
+from tillhouse.streaming.sales import ORDER_VERSIONS, start_resend_filter
 
 ROWS, WIDTH = 2000, 2048
 ONE_PASS = ROWS * WIDTH
@@ -133,3 +135,14 @@ def test_a_bulk_merge_shares_a_large_day_among_tasks_of_bounded_size(warehouse,
     history.publish(draft_bulk_merge(history, one_day, MergeRule("order_id"), stage=False))
     assert len(history.read(["2026-02-01"]).inputFiles()) >= 20
     assert history.read().selectExpr("count(*)", "count(DISTINCT sale_date)").first() == (ROWS, 1)
+
+
+def test_the_resend_filter_shuffles_a_batch_once(spark, warehouse, broadcast_up_to):
+    broadcast_up_to(NOTHING)
+    sales = wide_rows(warehouse.table("sales_raw"), payment_method=noise("id", WIDTH))
+
+    def deliver():
+        replay([sales], lambda feed: start_resend_filter(warehouse, feed), waves=1)
+
+    assert shuffled_bytes(spark, deliver) < 1.5 * ONE_PASS
+    assert warehouse.read(ORDER_VERSIONS).count() == ROWS
