@@ -104,6 +104,11 @@ def test_the_profile_counts_values_without_the_names_of_their_columns(spark, awk
     assert keys and not re.search("table_name|column_name", " ".join(keys))
 
 
+def test_only_sales_that_name_a_late_master_are_followed_through_the_loads(spark, awkward_dir, plan_of):
+    plan = plan_of(audits.sales_awaiting_masters(spark, awkward_dir))
+    assert "LeftSemi" in plan and not re.search(r"hashpartitioning\((customer|product|store)_id", plan)
+
+
 def test_the_foreign_key_check_splits_a_hot_customer(spark, stocked, configure, plan_of):
     warehouse = stocked(**raw_masters())
     ids = spark.range(0, 150_000, numPartitions=8)

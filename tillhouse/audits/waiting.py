@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.sql import labels_where, literals, named, with_columns
 from tillhouse.history.completeness import complete_rows
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
 from tillhouse.quality.checks import IS_VALID, checked_rows
 from tillhouse.quality.counts import batch_counts
 from tillhouse.quality.gate import decisions_on
@@ -45,15 +44,25 @@ def sales_awaiting_masters(tables: Tables, now: datetime) -> DataFrame:
         stored = tables.read(source.history_table).selectExpr(*columns, "0 AS load")
         return union_all([stored, numbered.where("load > 0")])
 
-    sales = versions(SALES, SALES.key, "quantity", *_AS_THEY_STOOD)
+    sales = materialized(versions(SALES, SALES.key, "quantity", *_AS_THEY_STOOD))
     arrivals = {master.key.removesuffix("_id"): master for master in MASTERS}
-    for name, master in arrivals.items():
-        first_loads = versions(master, master.key).groupBy(master.key).agg(*named(**{name: "min(load)"}))
-        sales = lookup(sales, first_loads, [master.key]).fillna({name: never})
+
+    def awaited(name: str) -> DataFrame:
+        """The few masters that some sale names before they arrive, each with the load in which it does."""
+        master, key = arrivals[name], arrivals[name].key
+        sightings = union_all([sales.select(key, "load"), versions(master, key).withColumnRenamed("load", name)])
+        firsts = sightings.groupBy(key).agg(*named(needed="min(load)", **{name: f"coalesce(min({name}), {never})"}))
+        return materialized(firsts.where(f"{name} > needed").drop("needed"))
+
+    # Any other master is in time for all its sales, so it may as well have been there from the start.
+    timed = sales
+    for name, late in zip(arrivals, for_each(tables.spark, awaited, arrivals)):
+        timed = timed.join(late, arrivals[name].key, "left").fillna({name: 0})
+    early_orders = materialized(timed.where(f"greatest({', '.join(arrivals)}) > load").select(SALES.key))
 
     # An order has at most one version per load, so the number of runs bounds these windows.
     spans = with_columns(
-        sales,
+        timed.join(early_orders, SALES.key, "left_semi"),
         replaced=f"coalesce(lead(load) OVER (PARTITION BY order_id ORDER BY load), {never})",
         ready=f"greatest(load, {', '.join(arrivals)})",
         missing=labels_where({name: f"{name} > load" for name in arrivals}, "|"),
