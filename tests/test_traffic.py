@@ -1,18 +1,23 @@
 """Wide rows must cross the cluster no more often than their job demands. All sales here are made up for the tests."""
 
+import pytest
+from pyspark.errors import PythonException
+
 from tests.building import NOTHING, history_masters, raw_masters
 from tests.comparing import assert_same_rows, tuples
 from tests.traffic import noise, shuffled_bytes
 from tillhouse.defaults import NOW
+from tillhouse.functions.keys import surrogate_key
 from tillhouse.history.jobs import draft_stamped_merge, merge_raw
 from tillhouse.operators import locations
 from tillhouse.operators.frames import constant_frame
-from tillhouse.operators.merge import MergeRule, draft_bulk_merge, draft_merge, merge
+from tillhouse.operators.merge import MergeRule, arranged_sums, draft_bulk_merge, draft_merge, merge
 from tillhouse.operators.ranking import first_in_place, first_per_group
 from tillhouse.registry import SALES
 from tillhouse.reports.lasting import publish_reports, read_report
 from tillhouse.sources.catalog import TableSpec
 from tillhouse.sources.snapshots import Snapshots
+from tillhouse.star.aggregates import AGGREGATES, refresh_aggregates
 from tillhouse.star.assertions import changes_since
 from tillhouse.star.jobs import load_star
 from tillhouse.streaming.replay import replay
@@ -146,3 +151,56 @@ def test_the_resend_filter_shuffles_a_batch_once(spark, warehouse, broadcast_up_
 
     assert shuffled_bytes(spark, deliver) < 1.5 * ONE_PASS
     assert warehouse.read(ORDER_VERSIONS).count() == ROWS
+
+
+def ordinary_sales(table, count):
+    """Rows for a table of sales with ids and amounts of the usual size."""
+    amounts = ("unit_price", "discount_amount", "tax_amount", "sale_amount")
+    values = {
+        "order_id": "concat('ORD', id)",
+        "customer_id": "concat('C', pmod(hash(id, 1), 20000))",
+        "product_id": "concat('P', pmod(hash(id, 2), 20000))",
+        "store_id": "'S1'",
+        "quantity": "1 + id % 5",
+        "sale_date": "DATE '2026-01-01' + int(id % 3)",
+        **{name: f"1 + pmod(hash(id, '{name}'), 200) / 100" for name in amounts},
+    }
+    values |= {f"{name}_sk": surrogate_key(values[f"{name}_id"]) for name in ("customer", "product", "store")}
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in table.read().dtypes)
+    return table.spark.range(0, count, numPartitions=2).selectExpr(*columns)
+
+
+def test_the_daily_aggregates_shuffle_a_few_bytes_a_fact(spark, warehouse):
+    facts = warehouse.table("fact_sales")
+    facts.overwrite(ordinary_sales(facts, 40_000))
+    assert shuffled_bytes(spark, lambda: refresh_aggregates(warehouse)) < 40_000 * 30
+    for aggregate in AGGREGATES:
+        assert tuples(warehouse.read(aggregate.table)) == tuples(aggregate.of(facts.read()))
+
+
+def test_a_bulk_merge_shuffles_about_as_much_as_it_writes(spark, warehouse):
+    history = warehouse.table("sales_history")
+    sales = ordinary_sales(history, 40_000)
+    moved = shuffled_bytes(spark, lambda: history.publish(draft_bulk_merge(history, sales, MergeRule("order_id"))))
+    assert moved < 40_000 * 30
+    assert tuples(history.read()) == tuples(sales)
+
+
+def test_arranged_sums_are_those_of_spark_with_nulls_and_over_many_buffers(spark, configure, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.bundle_tasks._BUFFER_BYTES", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    rows = spark.range(0, 600, numPartitions=2).selectExpr(
+        "DATE '2026-01-01' + int(nullif(id % 3, 0)) AS day",
+        "string(nullif(id % 7, 0)) AS key",
+        "IF(id % 7 = 1 OR id % 5 = 0, NULL, id - 300) AS units",
+        "CAST(IF(id % 7 = 2, NULL, id / 7) AS DECIMAL(38, 9)) AS amount",
+    )
+    sums = arranged_sums(rows, "day", "key", units="units", amount="amount")
+    assert_same_rows(tuples(sums), tuples(rows.groupBy("day", "key").sum("units", "amount")))
+
+
+@pytest.mark.parametrize("largest", [f"{2**63 - 1}L", f"CAST('{'9' * 29}' AS DECIMAL(38, 9))"])
+def test_an_arranged_sum_that_overflows_fails(spark, largest):
+    rows = spark.range(0, 4, numPartitions=1).selectExpr("'mon' AS day", "'a' AS key")
+    with pytest.raises(PythonException, match="ArrowInvalid"):
+        arranged_sums(rows, "day", "key", total=largest).collect()
