@@ -13,6 +13,7 @@ from tillhouse.operators import locations
 from tillhouse.operators.frames import constant_frame
 from tillhouse.operators.merge import MergeRule, arranged_sums, draft_bulk_merge, draft_merge, merge
 from tillhouse.operators.ranking import first_in_place, first_per_group
+from tillhouse.plans.queries import table_stock
 from tillhouse.registry import SALES
 from tillhouse.reports.lasting import publish_reports, read_report
 from tillhouse.sources.catalog import TableSpec
@@ -204,3 +205,14 @@ def test_an_arranged_sum_that_overflows_fails(spark, largest):
     rows = spark.range(0, 4, numPartitions=1).selectExpr("'mon' AS day", "'a' AS key")
     with pytest.raises(PythonException, match="ArrowInvalid"):
         arranged_sums(rows, "day", "key", total=largest).collect()
+
+
+def test_taking_stock_shuffles_no_amounts(spark, warehouse, broadcast_up_to):
+    broadcast_up_to(NOTHING)
+    facts, amount = warehouse.table("fact_sales"), "CAST(xxhash64(order_id) AS DECIMAL(38, 9)) AS sale_amount"
+    sales = ordinary_sales(facts, 40_000).selectExpr("order_id", "sale_date", amount)
+    facts.overwrite(sales.where("order_id = 'ORD7'"))
+    (snapshot,) = Snapshots(warehouse).take(["fact_sales"], NOW)
+    stock = table_stock(warehouse, snapshot)
+    assert shuffled_bytes(spark, stock.collect) < 40_000 * 12
+    assert stock.collect() == [("fact_sales", 40_000, 40_000, 39_999, *sales.groupBy().sum("sale_amount").first())]
