@@ -10,10 +10,12 @@ from tillhouse.defaults import NOW
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.history.jobs import draft_stamped_merge, merge_raw
 from tillhouse.operators import locations
+from tillhouse.operators.census import KeyCensus
 from tillhouse.operators.frames import constant_frame
 from tillhouse.operators.merge import MergeRule, arranged_sums, draft_bulk_merge, draft_merge, merge
-from tillhouse.operators.ranking import first_in_place, first_per_group
+from tillhouse.operators.ranking import first_in_place, first_per_group, numbered_in_place
 from tillhouse.plans.queries import table_stock
+from tillhouse.quality.jobs import check_sources
 from tillhouse.registry import SALES
 from tillhouse.reports.lasting import publish_reports, read_report
 from tillhouse.sources.catalog import TableSpec
@@ -216,3 +218,19 @@ def test_taking_stock_shuffles_no_amounts(spark, warehouse, broadcast_up_to):
     stock = table_stock(warehouse, snapshot)
     assert shuffled_bytes(spark, stock.collect) < 40_000 * 12
     assert stock.collect() == [("fact_sales", 40_000, 40_000, 39_999, *sales.groupBy().sum("sale_amount").first())]
+
+
+def test_storing_checked_sales_shuffles_only_those_with_copies(spark, stocked):
+    warehouse = stocked(**raw_masters())
+    raw = warehouse.table("sales_raw")
+    load = {"load_type": "'DELTA'", "source_file_name": "'f.csv'", "load_timestamp": "id", "pipeline_run_id": "'r1'"}
+    raw.overwrite(wide_rows(raw, **REPORTABLE, **load, payment_method="'UPI'", order_id="greatest(id, 2)"))
+    assert shuffled_bytes(spark, lambda: check_sources(warehouse, NOW, sources=[SALES])) < ONE_PASS / 4
+    ranks = warehouse.read(SALES.results_table).groupBy("duplicate_rank").count()
+    assert tuples(ranks) == [(1, ROWS - 2), (2, 1), (3, 1)]
+
+
+def test_rows_numbered_in_place_get_the_numbers_of_a_window_even_under_a_hot_null_key(spark):
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id % 2900) AS key", "id AS value")
+    in_place = numbered_in_place(rows, ["key"], ["value"], "rank", KeyCensus(rows, {}, ["key"], hot_rows=100))
+    assert tuples(in_place) == tuples(rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value)"))
