@@ -215,6 +215,7 @@ def test_taking_stock_shuffles_no_amounts(spark, warehouse, broadcast_up_to):
     sales = ordinary_sales(facts, 40_000).selectExpr("order_id", "sale_date", amount)
     facts.overwrite(sales.where("order_id = 'ORD7'"))
     (snapshot,) = Snapshots(warehouse).take(["fact_sales"], NOW)
+    facts.overwrite(sales)
     stock = table_stock(warehouse, snapshot)
     assert shuffled_bytes(spark, stock.collect) < 40_000 * 12
     assert stock.collect() == [("fact_sales", 40_000, 40_000, 39_999, *sales.groupBy().sum("sale_amount").first())]
